@@ -63,3 +63,9 @@ def as_string(value: Column) -> Column:
 
 def as_boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def numeric_members(value: Column) -> Column:
+    """An object's members that hold numbers, as a map; empty for anything but an object."""
+    numbers = F.transform_values(as_object(value), lambda _, held: as_number(held))
+    return F.coalesce(F.map_filter(numbers, lambda _, number: number.isNotNull()), F.create_map())

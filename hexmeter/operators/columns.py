@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from hexmeter.functions.numeric import nan_to_null
 from hexmeter.schemas import quoted
 
+FLOATING = ("double", "float")
+
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     """Rename every column to lower case; fails if two names then collide."""
@@ -45,6 +46,11 @@ def filter_equal(rows: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     return rows
 
 
+def with_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Keep the rows in which no key is null."""
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+
+
 def drop_columns(rows: DataFrame, names: Iterable[str], strict: bool = False) -> DataFrame:
     """Drop columns; with ``strict``, a name that doesn't exist is an error."""
     found, unknown = match_columns(rows, names)
@@ -64,5 +70,5 @@ def columns_with_prefix(rows: DataFrame, prefix: str) -> list[str]:
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    floating = [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
-    return rows.withColumns({name: nan_to_null(quoted(name)) for name in floating})
+    columns = [(quoted(name), data_type) for name, data_type in rows.dtypes]
+    return rows.selectExpr(*[f"nanvl({name}, NULL) AS {name}" if kind in FLOATING else name for name, kind in columns])

@@ -1,24 +1,21 @@
 """Equi-joins that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not
-so when one side has just been aggregated. These joins salt the hot keys themselves; all other keys
-keep salt 0 and are not copied. Salting never changes the result.
+so when one side has just been aggregated. These joins count the keys first and salt the hot ones; all
+other keys keep salt 0 and are not copied. Salting never changes the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 500_000
-
-# A task of a many-to-many join produces the product of its two shares, so the shares are smaller.
-PAIRED_ROWS_PER_TASK = 4_000
-
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and joins unsalted.
-MAX_HOT_KEYS = 10_000
+from hexmeter.limits import BROADCAST_ROWS, PARTNERS_PER_ROW, ROWS_PER_TASK, is_small
+from hexmeter.schemas import quoted
+from hexmeter.session import checkpoint_and_measure
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,53 +25,62 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(other.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int, shares: str) -> DataFrame:
-    """The keys with too many rows for one task, and in column ``shares`` how many tasks each needs."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias(shares))
-    return F.broadcast(sizes.where(F.col(shares) > 1).orderBy(F.desc(shares), *keys).limit(MAX_HOT_KEYS))
-
+def salt_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], share_rows: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut each key of ``rows`` into shares that suit one task, and copy its ``other`` rows to every share.
 
-def _own_share(rows: DataFrame, shares: str) -> Column:
-    """Pick a share by the row's plain values and its input partition, which also parts exact copies."""
+    Returns both sides and the keys on which they now match. Without a hot key, nothing changes.
+    """
+    salt = f"_salt_{len(keys)}"
+    share_rows = share_rows or ROWS_PER_TASK.of(rows)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share_rows).cast("int").alias(salt))
+    hot, measured = checkpoint_and_measure(sizes.where(F.col(salt) > 1), keys=F.count("*"))
+    if not measured["keys"]:
+        return rows, other, list(keys)
+    if measured["keys"] <= BROADCAST_ROWS.of(rows):
+        hot = F.broadcast(hot)
+    # The input partition is hashed along with the values, so that exact copies of a row are parted too.
     plain = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "<" not in kind and kind != "variant"]
-    share = F.pmod(F.hash(F.spark_partition_id(), *plain), F.col(shares))
-    return F.when(F.col(shares).isNotNull(), share).otherwise(0)
-
+    shares = F.coalesce(salt, F.lit(1))
+    salted = join_null_safe(rows, hot, keys).withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *plain), shares))
+    copied = join_null_safe(other, hot, keys).withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted, copied, [*keys, salt]
 
-def _every_share(shares: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(shares, F.lit(1)) - 1))
 
-
-def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where any key or null may be hot, to a ``table`` with few rows per key.
 
     ``how`` is ``left`` or ``inner``. The result has the columns of ``rows``, then the rest of ``table``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    hot = _hot_keys(rows, keys, rows_per_task, "_shares")
-    salted = join_null_safe(rows, hot, keys)
-    salted = salted.withColumn("_salt", _own_share(salted, "_shares")).drop("_shares")
-    copied = join_null_safe(table, hot, keys).withColumn("_salt", _every_share("_shares")).drop("_shares")
-    added = [name for name in table.columns if name not in keys]
-    return salted.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
+    columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
+    if not is_small(rows):
+        rows, table, keys = salt_hot_keys(rows, table, keys)
+    return rows.join(table, list(keys), how).selectExpr(*map(quoted, columns))
 
 
-def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = PAIRED_ROWS_PER_TASK
-) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both.
+def summary_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup_join` to narrow ``summaries`` that are likely few: counted, and broadcast if they are."""
+    if not is_small(rows):
+        summaries, measured = checkpoint_and_measure(summaries, rows=F.count("*"))
+        if measured["rows"] <= BROADCAST_ROWS.of(rows):
+            return rows.join(F.broadcast(summaries), list(keys), how)
+    return lookup_join(rows, summaries, keys, how)
 
-    Each side of a hot key is cut into shares, and every combination of two shares is a key of its own.
-    """
-    hot_left = _hot_keys(left, keys, rows_per_task, "_left")
-    hot_right = _hot_keys(right, keys, rows_per_task, "_right")
 
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = join_null_safe(join_null_safe(side, hot_left, keys), hot_right, keys)
-        return sized.withColumn(own, _own_share(sized, own)).withColumn(other, _every_share(other))
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
 
-    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), [*keys, "_left", "_right"])
-    return joined.drop("_left", "_right")
+    Each side of a hot key is cut into shares, and every combination of two shares is a key of its own. A task
+    produces the product of its two shares, so they are smaller than a lookup's.
+    """
+    share_rows = math.isqrt(ROWS_PER_TASK.of(left) * PARTNERS_PER_ROW.of(left))
+    left, right, salted = salt_hot_keys(left, right, keys, share_rows)
+    right, left, salted = salt_hot_keys(right, left, salted, share_rows)
+    if len(salted) > len(keys):
+        # Adaptive execution sizes tasks by their input, and would merge the shares again.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = left.repartition(tasks, *salted), right.repartition(tasks, *salted)
+    return left.join(right, salted).drop(*salted[len(keys) :])

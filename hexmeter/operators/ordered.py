@@ -1,9 +1,9 @@
-"""Running totals, previous values and as-of joins that never sort a whole key in one task.
+"""Running totals, previous values and as-of joins that never sort a large key in one task.
 
 A plain window sends all rows of a key to one task. Here the rows are first range-partitioned into
 slices of similar size. The window runs within a slice, and what earlier slices contribute arrives as
-one carried row. Only the key that straddles a slice's lower edge has anything to carry, so the
-carried table has at most one row per slice and is safe to broadcast.
+one carried row. Only keys that straddle a slice's edges have anything to carry, so the carried
+table has at most two rows per slice and is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hexmeter.functions.numeric import zero_if_null
+from hexmeter.limits import is_small
 from hexmeter.operators.joins import join_null_safe
 from hexmeter.operators.ranking import latest_per_key
 from hexmeter.session import checkpoint
@@ -24,42 +25,43 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
 
-def _within_slice(keys: Sequence[str], order: Sequence[str], last_row: int = Window.currentRow) -> WindowSpec:
-    return Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+def _up_to(last_row: int, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_carried(
-    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], carried: Mapping[str, Column]
-) -> DataFrame:
-    """Add aggregates over the ``summaries`` of the same key's earlier slices; null in its first slice."""
-    earlier = _earlier_slices(keys)
-    carries = summaries.select(
-        "_slice",
-        *keys,
-        F.count("*").over(earlier).alias("_earlier"),
-        *[aggregate.over(earlier).alias(name) for name, aggregate in carried.items()],
-    )
-    return join_null_safe(rows, F.broadcast(carries.where("_earlier > 0").drop("_earlier")), ["_slice", *keys])
+def _with_carried(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], carried: Sequence[Column]) -> DataFrame:
+    """Add window aggregates over the ``summaries`` of a key's slices; null for a key that has only one."""
+    carries = summaries.select("_slice", *keys, F.count("*").over(Window.partitionBy(*keys)).alias("_slices"), *carried)
+    return join_null_safe(rows, F.broadcast(carries.where("_slices > 1").drop("_slices")), ["_slice", *keys])
 
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column | str]
 ) -> DataFrame:
-    """Add, for each entry of ``totals``, its sum over the key's rows up to this one. Null counts as 0.
+    """Add, for each entry of ``totals``, its sum over the key's rows up to this one, and ``<name>_overall``.
 
-    ``order`` ascends and must be unique within a key.
+    Null counts as 0. ``order`` ascends and must be unique within a key.
     """
-    sliced = _sliced(rows, keys, order)
     sums = {name: F.sum(zero_if_null(value)) for name, value in totals.items()}
+
+    def with_sums(table: DataFrame, within: Sequence[str]) -> DataFrame:
+        so_far, overall = (_up_to(end, within, order) for end in (Window.currentRow, Window.unboundedFollowing))
+        running = [total.over(so_far).alias(name) for name, total in sums.items()]
+        return table.select("*", *running, *[total.over(overall).alias(f"{name}_overall") for name, total in sums.items()])
+
+    if is_small(rows):
+        return with_sums(rows, keys)
+    sliced = _sliced(rows, keys, order)
     summaries = sliced.groupBy("_slice", *keys).agg(*[total.alias(name) for name, total in sums.items()])
-    local = sliced.withColumns({name: total.over(_within_slice(keys, order)) for name, total in sums.items()})
-    carried = _with_carried(local, summaries, keys, {f"_before_{name}": F.sum(name) for name in totals})
-    return carried.select(
-        *rows.columns, *[(F.col(name) + zero_if_null(f"_before_{name}")).alias(name) for name in totals]
+    carried = [
+        F.sum(name).over(_up_to(end, keys, ["_slice"])).alias(f"_{extent}_{name}")
+        for name in totals
+        for extent, end in (("before", -1), ("all", Window.unboundedFollowing))
+    ]
+    return _with_carried(with_sums(sliced, ["_slice", *keys]), summaries, keys, carried).select(
+        *rows.columns,
+        *[(F.col(name) + zero_if_null(f"_before_{name}")).alias(name) for name in totals],
+        *[F.coalesce(f"_all_{name}", f"{name}_overall").alias(f"{name}_overall") for name in totals],
     )
 
 
@@ -68,12 +70,14 @@ def with_previous_value(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
     ``order`` ascends and must be unique among a key's rows with a value.
     """
+    last_known = F.last(value, ignorenulls=True)
+    if is_small(rows):
+        return rows.withColumn(name, last_known.over(_up_to(-1, keys, order)))
     sliced = _sliced(rows, keys, order)
     position = F.when(F.col(value).isNotNull(), F.struct(*order))
     summaries = sliced.groupBy("_slice", *keys).agg(F.max_by(value, position).alias(value))
-    last_known = F.last(value, ignorenulls=True)
-    local = sliced.withColumn("_local", last_known.over(_within_slice(keys, order, last_row=-1)))
-    carried = _with_carried(local, summaries, keys, {"_carried": last_known})
+    local = sliced.withColumn("_local", last_known.over(_up_to(-1, ["_slice", *keys], order)))
+    carried = _with_carried(local, summaries, keys, [last_known.over(_up_to(-1, keys, ["_slice"])).alias("_carried")])
     return carried.select(*rows.columns, F.coalesce("_local", "_carried").alias(name))
 
 

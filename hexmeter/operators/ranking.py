@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexmeter.schemas import quoted
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` of each key.
 
     As an aggregate this is reduced within each input partition first, so a hot key is never shuffled whole.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    greatest = f"max_by(struct({', '.join(others)}), struct({', '.join(map(quoted, order))})) AS _latest"
+    latest = rows.groupBy(*keys).agg(F.expr(greatest))
+    return latest.selectExpr(*[quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns])
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.functions.numeric import nan_to_null, row_sum, zero_if_null
-from hexmeter.operators.columns import without_nan
+from hexmeter.functions.numeric import row_sum, zero_if_null
+from hexmeter.operators.columns import with_keys, without_nan
 from hexmeter.operators.joins import lookup_join
-from hexmeter.schemas import quoted
+from hexmeter.schemas import quoted, text_literal
 
 
 def sample_variance(value: Column | str) -> Column:
@@ -32,19 +32,8 @@ DEFAULT_GROUP_STATISTICS = ("mean", "std", "min", "max", "count")
 
 def sum_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *extra: Column) -> DataFrame:
     """Sum ``columns`` per non-null key, with missing values as 0, beside any ``extra`` aggregates."""
-    sums = [zero_if_null(F.sum(name)).alias(name) for name in columns]
-    for key in keys:
-        rows = rows.where(F.col(key).isNotNull())
-    return without_nan(rows).groupBy(*keys).agg(*sums, *extra)
-
-
-def pivot_min(rows: DataFrame, keys: Sequence[str], by: str, value: str, columns: Mapping[str, str]) -> DataFrame:
-    """The smallest ``value`` per key in one column for each value of ``by``, as ``columns`` names them.
-
-    Conditional aggregates need one shuffle where ``pivot`` plans two.
-    """
-    minima = [F.min(F.when(F.col(by) == match, F.col(value))).alias(name) for match, name in columns.items()]
-    return rows.groupBy(*keys).agg(*minima)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, columns)]
+    return without_nan(with_keys(rows, keys)).groupBy(*keys).agg(*sums, *extra)
 
 
 def with_group_statistics(
@@ -63,28 +52,25 @@ def with_group_statistics(
 
 def feature_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``feature``, ``value`` row for each value of ``columns`` that isn't missing."""
-    doubles = rows.select(*keep, *[nan_to_null(name).alias(name) for name in columns])
-    return doubles.unpivot(list(keep), list(columns), "feature", "value").where(F.col("value").isNotNull())
+    names = ", ".join(map(text_literal, columns))
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    numbered = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_index, value)")
+    present = numbered.where("value IS NOT NULL AND NOT isnan(value)")
+    return present.selectExpr(*keep, f"array({names})[_index] AS feature", "value")
 
 
-def per_feature(results: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a table keyed by ``feature`` with a row of nulls for each of ``columns`` that it lacks."""
-    names = results.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("feature"))
-    return names.join(F.broadcast(results), "feature", "left")
+def for_every_name(results: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Complete a table with at most one row for each of ``names`` by a row of nulls for those that it lacks."""
+    listed = results.sparkSession.sql(f"SELECT explode(array({', '.join(map(text_literal, names))})) AS {key}")
+    return listed.join(F.broadcast(results), key, "left")
 
 
 def missing_value_profile(rows: DataFrame) -> DataFrame:
     """Count null and NaN values per column in one pass; the row named ``*`` covers the whole table."""
-    names = rows.columns
-    counts = without_nan(rows).agg(
-        F.count("*").alias("_rows"), *[F.count(quoted(name)).alias(f"_filled_{i}") for i, name in enumerate(names)]
-    )
-    size = F.col("_rows")
-    gaps = [size - F.col(f"_filled_{i}") for i in range(len(names))]
-
-    def line(name: str, values: Column, missing: Column) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), values.alias("value_count"), missing.alias("missing_count"))
-
-    lines = [line(name, size, gap) for name, gap in zip(names, gaps)] + [line("*", size * len(names), row_sum(gaps))]
-    profile = counts.select(F.inline(F.array(*lines)))
+    names = ", ".join(map(text_literal, rows.columns))
+    gaps = ", ".join(f"count(*) - count({quoted(name)})" for name in rows.columns)
+    counts = without_nan(rows).agg(F.count("*").alias("size"), F.expr(f"array({gaps}) AS gaps"))
+    per_column = f"zip_with(array({names}), gaps, (name, gap) -> (name, size, gap))"
+    overall = f"('*' AS name, size * {len(rows.columns)} AS size, aggregate(gaps, 0L, (sum, gap) -> sum + gap) AS gap)"
+    profile = counts.selectExpr(f"inline(array_append({per_column}, {overall})) AS (column_name, value_count, missing_count)")
     return profile.withColumn("missing_share", F.try_divide("missing_count", "value_count"))

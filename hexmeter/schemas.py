@@ -122,3 +122,13 @@ def quoted(name: str) -> str:
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to SQL types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+
+
+def text_literal(text: str) -> str:
+    """Any text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def number_literal(number: float | None) -> str:
+    """Any number as a Spark SQL double, to the last digit."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"

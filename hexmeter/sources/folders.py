@@ -1,0 +1,77 @@
+"""Small operations on folders and descriptor files, through the file system that Spark reads and writes with."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from hexmeter.session import unique_name
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def file_count(spark: SparkSession, folder: str) -> int:
+    """How many files lie below a folder; none if it doesn't exist."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getFileCount() if file_system.exists(path) else 0
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's visible entries; none if it doesn't exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Create a descriptor. It appears whole or not at all, and never replaces an existing file."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.{unique_name('draft')}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
