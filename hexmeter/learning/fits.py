@@ -1,0 +1,89 @@
+"""One learner applied to one choice of rows: what each of its trees sees, and how a tree is stored."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+
+from hexmeter.learning.examples import Examples
+from hexmeter.learning.learners import Learner
+from hexmeter.learning.trees import LEAF, keep_best_splits
+
+TREE_SCHEMA = "fit bigint, tree bigint, nodes binary, gains array<double>"
+
+# Labels are learned as whole numbers of this many steps between the lowest and the highest.
+LABEL_STEPS = 1 << 24
+
+# A tree is one row of a table, and this keeps it below 400 MB. Depths up to 23 never reach it.
+MAX_TREE_NODES = 1 << 24
+
+# The chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
+_BOOTSTRAP = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)])
+
+
+@dataclass(frozen=True)
+class Fit:
+    """``learner`` on the ``rows`` outside fold ``held_out``, whose labels run from ``low`` to ``high``."""
+
+    learner: Learner
+    held_out: int | None
+    features: int
+    rows: int
+    low: float
+    high: float
+
+    @classmethod
+    def of(cls, examples: Examples, learner: Learner, held_out: int | None = None) -> Fit:
+        seen = [extent for fold, extent in examples.extents.items() if fold != held_out]
+        if not seen:
+            raise ValueError("all labelled rows are held out; none is left to learn from")
+        sizes, lows, highs = zip(*seen)
+        if min(2 << learner.max_depth, 2 * sum(sizes) // learner.min_samples_leaf) > MAX_TREE_NODES:
+            raise ValueError(f"a tree could exceed {MAX_TREE_NODES} nodes; lower max_depth or raise min_samples_leaf")
+        return cls(learner, held_out, len(examples.binning.edges), sum(sizes), min(lows), max(highs))
+
+    @property
+    def _steps_per_unit(self) -> float:
+        return LABEL_STEPS / (self.high - self.low or 1)
+
+    @property
+    def limits(self) -> Learner:
+        """The learner with its least gain in steps."""
+        return replace(self.learner, min_gain=self.learner.min_gain * self._steps_per_unit**2)
+
+    def targets(self, rows: np.ndarray) -> np.ndarray:
+        return np.rint((rows["label"] - self.low) * self._steps_per_unit).astype(np.int64) - rows["fitted"]
+
+    def _uniform(self, tree: int, draws: np.ndarray) -> np.ndarray:
+        """Numbers from 0 to 1 that depend only on the seed, the tree and each draw (the SplitMix64 mixer)."""
+        mixed = draws + np.uint64((self.learner.seed * 1_000_003 + tree + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+        return ((mixed ^ mixed >> 31) >> 11) / (1 << 53)
+
+    def weights(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        """How often the tree's sample holds each row."""
+        chance = self._uniform(tree, rows["draw"])
+        return (chance < self.learner.subsample).astype(np.int64) if self.learner.boosted else _BOOTSTRAP.searchsorted(chance)
+
+    def columns(self, tree: int) -> np.ndarray:
+        """The features that the tree may use, in the order in which they win ties."""
+        shuffled = self._uniform(tree, np.arange(self.features, dtype=np.uint64)).argsort()
+        return shuffled[: max(int(self.features * self.learner.column_share), 1)]
+
+    def finish(self, tree: int, grown: np.ndarray) -> np.ndarray:
+        """A tree grown on :meth:`columns`, as the model keeps it. A booster's first tree carries the mean unshrunk."""
+        nodes = keep_best_splits(grown, self.learner.max_leaves).copy()
+        nodes["feature"] = np.where(nodes["feature"] == LEAF, LEAF, self.columns(tree)[nodes["feature"]])
+        if self.learner.boosted:
+            base = nodes["value"][0] if tree == 0 else 0
+            nodes["value"] = base + np.rint((nodes["value"] - base) * self.learner.learning_rate)
+        return nodes
+
+    def record(self, number: int, tree: int, nodes: np.ndarray) -> pa.RecordBatch:
+        """The row of a finished tree in :data:`TREE_SCHEMA`, with the gain of its splits per feature."""
+        gains = np.bincount(nodes["feature"].clip(0), nodes["gain"], self.features)
+        return pa.record_batch({"fit": [number], "tree": [tree], "nodes": [nodes.tobytes()], "gains": [gains]})

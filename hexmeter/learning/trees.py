@@ -1,0 +1,174 @@
+"""The arithmetic that one task does for a regression tree: histograms, best splits and walks to a leaf.
+
+A tree is an array of :data:`NODE` records sorted by ``id``; the children of node n are 2n and 2n + 1.
+``bins`` is a features-by-rows array of bin numbers. Targets are whole numbers, so sums are exact and a
+tree comes out the same however its rows are ordered or divided among tasks.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Sequence
+
+import numpy as np
+
+from hexmeter.learning.learners import Learner
+
+BIN_BITS = 6
+BINS = 1 << BIN_BITS
+
+ROOT = 1
+LEAF = -1
+
+# Rows go to the first child if their bin of ``feature`` is at most ``cut``.
+NODE = np.dtype([("id", "i8"), ("rows", "f4"), ("value", "i4"), ("gain", "f4"), ("feature", "i2"), ("cut", "i2")])
+
+# Within a task, a count of rows and their weight are summed as one number, with the weight in the low bits.
+_WEIGHT_BITS = 26
+
+# A level's nodes are worked off in pieces of about this many rows, which stay in the processor's cache.
+_PIECE_ROWS = 12_000
+
+
+def histogram(bins: np.ndarray, slot: np.ndarray, weight: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
+    """``key``, ``rows``, ``weight`` and ``total`` of every occupied (slot, feature, bin), sorted by key."""
+    features = len(bins)
+    size = (int(slot.max()) + 1) * features * BINS
+    place = bins + np.arange(0, features * BINS, BINS)[:, None]
+    place += slot * (features * BINS)
+    place = place.ravel()
+    amounts = (np.tile(amount.astype(float), features) for amount in (weight + (1 << _WEIGHT_BITS), weight * target))
+    if size <= len(place):
+        packed, total = (np.bincount(place, amount) for amount in amounts)
+        key = np.flatnonzero(packed > 0)
+        packed, total = packed.take(key), total.take(key)
+    else:
+        # Small nodes leave most bins empty, so only the occupied ones are numbered and summed.
+        occupied, number = np.zeros(size, bool), np.empty(size, np.intp)
+        occupied[place] = True
+        key = np.flatnonzero(occupied)
+        number[key] = np.arange(len(key))
+        place = number.take(place)
+        packed, total = (np.bincount(place, amount) for amount in amounts)
+    packed = packed.astype(np.int64)
+    return [key, packed >> _WEIGHT_BITS, packed & (1 << _WEIGHT_BITS) - 1, total.astype(np.int64)]
+
+
+def split_nodes(ids: np.ndarray, cells: Sequence[np.ndarray], learner: Learner) -> np.ndarray:
+    """The records of the nodes ``ids``, one for each slot of the histogram ``cells``, then of their new leaves."""
+    key, *sums = cells
+    segment = key >> BIN_BITS
+    features = (int(segment[-1]) + 1) // len(ids)
+    starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
+    first = starts[::features]
+    last = np.concatenate((first[1:], [len(key)])) - 1
+    slot = segment // features
+    whole, left = [], []
+    for amounts in sums:
+        running = amounts.cumsum()
+        running -= (running.take(starts) - amounts.take(starts)).take(segment)
+        whole.append(running.take(last))
+        left.append(running)
+
+    weight, left_weight = whole[1].astype(float).take(slot), left[1].astype(float)
+    mean = whole[2] / whole[1]
+    gain = (left[2] - left_weight * mean.take(slot)) ** 2 * weight / np.maximum(left_weight * (weight - left_weight), 1)
+    gain *= (left[0] >= learner.min_samples_leaf) & (left[0] <= (whole[0] - learner.min_samples_leaf).take(slot))
+    best_gain = np.maximum.reduceat(gain, first)
+    split = best_gain > learner.min_gain
+    winners = np.flatnonzero(gain == best_gain.take(slot))
+    best = winners[np.searchsorted(winners, first[split])]
+
+    rows, weight, total = (
+        np.concatenate((totals, running[best], totals[split] - running[best])) for totals, running in zip(whole, left)
+    )
+    nodes = np.zeros(len(rows), NODE)
+    nodes["id"] = np.concatenate((ids, 2 * ids[split], 2 * ids[split] + 1))
+    nodes["rows"], nodes["value"], nodes["feature"] = rows, np.rint(total / weight), LEAF
+    parents = np.flatnonzero(split)
+    nodes["gain"][parents] = best_gain[split]
+    nodes["feature"][parents] = segment[best] % features
+    nodes["cut"][parents] = (key[best] + key[best + 1] - 1) // 2 % BINS
+    return nodes
+
+
+def can_split(nodes: np.ndarray, learner: Learner) -> np.ndarray:
+    fewest = max(learner.min_samples_split, 2 * learner.min_samples_leaf)
+    return (nodes["rows"] >= fewest) & (nodes["id"] < 1 << learner.max_depth)
+
+
+def grow(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, learner: Learner, root: int = ROOT) -> np.ndarray:
+    """The whole subtree below ``root``, from the rows that reach it."""
+    present = np.flatnonzero(weight)
+    if not len(present):
+        return grow(bins, np.ones_like(weight), target, learner, root)
+    grown, pending = [], [(np.array([root]), present, np.zeros(len(present), np.intp))]
+    while pending:
+        ids, row, slot = pending.pop()
+        if len(row) > _PIECE_ROWS and len(ids) > 1:
+            half = len(ids) // 2
+            early = slot < half
+            pending += [(ids[:half], row[early], slot[early]), (ids[half:], row[~early], slot[~early] - half)]
+            continue
+        nodes = split_nodes(ids, histogram(bins.take(row, axis=1), slot, weight[row], target[row]), learner)
+        grown.append(nodes)
+        parents, children = nodes[: len(ids)], nodes[len(ids) :]
+        growing = can_split(children, learner)
+        if growing.any():
+            next_slot = np.full((2, len(ids)), -1)
+            next_slot[:, parents["feature"] != LEAF] = np.where(growing, growing.cumsum() - 1, -1).reshape(2, -1)
+            side = bins[parents["feature"][slot], row] > parents["cut"][slot]
+            slot = next_slot.take(side * len(ids) + slot)
+            pending.append((children["id"][growing], row[slot >= 0], slot[slot >= 0]))
+    return merge(grown)
+
+
+def merge(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """One tree from records of its nodes; a split takes the place of a leaf with its id."""
+    nodes = np.frombuffer(b"".join(parts), NODE)
+    order = np.argsort(2 * nodes["id"] + (nodes["feature"] == LEAF))
+    return nodes.take(order[np.diff(nodes["id"][order], prepend=0) > 0])
+
+
+def _first_children(tree: np.ndarray) -> np.ndarray:
+    return 2 * np.cumsum(tree["feature"] != LEAF) - 1
+
+
+def keep_best_splits(tree: np.ndarray, max_leaves: int | None) -> np.ndarray:
+    """The tree that always splitting the leaf with the most gain would give, up to ``max_leaves``."""
+    if max_leaves is None:
+        return tree
+    gain, child = tree["gain"].tolist(), _first_children(tree).tolist()
+    kept, leaves = [0], [(-gain[0], 0)]
+    while len(leaves) < max_leaves and leaves[0][0] < 0:
+        _, parent = heapq.heappop(leaves)
+        for node in (child[parent], child[parent] + 1):
+            kept.append(node)
+            heapq.heappush(leaves, (-gain[node], node))
+    pruned, ends = tree.copy(), [node for _, node in leaves]
+    pruned["feature"][ends], pruned["cut"][ends], pruned["gain"][ends] = LEAF, 0, 0
+    return pruned[sorted(kept)]
+
+
+def descend(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The position in ``tree`` of the leaf that each row reaches."""
+    feature, cut, child = tree["feature"].astype(np.intp), tree["cut"].copy(), _first_children(tree)
+    reached = np.zeros(bins.shape[1], np.intp)
+    row = np.arange(bins.shape[1] if len(tree) > 1 else 0)
+    while len(row):
+        node = reached[row]
+        reached[row] = node = child[node] + (bins.take(feature[node] * bins.shape[1] + row) > cut[node])
+        row = row[feature[node] != LEAF]
+    return reached
+
+
+def cut_back(tree: np.ndarray, limits: Sequence[tuple[int, int]]) -> np.ndarray:
+    """For each ``(max_depth, min_samples_split)``, what every node would predict had growth stopped there."""
+    depths, fewest = np.array(limits).T[:, :, None]
+    parent = np.flatnonzero(tree["feature"] != LEAF).repeat(2)
+    stops = ((tree["id"] >= 1 << depths) | (tree["rows"] < fewest))[:, parent]
+    values = np.tile(tree["value"], (len(limits), 1))
+    levels = np.searchsorted(tree["id"][1:], 2 << np.arange(int(tree["id"][-1]).bit_length())) if stops.any() else []
+    for level in map(slice, levels[:-1], levels[1:]):
+        np.copyto(values[:, 1:][:, level], values.take(parent[level], axis=1), where=stops[:, level])
+    return values
