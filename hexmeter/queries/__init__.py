@@ -1,6 +1,7 @@
-"""Ready-made queries with the standard settings, each a function of ``(spark, data_dir)``.
+"""Ready-made queries with the standard settings, each a function of ``(spark, source)``.
 
-``data_dir`` is a folder of source tables (see :mod:`hexmeter.schemas`). A query that writes does so
-below the session's checkpoint folder and returns what it reads back. The ``*_SQL`` constant beside
-a query states the same result in plain DuckDB SQL; the tests compare the two.
+``source`` is a folder or a catalog namespace with the tables of :mod:`hexmeter.schemas`. A query that writes
+does so below the session's checkpoint folder and returns what it reads back; call the job that it wraps to write
+somewhere lasting. The ``*_SQL`` constant beside a query states the same result in plain DuckDB SQL, with no
+regard for speed, and the tests compare the two.
 """
