@@ -35,3 +35,9 @@ def cell_parent(hex_id: Column | str, resolution: int) -> Column:
     unused_digits = (1 << DIGIT_BITS * (FINEST_RESOLUTION - resolution)) - 1
     without_resolution = cell_number(hex_id).bitwiseAND(~(15 << RESOLUTION_SHIFT))
     return F.lower(F.hex(without_resolution.bitwiseOR(resolution << RESOLUTION_SHIFT | unused_digits)))
+
+
+def parent_centre_cell(hex_id: Column | str, resolution: int) -> Column:
+    """The resolution-8 cell in the middle of a resolution-8 cell's parent."""
+    own_digits = (1 << DIGIT_BITS * (CELL_RESOLUTION - resolution)) - 1
+    return F.lower(F.hex(cell_number(hex_id).bitwiseAND(~(own_digits << DIGIT_BITS * (FINEST_RESOLUTION - CELL_RESOLUTION)))))

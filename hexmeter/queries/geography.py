@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hexmeter.features import distances, neighbours, regions
 from hexmeter.features.activity import activity_per_cell
 from hexmeter.features.cells import distinct_cells, with_centres
-from hexmeter.functions.hex_ids import is_well_formed
+from hexmeter.functions.hex_ids import is_well_formed, parent_centre_cell
+from hexmeter.operators.hex_grid import grid_distance, with_cell_centre
 from hexmeter.operators.nearest import Search
 from hexmeter.schemas import STANDARD_CATEGORIES
 from hexmeter.session import checkpoint_and_measure
@@ -118,6 +119,24 @@ def parent_centre_distance(spark: SparkSession, source: str) -> DataFrame:
     return regions.parent_centre_distances(read_table(spark, source, "hex_cells"))
 
 
+def hex_index_to_centre(spark: SparkSession, source: str) -> DataFrame:
+    """Every cell's centre on the public hexagon grid, from its id alone, and its steps to the middle of its region.
+
+    The region is the resolution-3 parent. All but ``hex_id`` is null for an id that is no cell of that grid.
+    """
+    cells = all_cells(spark, source).withColumn("middle", parent_centre_cell("hex_id", regions.REGION_RESOLUTION))
+    middles = with_cell_centre(cells, hex_id="middle").selectExpr("hex_id", "middle", "on_face AS middle_on_face")
+    return with_cell_centre(middles).select(
+        "hex_id",
+        "lat",
+        "lon",
+        "grid_i",
+        "grid_j",
+        F.when(F.col("on_face").isNotNull(), F.col("middle")).alias("middle_hex_id"),
+        grid_distance("on_face", "middle_on_face").alias("steps_to_middle"),
+    )
+
+
 def cell_parents_and_regions(spark: SparkSession, source: str) -> DataFrame:
     """Every cell's parents at resolutions 7, 5 and 3, and whether it lies on the coast, in the highlands or in the east."""
     cells = all_cells(spark, source).withColumn("well_formed", is_well_formed("hex_id"))

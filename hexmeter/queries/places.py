@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hexmeter.features import places
 from hexmeter.features.distances import with_distance_summary, with_rounded_distances
+from hexmeter.operators.hex_grid import with_cell_id
 from hexmeter.queries.geography import CELLS_SQL, HAVERSINE_SQL, placed_cells
 from hexmeter.session import checkpoint_and_measure
 from hexmeter.sources.tables import read_table
@@ -51,6 +52,11 @@ POINT_CELL_ASSIGNMENT_SQL = f"""
 """
 
 
+def point_to_hex_index(spark: SparkSession, source: str) -> DataFrame:
+    """Every map point with its position and its resolution-8 id on the public hexagon grid; no table of cells is needed."""
+    return with_cell_id(_points(spark, source).select("point_id", "lat", "lon"))
+
+
 def point_cost_zones(spark: SparkSession, source: str) -> DataFrame:
     """Whether each map point lies in a high-cost (1), low-cost (2) or unlabelled (0) cell."""
     return _in_zones(spark, source, "point_id")
