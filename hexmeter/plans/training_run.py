@@ -20,7 +20,7 @@ from hexmeter.learning.examples import HOLDOUT, Examples
 from hexmeter.learning.learners import FOREST_GRID, RANDOM_FOREST, Learner
 from hexmeter.learning.models import Model
 from hexmeter.learning.splits import FOLDS
-from hexmeter.learning.tuning import grid_search
+from hexmeter.learning.tuning import DEFAULT_SCORING, grid_search
 from hexmeter.operators.columns import lower_case_columns, numeric_columns, require_column
 from hexmeter.registry.comparison import compare_metrics
 from hexmeter.registry.requests import TrainingRequest
@@ -63,7 +63,7 @@ def _choose_learner(request: TrainingRequest, champion: Row | None, examples: Ex
     learner = replace(RANDOM_FOREST, seed=request.random_state).with_params(given)
     if not request.enable_hyperparameter_tuning:
         return learner
-    tuning = {"cv": FOLDS, "scoring": "mse", "grid": FOREST_GRID} | (request.tuning_params or {})
+    tuning = {"cv": FOLDS, "scoring": DEFAULT_SCORING, "grid": FOREST_GRID} | (request.tuning_params or {})
     training = examples.rows.where(f"fold <> {HOLDOUT}")
     folded = Examples.with_folds(training, examples.features, tuning["cv"], request.random_state, label=examples.label)
     return learner.with_params(grid_search(folded, learner, tuning["grid"], tuning["scoring"])[0].params)
@@ -98,6 +98,8 @@ def run_training(
     examples, (champion_version, champion) = side_by_side(
         spark, lambda: Examples.with_holdout(cells, features, request.test_size, request.random_state, label=target), find_champion
     )
+    if not examples.count(HOLDOUT):
+        raise ValueError("no cell is held out, so the model couldn't be judged; raise test_size")
     if Model.is_saved(spark, folder := registry.model_folder(request.model_name, version_name)):
         model = Model.load(spark, folder)
     else:

@@ -18,7 +18,7 @@ from hexmeter.operators.statistics import with_group_statistics
 from hexmeter.plans.feature_service import FeatureSetRequest, run_feature_service
 from hexmeter.plans.feature_store_setup import CELL_ENTITY, HOURLY_VIEW, VIEW_DESCRIPTIONS, set_up_feature_store
 from hexmeter.queries import geography
-from hexmeter.queries.workspace import SNAPSHOT_DATE, new_namespace
+from hexmeter.queries.workspace import SNAPSHOT_DATE, all_cells, new_namespace
 from hexmeter.schemas import ACTIVITY_TYPES, COUNT_COLUMNS, LABEL, STANDARD_CATEGORIES
 from hexmeter.session import checkpoint, concurrently, scratch_folder, small_table
 from hexmeter.sources.tables import read_table
@@ -61,7 +61,7 @@ HOURLY_ACTIVITY_VIEW_SQL = f"SELECT hex_id, {ACTIVITY_SUMS_SQL} FROM summary_hou
 def activity_profile(spark: SparkSession, source: str) -> DataFrame:
     """When each cell is busy: its hours by time of day and part of the week, their shares, peak and variance."""
     hours = activity.activity_per_cell(read_table(spark, source, "summary_hours"), activity.HOUR_COLUMNS)
-    buckets = activity.with_activity_buckets(geography.all_cells(spark, source).join(hours, "hex_id", "left"))
+    buckets = activity.with_activity_buckets(all_cells(spark, source).join(hours, "hex_id", "left"))
     return activity.with_activity_shares(buckets.selectExpr("hex_id", "has_activity", "total_hours", *activity.BUCKETS))
 
 
@@ -75,7 +75,7 @@ ACTIVITY_PROFILE_SQL = f"""
 def poi_density_features(spark: SparkSession, source: str) -> DataFrame:
     """Each cell's POI counts, their total, and that total per device hour."""
     hours = activity.activity_per_cell(read_table(spark, source, "summary_hours"), ["total_hours"])
-    cells = geography.all_cells(spark, source).join(hours, "hex_id", "left")
+    cells = all_cells(spark, source).join(hours, "hex_id", "left")
     described = activity.with_poi_density(cells.join(read_table(spark, source, "poi_counts"), "hex_id", "left"))
     return described.selectExpr("hex_id", "missing_external", *COUNT_COLUMNS, "total_poi", "poi_density")
 
@@ -141,7 +141,8 @@ FEATURE_SELECTION_SQL = f"""
         SELECT feature, var_samp(value) AS variance,
                if(variance >= 1e-6 AND min(label) < max(label), corr(value, label), NULL) AS correlation
         FROM (SELECT * EXCLUDE (dataset, hex_id) RENAME (cost_of_living AS label)
-              FROM ({MODEL_MATRIX_PREPROCESSING_SQL}) WHERE dataset = 'train' AND cost_of_living IS NOT NULL)
+              FROM ({MODEL_MATRIX_PREPROCESSING_SQL}) WHERE dataset = 'train' AND cost_of_living IS NOT NULL
+              UNION ALL BY NAME SELECT NULL AS label)
         UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE label))) GROUP BY feature),
     judged AS (
         SELECT *, coalesce(abs(correlation) > 0, false) AS passes,

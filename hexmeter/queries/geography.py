@@ -9,31 +9,24 @@ from pyspark.sql import functions as F
 
 from hexmeter.features import distances, neighbours, regions
 from hexmeter.features.activity import activity_per_cell
-from hexmeter.features.cells import distinct_cells, with_centres
 from hexmeter.functions.hex_ids import is_well_formed, parent_centre_cell
 from hexmeter.operators.hex_grid import grid_distance, with_cell_centre
 from hexmeter.operators.nearest import Search
+from hexmeter.queries.workspace import all_cells, placed_cells
 from hexmeter.schemas import STANDARD_CATEGORIES
 from hexmeter.session import checkpoint_and_measure
-from hexmeter.sources.tables import read_table, read_tables
+from hexmeter.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def all_cells(spark: SparkSession, source: str) -> DataFrame:
-    return distinct_cells(*read_tables(spark, source, "train_cells", "test_cells"))
-
-
-def placed_cells(spark: SparkSession, source: str, how: str = "inner") -> DataFrame:
-    return with_centres(all_cells(spark, source), read_table(spark, source, "hex_cells"), how)
-
-
 def _lattice_cells(spark: SparkSession, source: str) -> DataFrame:
     return neighbours.on_lattice(all_cells(spark, source), read_table(spark, source, "hex_cells"))
 
 
 CELLS_SQL = "FROM (SELECT hex_id FROM train_cells UNION SELECT hex_id FROM test_cells) WHERE hex_id IS NOT NULL"
 WELL_FORMED_SQL = "regexp_full_match(hex_id, '88[0-9a-f]{13}')"
+VALID_POI_SQL = "abs(poi_lat) <= 90 AND abs(poi_lon) <= 180 AND NOT isnan(poi_lat + poi_lon)"
 
 # The great-circle km between the positions of the tables named a and b.
 HAVERSINE_SQL = """
@@ -43,8 +36,7 @@ HAVERSINE_SQL = """
 NEAREST_POI_KM_SQL = f"""
     SELECT hex_id, category, min({HAVERSINE_SQL}) AS km
     FROM (FROM hex_cells WHERE hex_id IN ({CELLS_SQL}) AND abs(lat) <= 90 AND abs(lon) <= 180) a,
-         (SELECT category, poi_lat AS lat, poi_lon AS lon FROM poi_coordinates
-          WHERE abs(poi_lat) <= 90 AND abs(poi_lon) <= 180) b
+         (SELECT category, poi_lat AS lat, poi_lon AS lon FROM poi_coordinates WHERE {VALID_POI_SQL}) b
     GROUP BY ALL
 """
 LATTICE_CELLS_SQL = f"""
@@ -104,12 +96,12 @@ def poi_category_inventory(spark: SparkSession, source: str) -> DataFrame:
     return distances.category_inventory(read_table(spark, source, "poi_coordinates"))
 
 
-POI_CATEGORY_INVENTORY_SQL = """
+POI_CATEGORY_INVENTORY_SQL = f"""
     SELECT category, count(*) AS poi_rows, count(*) FILTER (valid) AS valid_rows,
            count(DISTINCT (poi_lat, poi_lon)) FILTER (valid) AS distinct_positions,
            (row_number() OVER by_size)::int AS size_rank,
            sum(count(*)) OVER by_size / sum(count(*)) OVER () AS cumulative_share
-    FROM (SELECT *, abs(poi_lat) <= 90 AND abs(poi_lon) <= 180 AS valid FROM poi_coordinates)
+    FROM (SELECT *, {VALID_POI_SQL} AS valid FROM poi_coordinates)
     GROUP BY category WINDOW by_size AS (ORDER BY count(*) DESC, category NULLS LAST)
 """
 

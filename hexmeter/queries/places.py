@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hexmeter.features import places
 from hexmeter.features.distances import with_distance_summary, with_rounded_distances
 from hexmeter.operators.hex_grid import with_cell_id
-from hexmeter.queries.geography import CELLS_SQL, HAVERSINE_SQL, placed_cells
+from hexmeter.queries.geography import CELLS_SQL, HAVERSINE_SQL
+from hexmeter.queries.workspace import placed_cells
 from hexmeter.session import checkpoint_and_measure
 from hexmeter.sources.tables import read_table
 

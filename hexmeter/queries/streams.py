@@ -12,8 +12,7 @@ from hexmeter.learning.examples import Examples
 from hexmeter.learning.learners import RANDOM_FOREST
 from hexmeter.learning.models import Model
 from hexmeter.queries import cell_features, geography, history, places
-from hexmeter.queries.training import saved_and_loaded, snapshot_cells
-from hexmeter.queries.workspace import SNAPSHOT_DATE, new_stage
+from hexmeter.queries.workspace import SNAPSHOT_DATE, new_stage, placed_cells, saved_and_loaded, snapshot_cells
 from hexmeter.schemas import CSV_FOLDER_TYPES, MEASURE_COLUMNS
 from hexmeter.session import scratch_folder
 from hexmeter.sources import folders
@@ -84,7 +83,7 @@ STREAM_POINT_COUNTS_SQL = f"""
 
 def stream_nearest_poi(spark: SparkSession, source: str) -> DataFrame:
     """The distance view, shortened as new POIs arrive."""
-    pois, cells = _replayed(spark, source, "poi_coordinates"), geography.placed_cells(spark, source)
+    pois, cells = _replayed(spark, source, "poi_coordinates"), placed_cells(spark, source)
     return _caught_up(*views.distance_view(pois, cells, scratch_folder(spark, "distances")))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from hexmeter.operators.quantiles import exact_medians
 from hexmeter.plans.model_study import run_model_study
 from hexmeter.plans.scoring import rescore, write_submission
 from hexmeter.plans.training_run import run_training
-from hexmeter.queries.workspace import SNAPSHOT_DATE, feature_snapshot
+from hexmeter.queries.workspace import SNAPSHOT_DATE, saved_and_loaded, snapshot_cells
 from hexmeter.registry.events import CHAMPION
 from hexmeter.registry.requests import TrainingRequest
 from hexmeter.registry.store import ModelRegistry
@@ -43,17 +42,6 @@ MODEL_NAME = "cost_model"
 LEADING_FEATURES = 15
 
 
-def snapshot_cells(spark: SparkSession, source: str, weeks_back: int = 0) -> DataFrame:
-    cells = feature_snapshot(spark, source, SNAPSHOT_DATE - timedelta(weeks=weeks_back))
-    return cells.selectExpr("hex_id", LABEL, *MEASURE_COLUMNS)
-
-
-def saved_and_loaded(spark: SparkSession, model: Model) -> Model:
-    folder = scratch_folder(spark, "model")
-    model.save(folder)
-    return Model.load(spark, folder)
-
-
 def holdout_split(spark: SparkSession, source: str) -> DataFrame:
     """The labelled rows, with a repeatable fifth of the cells marked as the holdout."""
     return labelled(read_table(spark, source, "train_cells")).select("*", split_name(is_held_out()))

@@ -1,25 +1,48 @@
-"""What the ready-made queries share: their snapshot date, and fresh places to write to."""
+"""What the ready-made queries share: their inputs, and fresh places to write to."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexmeter.features.cells import distinct_cells, with_centres
 from hexmeter.features.snapshots import snapshot
+from hexmeter.learning.models import Model
+from hexmeter.schemas import LABEL, MEASURE_COLUMNS
 from hexmeter.session import scratch_folder, unique_name
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace, StoredTable
-from hexmeter.sources.tables import read_table
+from hexmeter.sources.tables import read_table, read_tables
 
 SNAPSHOT_DATE = datetime(2026, 3, 4, tzinfo=UTC)
 
 
+def all_cells(spark: SparkSession, source: str) -> DataFrame:
+    return distinct_cells(*read_tables(spark, source, "train_cells", "test_cells"))
+
+
+def placed_cells(spark: SparkSession, source: str, how: str = "inner") -> DataFrame:
+    return with_centres(all_cells(spark, source), read_table(spark, source, "hex_cells"), how)
+
+
 def feature_snapshot(spark: SparkSession, source: str, at: datetime = SNAPSHOT_DATE) -> DataFrame:
     return snapshot(read_table(spark, source, "feature_history"), at)
 
 
+def snapshot_cells(spark: SparkSession, source: str, weeks_back: int = 0) -> DataFrame:
+    """What models learn from: each cell's label, activity and counts on the snapshot date, or some weeks before."""
+    cells = feature_snapshot(spark, source, SNAPSHOT_DATE - timedelta(weeks=weeks_back))
+    return cells.selectExpr("hex_id", LABEL, *MEASURE_COLUMNS)
+
+
+def saved_and_loaded(spark: SparkSession, model: Model) -> Model:
+    folder = scratch_folder(spark, "model")
+    model.save(folder)
+    return Model.load(spark, folder)
+
+
 def new_stage(spark: SparkSession, source: str, *subfolders: str) -> Stage:
     """A stage with the uploads of ``staged_files``: those of the given subfolders, or all."""
     uploads = read_table(spark, source, "staged_files")

@@ -16,6 +16,7 @@ from hexmeter.functions.csv_text import field_value, fitting_types, narrowest_ty
 from hexmeter.limits import WHOLE_FILE_BYTES
 from hexmeter.operators.joins import summary_join
 from hexmeter.schemas import text_literal
+from hexmeter.session import checkpoint
 from hexmeter.sources.stage import Stage
 
 REJECTED_SCHEMA = "file_path string, record string, field_count int, header_count int"
@@ -47,10 +48,11 @@ def _large_files(stage: Stage, subfolders: Sequence[str], large: Column) -> Data
         .groupBy("file_path")
         .agg(F.min_by("value", "_order").alias("value"))
     )
-    headers = first_lines.select("file_path", split_fields(F.col("value")).alias("header"))
+    headers = checkpoint(first_lines.select("file_path", split_fields(F.col("value")).alias("header")))
     lines = scan("csv", header=True, sep=_NO_SEPARATOR, quote="").select("file_path", "value")
     joined = summary_join(lines, headers, ["file_path"])
-    return joined.selectExpr("file_path", "coalesce(header, array()) AS header", "array(value) AS lines")
+    records = joined.selectExpr("file_path", "coalesce(header, array()) AS header", "array(value) AS lines")
+    return records.union(headers.withColumn("lines", F.array()))
 
 
 def read_csv_text(stage: Stage, subfolders: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
