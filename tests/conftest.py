@@ -2,12 +2,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hexmeter import limits
-from hexmeter.session import build_session, small_table
+from hexmeter.schemas import SOURCE_TYPES, ddl
+from hexmeter.session import build_session, small_table, unique_name
+from hexmeter.sources.stage import Stage
+from hexmeter.sources.stored import Namespace
 
 # Limits so low that a few hundred rows take every path meant for large data.
 TIGHT_LIMITS = {
@@ -45,6 +50,14 @@ def small_source() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def empty_source(small_source: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SOURCE_TYPES:
+        pq.write_table(pq.read_schema(f"{small_source}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the rest of a test."""
@@ -77,3 +90,33 @@ def any_limits(request: pytest.FixtureRequest, configure: Callable[[dict], None]
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, *rows: small_table(spark, rows, schema)
+
+
+@pytest.fixture
+def source_rows(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Rows of a source table from dictionaries; the columns that they leave out are null."""
+
+    def build(name: str, *rows: dict) -> DataFrame:
+        types = SOURCE_TYPES[name]
+        return small_table(spark, [[row.get(column) for column in types] for row in rows], ddl(types))
+
+    return build
+
+
+@pytest.fixture
+def staged(spark: SparkSession, tmp_path: Path) -> Callable[[dict], Stage]:
+    """Add files, given by path as text or bytes, to the test's stage."""
+
+    def upload(files: dict[str, str | bytes]) -> Stage:
+        for name, content in files.items():
+            path = tmp_path / "the stage" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content if isinstance(content, bytes) else content.encode())
+        return Stage(spark, str(tmp_path / "the stage"))
+
+    return upload
+
+
+@pytest.fixture
+def namespace(spark: SparkSession) -> Callable[[], Namespace]:
+    return lambda: Namespace(spark, unique_name("test"))
