@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from hexmeter.functions.geo import is_valid_position
 from hexmeter.functions.numeric import row_mean, row_min
 from hexmeter.operators.columns import columns_with_prefix
-from hexmeter.operators.nearest import EXACT, Search, nearest_site_rows, thin_sites, with_nearest_distances
+from hexmeter.operators.nearest import nearest_site_rows, thin_sites, with_nearest_distances
 from hexmeter.operators.ordered import with_running_totals
+from hexmeter.operators.site_index import EXACT, Search
 from hexmeter.schemas import STANDARD_CATEGORIES, quoted
 from hexmeter.session import checkpoint
 
@@ -28,6 +29,11 @@ ROUNDED_PREFIX = "dis_to_"
 CATEGORIES_PER_PASS = 256
 
 
+def _two_decimals(km: str) -> str:
+    # Half-even like ``bround``, which goes through a decimal string and would cost more than the search itself.
+    return f"rint({km} * 100) / 100"
+
+
 def as_sites(pois: DataFrame) -> DataFrame:
     return pois.selectExpr("category AS `group`", "poi_lat AS lat", "poi_lon AS lon")
 
@@ -51,7 +57,7 @@ def with_poi_distances(
 def with_rounded_distances(rows: DataFrame, sites: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add ``dis_to_<group>``: the same to ``group``, ``lat``, ``lon`` sites, half-even to two decimals."""
     columns = {group: ROUNDED_PREFIX + group for group in groups}
-    rounded = {name: F.expr(f"bround({quoted(name)}, 2)") for name in columns.values()}
+    rounded = {name: F.expr(_two_decimals(quoted(name))) for name in columns.values()}
     return with_nearest_distances(rows, sites, columns).withColumns(rounded)
 
 
@@ -70,7 +76,7 @@ def distances_by_category(
         categories = [row.category for row in names.collect()]
     passes = list(batched(categories, CATEGORIES_PER_PASS)) or [()]
     found = reduce(DataFrame.union, (nearest_site_rows(cells, as_sites(pois), groups, how) for groups in passes))
-    distance = f"coalesce(bround(nearest.distance_km, 2), {NO_POI_KM}D) AS distance_km"
+    distance = f"coalesce({_two_decimals('nearest.distance_km')}, {NO_POI_KM}D) AS distance_km"
     return found.selectExpr("hex_id", "`group` AS category", distance)
 
 

@@ -26,37 +26,35 @@ def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, C
 
 
 def reduced_latitude(lat: Column | str) -> Column:
-    """The latitude on the sphere that the ellipsoid becomes when stretched along its axis."""
-    phi = F.radians(lat)
-    return F.degrees(F.atan2((1 - FLATTENING) * F.sin(phi), F.cos(phi)))
+    """In radians, the latitude on the sphere that the ellipsoid becomes when stretched along its axis."""
+    return F.atan((1 - FLATTENING) * F.tan(F.radians(lat)))
 
 
-def _at_most_one(value: Column) -> Column:
-    return F.when(value > 1.0, 1.0).otherwise(value)
+def _haversine(phi1: Column, phi2: Column, north: Column, east: Column) -> Column:
+    """The squared sine of half the angle between two latitudes that lie ``north`` and ``east`` apart, in radians."""
+    return F.pow(F.sin(north / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(east / 2), 2)
 
 
-def _haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The squared sine of half the angle between two positions."""
-    north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    return _at_most_one(north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east)
+def _angle(haversine: Column) -> Column:
+    # Between antipodes the haversine can exceed 1 in its last digit, which ``asin`` would turn into NaN.
+    return 2 * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
 def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """The great-circle distance between two valid positions."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(_haversine(*map(as_column, (lat1, lon1, lat2, lon2)))))
+    north, east = F.radians(as_column(lat2) - as_column(lat1)), F.radians(as_column(lon2) - as_column(lon1))
+    return EARTH_RADIUS_KM * _angle(_haversine(F.radians(lat1), F.radians(lat2), north, east))
 
 
 def geodesic_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """The distance on the WGS-84 ellipsoid between two valid positions, by Lambert's formula.
 
-    The closed form is good to about ten metres over thousands of kilometres, and to 0.2% between antipodes.
+    The closed form is good to about ten metres over thousands of kilometres, and to 0.2% between antipodes. Null
+    its inputs rather than wrap it in ``when``, where Spark would compute its repeated terms again and again.
     """
     beta1, beta2 = reduced_latitude(lat1), reduced_latitude(lat2)
-    half = _haversine(beta1, as_column(lon1), beta2, as_column(lon2))
-    angle = 2 * F.asin(F.sqrt(half))
-    z1, z2 = F.sin(F.radians(beta1)), F.sin(F.radians(beta2))
-    across = F.least(F.try_divide(F.pow(z1 + z2, 2), 4 * (1 - half)), F.lit(1.0))
-    along = F.least(F.try_divide(F.pow(z1 - z2, 2), 4 * half), F.lit(1.0))
-    correction = (angle - F.sin(angle)) * across + (angle + F.sin(angle)) * along
-    return EQUATORIAL_RADIUS_KM * (angle - FLATTENING / 2 * correction)
+    half = _haversine(beta1, beta2, beta2 - beta1, F.radians(as_column(lon2) - as_column(lon1)))
+    angle, z1, z2 = _angle(half), F.sin(beta1), F.sin(beta2)
+    across = F.least(F.pow(z1 + z2, 2) / F.greatest(4 * (1 - half), F.lit(1e-300)), F.lit(1.0))
+    along = F.pow(z1 - z2, 2) / F.greatest(4 * half, F.lit(1e-300))
+    return EQUATORIAL_RADIUS_KM * (angle - FLATTENING / 2 * ((angle - F.sin(angle)) * across + (angle + F.sin(angle)) * along))

@@ -63,4 +63,4 @@ def row_variance(values: Sequence[Column | str]) -> Column:
     """The sample variance of the non-null values across columns; 0 with fewer than two."""
     mean, present = row_mean(values), row_count(values)
     squares = row_sum(zero_if_null(F.pow(as_column(value) - mean, 2)) for value in values)
-    return F.when(present > 1, squares / (present - 1)).otherwise(0.0)
+    return squares / F.greatest(present - 1, F.lit(1))

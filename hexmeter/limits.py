@@ -27,7 +27,7 @@ class Limit:
 ROWS_PER_TASK = Limit("spark.hexmeter.rowsPerTask", 500_000)
 
 # The rows that a counted table may have to be broadcast; larger ones are shuffled.
-BROADCAST_ROWS = Limit("spark.hexmeter.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.hexmeter.broadcastRows", 1_000_000)
 
 # The partners that a row meets in one join; more are searched in steps.
 PARTNERS_PER_ROW = Limit("spark.hexmeter.partnersPerRow", 16)

@@ -17,8 +17,13 @@ Coordinates = Sequence[np.ndarray] | np.ndarray
 # For each level: the boxes' low and high corners, and one item of each with its spot.
 Levels = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-# Bounds the memory of a search: a batch whose points keep more boxes open is halved.
-_OPEN_BOXES = 1 << 17
+Norm = Callable[[Coordinates, Coordinates], np.ndarray]
+Reach = Callable[[np.ndarray], np.ndarray]
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# So many points stay in the processor's cache. Fewer go at once where they would keep too many boxes open.
+_POINTS_AT_ONCE = 4096
+_OPEN_BOXES = 1 << 18
 
 
 def squared_length(start: Coordinates, end: Coordinates) -> np.ndarray:
@@ -36,8 +41,8 @@ def build_levels(spots: np.ndarray, low: np.ndarray | None = None, high: np.ndar
     items = np.arange(1 << depth) * count >> depth
     for level in range(depth - 1):
         runs = items.reshape(1 << level, -1)
-        coordinates = spots[:, runs]
-        widest = coordinates[np.ptp(coordinates, axis=2).argmax(axis=0), np.arange(len(runs))]
+        probes = spots.take(runs[:, :: max(runs.shape[1] // 32, 1)].T, axis=1)
+        widest = spots.take(np.ptp(probes, axis=1).argmax(axis=0)[:, None] * count + runs)
         items = np.take_along_axis(runs, np.argpartition(widest, runs.shape[1] // 2, axis=1), axis=1).ravel()
     low, high = ((spots if corner is None else corner).take(items, axis=1) for corner in (low, high))
     levels = []
@@ -48,31 +53,18 @@ def build_levels(spots: np.ndarray, low: np.ndarray | None = None, high: np.ndar
     return levels[::-1]
 
 
-def search(
-    levels: Levels,
-    points: np.ndarray,
-    norm: Callable[[Coordinates, Coordinates], np.ndarray],
-    reach: Callable[[np.ndarray], np.ndarray] = np.asarray,
-    skip: np.ndarray | None = None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's nearest item, and the (point, item) pairs whose box lies within reach.
-
-    ``reach`` turns the norm of the best spot so far into the norm up to which boxes are opened; the search is
-    exact unless that is less. Ties go to the first item. A point never matches its item in ``skip``, and gets
-    -1 if there is no other.
-    """
-    count = points.shape[1]
+def _walk(levels: Levels, points: np.ndarray, skip: np.ndarray, norm: Norm, reach: Reach) -> Found | None:
+    """Descend with all points at once; gives up if several of them keep too many boxes open."""
+    count, skips = points.shape[1], (skip >= 0).any()
     best, nearest = np.full(count, np.finfo(float).max), np.full(count, -1)
     point, box = np.arange(count), np.zeros(count, np.intp)
     for low, high, items, spots in levels:
         if len(point) > _OPEN_BOXES and count > 1:
-            halves = slice(count // 2), slice(count // 2, None)
-            early, late = (search(levels, points[:, h], norm, reach, None if skip is None else skip[h]) for h in halves)
-            return np.append(early[0], late[0]), np.append(early[1], late[1] + count // 2), np.append(early[2], late[2])
+            return None
         point, box = np.concatenate((point, point)), np.concatenate((2 * box, 2 * box + 1))
         at, item = [axis.take(point) for axis in points], items.take(box)
         length = norm(at, [axis.take(box) for axis in spots])
-        if skip is not None:
+        if skips:
             length[item == skip.take(point)] = np.inf
         np.minimum.at(best, point, length)
         leading = np.flatnonzero(length == best.take(point))
@@ -83,3 +75,24 @@ def search(
         point, box = point.take(within), box.take(within)
     np.minimum.at(nearest, *leaders)
     return nearest, point, item.take(within)
+
+
+def search(
+    levels: Levels, points: np.ndarray, norm: Norm, reach: Reach = np.asarray, skip: np.ndarray | None = None
+) -> Found:
+    """Each point's nearest item, and the (point, item) pairs whose box lies within reach.
+
+    ``reach`` turns the norm of the best spot so far into the norm up to which boxes are opened; the search is
+    exact unless that is less. Ties go to the first item. A point never matches its item in ``skip``, and gets
+    -1 if there is no other.
+    """
+    skip = np.full(points.shape[1], -1) if skip is None else skip
+    parts, done, size = [(np.zeros(0, np.intp),) * 3], 0, _POINTS_AT_ONCE
+    while done < points.shape[1]:
+        found = _walk(levels, points[:, done : done + size], skip[done : done + size], norm, reach)
+        if found is None:
+            size = max(size // 8, 1)
+        else:
+            parts.append((found[0], found[1] + done, found[2]))
+            done, size = done + size, min(size + size // 4 + 1, _POINTS_AT_ONCE)
+    return tuple(map(np.concatenate, zip(*parts)))

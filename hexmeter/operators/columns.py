@@ -72,3 +72,11 @@ def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     columns = [(quoted(name), data_type) for name, data_type in rows.dtypes]
     return rows.selectExpr(*[f"nanvl({name}, NULL) AS {name}" if kind in FLOATING else name for name, kind in columns])
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator so that Spark doesn't merge the expressions before and after.
+
+    Otherwise it copies a long expression into every later filter, and builds one method too large for the JIT compiler.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

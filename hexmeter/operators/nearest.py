@@ -1,42 +1,37 @@
 """The nearest site of each group for every point on the globe, however far, without pairing points with sites.
 
-Positions are compared as unit vectors, so the date line and the poles need no care. The sites are counted
-first. Few enough distinct ones are indexed and broadcast, and the points are not shuffled
-at all. Beyond that the sites are sorted along a space-filling curve and cut into tiles of equal size, so a
-crowded town makes more tiles, not bigger ones. A small directory of the tiles tells each distinct position
-which few could hold its nearest site, and it is shuffled to those.
+The sites are counted first. Few enough distinct ones are indexed and broadcast, and the points are not shuffled at
+all. Beyond that the sites are sorted along a space-filling curve and cut into tiles of equal size, so a crowded town
+makes more tiles, not bigger ones. A directory of bounded size tells each distinct position which few tiles could
+hold its nearest sites; it is shuffled to those, and the best of their answers is joined back.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from hexmeter.functions.geo import (
-    EARTH_RADIUS_KM,
-    EQUATORIAL_RADIUS_KM,
-    FLATTENING,
-    is_valid_position,
-    reduced_latitude,
-    unit_vector,
-)
+from hexmeter.functions.geo import EARTH_RADIUS_KM, is_valid_position, reduced_latitude, unit_vector
 from hexmeter.functions.square_grid import FINEST_LEVEL, grid_cell, z_order
 from hexmeter.limits import BROADCAST_ROWS, ROWS_PER_TASK, is_small
-from hexmeter.operators.box_search import Coordinates, Levels, build_levels, search, squared_length
+from hexmeter.operators.box_search import build_levels, search
 from hexmeter.operators.joins import lookup_join, salt_hot_keys
-from hexmeter.session import checkpoint, checkpoint_and_measure
+from hexmeter.operators.site_index import EXACT, Search, as_lists, by_group
+from hexmeter.session import checkpoint, checkpoint_and_measure, task_slots
 
 _AXES = ("x", "y", "z")
+_POSITION = ("_lat", "_lon")
 
-# The directory describes each tile by this many patches, as long as that keeps it within its size.
+# Tiles are small enough for a task to take on several, which evens out the load.
+_TILES_PER_TASK = 16
+
+# The directory describes each tile by this many patches per group, as long as that keeps it within its size.
 _PATCHES_PER_TILE = 64
 _DIRECTORY_PATCHES = 500_000
 
@@ -44,155 +39,85 @@ _DIRECTORY_PATCHES = 500_000
 _ROUTING_MARGIN = 1.0001
 
 
-def _half_angle(squared_chord: np.ndarray) -> np.ndarray:
-    return np.arcsin(np.minimum(np.sqrt(squared_chord) / 2, 1))
-
-
-def _ellipsoid_km(start: Coordinates, end: Coordinates) -> np.ndarray:
-    """:func:`hexmeter.functions.geo.geodesic_km` for the unit vectors of reduced latitudes."""
-    half = np.clip(squared_length(start, end) / 4, 1e-300, 1 - 1e-15)
-    angle, sine = 2 * np.arcsin(np.sqrt(half)), 2 * np.sqrt(half * (1 - half))
-    across = np.minimum((start[2] + end[2]) ** 2 / (4 * (1 - half)), 1)
-    along = (start[2] - end[2]) ** 2 / (4 * half)
-    return EQUATORIAL_RADIUS_KM * (angle - FLATTENING / 2 * ((angle - sine) * across + (angle + sine) * along))
-
-
-@dataclass(frozen=True)
-class Search:
-    """How to search: on the sphere or on the WGS-84 ``ellipsoid``.
-
-    With ``slack``, a site up to that share farther than the nearest may be returned.
-    """
-
-    ellipsoid: bool = False
-    slack: float = 0.0
-
-    def vectors(self, lat: pa.Array, lon: pa.Array) -> np.ndarray:
-        phi, lam = np.radians(np.asarray(lat, float)), np.radians(np.asarray(lon, float))
-        if self.ellipsoid:
-            phi = np.arctan2((1 - FLATTENING) * np.sin(phi), np.cos(phi))
-        return np.array([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
-
-    def norm(self, start: Coordinates, end: Coordinates) -> np.ndarray:
-        """A number that rises with the distance and is cheap to compute."""
-        return _ellipsoid_km(start, end) if self.ellipsoid else squared_length(start, end)
-
-    def km(self, norm: np.ndarray) -> np.ndarray:
-        return norm.round(12) if self.ellipsoid else 2 * EARTH_RADIUS_KM * _half_angle(norm)
-
-    def reach(self, best: np.ndarray) -> np.ndarray:
-        if self.ellipsoid or not self.slack:
-            return best / (1 + self.slack)
-        return (2 * np.sin(_half_angle(best) / (1 + self.slack))) ** 2
-
+def _hits_type(sites: DataFrame) -> ArrayType:
+    return ArrayType(StructType([StructField("distance_km", DoubleType()), *sites.drop("_group").schema.toNullable()]))
 
-EXACT = Search()
-
-
-def _index_sites(sites: pa.Table, how: Search) -> tuple[pa.Table, Levels]:
-    distinct = sites.group_by(sites.column_names, use_threads=False).aggregate([])
-    ordered = distinct.sort_by([(name, "ascending") for name in sites.column_names])
-    return ordered, build_levels(how.vectors(ordered["lat"], ordered["lon"]))
 
+def _search_broadcast(points: DataFrame, sites: pa.Table, hits_type: ArrayType, groups: int, how: Search) -> DataFrame:
+    if not len(sites):
+        return points.withColumn("nearest", F.lit(None).cast(hits_type))
+    index = points.sparkSession.sparkContext.broadcast(how.index(sites))
 
-def _closest(sites: pa.Table, levels: Levels, points: np.ndarray, how: Search) -> pa.StructArray:
-    found = sites.take(search(levels, points, how.norm, how.reach)[0])
-    km = how.km(how.norm(points, how.vectors(found["lat"], found["lon"])))
-    columns = [pa.array(km), *(column.combine_chunks() for column in found.columns)]
-    return pa.StructArray.from_arrays(columns, ["distance_km", *found.column_names])
+    @F.arrow_udf(hits_type)
+    def nearest_sites(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        return how.nearest(index.value, lat, lon, np.asarray(lat.is_valid())[:, None].repeat(groups, axis=1))
 
+    return points.withColumn("nearest", nearest_sites(*_POSITION))
 
-def _by_group(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    for group in table["_group"].unique().to_pylist():
-        yield group, table.filter(pc.field("_group") == group).drop_columns("_group")
 
+def _cut_into_tiles(sites: DataFrame, count: int, groups: int) -> DataFrame:
+    """The sites with their ``_tile`` and, within that, their ``_patch``: runs of neighbours along the curve."""
+    task_sites = ROWS_PER_TASK.of(sites)
+    tile_sites = task_sites / _TILES_PER_TASK
+    patch_sites = math.ceil(max(tile_sites / _PATCHES_PER_TILE, count * groups / _DIRECTORY_PATCHES))
+    order = "_curve", "lat", "lon"
+    curve = sites.withColumn("_curve", z_order(*grid_cell("lat", "lon", FINEST_LEVEL)))
+    slices = curve.repartitionByRange(max(count // task_sites, task_slots(sites.sparkSession)), *order)
+    numbered = checkpoint(slices.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
+    patches = numbered.withColumn("_patch", F.expr(f"_place div {patch_sites}")).drop("_curve", "_place")
+    return patches.withColumn("_tile", F.expr(f"_patch div {math.ceil(tile_sites / patch_sites)}"))
 
-def _hit_type(sites: DataFrame) -> StructType:
-    return StructType([StructField("distance_km", DoubleType()), *sites.drop("_group").schema.toNullable()])
 
+def _directory(tiles: DataFrame, how: Search) -> pa.Table:
+    """For each patch and group: its tile, its bounding box and one of its sites."""
+    vector = unit_vector(F.degrees(reduced_latitude("lat")) if how.ellipsoid else "lat", "lon")
+    corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
+    patches = tiles.withColumns(dict(zip(_AXES, vector))).groupBy("_group", "_tile", "_patch")
+    return patches.agg(*corners, F.min(F.struct(*_AXES)).alias("spot")).select("*", "spot.*").drop("spot").toArrow()
 
-def _search_broadcast(points: DataFrame, sites: pa.Table, hit: StructType, groups: int, how: Search) -> DataFrame:
-    indexes = {group: _index_sites(table, how) for group, table in _by_group(sites)}
-    hits_type = ArrayType(hit)
-    if not indexes:
-        return points.withColumn("nearest", F.lit(None).cast(hits_type))
-    shared = points.sparkSession.sparkContext.broadcast(indexes)
 
-    @F.arrow_udf(hits_type)
-    def nearest_sites(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        placed = np.asarray(lat.is_valid())
-        vectors = how.vectors(lat.drop_null(), lon.drop_null())
-        hits, places = [], np.full((len(lat), groups), -1)
-        for group, (table, levels) in shared.value.items():
-            places[placed, group] = np.arange(vectors.shape[1]) + len(hits) * vectors.shape[1]
-            hits.append(_closest(table, levels, vectors, how))
-        entries = pa.concat_arrays(hits).take(pa.array(places.ravel(), mask=places.ravel() < 0))
-        return pa.ListArray.from_arrays(np.arange(len(lat) + 1, dtype=np.int32) * groups, entries)
-
-    return points.withColumn("nearest", nearest_sites("_lat", "_lon"))
-
-
-def _cut_into_tiles(sites: DataFrame, count: int, how: Search) -> tuple[DataFrame, pa.Table]:
-    """The sites with their ``_tile``, and the directory: the bounding box and one site of each patch of a tile."""
-    tile_sites = ROWS_PER_TASK.of(sites)
-    patch_sites = max(math.ceil(tile_sites / _PATCHES_PER_TILE), math.ceil(count / _DIRECTORY_PATCHES))
-    order = "_group", "_curve", "lat", "lon"
-    curve = sites.withColumn("_curve", z_order(*grid_cell("lat", "lon", FINEST_LEVEL)))
-    slices = curve.repartitionByRange(math.ceil(count / (4 * max(tile_sites, patch_sites))), *order)
-    numbered = checkpoint(slices.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
-    patches = numbered.withColumn("_patch", F.expr(f"_place div {patch_sites}"))
-    tiles = patches.withColumn("_tile", F.expr(f"_patch div {max(tile_sites // patch_sites, 1)}"))
-    latitude = reduced_latitude("lat") if how.ellipsoid else "lat"
-    vector = [axis.alias(name) for axis, name in zip(unit_vector(latitude, "lon"), _AXES)]
-    directory = (
-        tiles.select("_group", "_tile", "_patch", *vector)
-        .groupBy("_group", "_tile", "_patch")
-        .agg(
-            *[F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES],
-            F.min(F.struct(*_AXES)).alias("spot"),
-        )
-    )
-    return tiles.select(*sites.columns, "_tile"), directory.select("*", "spot.*").drop("spot").toArrow()
-
-
-def _visits(positions: DataFrame, directory: pa.Table, how: Search) -> DataFrame:
-    """Each position with the tiles that could hold its nearest site of a group."""
+def _visits(positions: DataFrame, directory: pa.Table, groups: int, how: Search) -> DataFrame:
+    """Each position with every tile that could hold one of its nearest sites, and the groups ``_wanted`` there."""
     indexes = {}
-    for group, patches in _by_group(directory):
+    for group, patches in by_group(directory):
         spots, low, high = (np.array([patches[prefix + axis] for axis in _AXES]) for prefix in ("", "min_", "max_"))
         indexes[group] = np.asarray(patches["_tile"]), build_levels(spots, low, high)
     shared = positions.sparkSession.sparkContext.broadcast(indexes)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = how.vectors(*batch.columns)
+            vectors, needs = how.vectors(*batch.columns), []
             for group, (tiles, levels) in shared.value.items():
                 home, point, patch = search(levels, vectors, how.norm, lambda best: best * _ROUTING_MARGIN)
-                visits = pa.table({"point": np.r_[np.arange(len(home)), point], "tile": tiles[np.r_[home, patch]]})
-                point, tile = visits.group_by(["point", "tile"], use_threads=False).aggregate([]).columns
-                visitors = batch.take(point.combine_chunks())
-                visitors = visitors.append_column("_group", pa.repeat(pa.scalar(group, pa.int32()), len(point)))
-                yield visitors.append_column("_tile", tile.combine_chunks())
+                point, patch = np.append(np.arange(len(home)), point), np.append(home, patch)
+                needs.append((point, tiles[patch], np.full(len(point), group)))
+            point, tile, group = map(np.concatenate, zip(*needs))
+            tiles, tile = np.unique(tile, return_inverse=True)
+            visits, visit = np.unique(tile * len(batch) + point, return_inverse=True)
+            wanted = np.zeros((len(visits), groups), bool)
+            wanted[visit, group] = True
+            visitors = batch.take(visits % len(batch)).append_column("_tile", pa.array(tiles[visits // len(batch)]))
+            yield visitors.append_column("_wanted", as_lists(pa.array(wanted.ravel()), *wanted.shape))
 
-    return checkpoint(positions.mapInArrow(route, "_lat double, _lon double, _group int, _tile bigint"))
+    return checkpoint(positions.mapInArrow(route, "_lat double, _lon double, _tile bigint, _wanted array<boolean>"))
 
 
 def _search_tiles(points: DataFrame, sites: DataFrame, count: int, groups: int, how: Search) -> DataFrame:
-    points = checkpoint(points)
-    tiles, directory = _cut_into_tiles(sites, count, how)
-    visits = _visits(points.select("_lat", "_lon").dropna().distinct(), directory, how)
-    visits, tiles, keys = salt_hot_keys(visits, tiles, ["_group", "_tile"])
-    site_columns = sites.drop("_group").columns
+    points, tiles, site_columns = checkpoint(points), _cut_into_tiles(sites, count, groups), sites.columns
+    visits = _visits(points.select(*_POSITION).dropna().distinct(), _directory(tiles, how), groups, how)
+    visits, tiles, keys = salt_hot_keys(visits, tiles, ["_tile"], math.ceil(ROWS_PER_TASK.of(points) / groups))
 
     def search_tile(visitors: pa.Table, tile: pa.Table) -> pa.Table:
-        vectors = how.vectors(visitors["_lat"], visitors["_lon"])
-        hits = _closest(*_index_sites(tile.select(site_columns), how), vectors, how)
-        return visitors.select(["_lat", "_lon", "_group"]).append_column("hit", hits)
+        if not len(visitors):
+            return pa.table({})
+        wanted = np.asarray(visitors["_wanted"].combine_chunks().flatten()).reshape(-1, groups)
+        hits = how.nearest(how.index(tile.select(site_columns)), visitors["_lat"], visitors["_lon"], wanted)
+        return visitors.select(_POSITION).append_column("hits", hits)
 
-    schema = StructType(list(visits.select("_lat", "_lon", "_group").schema)).add("hit", _hit_type(sites))
-    hits = visits.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInArrow(search_tile, schema)
-    best = ", ".join(f"min(hit) FILTER (WHERE _group = {group})" for group in range(groups))
-    return lookup_join(points, hits.groupBy("_lat", "_lon").agg(F.expr(f"array({best}) AS nearest")), ["_lat", "_lon"])
+    schema = StructType(list(visits.select(*_POSITION).schema)).add("hits", _hits_type(sites))
+    answers = visits.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInArrow(search_tile, schema)
+    best = ", ".join(f"min(hits[{group}])" for group in range(groups))
+    return lookup_join(points, answers.groupBy(*_POSITION).agg(F.expr(f"array({best}) AS nearest")), _POSITION)
 
 
 def with_nearest_sites(
@@ -206,18 +131,17 @@ def with_nearest_sites(
     number = F.array_position(F.lit(list(groups)).cast("array<string>"), F.col("group")).cast("int") - 1
     usable = sites.where(F.col("group").isin(*groups) & is_valid_position("lat", "lon"))
     sites = usable.withColumn("_group", number).drop("group")
-    valid = is_valid_position(lat, lon)
-    position = [F.when(valid, F.col(name).cast("double")) for name in (lat, lon)]
-    placed = points.withColumns(dict(zip(("_lat", "_lon"), position)))
+    position = [F.when(is_valid_position(lat, lon), F.col(name).cast("double")) for name in (lat, lon)]
+    placed = points.withColumns(dict(zip(_POSITION, position)))
 
     most = BROADCAST_ROWS.of(sites)
     few = sites.limit(most + 1).toArrow() if is_small(sites) else None
     if few is None or len(few) > most:
         sites, measured = checkpoint_and_measure(sites.distinct(), count=F.count("*"))
         if measured["count"] > most:
-            return _search_tiles(placed, sites, measured["count"], len(groups), how).drop("_lat", "_lon")
+            return _search_tiles(placed, sites, measured["count"], len(groups), how).drop(*_POSITION)
         few = sites.toArrow()
-    return _search_broadcast(placed, few, _hit_type(sites), len(groups), how).drop("_lat", "_lon")
+    return _search_broadcast(placed, few, _hits_type(sites), len(groups), how).drop(*_POSITION)
 
 
 def with_nearest_distances(
@@ -228,7 +152,7 @@ def with_nearest_distances(
     lon: str = "lon",
     how: Search = EXACT,
 ) -> DataFrame:
-    """Add the great-circle km to the nearest site of each group, under the name that ``columns`` gives the group."""
+    """Add the km to the nearest site of each group, under the name that ``columns`` gives the group."""
     found = with_nearest_sites(points, sites.select("group", "lat", "lon"), list(columns), lat, lon, how)
     distances = {name: F.expr(f"nearest[{index}].distance_km") for index, name in enumerate(columns.values())}
     return found.withColumns(distances).drop("nearest")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hexmeter.functions.csv_text import field_value
 from hexmeter.schemas import CSV_FOLDER_TYPES, quoted, text_literal
 from hexmeter.session import concurrently
-from hexmeter.sources.csv_files import copy_by_name, infer_table_types, read_csv_text, rejected_records
+from hexmeter.sources.csv_files import copy_by_name, in_subfolder, infer_table_types, read_csv_text, rejected_records
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace
 
@@ -26,14 +26,15 @@ def ingest_raw_tables(stage: Stage, raw: Namespace, subfolders: Sequence[str] =
     Records with the wrong number of fields go to the table ``rejected_records``. A subfolder without any header
     gives an empty table with the standard columns.
     """
-    types = infer_table_types(read_csv_text(stage, subfolders))
+    text = read_csv_text(stage, subfolders)
+    types = infer_table_types(text)
 
     def load(table: str) -> DataFrame:
         if table == REJECTED_RECORDS:
-            rows = rejected_records(read_csv_text(stage, subfolders))
+            rows = rejected_records(text)
         else:
             columns = types.get(table) or CSV_FOLDER_TYPES.get(table) or {"hex_id": "string"}
-            rows = copy_by_name(read_csv_text(stage, [table]), columns).drop("_file_path")
+            rows = copy_by_name(in_subfolder(text, table), columns).drop("_file_path")
         # Uploads are often tiny, and the table shouldn't inherit their sizes.
         return raw.replace(table, rows.hint("rebalance"))
 

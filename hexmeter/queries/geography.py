@@ -11,7 +11,7 @@ from hexmeter.features import distances, neighbours, regions
 from hexmeter.features.activity import activity_per_cell
 from hexmeter.functions.hex_ids import is_well_formed, parent_centre_cell
 from hexmeter.operators.hex_grid import grid_distance, with_cell_centre
-from hexmeter.operators.nearest import Search
+from hexmeter.operators.site_index import Search
 from hexmeter.queries.workspace import all_cells, placed_cells
 from hexmeter.schemas import STANDARD_CATEGORIES
 from hexmeter.session import checkpoint_and_measure

@@ -13,7 +13,7 @@ from hexmeter.operators.hex_grid import with_cell_id
 from hexmeter.queries.geography import CELLS_SQL, HAVERSINE_SQL
 from hexmeter.queries.workspace import placed_cells
 from hexmeter.session import checkpoint_and_measure
-from hexmeter.sources.tables import read_table
+from hexmeter.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +22,9 @@ def _points(spark: SparkSession, source: str) -> DataFrame:
     return places.with_position(read_table(spark, source, "map_points"))
 
 
-def _in_cells(spark: SparkSession, source: str, kept: str) -> DataFrame:
-    lookup = places.cell_lookup(read_table(spark, source, "hex_cells"))
-    return lookup.assign(_points(spark, source).select(kept, "lat", "lon"))
-
-
 def _in_zones(spark: SparkSession, source: str, kept: str) -> DataFrame:
-    return places.with_cost_zone(_in_cells(spark, source, kept).drop("lat", "lon"), read_table(spark, source, "train_cells"))
+    points = _points(spark, source).select(kept, "lat", "lon")
+    return places.with_cost_zone(points, *read_tables(spark, source, "hex_cells", "train_cells")).drop("lat", "lon")
 
 
 POSITIONED_POINTS_SQL = """
@@ -40,7 +36,8 @@ POSITIONED_POINTS_SQL = """
 
 def point_cell_assignment(spark: SparkSession, source: str) -> DataFrame:
     """Every map point with its position and the cell whose centre is nearest, if that is within 0.55 km."""
-    return _in_cells(spark, source, "point_id")
+    lookup = places.cell_lookup(read_table(spark, source, "hex_cells"))
+    return lookup.assign(_points(spark, source).select("point_id", "lat", "lon"))
 
 
 POINT_CELL_ASSIGNMENT_SQL = f"""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hexmeter.functions.csv_text import field_value, fitting_types, narrowest_type, split_fields
 from hexmeter.limits import WHOLE_FILE_BYTES
+from hexmeter.operators.columns import computed_once
 from hexmeter.operators.joins import summary_join
-from hexmeter.schemas import text_literal
+from hexmeter.schemas import quoted, text_literal
 from hexmeter.session import checkpoint
 from hexmeter.sources.stage import Stage
 
@@ -73,6 +74,11 @@ def _folder() -> Column:
     return F.substring_index("file_path", "/", 1).alias("folder")
 
 
+def in_subfolder(text: DataFrame, subfolder: str) -> DataFrame:
+    """One subfolder's share of the text. The other files aren't opened, and the stage isn't listed again."""
+    return text.where(_folder() == subfolder)
+
+
 def _header_names() -> Column:
     return F.expr("transform(header, name -> lower(name))")
 
@@ -99,11 +105,9 @@ def copy_by_name(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     files = names.select("file_path", "lines", F.size("names").alias("width"), places.alias("places"))
     accepted = files.select("*", F.inline(_split_lines())).where("size(fields) = width")
-    values = [
-        field_value(F.expr(f"get(fields, places[{index}])"), data_type).alias(name)
-        for index, (name, data_type) in enumerate(types.items())
-    ]
-    return accepted.select(F.col("file_path").alias("_file_path"), *values)
+    picked = [f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(types)]
+    values = [field_value(F.col(quoted(name)), data_type).alias(name) for name, data_type in types.items()]
+    return computed_once(accepted.selectExpr("file_path AS _file_path", *picked)).select("_file_path", *values)
 
 
 def _column_profiles(text: DataFrame) -> DataFrame:

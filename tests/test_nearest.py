@@ -11,8 +11,9 @@ import pytest
 from hexmeter.functions.geo import geodesic_km, haversine_km
 from hexmeter.operators import box_search
 from hexmeter.operators.lattice import nearest_in_parent
-from hexmeter.operators.nearest import Search, with_nearest_distances
+from hexmeter.operators.nearest import with_nearest_distances
 from hexmeter.operators.radius import RadiusLookup
+from hexmeter.operators.site_index import Search
 from hexmeter.queries import geography
 from tests.compare import assert_rows, tuples
 from tests.plain_python import ellipsoid_km, sphere_km
@@ -70,7 +71,7 @@ def test_the_ellipsoid_can_have_another_nearest_site(table, any_limits):
         assert km == pytest.approx(min(ellipsoid_km((lat, lon), site) for site in sites), rel=2e-5, abs=0)
 
 
-def test_search_stays_exact_when_a_batch_must_be_halved():
+def test_search_stays_exact_when_points_keep_every_box_open():
     angles = np.linspace(0, 2 * np.pi, 3000, endpoint=False)
     ring, points = np.array([np.cos(angles), np.sin(angles)]), np.random.default_rng(0).normal(0, 1e-6, (2, 200))
     nearest, _, _ = box_search.search(box_search.build_levels(ring), points, box_search.squared_length)
@@ -82,7 +83,7 @@ def test_radius_lookup_equals_brute_force(table, any_limits, spread):
     centres = [(f"c{number:03d}", *at) for number, at in enumerate(scattered(60, 4, spread))]
     centres += [("twin_b", 7.0, 7.0), ("twin_a", 7.0, 7.0), ("nowhere", 95.0, 0.0)]
     valid = scattered(150, 5, spread) + [(7.0, 7.004)] * 200 + [(7.0, 7.006)]
-    lookup = RadiusLookup(table("cell string, lat double, lon double", *centres), "cell", 0.55)
+    lookup = RadiusLookup(table("cell string, lat double, lon double", *centres), 0.55)
     found = lookup.assign(table("id int, lat double, lon double", *[(number, *at) for number, at in enumerate(valid + INVALID)]))
     nearest = [min((sphere_km(at, position), cell) for cell, *position in centres[:-1]) for at in valid]
     expected = [cell if km <= 0.55 else None for km, cell in nearest] + [None] * len(INVALID)
