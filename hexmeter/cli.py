@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -53,7 +53,9 @@ def refresh(spark: SparkSession, source: str, stage: str, features: str = "featu
     refresh_feature_tables(CellSources.read(spark, source), Stage(spark, stage), Namespace(spark, features))
 
 
-def ingest_and_refresh(spark: SparkSession, source: str, stage: str, raw: str = "raw", features: str = "features") -> None:
+def ingest_and_refresh(
+    spark: SparkSession, source: str, stage: str, raw: str = "raw", features: str = "features"
+) -> None:
     """Run the whole batch from the stage to the feature tables; the source gives the cells' centres."""
     centres = read_table(spark, source, "hex_cells")
     load_and_refresh(Stage(spark, stage), centres, Namespace(spark, raw), Namespace(spark, features))
@@ -94,7 +96,9 @@ def study(spark: SparkSession, source: str, output: str) -> None:
     run_model_study(CellSources.read(spark, source), read_table(spark, source, "poi_coordinates"), output)
 
 
-def train(spark: SparkSession, source: str, request: str, registry: str, dataset_version: str | None = None, attempt: str = "") -> None:
+def train(
+    spark: SparkSession, source: str, request: str, registry: str, dataset_version: str | None = None, attempt: str = ""
+) -> None:
     """Train, compare, register and log a forest for a JSON REQUEST.
 
     The request's view is a table of SOURCE or, given a DATASET_VERSION, a dataset of the feature store in SOURCE.
@@ -112,9 +116,12 @@ def promote(spark: SparkSession, registry: str) -> None:
     ModelRegistry(spark, registry).promote_challengers(_training_log(spark, registry).read()).where("moved").show()
 
 
-def score(spark: SparkSession, source: str, table: str, registry: str, model: str, output: str, version: str = CHAMPION) -> None:
+def score(
+    spark: SparkSession, source: str, table: str, registry: str, model: str, output: str, version: str = CHAMPION
+) -> None:
     """Predict every row of a feature table with a registered model, and write the predictions as CSV."""
-    write_submission(ModelRegistry(spark, registry).load(model, version), load_table(spark, source, table), output, model)
+    loaded = ModelRegistry(spark, registry).load(model, version)
+    write_submission(loaded, load_table(spark, source, table), output, model)
 
 
 def blend_runs(spark: SparkSession, source: str, output: str) -> None:
@@ -122,23 +129,29 @@ def blend_runs(spark: SparkSession, source: str, output: str) -> None:
     print(write_csv(blend(read_table(spark, source, "run_predictions")), output, "output_ensemble"))
 
 
-def follow(spark: SparkSession, view: str, inbox: str, output: str, source: str | None = None, every: str | None = None) -> None:
+def follow(
+    spark: SparkSession, view: str, inbox: str, output: str, source: str | None = None, every: str | None = None
+) -> None:
     """Keep a VIEW (activity, weekly, latest, places or distances) current from the Parquet files that reach INBOX.
 
     Places and distances need a SOURCE for the cells. The job catches up and stops, unless it is to run EVERY so often.
     """
-    jobs = {
-        "activity": ("summary_hours", lambda rows: views.activity_view(rows, output)),
-        "weekly": ("summary_hours", lambda rows: views.weekly_activity_view(rows, output)),
-        "latest": ("feature_history", lambda rows: views.latest_features_view(rows, output)),
-    }
-    if source:
-        jobs["places"] = "map_points", lambda rows: views.place_count_view(rows, read_table(spark, source, "hex_cells"), output)
-        jobs["distances"] = "poi_coordinates", lambda rows: views.distance_view(rows, placed_cells(spark, source), output)
-    if view not in jobs:
-        raise SystemExit(f"with these options the view must be one of: {', '.join(jobs)}")
-    table, build = jobs[view]
-    _keep_up(build(read_arrivals(spark, inbox, table))[-1], every)
+    def arriving(table: str) -> DataFrame:
+        return read_arrivals(spark, inbox, table)
+
+    if view == "activity":
+        _, job = views.activity_view(arriving("summary_hours"), output)
+    elif view == "weekly":
+        _, job = views.weekly_activity_view(arriving("summary_hours"), output)
+    elif view == "latest":
+        _, job = views.latest_features_view(arriving("feature_history"), output)
+    elif view == "places" and source:
+        _, job = views.place_count_view(arriving("map_points"), read_table(spark, source, "hex_cells"), output)
+    elif view == "distances" and source:
+        _, job = views.distance_view(arriving("poi_coordinates"), placed_cells(spark, source), output)
+    else:
+        raise SystemExit("the view must be activity, weekly or latest or, with a source, places or distances")
+    _keep_up(job, every)
 
 
 def follow_stage(spark: SparkSession, stage: str, output: str, table: str = "train", every: str | None = None) -> None:
@@ -146,7 +159,9 @@ def follow_stage(spark: SparkSession, stage: str, output: str, table: str = "tra
     _keep_up(appends.stage_load(Stage(spark, stage), table, CSV_FOLDER_TYPES[table], output)[-1], every)
 
 
-def follow_scores(spark: SparkSession, inbox: str, registry: str, model: str, output: str, every: str | None = None) -> None:
+def follow_scores(
+    spark: SparkSession, inbox: str, registry: str, model: str, output: str, every: str | None = None
+) -> None:
     """Score the feature rows that reach INBOX with a model's champion."""
     champion = ModelRegistry(spark, registry).load(model)
     _keep_up(appends.scoring(read_arrivals(spark, inbox, "feature_history"), champion, output)[-1], every)
@@ -196,16 +211,21 @@ JOBS = (
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("hexmeter", description="A source is a folder of Parquet tables or a catalog namespace.")
+    parser = argparse.ArgumentParser(
+        "hexmeter", description="A source is a folder of Parquet tables or a catalog namespace."
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(job=None)
     for job in JOBS:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__.splitlines()[0], description=job.__doc__)
+        name, summary = job.__name__.replace("_", "-"), job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
         for option in list(inspect.signature(job).parameters.values())[1:]:
             required = option.default is option.empty
             hint = f"default: {option.default}" if option.default and not required else None
-            command.add_argument(f"--{option.name.replace('_', '-')}", required=required, default=option.default, help=hint)
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}", required=required, default=option.default, help=hint
+            )
     return parser
 
 

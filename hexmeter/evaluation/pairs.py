@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.learning.splits import labelled
+from hexmeter.features.cells import labelled
 from hexmeter.limits import PARTNERS_PER_ROW
 from hexmeter.operators.joins import lookup_join
 from hexmeter.operators.ordered import with_running_totals
@@ -79,5 +79,6 @@ def pair_blocks(
             return blocks
         marked = checkpoint(mark(blocks).select(*blocks.columns, "open"))
         settled = marked.where("NOT (open AND divisible)").drop("open").withColumn("divisible", F.lit(False))
-        asking = marked.where("open AND divisible").select(*predictions.columns, "copies", F.col("block").alias("parent"))
-        asking, size = asking.repartition(task_slots(labels.sparkSession)), size // fan
+        opened = marked.where("open AND divisible").repartition(task_slots(labels.sparkSession))
+        asking = opened.select(*predictions.columns, "copies", F.col("block").alias("parent"))
+        size //= fan

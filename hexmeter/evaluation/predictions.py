@@ -18,6 +18,8 @@ from hexmeter.schemas import LABEL, number_literal, text_literal
 # The runs of the standard ensemble and their weights. The first decides which cells it covers.
 BLEND_WEIGHTS = {"previous_best": 0.33, "latest": 0.65, "forest_cv": 0.02}
 
+_RUN = ["run_name"]
+
 
 def summarise_runs(predictions: DataFrame) -> DataFrame:
     """Per run: how many predictions are missing or outside 0 to 1, and the range and mean once they are clipped."""
@@ -36,8 +38,8 @@ def summarise_runs(predictions: DataFrame) -> DataFrame:
 def extreme_cells(predictions: DataFrame, top: int = 15, bottom: int = 5) -> DataFrame:
     """Each run's ``top`` highest and ``bottom`` lowest distinct predictions, with their ``side`` and ``place``."""
     distinct = usable_predictions(predictions).select("run_name", "hex_id", "prediction").distinct()
-    dearest = top_k(distinct, ["run_name"], [F.desc("prediction"), "hex_id"], top, "place").withColumn("side", F.lit("top"))
-    cheapest = top_k(distinct, ["run_name"], ["prediction", "hex_id"], bottom, "place").withColumn("side", F.lit("bottom"))
+    dearest = top_k(distinct.withColumn("side", F.lit("top")), _RUN, [F.desc("prediction"), "hex_id"], top, "place")
+    cheapest = top_k(distinct.withColumn("side", F.lit("bottom")), _RUN, ["prediction", "hex_id"], bottom, "place")
     return dearest.union(cheapest).select("run_name", "side", "place", "hex_id", "prediction")
 
 

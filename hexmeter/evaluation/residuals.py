@@ -28,7 +28,8 @@ def residual_rows(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_range(blocks: DataFrame) -> DataFrame:
     """Add ``lo`` and ``hi``: the run's smallest and largest residual, moved half a unit apart each if equal."""
     ends = blocks.groupBy(*_RUN).agg(F.expr("min(low - prediction) AS a"), F.expr("max(high - prediction) AS b"))
-    return summary_join(blocks, ends.selectExpr(*_RUN, "if(a = b, a - 0.5, a) AS lo", "if(a = b, b + 0.5, b) AS hi"), _RUN)
+    ranges = ends.selectExpr(*_RUN, "if(a = b, a - 0.5, a) AS lo", "if(a = b, b + 0.5, b) AS hi")
+    return summary_join(blocks, ranges, _RUN)
 
 
 def residual_histogram(predictions: DataFrame, labels: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -63,8 +64,9 @@ def residual_percentiles(predictions: DataFrame, labels: DataFrame) -> DataFrame
         # A percentile lies between that of the blocks' lowest labels and that of their highest. A block clear of
         # all these brackets counts the same wherever its labels are.
         floors, ceilings = percentiles(blocks, "low").drop("above"), percentiles(blocks, "high").drop("below")
-        brackets = floors.join(ceilings, [*_RUN, "cut"]).groupBy(*_RUN).agg(F.expr("collect_list((below, above)) AS brackets"))
-        touches = "exists(brackets, bracket -> low - prediction <= bracket.above AND high - prediction >= bracket.below)"
+        bounds = floors.join(ceilings, [*_RUN, "cut"])
+        brackets = bounds.groupBy(*_RUN).agg(F.expr("collect_list((below, above)) AS brackets"))
+        touches = "exists(brackets, span -> low - prediction <= span.above AND high - prediction >= span.below)"
         return summary_join(blocks, brackets, _RUN).withColumn("open", F.expr(touches))
 
     normal = ", ".join(map(number_literal, NORMAL_PERCENTILES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmeter.functions.hex_ids import is_well_formed
-from hexmeter.schemas import LABEL
+from hexmeter.operators.columns import with_keys
+from hexmeter.schemas import CELL_KEY, LABEL, quoted
 from hexmeter.sources.tables import read_tables
 
 DATASETS = ("train", "test")
@@ -49,6 +51,11 @@ def distinct_cells(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (table.select("hex_id") for table in tables)).where("hex_id IS NOT NULL").distinct()
 
 
+def labelled(rows: DataFrame, label: str = LABEL, keys: Sequence[str] = CELL_KEY) -> DataFrame:
+    """The rows with a key and with a label that is neither null nor NaN."""
+    return with_keys(rows, [*keys, label]).where(~F.isnan(quoted(label)))
+
+
 def with_centres(cells: DataFrame, centres: DataFrame, how: str = "left") -> DataFrame:
     """Add ``lat`` and ``lon`` to distinct cells; ``inner`` leaves out the cells without a centre."""
     return cells.join(centres.select("hex_id", "lat", "lon"), "hex_id", how)

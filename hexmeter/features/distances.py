@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +47,11 @@ def with_distance_name(rows: DataFrame) -> DataFrame:
 
 
 def with_poi_distances(
-    rows: DataFrame, pois: DataFrame, categories: Sequence[str] = STANDARD_CATEGORIES, lat: str = "lat", lon: str = "lon"
+    rows: DataFrame,
+    pois: DataFrame,
+    categories: Sequence[str] = STANDARD_CATEGORIES,
+    lat: str = "lat",
+    lon: str = "lon",
 ) -> DataFrame:
     """Add ``dist_to_<category>``: great-circle km to the nearest POI; null without a position or such a POI."""
     return with_nearest_distances(rows, as_sites(pois), {name: distance_name(name) for name in categories}, lat, lon)
@@ -67,14 +70,22 @@ def with_distance_summary(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"avg_distance_to_poi": row_mean(distances), "min_distance_to_poi": row_min(distances)})
 
 
+def _category_pages(pois: DataFrame) -> Iterator[list[str]]:
+    """The categories that occur, as many at a time as one pass takes."""
+    remaining = names = pois.select("category").where("category IS NOT NULL").distinct()
+    while True:
+        page = [row.category for row in remaining.orderBy("category").take(CATEGORIES_PER_PASS)]
+        yield page
+        if len(page) < CATEGORIES_PER_PASS:
+            return
+        remaining = names.where(F.col("category") > page[-1])
+
+
 def distances_by_category(
     cells: DataFrame, pois: DataFrame, categories: Sequence[str] | None = None, how: Search = EXACT
 ) -> DataFrame:
     """One row per cell and ``category``, by default every one that occurs, with ``distance_km`` to two decimals."""
-    if categories is None:
-        names = pois.select("category").where("category IS NOT NULL").distinct()
-        categories = [row.category for row in names.collect()]
-    passes = list(batched(categories, CATEGORIES_PER_PASS)) or [()]
+    passes = _category_pages(pois) if categories is None else [categories]
     found = reduce(DataFrame.union, (nearest_site_rows(cells, as_sites(pois), groups, how) for groups in passes))
     distance = f"coalesce({_two_decimals('nearest.distance_km')}, {NO_POI_KM}D) AS distance_km"
     return found.selectExpr("hex_id", "`group` AS category", distance)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hexmeter.functions.hex_ids import CELL_RESOLUTION, cell_parent, is_well_formed
 from hexmeter.operators.joins import lookup_join
 from hexmeter.operators.lattice import nearest_in_parent
-from hexmeter.session import checkpoint, checkpoint_and_measure
+from hexmeter.session import checkpoint, checkpoint_and_count
 
 WIDENING_RESOLUTIONS = (7, 6, 5, 4, 3)
 
@@ -22,27 +22,27 @@ def on_lattice(cells: DataFrame, centres: DataFrame) -> DataFrame:
 
 def nearest_neighbours(cells: DataFrame, resolution: int) -> DataFrame:
     """For each of :func:`on_lattice`, its parent ``h_<resolution>`` and the nearest other cell in it, if any."""
-    cells, measured = checkpoint_and_measure(cells.withColumn("parent", cell_parent("hex_id", resolution)), n=F.count("*"))
-    found = cells.join(nearest_in_parent(cells, cells, measured["n"]).drop("parent"), "hex_id", "left")
+    cells, count = checkpoint_and_count(cells.withColumn("parent", cell_parent("hex_id", resolution)))
+    found = cells.join(nearest_in_parent(cells, cells, count).drop("parent"), "hex_id", "left")
     return found.selectExpr("hex_id", f"parent AS h_{resolution}", "nearest_hex_id", "grid_steps")
 
 
 def fill_from_neighbours(
     cells: DataFrame, known: DataFrame, resolutions: Sequence[int] = WIDENING_RESOLUTIONS
 ) -> DataFrame:
-    """Give each of :func:`on_lattice` the ``known`` columns of a donor, with ``donor_hex_id`` and ``found_at_resolution``.
+    """Give each of :func:`on_lattice` a ``donor_hex_id``, ``found_at_resolution`` and the donor's ``known`` columns.
 
     A cell in ``known``, which holds a cell once, is its own donor. Any other takes the nearest such cell within
     its smallest parent that has one. Filled cells never donate.
     """
     values = known.drop("hex_id").columns
     marked = cells.join(known.withColumn("_known", F.lit(True)), "hex_id", "left")
-    marked, measured = checkpoint_and_measure(marked, n=F.count("*"))
+    marked, count = checkpoint_and_count(marked)
     donors, gaps = marked.where("_known"), marked.where("_known IS NULL").select("hex_id", "grid_i", "grid_j")
     parents = F.explode(F.array(*[cell_parent("hex_id", resolution) for resolution in resolutions]))
 
     # The second digit of a parent's id is its resolution, so a cell's greatest parent id is its smallest parent.
-    offers = nearest_in_parent(gaps.withColumn("parent", parents), donors.withColumn("parent", parents), measured["n"])
+    offers = nearest_in_parent(gaps.withColumn("parent", parents), donors.withColumn("parent", parents), count)
     chosen = offers.groupBy("hex_id").agg(
         F.max_by("nearest_hex_id", "parent").alias("donor_hex_id"),
         F.expr("int(conv(substr(max(parent), 2, 1), 16, 10)) AS found_at_resolution"),

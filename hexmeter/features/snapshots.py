@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from hexmeter.operators.columns import with_keys, without_nan
 from hexmeter.operators.ordered import with_previous_value, with_running_totals
 from hexmeter.operators.ranking import latest_per_key
-from hexmeter.schemas import LABEL
+from hexmeter.schemas import CELL_KEY, LABEL
 
 # Among a cell's rows the latest refresh counts, and within one refresh the row written last.
 HISTORY_ORDER = ("refreshed_at", "row_id")
 
 
-def latest_rows(history: DataFrame, keys: Sequence[str] = ("hex_id",)) -> DataFrame:
+def latest_rows(history: DataFrame, keys: Sequence[str] = CELL_KEY) -> DataFrame:
     """Each key's newest row, whole, with NaN as null. Without a ``row_id``, ties go to the greatest row."""
     order = HISTORY_ORDER if "row_id" in history.columns else ["refreshed_at", *history.drop("refreshed_at").columns]
     return without_nan(latest_per_key(with_keys(history, keys), keys, order))
 
 
-def snapshot(history: DataFrame, at: datetime, keys: Sequence[str] = ("hex_id",)) -> DataFrame:
+def snapshot(history: DataFrame, at: datetime, keys: Sequence[str] = CELL_KEY) -> DataFrame:
     """:func:`latest_rows` among those refreshed at or before ``at``, which is in UTC unless it has a zone."""
     return latest_rows(history.where(F.col("refreshed_at") <= at.replace(tzinfo=at.tzinfo or UTC)), keys)
 

@@ -15,11 +15,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hexmeter import folders
 from hexmeter.operators.columns import require_column
 from hexmeter.operators.joins import lookup_join
 from hexmeter.schemas import quoted
 from hexmeter.session import unique_name
-from hexmeter.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,13 @@ class FeatureStore:
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{self.folder}/{entry['data']}")
 
     def _publish(
-        self, kind: str, name: str, version: str, rows: DataFrame, check: Callable[[DataFrame], None] | None, **details: Any
+        self,
+        kind: str,
+        name: str,
+        version: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None,
+        **details: Any,
     ) -> DataFrame:
         if folders.exists(self.spark, descriptor := self._descriptor(kind, name, version)):
             log.info("%s %s %s is already registered", kind, name, version)
@@ -81,7 +87,9 @@ class FeatureStore:
             if repeated is not None:
                 raise ValueError(f"view {name} repeats the key {repeated.asDict()}")
 
-        return self._publish("view", name, version, rows, refuse_repeats, entity=entity, keys=keys, description=description)
+        return self._publish(
+            "view", name, version, rows, refuse_repeats, entity=entity, keys=keys, description=description
+        )
 
     def read_view(self, name: str, version: str, limit: int | None = None) -> DataFrame:
         rows = self._read("view", name, version)

@@ -39,5 +39,5 @@ def cell_parent(hex_id: Column | str, resolution: int) -> Column:
 
 def parent_centre_cell(hex_id: Column | str, resolution: int) -> Column:
     """The resolution-8 cell in the middle of a resolution-8 cell's parent."""
-    own_digits = (1 << DIGIT_BITS * (CELL_RESOLUTION - resolution)) - 1
-    return F.lower(F.hex(cell_number(hex_id).bitwiseAND(~(own_digits << DIGIT_BITS * (FINEST_RESOLUTION - CELL_RESOLUTION)))))
+    below_parent, below_cell = (1 << DIGIT_BITS * (FINEST_RESOLUTION - of) for of in (resolution, CELL_RESOLUTION))
+    return F.lower(F.hex(cell_number(hex_id).bitwiseAND(~(below_parent - below_cell))))

@@ -1,0 +1,105 @@
+"""Tables of trees, applied to rows by a join so that neither the trees nor the rows have to fit in one place."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from hexmeter.learning.examples import Binning, Examples
+from hexmeter.learning.fits import LABEL_STEPS, Fit
+from hexmeter.learning.growing import grow_trees
+from hexmeter.learning.learners import Learner
+from hexmeter.learning.trees import NODE, cut_back, descend
+from hexmeter.limits import ROWS_PER_TASK
+from hexmeter.schemas import number_literal
+from hexmeter.session import checkpoint_and_measure, task_slots
+
+# A scoring task holds about this many bytes of trees at most, and is worth starting for this many walks to a leaf.
+TREE_BYTES_PER_TASK = 128 << 20
+_WALKS_PER_TASK = 500_000
+
+_SUM_SCHEMA = "fit bigint, candidate bigint, _row bigint, total bigint"
+
+# Numbered learners that can be read off one fit: its own, or ones with fewer or shallower trees.
+Candidates = Mapping[int, Learner]
+
+
+def _tree_sums(rows: np.ndarray, bins: np.ndarray, trees: pa.Table, candidates: Candidates) -> pa.Table:
+    """In a task: what some ``trees`` of one fit add to each candidate's prediction for each row."""
+    sizes = np.array([learner.n_estimators for learner in candidates.values()])
+    stops = [(learner.max_depth, learner.min_samples_split) for learner in candidates.values()]
+    limits, limit_of = np.unique(stops, axis=0, return_inverse=True)
+    totals = np.zeros((len(candidates), len(rows)), np.int64)
+    for tree, stored in zip(trees["tree"].to_pylist(), trees["nodes"]):
+        nodes, uses_tree = np.frombuffer(stored.as_py(), NODE), tree < sizes
+        totals[uses_tree] += cut_back(nodes, limits).take(descend(nodes, bins), axis=1)[limit_of[uses_tree]]
+    return pa.table(
+        {
+            "fit": pa.repeat(trees["fit"][0], totals.size),
+            "candidate": np.repeat(list(candidates), len(rows)),
+            "_row": np.tile(rows["row"], len(candidates)),
+            "total": totals.ravel(),
+        }
+    )
+
+
+@dataclass(frozen=True)
+class Ensembles:
+    """The ``trees`` of several ``fits`` on the same bins; ``tree_bytes`` is the size of the largest."""
+
+    binning: Binning
+    fits: Sequence[Fit]
+    trees: DataFrame
+    tree_bytes: int
+
+    @classmethod
+    def train(cls, examples: Examples, fits: Sequence[Fit]) -> Ensembles:
+        trees, measured = checkpoint_and_measure(grow_trees(examples, fits), largest=F.max(F.length("nodes")))
+        return cls(examples.binning, fits, trees, measured["largest"])
+
+    def score(self, blocks: DataFrame, rows_per_fit: int, candidates: Sequence[Candidates]) -> DataFrame:
+        """``_row``, ``candidate`` and ``prediction`` for packed ``blocks`` that name the ``fit`` to apply.
+
+        A fit's rows are cut into chunks and its trees into parts. A task applies one part to one chunk, and the
+        parts' sums, being whole numbers, add up to the same total in any order.
+        """
+        binning, slots = self.binning, task_slots(blocks.sparkSession)
+        trees = max(fit.learner.n_estimators for fit in self.fits)
+        worthwhile_tasks = max(min(slots // len(self.fits), rows_per_fit * trees // _WALKS_PER_TASK), 1)
+        parts = min(math.ceil(trees * self.tree_bytes / TREE_BYTES_PER_TASK), trees)
+        chunks = max(math.ceil(rows_per_fit / ROWS_PER_TASK.of(blocks)), math.ceil(worthwhile_tasks / parts))
+
+        def by_task(side: DataFrame, part: str, chunk: str) -> GroupedData:
+            placed = side.selectExpr("*", f"{part} AS part", f"{chunk} AS chunk")
+            numbered = placed.selectExpr("*", f"int((fit * {parts} + part) * {chunks} + chunk) AS task")
+            tasks = min(len(self.fits) * parts * chunks, max(slots, parts * chunks))
+            return numbered.repartitionById(tasks, "task").groupBy("task")
+
+        def apply_part(chunk: pa.Table, part: pa.Table) -> pa.Table:
+            if not (len(chunk) and len(part)):
+                return pa.table({})
+            return _tree_sums(*binning.unpack(chunk["block"].to_pylist()), part, candidates[part["fit"][0].as_py()])
+
+        chunked = by_task(blocks, f"explode(sequence(0, {parts - 1}))", f"serial % {chunks}")
+        parted = by_task(self.trees, f"tree % {parts}", f"explode(sequence(0, {chunks - 1}))")
+        sums = chunked.cogroup(parted).applyInArrow(apply_part, _SUM_SCHEMA)
+        if parts > 1:
+            sums = sums.groupBy("_row", "fit", "candidate").agg(F.sum("total").alias("total"))
+        return self._as_labels(sums, {number: learner for wanted in candidates for number, learner in wanted.items()})
+
+    def _as_labels(self, sums: DataFrame, learners: Candidates) -> DataFrame:
+        """A forest averages its trees and a booster adds them; then steps become labels again."""
+        divisors = ", ".join(f"{number}L, {1 if of.boosted else of.n_estimators}" for number, of in learners.items())
+        shares = sums.selectExpr(
+            "*",
+            f"total / map({divisors})[candidate] / {LABEL_STEPS} AS share",
+            f"array({', '.join(number_literal(fit.low) for fit in self.fits)})[int(fit)] AS low",
+            f"array({', '.join(number_literal(fit.high) for fit in self.fits)})[int(fit)] AS high",
+        )
+        return shares.selectExpr("_row", "candidate", "if(share = 1, high, low + share * (high - low)) AS prediction")

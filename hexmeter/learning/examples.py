@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexmeter.features.cells import labelled
 from hexmeter.learning.learners import DEFAULT_SEED
-from hexmeter.learning.splits import CELL_KEY, FOLDS, HOLDOUT_SHARE, fold_number, is_held_out, labelled
+from hexmeter.learning.splits import FOLDS, HOLDOUT_SHARE, fold_number, is_held_out
 from hexmeter.learning.trees import BINS
 from hexmeter.operators.statistics import feature_values
-from hexmeter.schemas import LABEL, quoted
+from hexmeter.schemas import CELL_KEY, LABEL, quoted
 from hexmeter.session import checkpoint_and_measure
 
 # The fold of the rows that every fit learns from, and that of the rest when there is a single holdout.
@@ -25,6 +29,8 @@ HOLDOUT = 0
 # Bin edges are chosen among values at least this share apart.
 _EDGE_RESOLUTION = 0.001
 
+_BLOCK_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -57,27 +63,35 @@ class Binning:
     @property
     def row_type(self) -> np.dtype:
         """A packed row: its number, a hash of its key, its label, what boosting has fitted of that, and its bins."""
-        return np.dtype([("row", "i8"), ("draw", "u8"), ("label", "f8"), ("fitted", "i4"), ("bins", "u1", (len(self.edges),))])
+        return np.dtype(
+            [("row", "i8"), ("draw", "u8"), ("label", "f8"), ("fitted", "i4"), ("bins", "u1", (len(self.edges),))]
+        )
 
     def pack(self, rows: DataFrame) -> DataFrame:
-        """Turn rows with ``_row``, ``_draw``, ``_label`` and ``fold`` into a ``block`` per Arrow batch and fold."""
+        """Turn rows with ``_row``, ``_draw``, ``_label`` and ``_fold`` into numbered blocks of one fold each."""
         features = ", ".join(f"double({quoted(name)})" for name in self.edges)
-        narrow = rows.selectExpr("_row", "_draw", "_label", "fold", f"array({features}) AS features")
-        return narrow.mapInArrow(self._pack_batches, "fold int, first_row bigint, block binary")
+        narrow = rows.selectExpr("_row", "_draw", "_label", "_fold", f"array({features}) AS features")
+        return narrow.mapInArrow(self._pack_batches, "fold int, serial bigint, block binary")
+
+    def _packed_rows(self, batch: pa.RecordBatch) -> np.ndarray:
+        packed = np.zeros(len(batch), self.row_type)
+        for name in ("row", "draw", "label"):
+            packed[name] = np.asarray(batch[f"_{name}"])
+        values = np.asarray(batch["features"].flatten()).reshape(len(batch), -1)
+        for bins, column, (name, edges) in zip(packed["bins"].T, values.T, self.edges.items()):
+            filled = np.where(np.isnan(column), np.array(self.fills.get(name), float), column)
+            bins[:] = np.where(np.isnan(filled), 0, np.searchsorted(edges, filled) + 1)
+        return packed
 
     def _pack_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Serials start at the partition's number, so that dealing blocks out by them is even.
+        serials = itertools.count(TaskContext.get().partitionId())
         for batch in batches:
-            packed = np.zeros(len(batch), self.row_type)
-            for name in ("row", "draw", "label"):
-                packed[name] = np.asarray(batch[f"_{name}"])
-            values = np.asarray(batch["features"].flatten()).reshape(len(batch), -1)
-            for bins, column, (name, edges) in zip(packed["bins"].T, values.T, self.edges.items()):
-                column = np.where(np.isnan(column), np.array(self.fills.get(name), float), column)
-                bins[:] = np.where(np.isnan(column), 0, np.searchsorted(edges, column) + 1)
-            folds = np.asarray(batch["fold"])
+            packed, folds = self._packed_rows(batch), np.asarray(batch["_fold"])
             for fold in np.unique(folds):
-                block = packed[folds == fold]
-                yield pa.record_batch({"fold": [fold], "first_row": [block["row"][0]], "block": [block.tobytes()]})
+                rows = packed[folds == fold]
+                for block in np.array_split(rows, math.ceil(len(rows) / _BLOCK_ROWS)):
+                    yield pa.record_batch({"fold": [fold], "serial": [next(serials)], "block": [block.tobytes()]})
 
     def unpack(self, blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The rows of some blocks, and their bins as a features-by-rows array."""
@@ -85,10 +99,18 @@ class Binning:
         return rows, np.ascontiguousarray(rows["bins"].T)
 
 
+class Labels(NamedTuple):
+    """How many labels a fold has, and their range."""
+
+    rows: int
+    low: float
+    high: float
+
+
 class Examples:
     """The labelled ``rows`` of a table, kept and binned once for any number of fits.
 
-    Each row has a ``fold``, and a fit learns from all folds but one. Bins come from the rows that are never held
+    Each row is in a fold, and a fit learns from all folds but one. Bins come from the rows that are never held
     out, if there are any. No label plays a part in them.
     """
 
@@ -97,56 +119,61 @@ class Examples:
         table: DataFrame,
         features: Sequence[str],
         label: str = LABEL,
-        keys: Sequence[str] = CELL_KEY,
         fills: Mapping[str, float | None] | None = None,
         fold: Column | None = None,
         folds: int = 0,
     ) -> None:
         if not features or label in features:
             raise ValueError("a model needs at least one feature, and its label can't be one")
-        numbered = labelled(table, label, keys).withColumns(
-            {
-                "fold": F.lit(NEVER_HELD_OUT) if fold is None else fold,
-                "_row": F.monotonically_increasing_id(),
-                "_draw": F.xxhash64(*keys),
-                "_label": F.col(quoted(label)).cast("double"),
-            }
-        )
-        labels = {str(number): f"if(fold = {number}, _label, NULL)" for number in range(NEVER_HELD_OUT, folds)}
-        extents = {name: F.expr(f"(count({of}), min({of}), max({of}))") for name, of in labels.items()}
-        self.numbered, measured = checkpoint_and_measure(numbered, **extents)
-        self.extents = {int(name): tuple(extent) for name, extent in measured.items() if extent[0]}
-        if not self.extents:
+        self.features, self.label = list(features), label
+        added = {
+            "_fold": F.lit(NEVER_HELD_OUT) if fold is None else fold,
+            "_row": F.monotonically_increasing_id(),
+            "_draw": F.xxhash64(*CELL_KEY),
+            "_label": F.col(quoted(label)).cast("double"),
+        }
+        by_fold = {str(number): f"if(_fold = {number}, _label, NULL)" for number in range(NEVER_HELD_OUT, folds)}
+        summaries = {name: F.expr(f"(count({of}), min({of}), max({of}))") for name, of in by_fold.items()}
+        self.numbered, measured = checkpoint_and_measure(labelled(table, label).withColumns(added), **summaries)
+        self.rows = self.numbered.drop(*added)
+        self.labels = {int(name): Labels(*summary) for name, summary in measured.items() if summary[0]}
+        if not self.labels:
             raise ValueError("there are no labelled rows to learn from")
-        if not all(map(math.isfinite, sum(self.extents.values(), ()))):
+        if not all(math.isfinite(labels.high - labels.low) for labels in self.labels.values()):
             raise ValueError("labels must be finite")
-        self.features, self.label = list(features), label
-        self.rows = self.numbered.drop("_row", "_draw", "_label")
-        seen = self.rows.where(f"fold = {NEVER_HELD_OUT}") if NEVER_HELD_OUT in self.extents else self.rows
+        seen = self.rows_of(NEVER_HELD_OUT) if NEVER_HELD_OUT in self.labels else self.rows
         self.binning = Binning.fit(seen, features, fills)
 
     @classmethod
     def with_holdout(
-        cls, table: DataFrame, features: Sequence[str], share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED, **options
+        cls,
+        table: DataFrame,
+        features: Sequence[str],
+        share: float = HOLDOUT_SHARE,
+        seed: int = DEFAULT_SEED,
+        **options: Any,
     ) -> Examples:
-        """Examples in which about ``share`` of the keys are in fold :data:`HOLDOUT`."""
-        held_out = is_held_out(share, seed, options.get("keys", CELL_KEY))
-        return cls(table, features, fold=F.when(held_out, HOLDOUT).otherwise(NEVER_HELD_OUT), folds=1, **options)
+        """Examples in which about ``share`` of the cells are in fold :data:`HOLDOUT`."""
+        fold = F.when(is_held_out(share, seed), HOLDOUT).otherwise(NEVER_HELD_OUT)
+        return cls(table, features, fold=fold, folds=1, **options)
 
     @classmethod
     def with_folds(
-        cls, table: DataFrame, features: Sequence[str], folds: int = FOLDS, seed: int = DEFAULT_SEED, **options
+        cls, table: DataFrame, features: Sequence[str], folds: int = FOLDS, seed: int = DEFAULT_SEED, **options: Any
     ) -> Examples:
-        """Examples whose keys are dealt into near-equal folds."""
-        return cls(table, features, fold=fold_number(folds, seed, options.get("keys", CELL_KEY)), folds=folds, **options)
+        """Examples whose cells are dealt into near-equal folds."""
+        return cls(table, features, fold=fold_number(folds, seed), folds=folds, **options)
 
     @property
     def folds(self) -> list[int]:
         """The folds that have rows and can be held out."""
-        return sorted(set(self.extents) - {NEVER_HELD_OUT})
+        return sorted(set(self.labels) - {NEVER_HELD_OUT})
 
     def count(self, fold: int | None = None) -> int:
-        return sum(size for number, (size, _, _) in self.extents.items() if fold in (None, number))
+        return sum(labels.rows for number, labels in self.labels.items() if fold in (None, number))
+
+    def rows_of(self, fold: int) -> DataFrame:
+        return self.numbered.where(f"_fold = {fold}").selectExpr(*map(quoted, self.rows.columns))
 
     def blocks(self) -> DataFrame:
         return self.binning.pack(self.numbered)

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from hexmeter.learning.examples import Examples
 from hexmeter.learning.learners import Learner
-from hexmeter.learning.trees import LEAF, keep_best_splits
+from hexmeter.learning.trees import LEAF, ROOT, grow, keep_best_splits
 
 TREE_SCHEMA = "fit bigint, tree bigint, nodes binary, gains array<double>"
 
@@ -37,7 +37,7 @@ class Fit:
 
     @classmethod
     def of(cls, examples: Examples, learner: Learner, held_out: int | None = None) -> Fit:
-        seen = [extent for fold, extent in examples.extents.items() if fold != held_out]
+        seen = [labels for fold, labels in examples.labels.items() if fold != held_out]
         if not seen:
             raise ValueError("all labelled rows are held out; none is left to learn from")
         sizes, lows, highs = zip(*seen)
@@ -67,13 +67,19 @@ class Fit:
     def weights(self, tree: int, rows: np.ndarray) -> np.ndarray:
         """How often the tree's sample holds each row."""
         chance = self._uniform(tree, rows["draw"])
-        return (chance < self.learner.subsample).astype(np.int64) if self.learner.boosted else _BOOTSTRAP.searchsorted(chance)
+        if self.learner.boosted:
+            return (chance < self.learner.subsample).astype(np.int64)
+        return _BOOTSTRAP.searchsorted(chance)
 
     def columns(self, tree: int) -> np.ndarray:
         """The features that the tree may use, in the order in which they win ties."""
         shuffled = self._uniform(tree, np.arange(self.features, dtype=np.uint64)).argsort()
         return shuffled[: max(int(self.features * self.learner.column_share), 1)]
 
+    def grow(self, tree: int, rows: np.ndarray, bins: np.ndarray, root: int = ROOT) -> np.ndarray:
+        """The tree's part below ``root``, from all the rows that reach it."""
+        return grow(bins[self.columns(tree)], self.weights(tree, rows), self.targets(rows), self.limits, root)
+
     def finish(self, tree: int, grown: np.ndarray) -> np.ndarray:
         """A tree grown on :meth:`columns`, as the model keeps it. A booster's first tree carries the mean unshrunk."""
         nodes = keep_best_splits(grown, self.learner.max_leaves).copy()

@@ -4,6 +4,9 @@ The method is that of PLANET (Panda, Herbach, Basu and Bayardo, 2009). A node wi
 is split from histograms that every partition computes and a shuffle sums. Once a node is small enough, its rows
 are shuffled to one task, which finishes the subtree. So no task holds more than ``spark.hexmeter.rowsPerTask``
 rows, deep levels cost no passes over the data, and the trees are the same wherever that bound lies.
+
+MLlib's learners make a pass for every batch of nodes and keep the whole model in one JVM, which forests of depth 20
+outgrow, and they have neither a smallest node to split nor a limit on leaves.
 """
 
 from __future__ import annotations
@@ -14,188 +17,55 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.learning.examples import Binning, Examples
+from hexmeter.learning.examples import Examples
 from hexmeter.learning.fits import TREE_SCHEMA, Fit
-from hexmeter.learning.trees import BINS, LEAF, NODE, ROOT, can_split, descend, grow, histogram, merge, split_nodes
+from hexmeter.learning.large_nodes import LargeFit
+from hexmeter.learning.trees import descend
 from hexmeter.limits import ROWS_PER_TASK
 from hexmeter.session import checkpoint, concurrently, task_slots
 
-Tops = dict[int, np.ndarray]
-
-_SUMS = ("rows", "weight", "total")
-
-# The upper nodes of the trees that grow together are broadcast; this many take 96 MB.
-_TOP_NODES = 4_000_000
-
-# A booster writes what it has fitted back to the rows after this many trees.
-_TREES_PER_CHECKPOINT = 4
-
 # The work after which a task's share is full: about 25 deep trees on as many rows as it may hold.
 _LEVELS_PER_TASK = 500
 
 
-def _deal(fits: Sequence[Fit], slots: int, rows_per_task: int) -> list[list[tuple[int, range]]]:
-    """Deal (fit, trees) to tasks by their cost. A booster's trees depend on each other and stay together."""
-    work = []
-    for number, fit in enumerate(fits):
-        together = fit.learner.n_estimators if fit.learner.boosted else 1
-        cost = together * fit.learner.max_depth * fit.rows
-        work += [(cost, number, range(first, first + together)) for first in range(0, fit.learner.n_estimators, together)]
+def _shares(fits: Sequence[Fit], slots: int, rows_per_task: int) -> list[list[tuple[int, Sequence[int]]]]:
+    """Divide (fit, trees) into shares of similar cost. A booster's trees depend on each other and stay together."""
+    work = [
+        (len(trees) * fit.learner.max_depth * fit.rows, number, trees)
+        for number, fit in enumerate(fits)
+        for trees in batched(range(fit.learner.n_estimators), fit.learner.n_estimators if fit.learner.boosted else 1)
+    ]
     needed = math.ceil(sum(cost for cost, _, _ in work) / (_LEVELS_PER_TASK * rows_per_task))
-    tasks = [(0, task, []) for task in range(min(len(work), max(slots, needed)))]
-    for cost, number, trees in sorted(work, key=lambda item: -item[0]):
-        load, task, share = tasks[0]
+    loads = [(0, position, []) for position in range(min(len(work), max(slots, needed)))]
+    for cost, number, trees in sorted(work, reverse=True):
+        load, position, share = loads[0]
         share.append((number, trees))
-        heapq.heapreplace(tasks, (load + cost, task, share))
-    return [share for _, _, share in tasks]
+        heapq.heapreplace(loads, (load + cost, position, share))
+    return [share for _, _, share in loads]
 
 
 def _grow_from_small_roots(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     """With roots that are already within a task's bound, it is the trees that are spread over the cluster."""
     spark, binning = examples.rows.sparkSession, examples.binning
-    shares = _deal(fits, task_slots(spark), ROWS_PER_TASK.of(spark))
+    shares = _shares(fits, task_slots(spark), ROWS_PER_TASK.of(spark))
 
     def grow_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [block for batch in batches for block in batch.to_pylist()]
-        for number, trees in shares[blocks[0]["task"]]:
+        for number, trees in shares[blocks[0]["share"]]:
             fit = fits[number]
             rows, bins = binning.unpack(block["block"] for block in blocks if block["fold"] != fit.held_out)
             for tree in trees:
-                grown = grow(bins[fit.columns(tree)], fit.weights(tree, rows), fit.targets(rows), fit.limits)
-                nodes = fit.finish(tree, grown)
+                nodes = fit.finish(tree, fit.grow(tree, rows, bins))
                 if fit.learner.boosted:
                     rows["fitted"] += nodes["value"][descend(nodes, bins)]
                 yield fit.record(number, tree, nodes)
 
-    copies = examples.blocks().withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(shares) - 1))))
-    return copies.repartitionById(len(shares), "task").mapInArrow(grow_share, TREE_SCHEMA)
-
-
-class _LargeFit:
-    """The steps of a fit whose root exceeds a task's bound. Its methods on batches and tables run in tasks."""
-
-    def __init__(self, number: int, fit: Fit, binning: Binning, bound: int) -> None:
-        self.number, self.fit, self.binning, self.bound = number, fit, binning, bound
-
-    def _portions(self, batches: Iterator[pa.RecordBatch], earlier: Sequence[np.ndarray] = ()) -> Iterator[tuple]:
-        """A partition's rows and bins in bounded portions, with the ``earlier`` boosted trees applied."""
-        blocks = (block.as_py() for batch in batches for block in batch["block"])
-        for block in blocks:
-            portion = [block]
-            while sum(map(len, portion)) < self.bound * self.binning.row_type.itemsize and (block := next(blocks, None)):
-                portion.append(block)
-            rows, bins = self.binning.unpack(portion)
-            for nodes in earlier:
-                rows["fitted"] += nodes["value"][descend(nodes, bins)]
-            yield rows, bins
-
-    def _reaching(self, tree: int, top: np.ndarray, ids: np.ndarray, rows: np.ndarray, bins: np.ndarray) -> tuple:
-        """The positions of the tree's sampled rows that end in one of the leaves ``ids``, and those leaves."""
-        leaf = top["id"][descend(top, bins[self.fit.columns(tree)])]
-        members = np.flatnonzero(np.isin(leaf, ids) & (self.fit.weights(tree, rows) > 0))
-        return members, leaf[members]
-
-    def _best_split(self, cells: pa.Table) -> pa.Table:
-        ordered = cells.sort_by("key")
-        sums = [np.asarray(ordered[name]) for name in ("key", *_SUMS)]
-        nodes = split_nodes(np.asarray(cells["node"][:1]), sums, self.fit.limits)
-        return pa.table({"tree": cells["tree"][:1], "nodes": [nodes.tobytes()]})
-
-    def _split_level(self, blocks: DataFrame, tops: Tops, crowded: Tops, earlier: Sequence[np.ndarray]) -> Tops:
-        """One pass over the rows: the records of each tree's ``crowded`` leaves, now split, and of their children."""
-        shared = blocks.sparkSession.sparkContext.broadcast((tops, crowded, earlier))
-
-        def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tops, crowded, earlier = shared.value
-            for rows, bins in self._portions(batches, earlier):
-                for tree, ids in crowded.items():
-                    members, leaf = self._reaching(tree, tops[tree], ids, rows, bins)
-                    if len(members):
-                        present, slot = np.unique(leaf, return_inverse=True)
-                        sample, view = rows[members], bins[np.ix_(self.fit.columns(tree), members)]
-                        key, *sums = histogram(view, slot, self.fit.weights(tree, sample), self.fit.targets(sample))
-                        slot, key = np.divmod(key, len(view) * BINS)
-                        yield pa.record_batch([np.full(len(key), tree), present[slot], key, *sums], names=names)
-
-        names = ["tree", "node", "key", *_SUMS]
-        partial = blocks.mapInArrow(histograms, ", ".join(f"{name} bigint" for name in names))
-        cells = partial.groupBy("tree", "node", "key").agg(*[F.sum(name).alias(name) for name in _SUMS])
-        found: dict[int, list[bytes]] = {}
-        for tree, nodes in cells.groupBy("tree", "node").applyInArrow(lambda cells: self._best_split(cells), "tree bigint, nodes binary").collect():
-            found.setdefault(tree, []).append(nodes)
-        shared.destroy()
-        return {tree: merge(parts) for tree, parts in found.items()}
-
-    def _grow_tops(self, blocks: DataFrame, trees: Sequence[int], above: int, earlier: Sequence[np.ndarray] = ()) -> Tops:
-        """Split, level by level, every node of ``trees`` that holds more rows than ``above``."""
-        tops = {tree: np.array([(ROOT, 0, 0, 0, LEAF, 0)], NODE) for tree in trees}
-        crowded = {tree: np.array([ROOT]) for tree in trees}
-        while crowded:
-            split, crowded = crowded, {}
-            for tree, nodes in self._split_level(blocks, tops, split, earlier).items():
-                tops[tree] = merge([nodes, tops[tree][~np.isin(tops[tree]["id"], split[tree])]])
-                children = nodes[~np.isin(nodes["id"], split[tree])]
-                if len(ids := children["id"][can_split(children, self.fit.learner) & (children["rows"] > above)]):
-                    crowded[tree] = ids
-        return tops
-
-    def _grow_subtree(self, group: pa.Table) -> pa.Table:
-        fit, tree, root = self.fit, group["tree"][0].as_py(), group["node"][0].as_py()
-        rows, bins = self.binning.unpack(group["block"].to_pylist())
-        nodes = grow(bins[fit.columns(tree)], fit.weights(tree, rows), fit.targets(rows), fit.limits, root)
-        return pa.table({"tree": [tree], "nodes": [nodes.tobytes()]})
-
-    def _assemble(self, parts: pa.Table) -> pa.Table:
-        tree = parts["tree"][0].as_py()
-        return pa.table(self.fit.record(self.number, tree, self.fit.finish(tree, merge(parts["nodes"].to_pylist()))))
-
-    def _finish_trees(self, blocks: DataFrame, tops: Tops) -> DataFrame:
-        """Shuffle the rows to the small leaves of ``tops``, grow those out, and put each tree together."""
-        spark = blocks.sparkSession
-        shared = spark.sparkContext.broadcast(tops)
-
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, bins in self._portions(batches):
-                for tree, top in shared.value.items():
-                    small = top["id"][can_split(top, self.fit.learner) & (top["rows"] <= self.bound)]
-                    members, leaf = self._reaching(tree, top, small, rows, bins)
-                    if len(members):
-                        ids, sizes = np.unique(leaf, return_counts=True)
-                        groups = [group.tobytes() for group in np.split(rows[members[leaf.argsort()]], sizes.cumsum()[:-1])]
-                        yield pa.record_batch({"tree": [tree] * len(ids), "node": ids, "block": groups})
-
-        tasks = max(task_slots(spark), len(tops) * self.fit.rows // (8 * max(self.bound, ROWS_PER_TASK.default)))
-        scattered = blocks.mapInArrow(scatter, "tree bigint, node bigint, block binary").repartition(tasks, "tree", "node")
-        subtrees = scattered.groupBy("tree", "node").applyInArrow(lambda group: self._grow_subtree(group), "tree bigint, nodes binary")
-        upper = spark.createDataFrame(pa.table({"tree": list(tops), "nodes": [top.tobytes() for top in tops.values()]}))
-        return subtrees.union(upper).groupBy("tree").applyInArrow(lambda parts: self._assemble(parts), TREE_SCHEMA)
-
-    def forest(self, blocks: DataFrame) -> DataFrame:
-        # A level has at most rows / bound crowded nodes, and each of them adds two.
-        top_nodes = 2 * self.fit.learner.max_depth * math.ceil(self.fit.rows / self.bound)
-        waves = batched(range(self.fit.learner.n_estimators), max(_TOP_NODES // top_nodes, 1))
-        return reduce(DataFrame.union, (self._finish_trees(blocks, self._grow_tops(blocks, wave, self.bound)) for wave in waves))
-
-    def _apply(self, blocks: DataFrame, earlier: Sequence[np.ndarray]) -> DataFrame:
-        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"block": [rows.tobytes()]}) for rows, _ in self._portions(batches, earlier))
-
-        return checkpoint(blocks.mapInArrow(repack, "block binary"))
-
-    def booster(self, blocks: DataFrame) -> DataFrame:
-        """Boosted trees are shallow, so all their levels come from histograms and the rows are never shuffled."""
-        records, recent = [], []
-        for tree in range(self.fit.learner.n_estimators):
-            if len(recent) == _TREES_PER_CHECKPOINT:
-                blocks, recent = self._apply(blocks, recent), []
-            recent.append(self.fit.finish(tree, self._grow_tops(blocks, [tree], 0, recent)[tree]))
-            records.append(self.fit.record(self.number, tree, recent[-1]))
-        return blocks.sparkSession.createDataFrame(pa.Table.from_batches(records))
+    copies = examples.blocks().withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(len(shares) - 1))))
+    return copies.repartitionById(len(shares), "share").mapInArrow(grow_share, TREE_SCHEMA)
 
 
 def grow_trees(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
@@ -204,11 +74,12 @@ def grow_trees(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     bound = ROWS_PER_TASK.of(spark)
     if examples.count() <= bound:
         return _grow_from_small_roots(examples, fits)
-    blocks = checkpoint(examples.blocks())
+    blocks = checkpoint(examples.blocks().repartition(max(task_slots(spark), examples.count() // bound)))
 
     def grow_one(number: int) -> DataFrame:
         fit = fits[number]
-        steps, seen = _LargeFit(number, fit, examples.binning, bound), blocks.where(~F.col("fold").eqNullSafe(fit.held_out))
-        return steps.booster(seen) if fit.learner.boosted else steps.forest(seen)
+        large = LargeFit(number, fit, examples.binning, bound)
+        seen = blocks.where(~F.col("fold").eqNullSafe(fit.held_out)).select("block")
+        return large.booster(seen) if fit.learner.boosted else large.forest(seen)
 
     return reduce(DataFrame.union, concurrently(spark, grow_one, range(len(fits))))

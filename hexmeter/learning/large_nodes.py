@@ -1,0 +1,173 @@
+"""The passes and shuffles that grow trees whose upper nodes hold more rows than one task may."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from hexmeter.learning.examples import Binning
+from hexmeter.learning.fits import TREE_SCHEMA, Fit
+from hexmeter.learning.trees import BINS, LEAF, NODE, ROOT, can_split, descend, histogram, merge, split_nodes
+from hexmeter.session import checkpoint, task_slots
+
+# By tree: its upper nodes so far, or the ids of some of their leaves.
+PerTree = dict[int, np.ndarray]
+
+_NODE_DATA = "tree bigint, node bigint, data binary"
+_TREE_PART = "tree bigint, nodes binary"
+
+# The upper nodes of the trees that grow together are broadcast; this many take 96 MB.
+_TOP_NODES = 4_000_000
+
+# A booster writes what it has fitted back to the rows after this many trees.
+_TREES_PER_CHECKPOINT = 4
+
+# One task grows subtrees from about this many rows in all, one subtree after another.
+_ROWS_GROWN_PER_TASK = 4_000_000
+
+
+def _node_data(tree: int, ids: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """The ``records`` of each node, which the sorted ``ids`` name, as one value to shuffle."""
+    nodes, starts = np.unique(ids, return_index=True)
+    data = [part.tobytes() for part in np.split(records, starts[1:])]
+    return pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "data": data})
+
+
+@dataclass(frozen=True)
+class LargeFit:
+    """Fit ``number``, on blocks packed by ``binning``, of which a task may hold ``bound`` rows."""
+
+    number: int
+    fit: Fit
+    binning: Binning
+    bound: int
+
+    def forest(self, blocks: DataFrame) -> DataFrame:
+        """The trees share their passes, as many at a time as the bound on their upper nodes allows."""
+        # A level has at most rows / bound crowded nodes, and each of them adds two.
+        top_nodes = 2 * self.fit.learner.max_depth * math.ceil(self.fit.rows / self.bound)
+        waves = batched(range(self.fit.learner.n_estimators), max(_TOP_NODES // top_nodes, 1))
+        grown = [self._grow_subtrees(blocks, self._grow_tops(blocks, wave, self.bound)) for wave in waves]
+        return reduce(DataFrame.union, grown)
+
+    def booster(self, blocks: DataFrame) -> DataFrame:
+        """Boosted trees are shallow, so all their levels come from histograms and the rows are never shuffled."""
+        records, recent = [], []
+        for tree in range(self.fit.learner.n_estimators):
+            if len(recent) == _TREES_PER_CHECKPOINT:
+                blocks, recent = self._with_fitted(blocks, recent), []
+            recent.append(self.fit.finish(tree, self._grow_tops(blocks, [tree], 0, recent)[tree]))
+            records.append(self.fit.record(self.number, tree, recent[-1]))
+        return blocks.sparkSession.createDataFrame(pa.Table.from_batches(records))
+
+    def _portions(
+        self, batches: Iterator[pa.RecordBatch], boosted: Sequence[np.ndarray] = ()
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In a task: its rows and their bins, about ``bound`` at a time, with some ``boosted`` trees applied."""
+        blocks = (block.as_py() for batch in batches for block in batch["block"])
+        for first in blocks:
+            portion = bytearray(first)
+            while len(portion) < self.bound * self.binning.row_type.itemsize and (more := next(blocks, None)):
+                portion += more
+            rows, bins = self.binning.unpack([portion])
+            for nodes in boosted:
+                rows["fitted"] += nodes["value"][descend(nodes, bins)]
+            yield rows, bins
+
+    def _members(
+        self, batches: Iterator[pa.RecordBatch], tops: PerTree, leaves: PerTree, boosted: Sequence[np.ndarray] = ()
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """In a task: each tree with the sampled rows that reach one of its ``leaves``, sorted by that leaf's id."""
+        for rows, bins in self._portions(batches, boosted):
+            for tree, ids in leaves.items():
+                top = tops[tree]
+                reached = descend(top, bins[self.fit.columns(tree)])
+                members = np.flatnonzero(np.isin(top["id"], ids)[reached] & (self.fit.weights(tree, rows) > 0))
+                members = members[reached[members].argsort()]
+                if len(members):
+                    yield tree, top["id"][reached[members]], rows.take(members)
+
+    def _with_fitted(self, blocks: DataFrame, boosted: Sequence[np.ndarray]) -> DataFrame:
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, _ in self._portions(batches, boosted):
+                yield pa.record_batch({"block": [rows.tobytes()]})
+
+        return checkpoint(blocks.mapInArrow(repack, "block binary"))
+
+    def _grow_tops(
+        self, blocks: DataFrame, trees: Sequence[int], above: int, boosted: Sequence[np.ndarray] = ()
+    ) -> PerTree:
+        """Split, level by level, every node of ``trees`` that holds more rows than ``above``."""
+        tops = {tree: np.array([(ROOT, 0, 0, 0, LEAF, 0)], NODE) for tree in trees}
+        crowded = {tree: np.array([ROOT]) for tree in trees}
+        while crowded:
+            split, crowded = crowded, {}
+            for tree, nodes in self._split_level(blocks, tops, split, boosted).items():
+                tops[tree] = merge([nodes, tops[tree][~np.isin(tops[tree]["id"], split[tree])]])
+                children = nodes[~np.isin(nodes["id"], split[tree])]
+                if len(ids := children["id"][can_split(children, self.fit.learner) & (children["rows"] > above)]):
+                    crowded[tree] = ids
+        return tops
+
+    def _split_level(self, blocks: DataFrame, tops: PerTree, leaves: PerTree, boosted: Sequence[np.ndarray]) -> PerTree:
+        """One pass over the rows: the records of each tree's ``leaves``, now split, and of their children."""
+        shared, fit = blocks.sparkSession.sparkContext.broadcast((tops, leaves, boosted)), self.fit
+
+        def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree, ids, rows in self._members(batches, *shared.value):
+                nodes, slot = np.unique(ids, return_inverse=True)
+                bins = rows["bins"].T[fit.columns(tree)]
+                key, *sums = histogram(bins, slot, fit.weights(tree, rows), fit.targets(rows))
+                slot, key = np.divmod(key, len(bins) * BINS)
+                yield _node_data(tree, nodes[slot], np.column_stack([key, *sums]))
+
+        def best_split(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((fit.features * BINS, 3), np.int64)
+            for part in (part for batch in batches for part in batch["data"]):
+                cells = np.frombuffer(part.as_py(), np.int64).reshape(-1, 4)
+                sums[cells[:, 0]] += cells[:, 1:]
+            key = np.flatnonzero(sums[:, 0])
+            nodes = split_nodes(np.array([group[1].as_py()]), [key, *sums[key].T], fit.limits)
+            yield pa.record_batch({"tree": [group[0]], "nodes": [nodes.tobytes()]})
+
+        splits = blocks.mapInArrow(histograms, _NODE_DATA).groupBy("tree", "node").applyInArrow(best_split, _TREE_PART)
+        found: dict[int, list[bytes]] = {}
+        for tree, nodes in splits.collect():
+            found.setdefault(tree, []).append(nodes)
+        shared.destroy()
+        return {tree: merge(parts) for tree, parts in found.items()}
+
+    def _grow_subtrees(self, blocks: DataFrame, tops: PerTree) -> DataFrame:
+        """Shuffle the rows to the small leaves of ``tops``, grow those out, and put each tree together.
+
+        A leaf that is still large can't be split, as when its rows are all alike, so they stay where they are.
+        """
+        spark, fit = blocks.sparkSession, self.fit
+        small = {n: top["id"][can_split(top, fit.learner) & (top["rows"] <= self.bound)] for n, top in tops.items()}
+        shared = spark.sparkContext.broadcast((tops, small))
+
+        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for members in self._members(batches, *shared.value):
+                yield _node_data(*members)
+
+        def grow_subtree(group: pa.Table) -> pa.Table:
+            tree, root = group["tree"][0].as_py(), group["node"][0].as_py()
+            nodes = fit.grow(tree, *self.binning.unpack(group["data"].to_pylist()), root)
+            return pa.table({"tree": [tree], "nodes": [nodes.tobytes()]})
+
+        def assemble(parts: pa.Table) -> pa.Table:
+            tree = parts["tree"][0].as_py()
+            return pa.table(fit.record(self.number, tree, fit.finish(tree, merge(parts["nodes"].to_pylist()))))
+
+        tasks = task_slots(spark) * math.ceil(len(tops) * fit.rows / _ROWS_GROWN_PER_TASK / task_slots(spark))
+        scattered = blocks.mapInArrow(scatter, _NODE_DATA).repartition(tasks, "tree", "node")
+        subtrees = scattered.groupBy("tree", "node").applyInArrow(grow_subtree, _TREE_PART)
+        upper = spark.createDataFrame(pa.table({"tree": list(tops), "nodes": [top.tobytes() for top in tops.values()]}))
+        return subtrees.union(upper).groupBy("tree").applyInArrow(assemble, TREE_SCHEMA)

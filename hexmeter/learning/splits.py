@@ -8,25 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hexmeter.learning.learners import DEFAULT_SEED
-from hexmeter.operators.columns import with_keys
-from hexmeter.schemas import LABEL, quoted
+from hexmeter.schemas import CELL_KEY
 
 HOLDOUT_SHARE = 0.2
 FOLDS = 5
-CELL_KEY = ("hex_id",)
 
 _DRAWS = 1 << 32
 
 
-def labelled(rows: DataFrame, label: str = LABEL, keys: Sequence[str] = CELL_KEY) -> DataFrame:
-    """The rows with a key and with a label that is neither null nor NaN."""
-    return with_keys(rows, [*keys, label]).where(~F.isnan(quoted(label)))
-
-
 def is_held_out(share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED, keys: Sequence[str] = CELL_KEY) -> Column:
     if not 0 <= share <= 1:
         raise ValueError(f"the holdout share must be from 0 to 1, not {share}")

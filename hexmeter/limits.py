@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from hexmeter.sources import folders
+from hexmeter import folders
 
 
 @dataclass(frozen=True)

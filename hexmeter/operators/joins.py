@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hexmeter.limits import BROADCAST_ROWS, PARTNERS_PER_ROW, ROWS_PER_TASK, is_small
 from hexmeter.schemas import quoted
-from hexmeter.session import checkpoint_and_measure
+from hexmeter.session import checkpoint_and_count
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,10 +35,10 @@ def salt_hot_keys(
     salt = f"_salt_{len(keys)}"
     share_rows = share_rows or ROWS_PER_TASK.of(rows)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share_rows).cast("int").alias(salt))
-    hot, measured = checkpoint_and_measure(sizes.where(F.col(salt) > 1), keys=F.count("*"))
-    if not measured["keys"]:
+    hot, count = checkpoint_and_count(sizes.where(F.col(salt) > 1))
+    if not count:
         return rows, other, list(keys)
-    if measured["keys"] <= BROADCAST_ROWS.of(rows):
+    if count <= BROADCAST_ROWS.of(rows):
         hot = F.broadcast(hot)
     # The input partition is hashed along with the values, so that exact copies of a row are parted too.
     plain = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "<" not in kind and kind != "variant"]
@@ -64,8 +64,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def summary_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """:func:`lookup_join` to narrow ``summaries`` that are likely few: counted, and broadcast if they are."""
     if not is_small(rows):
-        summaries, measured = checkpoint_and_measure(summaries, rows=F.count("*"))
-        if measured["rows"] <= BROADCAST_ROWS.of(rows):
+        summaries, count = checkpoint_and_count(summaries)
+        if count <= BROADCAST_ROWS.of(rows):
             return rows.join(F.broadcast(summaries), list(keys), how)
     return lookup_join(rows, summaries, keys, how)
 

@@ -36,7 +36,7 @@ def _search_bundle(seekers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFr
 
 
 def nearest_in_parent(seekers: DataFrame, candidates: DataFrame, cell_count: int) -> DataFrame:
-    """``hex_id``, ``parent``, ``grid_steps`` and ``nearest_hex_id`` of each seeker with another candidate in its parent.
+    """``hex_id``, ``parent``, ``grid_steps`` and ``nearest_hex_id`` of each seeker whose parent offers another cell.
 
     Both tables have ``hex_id``, ``parent``, ``grid_i`` and ``grid_j``, and hold a cell once per parent; ties go to
     the smallest id. Parents are hashed into bundles sized by ``cell_count``, the number of cells in all, and a

@@ -23,7 +23,7 @@ from hexmeter.limits import BROADCAST_ROWS, ROWS_PER_TASK, is_small
 from hexmeter.operators.box_search import build_levels, search
 from hexmeter.operators.joins import lookup_join, salt_hot_keys
 from hexmeter.operators.site_index import EXACT, Search, as_lists, by_group
-from hexmeter.session import checkpoint, checkpoint_and_measure, task_slots
+from hexmeter.session import checkpoint, checkpoint_and_count, task_slots
 
 _AXES = ("x", "y", "z")
 _POSITION = ("_lat", "_lon")
@@ -137,9 +137,9 @@ def with_nearest_sites(
     most = BROADCAST_ROWS.of(sites)
     few = sites.limit(most + 1).toArrow() if is_small(sites) else None
     if few is None or len(few) > most:
-        sites, measured = checkpoint_and_measure(sites.distinct(), count=F.count("*"))
-        if measured["count"] > most:
-            return _search_tiles(placed, sites, measured["count"], len(groups), how).drop(*_POSITION)
+        sites, count = checkpoint_and_count(sites.distinct())
+        if count > most:
+            return _search_tiles(placed, sites, count, len(groups), how).drop(*_POSITION)
         few = sites.toArrow()
     return _search_broadcast(placed, few, _hits_type(sites), len(groups), how).drop(*_POSITION)
 

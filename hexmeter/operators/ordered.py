@@ -47,7 +47,8 @@ def with_running_totals(
     def with_sums(table: DataFrame, within: Sequence[str]) -> DataFrame:
         so_far, overall = (_up_to(end, within, order) for end in (Window.currentRow, Window.unboundedFollowing))
         running = [total.over(so_far).alias(name) for name, total in sums.items()]
-        return table.select("*", *running, *[total.over(overall).alias(f"{name}_overall") for name, total in sums.items()])
+        complete = [total.over(overall).alias(f"{name}_overall") for name, total in sums.items()]
+        return table.select("*", *running, *complete)
 
     if is_small(rows):
         return with_sums(rows, keys)

@@ -72,7 +72,7 @@ class Search:
         return {group: (its, build_levels(self.vectors(its["lat"], its["lon"]))) for group, its in by_group(ordered)}
 
     def nearest(self, index: SiteIndex, lat: pa.Array, lon: pa.Array, wanted: np.ndarray) -> pa.ListArray:
-        """Per position and group, ``distance_km`` and the columns of the nearest site; null where it isn't ``wanted``."""
+        """Per position and group, ``distance_km`` and the nearest site's columns; null where not ``wanted``."""
         points, hits, places = self.vectors(lat, lon), [], np.full(wanted.shape, -1)
         for group, (sites, levels) in index.items():
             asking = points.compress(wanted[:, group], axis=1)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.functions.numeric import row_sum, zero_if_null
+from hexmeter.functions.numeric import zero_if_null
 from hexmeter.operators.columns import with_keys, without_nan
 from hexmeter.operators.joins import lookup_join
 from hexmeter.schemas import quoted, text_literal
@@ -72,5 +72,6 @@ def missing_value_profile(rows: DataFrame) -> DataFrame:
     counts = without_nan(rows).agg(F.count("*").alias("size"), F.expr(f"array({gaps}) AS gaps"))
     per_column = f"zip_with(array({names}), gaps, (name, gap) -> (name, size, gap))"
     overall = f"('*' AS name, size * {len(rows.columns)} AS size, aggregate(gaps, 0L, (sum, gap) -> sum + gap) AS gap)"
-    profile = counts.selectExpr(f"inline(array_append({per_column}, {overall})) AS (column_name, value_count, missing_count)")
+    lines = counts.selectExpr(f"inline(array_append({per_column}, {overall}))")
+    profile = lines.toDF("column_name", "value_count", "missing_count")
     return profile.withColumn("missing_share", F.try_divide("missing_count", "value_count"))

@@ -48,7 +48,10 @@ def refresh_feature_tables(sources: CellSources, stage: Stage, features: Namespa
     sizes = {f"{dataset}_features": F.count_if(F.col("dataset") == dataset) for dataset in DATASETS}
     rows, row_counts = checkpoint_and_measure(feature_table(sources, pois).withColumn("refreshed_at", F.now()), **sizes)
     tables = {f"{dataset}_features": rows.where(F.col("dataset") == dataset).drop("dataset") for dataset in DATASETS}
-    tables |= {"skipped_poi_files": skipped_files(files).hint("rebalance"), "poi_categories": pois.groupBy("category").count()}
+    tables |= {
+        "skipped_poi_files": skipped_files(files).hint("rebalance"),
+        "poi_categories": pois.groupBy("category").count(),
+    }
     written = side_by_side(stage.spark, *[partial(features.replace, name, table) for name, table in tables.items()])
     log.info("wrote %s to %s; skipped POI files: %s", row_counts, features.name, skipped)
     return Refresh(*written, row_counts)

@@ -53,7 +53,9 @@ class FeatureSetReport:
     feature_count: int | None = None
     row_count: int | None = None
 
-    def attempt(self, step: str, action: Callable[[], DataFrame], otherwise: DataFrame | None = None) -> DataFrame | None:
+    def attempt(
+        self, step: str, action: Callable[[], DataFrame], otherwise: DataFrame | None = None
+    ) -> DataFrame | None:
         try:
             result = action()
         except (LookupError, ValueError, OSError, PySparkException, Py4JJavaError) as failure:
@@ -97,7 +99,9 @@ def _prepare(rows: DataFrame, request: FeatureSetRequest, report: FeatureSetRepo
         log.warning("%s has no features %s", request.source_table, report.unknown_features)
     target = [f"{quoted(require_column(rows, request.target))} AS _target"] if request.target else []
     numbers = numeric_columns(rows)
-    filled = [f"coalesce({quoted(name)}, 0) AS {quoted(name)}" if name in numbers else quoted(name) for name in features]
+    filled = [
+        f"coalesce({quoted(name)}, 0) AS {quoted(name)}" if name in numbers else quoted(name) for name in features
+    ]
     prepared = rows.selectExpr(*filled, "current_timestamp() AS created_at", *target)
     report.feature_count = len(features)
     return prepared
@@ -108,8 +112,8 @@ def run_feature_service(source: str, output: Namespace, request: FeatureSetReque
 
     A failure to load or to prepare ends the request and writes nothing. Any other is recorded, and the rest goes on.
     """
-    report = FeatureSetReport()
-    rows = report.attempt("data_loading", lambda: load_table(output.spark, source, request.source_table, request.filters))
+    spark, report = output.spark, FeatureSetReport()
+    rows = report.attempt("data_loading", lambda: load_table(spark, source, request.source_table, request.filters))
     if rows is None:
         return report
     if request.time_column:
@@ -120,7 +124,8 @@ def run_feature_service(source: str, output: Namespace, request: FeatureSetReque
     if prepared is None:
         return report
     saved = Observation()
-    if report.attempt("save", lambda: output.replace(request.output_table, prepared.observe(saved, F.count("*").alias("rows")))):
+    counted = prepared.observe(saved, F.count("*").alias("rows"))
+    if report.attempt("save", lambda: output.replace(request.output_table, counted)) is not None:
         report.row_count = saved.get["rows"]
     report.status = "completed_with_errors" if report.errors else "completed"
     log.info("%s: %s", request.output_table, report)

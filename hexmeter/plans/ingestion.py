@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 REJECTED_RECORDS = "rejected_records"
 
 
-def ingest_raw_tables(stage: Stage, raw: Namespace, subfolders: Sequence[str] = tuple(CSV_FOLDER_TYPES)) -> dict[str, DataFrame]:
+def ingest_raw_tables(
+    stage: Stage, raw: Namespace, subfolders: Sequence[str] = tuple(CSV_FOLDER_TYPES)
+) -> dict[str, DataFrame]:
     """Replace one table of ``raw`` per subfolder, with columns and types inferred from all its files.
 
     Records with the wrong number of fields go to the table ``rejected_records``. A subfolder without any header
@@ -34,7 +36,7 @@ def ingest_raw_tables(stage: Stage, raw: Namespace, subfolders: Sequence[str] =
             rows = rejected_records(text)
         else:
             columns = types.get(table) or CSV_FOLDER_TYPES.get(table) or {"hex_id": "string"}
-            rows = copy_by_name(in_subfolder(text, table), columns).drop("_file_path")
+            rows = copy_by_name(in_subfolder(text, table), columns)
         # Uploads are often tiny, and the table shouldn't inherit their sizes.
         return raw.replace(table, rows.hint("rebalance"))
 
@@ -57,7 +59,7 @@ def conform(stage: Stage, subfolder: str, table: DataFrame, types: Mapping[str,
         elif inferred[name] == "string":
             columns.append(field_value(stored, data_type).alias(name))
         else:
-            return copy_by_name(read_csv_text(stage, [subfolder]), types).drop("_file_path")
+            return copy_by_name(read_csv_text(stage, [subfolder]), types)
     return table.select(*columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from hexmeter.evaluation.metrics import overall_metrics
 from hexmeter.features.distances import distance_name
 from hexmeter.features.snapshots import snapshot
-from hexmeter.learning.examples import HOLDOUT, Examples
+from hexmeter.learning.examples import HOLDOUT, NEVER_HELD_OUT, Examples
 from hexmeter.learning.learners import FOREST_GRID, RANDOM_FOREST, Learner
 from hexmeter.learning.models import Model
 from hexmeter.learning.splits import FOLDS
@@ -64,7 +64,7 @@ def _choose_learner(request: TrainingRequest, champion: Row | None, examples: Ex
     if not request.enable_hyperparameter_tuning:
         return learner
     tuning = {"cv": FOLDS, "scoring": DEFAULT_SCORING, "grid": FOREST_GRID} | (request.tuning_params or {})
-    training = examples.rows.where(f"fold <> {HOLDOUT}")
+    training = examples.rows_of(NEVER_HELD_OUT)
     folded = Examples.with_folds(training, examples.features, tuning["cv"], request.random_state, label=examples.label)
     return learner.with_params(grid_search(folded, learner, tuning["grid"], tuning["scoring"])[0].params)
 
@@ -95,16 +95,17 @@ def run_training(
         version = registry.alias_target(request.model_name)
         return version, registry.registration(request.model_name, version)
 
-    examples, (champion_version, champion) = side_by_side(
-        spark, lambda: Examples.with_holdout(cells, features, request.test_size, request.random_state, label=target), find_champion
-    )
+    def prepare() -> Examples:
+        return Examples.with_holdout(cells, features, request.test_size, request.random_state, label=target)
+
+    examples, (champion_version, champion) = side_by_side(spark, prepare, find_champion)
     if not examples.count(HOLDOUT):
         raise ValueError("no cell is held out, so the model couldn't be judged; raise test_size")
     if Model.is_saved(spark, folder := registry.model_folder(request.model_name, version_name)):
         model = Model.load(spark, folder)
     else:
         model = Model.train(examples, _choose_learner(request, champion, examples), held_out=HOLDOUT)
-    metrics = overall_metrics(model.predict(examples.rows.where(f"fold = {HOLDOUT}")), target)
+    metrics = overall_metrics(model.predict(examples.rows_of(HOLDOUT)), target)
     champion_metrics = _filled_fields(champion, "metrics")
     decision = compare_metrics(spark, metrics, champion_metrics)
 

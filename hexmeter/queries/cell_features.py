@@ -24,7 +24,8 @@ from hexmeter.session import checkpoint, concurrently, scratch_folder, small_tab
 from hexmeter.sources.tables import read_table
 
 ACTIVITY_SUMS_SQL = ", ".join(
-    f"coalesce(sum({name}) FILTER (NOT isnan({name})), 0)::{data_type} AS {name}" for name, data_type in ACTIVITY_TYPES.items()
+    f"coalesce(sum({name}) FILTER (NOT isnan({name})), 0)::{data_type} AS {name}"
+    for name, data_type in ACTIVITY_TYPES.items()
 )
 ACTIVITY_BUCKETS_SQL = """
     work_h1 + wn_h1 AS early_morning, work_h2 + wn_h2 AS morning,
@@ -55,7 +56,9 @@ def hourly_activity_view(spark: SparkSession, source: str) -> DataFrame:
     return activity.activity_per_cell(read_table(spark, source, "summary_hours"))
 
 
-HOURLY_ACTIVITY_VIEW_SQL = f"SELECT hex_id, {ACTIVITY_SUMS_SQL} FROM summary_hours WHERE hex_id IS NOT NULL GROUP BY hex_id"
+HOURLY_ACTIVITY_VIEW_SQL = f"""
+    SELECT hex_id, {ACTIVITY_SUMS_SQL} FROM summary_hours WHERE hex_id IS NOT NULL GROUP BY hex_id
+"""
 
 
 def activity_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -99,7 +102,8 @@ def cell_feature_engineering(spark: SparkSession, source: str) -> DataFrame:
 
 
 CELL_FEATURE_ENGINEERING_SQL = f"""
-    SELECT dataset, hex_id, if(isnan(cost_of_living), NULL, cost_of_living) AS cost_of_living, {", ".join(activity.HOUR_COLUMNS)},
+    SELECT dataset, hex_id, if(isnan(cost_of_living), NULL, cost_of_living) AS cost_of_living,
+           {", ".join(activity.HOUR_COLUMNS)},
            (total_hours IS NOT NULL)::int AS has_activity, 1 - has_activity AS missing, {ACTIVITY_BUCKETS_SQL},
            {", ".join(f"round_even(dist_to_{name}, 2) AS dis_to_{name}" for name in STANDARD_CATEGORIES)},
            {FILLED_COUNTS_SQL}, (bank IS NULL)::int AS missing_external, {POI_DENSITY_SQL}, {geography.REGION_FLAGS_SQL}
@@ -212,7 +216,8 @@ def group_statistics(spark: SparkSession, source: str) -> DataFrame:
 
 
 GROUP_STATISTICS_SQL = """
-    WITH reports AS (SELECT row_index, hex_id, if(isnan(total_hours), NULL, total_hours) AS total_hours FROM summary_hours)
+    WITH reports AS (
+        SELECT row_index, hex_id, if(isnan(total_hours), NULL, total_hours) AS total_hours FROM summary_hours)
     FROM reports LEFT JOIN (
         SELECT hex_id, avg(total_hours) AS total_hours_mean_by_hex_id,
                stddev_samp(total_hours) AS total_hours_std_by_hex_id, min(total_hours) AS total_hours_min_by_hex_id,
@@ -288,7 +293,8 @@ FEATURE_SERVICE_RUN_SQL = f"""
           AND abs(a.lat) <= 90 AND abs(a.lon) <= 180 AND abs(b.lat) <= 90 AND abs(b.lon) <= 180
         GROUP BY row_id)
     SELECT row_id, {CALENDAR_PARTS_SQL}, coalesce(hospital, 0) AS dist_to_hospital,
-           coalesce(bus_station, 0) AS dist_to_bus_station, coalesce(if(isnan(total_hours), NULL, total_hours), 0) AS total_hours,
+           coalesce(bus_station, 0) AS dist_to_bus_station,
+           coalesce(if(isnan(total_hours), NULL, total_hours), 0) AS total_hours,
            coalesce(bank, 0) AS bank, now() AS created_at, if(isnan(cost_of_living), NULL, cost_of_living) AS _target
     FROM (SELECT *, make_timestamp(epoch_us(refreshed_at)) AS t FROM feature_history) LEFT JOIN nearest USING (row_id)
 """
@@ -309,5 +315,8 @@ def feature_service_status(spark: SparkSession, source: str) -> DataFrame:
         report = run_feature_service(source, output, replace(_HISTORY_FEATURES, output_table=name, **variations[name]))
         return name, report.status, report.steps_completed, len(report.errors), report.feature_count, report.row_count
 
-    schema = "request string, status string, steps_completed array<string>, error_count int, feature_count int, row_count bigint"
+    schema = """
+        request string, status string, steps_completed array<string>,
+        error_count int, feature_count int, row_count bigint
+    """
     return small_table(spark, concurrently(spark, serve, variations), schema)

@@ -83,7 +83,9 @@ NEAREST_POI_BY_CATEGORY_SQL = f"""
 def geodesic_nearest_poi(spark: SparkSession, source: str) -> DataFrame:
     """The km on the WGS-84 ellipsoid from every cell to the nearest POI of each standard category."""
     pois = read_table(spark, source, "poi_coordinates")
-    return distances.distances_by_category(placed_cells(spark, source), pois, STANDARD_CATEGORIES, Search(ellipsoid=True))
+    return distances.distances_by_category(
+        placed_cells(spark, source), pois, STANDARD_CATEGORIES, Search(ellipsoid=True)
+    )
 
 
 def approx_nearest_poi(spark: SparkSession, source: str) -> DataFrame:
@@ -130,7 +132,7 @@ def hex_index_to_centre(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cell_parents_and_regions(spark: SparkSession, source: str) -> DataFrame:
-    """Every cell's parents at resolutions 7, 5 and 3, and whether it lies on the coast, in the highlands or in the east."""
+    """Every cell's parents at resolutions 7, 5 and 3, with its coast, highland and lowland flags."""
     cells = all_cells(spark, source).withColumn("well_formed", is_well_formed("hex_id"))
     return regions.with_region_flags(regions.with_parents(cells, (7, 5, 3)))
 
@@ -160,7 +162,7 @@ NEAREST_CELL_IN_PARENT_SQL = f"""
 
 
 def neighbour_activity_fill(spark: SparkSession, source: str) -> DataFrame:
-    """Every cell's device hours; one without reports borrows those of the nearest active cell in its smallest parent."""
+    """Every cell's device hours; one without reports borrows from the nearest active cell of a shared parent."""
     hours = activity_per_cell(read_table(spark, source, "summary_hours"), ["total_hours"])
     return neighbours.fill_from_neighbours(_lattice_cells(spark, source), hours)
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexmeter import folders
 from hexmeter.features import selection
+from hexmeter.features.cells import labelled
 from hexmeter.features.snapshots import snapshot_summaries
-from hexmeter.learning.splits import labelled
 from hexmeter.operators.quantiles import approximate_medians, exact_medians, fill_missing
 from hexmeter.operators.statistics import missing_value_profile
 from hexmeter.queries.workspace import SNAPSHOT_DATE, feature_snapshot
 from hexmeter.registry.requests import validate_requests
 from hexmeter.schemas import LABEL, MEASURE_COLUMNS, SOURCE_TYPES
 from hexmeter.session import checkpoint, scratch_folder
-from hexmeter.sources import folders
 from hexmeter.sources.tables import load_table, read_table
 
 HISTORY_WITHOUT_NAN_SQL = "SELECT {} FROM feature_history".format(
@@ -119,7 +119,8 @@ def label_correlations(spark: SparkSession, source: str) -> DataFrame:
 LABEL_CORRELATIONS_SQL = f"""
     SELECT *, if(correlation IS NULL, NULL,
                  row_number() OVER (ORDER BY round(correlation, 9) DESC NULLS LAST, feature))::int AS correlation_rank
-    FROM (SELECT feature, regr_count(value, label)::bigint AS pair_count, if(isnan(corr(value, label)), NULL, corr(value, label)) AS correlation
+    FROM (SELECT feature, regr_count(value, label)::bigint AS pair_count,
+                 if(isnan(corr(value, label)), NULL, corr(value, label)) AS correlation
           FROM (SELECT cost_of_living AS label, {MEASURE_VALUES_SQL} FROM ({SNAPSHOT_READ_SQL}))
           RIGHT JOIN unnest({list(MEASURE_COLUMNS)}) names(feature) USING (feature) GROUP BY feature)
 """

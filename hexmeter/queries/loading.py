@@ -44,7 +44,7 @@ def csv_file_validation(spark: SparkSession, source: str) -> DataFrame:
 def csv_copy_by_name(spark: SparkSession, source: str) -> DataFrame:
     """The staged activity files as one table of the declared types, whatever the order and case of their headers."""
     text = csv_files.read_csv_text(new_stage(spark, source, "summary_hours"), ["summary_hours"])
-    accepted = csv_files.copy_by_name(text, CSV_FOLDER_TYPES["summary_hours"]).withColumnRenamed("_file_path", "file_path")
+    accepted = csv_files.copy_by_name(text, CSV_FOLDER_TYPES["summary_hours"], path_column="file_path")
     table, _ = side_by_side(
         spark,
         lambda: write_table(accepted, "summary_hours"),
@@ -67,14 +67,16 @@ def json_document_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def poi_json_flatten(spark: SparkSession, source: str) -> DataFrame:
     """The staged category-to-coordinates files as a table of POI positions."""
-    files, skipped = json_files.parse_once(json_files.read_json_files(new_stage(spark, source, POI_FOLDER), [POI_FOLDER]))
+    stage = new_stage(spark, source, POI_FOLDER)
+    files, skipped = json_files.parse_once(json_files.read_json_files(stage, [POI_FOLDER]))
     log.info("skipped POI files: %s", skipped)
     return write_table(json_files.flatten_pois(files), "pois")
 
 
 def geojson_point_load(spark: SparkSession, source: str) -> DataFrame:
     """The point features of the staged GeoJSON files as a flat table of places."""
-    features, skipped = json_files.parse_once(json_files.read_geojson_features(new_stage(spark, source, MAP_FOLDER), MAP_FOLDER))
+    stage = new_stage(spark, source, MAP_FOLDER)
+    features, skipped = json_files.parse_once(json_files.read_geojson_features(stage, MAP_FOLDER))
     log.info("skipped GeoJSON files and features: %s", skipped)
     return write_table(json_files.point_features(features), "places")
 

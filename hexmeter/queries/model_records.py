@@ -71,12 +71,13 @@ TRAINING_REQUEST_VALIDATION_SQL = rf"""
                     WHEN 'VARCHAR' THEN request ->> 'target_column' END AS target_column,
                CASE WHEN json_type(request, 'test_size') IS NULL THEN 0.2
                     WHEN share BETWEEN 0 AND 1 THEN share END AS test_size,
-               if(json_type(request, 'random_state') IS NULL, 42, {JSON_INTEGER_SQL.format("request", "'random_state'")})
-                   AS random_state,
+               if(json_type(request, 'random_state') IS NULL, 42,
+                  {JSON_INTEGER_SQL.format("request", "'random_state'")}) AS random_state,
                CASE coalesce(json_type(request, 'enable_hyperparameter_tuning'), '') WHEN '' THEN false
                     WHEN 'BOOLEAN' THEN (request ->> 'enable_hyperparameter_tuning') = 'true'
                END AS enable_hyperparameter_tuning
-        FROM (SELECT uuid, request, {JSON_NUMBER_SQL.format("request", "'test_size'")} AS share FROM ({PARSED_LOG_SQL})))
+        FROM (SELECT uuid, request, {JSON_NUMBER_SQL.format("request", "'test_size'")} AS share
+              FROM ({PARSED_LOG_SQL})))
     SELECT *, list_sort([name FOR name IN json_keys(to_json(fields)) IF json_type(to_json(fields), name) = 'NULL'])
                   AS invalid_fields,
            invalid_fields = [] AS valid
@@ -135,7 +136,8 @@ def promotion_decision(spark: SparkSession, source: str) -> DataFrame:
 
 PROMOTION_DECISION_SQL = f"""
     SELECT uuid, model_name, version_name, count(metric)::int AS metrics_compared,
-           count(*) FILTER (challenger_better)::int AS challenger_wins, challenger_wins >= metrics_compared / 2 AS promote
+           count(*) FILTER (challenger_better)::int AS challenger_wins,
+           challenger_wins >= metrics_compared / 2 AS promote
     FROM model_training_log LEFT JOIN ({CHAMPION_METRIC_COMPARISON_SQL}) USING (uuid) GROUP BY 1, 2, 3
 """
 
@@ -204,7 +206,8 @@ def model_tag_upsert(spark: SparkSession, source: str) -> DataFrame:
 
 MODEL_TAG_UPSERT_SQL = f"""
     SELECT model_name, version AS version_name, tag_key, attr_value AS tag_value, created_at AS updated_at
-    FROM (SELECT *, if(kind = 'tag', NULL, version_name) AS version, if(kind = 'tag', '', 'meta_') || attr_name AS tag_key
+    FROM (SELECT *, if(kind = 'tag', NULL, version_name) AS version,
+                 if(kind = 'tag', '', 'meta_') || attr_name AS tag_key
           FROM registry_events WHERE kind = 'tag' OR kind = 'metadata' AND version_name IS NOT NULL)
     WHERE tag_key IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY model_name, version, tag_key {LATEST_EVENT_FIRST_SQL}) = 1

@@ -51,7 +51,7 @@ POINT_CELL_ASSIGNMENT_SQL = f"""
 
 
 def point_to_hex_index(spark: SparkSession, source: str) -> DataFrame:
-    """Every map point with its position and its resolution-8 id on the public hexagon grid; no table of cells is needed."""
+    """Every map point with its resolution-8 id on the public hexagon grid; no table of cells is needed."""
     return with_cell_id(_points(spark, source).select("point_id", "lat", "lon"))
 
 
@@ -62,7 +62,8 @@ def point_cost_zones(spark: SparkSession, source: str) -> DataFrame:
 
 POINT_COST_ZONES_SQL = f"""
     SELECT point_id, hex_id,
-           CASE WHEN hex_id IN (SELECT hex_id FROM train_cells WHERE if(isnan(cost_of_living), NULL, cost_of_living) > 0.5) THEN 1
+           CASE WHEN hex_id IN (SELECT hex_id FROM train_cells
+                                WHERE cost_of_living > 0.5 AND NOT isnan(cost_of_living)) THEN 1
                 WHEN hex_id IN (SELECT hex_id FROM train_cells WHERE cost_of_living <= 0.5) THEN 2
                 ELSE 0 END AS cost_zone
     FROM ({POINT_CELL_ASSIGNMENT_SQL})
@@ -130,7 +131,8 @@ def point_group_distances(spark: SparkSession, source: str) -> DataFrame:
 POINT_GROUP_DISTANCES_SQL = f"""
     WITH nearest AS (
         SELECT hex_id, poi_group, round_even(min({HAVERSINE_SQL}), 2) AS km
-        FROM (FROM hex_cells WHERE abs(lat) <= 90 AND abs(lon) <= 180) a, ({POINT_GROUP_COORDINATES_SQL}) b GROUP BY ALL)
+        FROM (FROM hex_cells WHERE abs(lat) <= 90 AND abs(lon) <= 180) a, ({POINT_GROUP_COORDINATES_SQL}) b
+        GROUP BY ALL)
     SELECT hex_id,
            {", ".join(f"min(km) FILTER (poi_group = '{name}') AS dis_to_{name}" for name in places.LANDMARK_GROUPS)},
            avg(km) AS avg_distance_to_poi, min(km) AS min_distance_to_poi

@@ -164,7 +164,8 @@ def blend_evaluation(spark: SparkSession, source: str) -> DataFrame:
 BLEND_EVALUATION_SQL = f"""
     WITH common AS (
         FROM ({BLEND_MEMBERS_SQL})
-        JOIN (SELECT hex_id, avg(cost_of_living) AS actual FROM train_cells WHERE NOT isnan(cost_of_living) GROUP BY ALL)
+        JOIN (SELECT hex_id, avg(cost_of_living) AS actual FROM train_cells
+              WHERE NOT isnan(cost_of_living) GROUP BY ALL)
         USING (hex_id) WHERE blend IS NOT NULL)
     SELECT candidate, count(actual) AS cell_count, {SCORES_SQL}
     FROM unnest(['previous_best', 'latest', 'forest_cv', 'blend']) names(candidate)

@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from a whole source table. The result is the stored table once it has caught up."""
+"""The streaming jobs, each backfilled from a whole source table. Each returns its table once it has caught up."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hexmeter import folders
 from hexmeter.learning.examples import Examples
 from hexmeter.learning.learners import RANDOM_FOREST
 from hexmeter.learning.models import Model
@@ -15,7 +16,6 @@ from hexmeter.queries import cell_features, geography, history, places
 from hexmeter.queries.workspace import SNAPSHOT_DATE, new_stage, placed_cells, saved_and_loaded, snapshot_cells
 from hexmeter.schemas import CSV_FOLDER_TYPES, MEASURE_COLUMNS
 from hexmeter.session import scratch_folder
-from hexmeter.sources import folders
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
 from hexmeter.streaming import appends, views
@@ -33,7 +33,9 @@ def _caught_up(table: StoredTable, job: DataStreamWriter) -> DataFrame:
 
 def stream_activity_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The per-cell activity view, kept current as reports arrive."""
-    return _caught_up(*views.activity_view(_replayed(spark, source, "summary_hours"), scratch_folder(spark, "activity")))
+    return _caught_up(
+        *views.activity_view(_replayed(spark, source, "summary_hours"), scratch_folder(spark, "activity"))
+    )
 
 
 STREAM_ACTIVITY_ROLLUP_SQL = f"""
@@ -87,7 +89,9 @@ def stream_nearest_poi(spark: SparkSession, source: str) -> DataFrame:
     return _caught_up(*views.distance_view(pois, cells, scratch_folder(spark, "distances")))
 
 
-STREAM_NEAREST_POI_SQL = f"SELECT * EXCLUDE (lat, lon) FROM ({geography.DISTANCE_FEATURE_VIEW_SQL}) WHERE lat IS NOT NULL"
+STREAM_NEAREST_POI_SQL = f"""
+    SELECT * EXCLUDE (lat, lon) FROM ({geography.DISTANCE_FEATURE_VIEW_SQL}) WHERE lat IS NOT NULL
+"""
 
 
 def stream_stage_load(spark: SparkSession, source: str) -> DataFrame:
@@ -101,6 +105,8 @@ def stream_stage_load(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_cell_scoring(spark: SparkSession, source: str) -> DataFrame:
     """Every feature row refreshed after the snapshot date, scored on arrival by a forest saved on that date."""
-    model = saved_and_loaded(spark, Model.train(Examples(snapshot_cells(spark, source), MEASURE_COLUMNS), RANDOM_FOREST))
+    model = saved_and_loaded(
+        spark, Model.train(Examples(snapshot_cells(spark, source), MEASURE_COLUMNS), RANDOM_FOREST)
+    )
     refreshes = _replayed(spark, source, "feature_history").where(F.col("refreshed_at") > SNAPSHOT_DATE)
     return _caught_up(*appends.scoring(refreshes, model, scratch_folder(spark, "scores")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmeter.evaluation.metrics import METRICS, overall_metrics, regression_metrics, summarise_folds
-from hexmeter.features.cells import CellSources, distinct_cells
+from hexmeter.features.cells import CellSources, distinct_cells, labelled
 from hexmeter.learning import tuning, validation
 from hexmeter.learning.examples import HOLDOUT, Examples
 from hexmeter.learning.learners import (
@@ -21,7 +21,7 @@ from hexmeter.learning.learners import (
     Learner,
 )
 from hexmeter.learning.models import Model
-from hexmeter.learning.splits import fold_number, is_held_out, labelled, split_name
+from hexmeter.learning.splits import fold_number, is_held_out, split_name
 from hexmeter.operators.quantiles import exact_medians
 from hexmeter.plans.model_study import run_model_study
 from hexmeter.plans.scoring import rescore, write_submission
@@ -32,7 +32,7 @@ from hexmeter.registry.requests import TrainingRequest
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.registry.training_log import TrainingLog
 from hexmeter.schemas import LABEL, MEASURE_COLUMNS
-from hexmeter.session import checkpoint, checkpoint_and_measure, scratch_folder, side_by_side, small_table
+from hexmeter.session import checkpoint, checkpoint_and_count, scratch_folder, side_by_side, small_table
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
 
@@ -54,9 +54,8 @@ def fold_assignment(spark: SparkSession, source: str) -> DataFrame:
 
 def _holdout_fit(spark: SparkSession, source: str, learner: Learner) -> DataFrame:
     examples = Examples.with_holdout(snapshot_cells(spark, source), MEASURE_COLUMNS)
-    model = Model.train(examples, learner, held_out=HOLDOUT)
-    _, predicted = side_by_side(spark, lambda: model.save(scratch_folder(spark, "model")), lambda: model.predict(examples.rows))
-    return predicted.select("hex_id", LABEL, split_name(F.col("fold") == HOLDOUT), "prediction")
+    model = saved_and_loaded(spark, Model.train(examples, learner, held_out=HOLDOUT))
+    return model.predict(examples.rows).select("hex_id", LABEL, split_name(is_held_out()), "prediction")
 
 
 def forest_holdout_fit(spark: SparkSession, source: str) -> DataFrame:
@@ -72,7 +71,7 @@ def boosted_holdout_fit(spark: SparkSession, source: str) -> DataFrame:
 def out_of_fold_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Every labelled cell's prediction by a forest trained on the other four folds."""
     examples = Examples.with_folds(snapshot_cells(spark, source), MEASURE_COLUMNS)
-    predicted = checkpoint(validation.held_out_predictions(examples, [RANDOM_FOREST]).select("hex_id", LABEL, "fold", "prediction"))
+    predicted = checkpoint(validation.held_out_predictions(examples, [RANDOM_FOREST]).drop("candidate"))
     log.info("over the folds: %s", summarise_folds(regression_metrics(predicted, ["fold"]), []).first().asDict())
     return predicted
 
@@ -92,30 +91,34 @@ def model_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, source: str) -> DataFrame:
     """Cross-validate all 108 forest settings on four fifths of the cells; refit the best and score it on the rest."""
-    cells, measured = checkpoint_and_measure(labelled(snapshot_cells(spark, source)), rows=F.count("*"))
+    cells, count = checkpoint_and_count(labelled(snapshot_cells(spark, source)))
     examples = Examples.with_folds(cells.where(~is_held_out()), MEASURE_COLUMNS)
     points = tuning.grid_search(examples, RANDOM_FOREST, FOREST_GRID)
-    best = saved_and_loaded(spark, Model.train(examples, RANDOM_FOREST.with_params(points[0].params)))
-    log.info("%s scores %s on the cells set aside", points[0].params, overall_metrics(best.predict(cells.where(is_held_out()))))
-    rows = [(*point.params.values(), point.fold_losses, point.mean_loss, measured["rows"], point is points[0]) for point in points]
-    settings = ", ".join(f"{name} int" for name in FOREST_GRID)
-    return small_table(spark, rows, f"{settings}, fold_mse array<double>, mean_mse double, labelled_rows bigint, is_best boolean")
+    best = points[0]
+    model = saved_and_loaded(spark, Model.train(examples, RANDOM_FOREST.with_params(best.params)))
+    metrics = overall_metrics(model.predict(cells.where(is_held_out())))
+    log.info("%s scores %s on the cells set aside", best.params, metrics)
+    rows = [(*point.params.values(), point.fold_losses, point.mean_loss, count, point is best) for point in points]
+    schema = """
+        n_estimators int, max_depth int, min_samples_split int, min_samples_leaf int,
+        fold_mse array<double>, mean_mse double, labelled_rows bigint, is_best boolean
+    """
+    return small_table(spark, rows, schema)
 
 
 def boosted_random_search(spark: SparkSession, source: str) -> DataFrame:
     """Try twenty settings of gradient boosting against a holdout, log every run, and refit the best on all cells."""
     name = "gradient_boosting"
     examples = Examples.with_holdout(snapshot_cells(spark, source), MEASURE_COLUMNS)
-    learner = CANDIDATES[name].with_params({"subsample": 1.0})
+    learner = Learner(boosted=True)
     runs = tuning.random_search(examples, learner, SEARCH_SPACES[name])
     best = tuning.best_run(runs)
-    side_by_side(
-        spark,
-        lambda: StoredTable(spark, scratch_folder(spark, "runs")).append(tuning.run_records(spark, MODEL_NAME, name, runs)),
-        lambda: Model.train(examples, learner.with_params(best.params)).save(scratch_folder(spark, "model")),
-    )
+    StoredTable(spark, scratch_folder(spark, "runs")).append(tuning.run_records(spark, MODEL_NAME, name, runs))
+    Model.train(examples, learner.with_params(best.params)).save(scratch_folder(spark, "model"))
     sizes = examples.count(), examples.count(HOLDOUT)
-    rows = [(run.number, *run.params.values(), *sizes, *map((run.metrics or {}).get, METRICS), run is best) for run in runs]
+    rows = [
+        (run.number, *run.params.values(), *sizes, *map((run.metrics or {}).get, METRICS), run is best) for run in runs
+    ]
     schema = """
         run_number int, n_estimators int, learning_rate double, max_depth int, min_samples_split int,
         labelled_rows bigint, holdout_rows bigint, rmse double, mae double, r2_score double, is_best boolean
@@ -142,9 +145,8 @@ def champion_rescoring(spark: SparkSession, source: str) -> DataFrame:
         lambda: saved_and_loaded(spark, Model.train(Examples(last_week, MEASURE_COLUMNS), RANDOM_FOREST)),
         lambda: Model.train(examples, RANDOM_FOREST, held_out=HOLDOUT),
     )
-    held_out = F.col("fold") == HOLDOUT
-    predictions = rescore(champion, challenger, examples.rows.where(held_out)).predictions
-    return examples.rows.select("hex_id", LABEL, split_name(held_out)).join(predictions, "hex_id", "left")
+    predictions = rescore(champion, challenger, examples.rows_of(HOLDOUT)).predictions
+    return examples.rows.select("hex_id", LABEL, split_name(is_held_out())).join(predictions, "hex_id", "left")
 
 
 def scheduled_training_run(spark: SparkSession, source: str) -> DataFrame:

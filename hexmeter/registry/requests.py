@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
@@ -70,7 +70,7 @@ class TrainingRequest:
     def from_json(cls, text: str) -> TrainingRequest:
         """Read a JSON object whose ``snapshot_date`` is an ISO time. Unknown keys are ignored."""
         given = json.loads(text)
-        known = {field.name: given[field.name] for field in fields(cls) if isinstance(given, dict) and field.name in given}
+        known = {name: given[name] for name in _FIELD_TYPES if isinstance(given, dict) and name in given}
         try:
             known["snapshot_date"] = datetime.fromisoformat(known.get("snapshot_date"))
         except (TypeError, ValueError):

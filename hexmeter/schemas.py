@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+CELL_KEY = ("hex_id",)
 LABEL = "cost_of_living"
 
 # Device hours at 0-5, 6-11, 12-17 and 18-23 o'clock, on weekdays and on weekends.
@@ -126,7 +127,7 @@ def ddl(types: Mapping[str, str]) -> str:
 
 def text_literal(text: str) -> str:
     """Any text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def number_literal(number: float | None) -> str:

@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,17 +76,17 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[Da
     return kept, observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: later steps read only their columns and know the true size."""
-    spark = rows.sparkSession
-    location = scratch_folder(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    kept, measured = checkpoint_and_measure(rows, count=F.count("*"))
+    return kept, measured["count"]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Iterable[Any]], schema: StructType | str) -> DataFrame:
     """A few rows of results as a table. Handed over through Arrow, they need no Python task to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in struct]
+        return spark.range(0).selectExpr(*nulls).toDF(*struct.names).limit(0)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -38,8 +38,8 @@ def _small_files(files: DataFrame) -> DataFrame:
 
 def _large_files(stage: Stage, subfolders: Sequence[str], large: Column) -> DataFrame:
     def scan(file_format: str, **options: object) -> DataFrame:
-        reader = stage.spark.read.format(file_format).schema("value string").options(recursiveFileLookup=True, **options)
-        lines = reader.load(stage.locations(subfolders))
+        reader = stage.spark.read.options(recursiveFileLookup=True, **options)
+        lines = reader.load(stage.locations(subfolders), file_format, "value string")
         placed = lines.select(stage.file_path(), "value", "_metadata.file_size", "_metadata.file_block_start")
         return placed.withColumnRenamed("file_size", "size_bytes").where(large)
 
@@ -95,10 +95,11 @@ def rejected_records(text: DataFrame) -> DataFrame:
     return counted.where("field_count <> header_count")
 
 
-def copy_by_name(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The accepted records as ``_file_path`` and the columns of ``types``, matched by name whatever its case.
+def copy_by_name(text: DataFrame, types: Mapping[str, str], path_column: str | None = None) -> DataFrame:
+    """The accepted records as the columns of ``types``, matched by name whatever its case.
 
     A column that a file lacks is null, as is a value that doesn't fit its type. Other columns are dropped.
+    A leading ``path_column`` names each record's file.
     """
     names = text.select("file_path", "lines", _header_names().alias("names"))
     wanted = F.lit([name.lower() for name in types]).cast("array<string>")
@@ -107,7 +108,8 @@ def copy_by_name(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     accepted = files.select("*", F.inline(_split_lines())).where("size(fields) = width")
     picked = [f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(types)]
     values = [field_value(F.col(quoted(name)), data_type).alias(name) for name, data_type in types.items()]
-    return computed_once(accepted.selectExpr("file_path AS _file_path", *picked)).select("_file_path", *values)
+    path = [F.col("_file_path").alias(path_column)] if path_column else []
+    return computed_once(accepted.selectExpr("file_path AS _file_path", *picked)).select(*path, *values)
 
 
 def _column_profiles(text: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hexmeter import folders
 from hexmeter.operators.ranking import latest_per_key
-from hexmeter.schemas import quoted, text_literal
-from hexmeter.session import unique_name
-from hexmeter.sources import folders
+from hexmeter.schemas import ddl, quoted, text_literal
+from hexmeter.session import small_table, unique_name
 
 _WHOLE, _PART = "whole", "part"
 
@@ -64,7 +64,7 @@ class StoredTable:
         if not writes and self._declared is None:
             raise LookupError(f"no table has been written to {self.folder}")
         if not writes:
-            return self.spark.read.schema(self._declared).parquet().limit(0)
+            return small_table(self.spark, [], self._declared)
         schema = StructType.fromJson(folders.read_json(self.spark, f"{self.folder}/_writes/{writes[-1]}"))
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{name}" for name in writes])
 
@@ -133,12 +133,21 @@ class Namespace:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of ``table``, and return the table."""
-        written = StoredTable(self.spark, f"{self.location}/{table}.versions").replace(rows)
-        columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
-        name = self._qualified(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {text_literal(written)}")
+        """Make ``rows`` the content of ``table``, and return the table.
+
+        A table whose files the catalog manages is refused, because replacing it would delete them.
+        """
+        name, catalog = self._qualified(table), self.spark.catalog
+        known = catalog.tableExists(name)
+        if known and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; drop it first or choose another name")
+        written = text_literal(StoredTable(self.spark, f"{self.location}/{table}.versions").replace(rows))
+        if known and self.read(table).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {written}")
+        else:
+            if known:
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({ddl(dict(rows.dtypes))}) USING parquet LOCATION {written}")
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexmeter import folders
 from hexmeter.operators.columns import filter_equal, lower_case_columns, without_nan
 from hexmeter.schemas import SOURCE_TYPES, ddl, quoted
-from hexmeter.sources import folders
 
 
 def _open(spark: SparkSession, source: str, name: str, types: Mapping[str, str] | None) -> DataFrame:

@@ -29,7 +29,7 @@ def stage_load(
     def load(files: DataFrame, batch: str) -> None:
         text = read_csv_text(stage, [subfolder], only=[file.file_path for file in files.collect()])
         rejects.append(rejected_records(text).hint("rebalance"), batch)
-        table.append(copy_by_name(text, types).withColumnRenamed("_file_path", "file_path").hint("rebalance"), batch)
+        table.append(copy_by_name(text, types, path_column="file_path").hint("rebalance"), batch)
 
     return table, rejects, each_batch(stage.new_files(subfolder, files_per_batch), table, load)
 

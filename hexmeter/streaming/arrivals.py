@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hexmeter import folders
 from hexmeter.schemas import SOURCE_TYPES, ddl
-from hexmeter.sources import folders
+from hexmeter.sources.stage import ANY_FILE_AGE
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
 
@@ -23,14 +24,16 @@ REPLAY_BATCHES = 3
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear in ``inbox``, read with the declared schema of the source ``table``."""
-    return spark.readStream.schema(ddl(SOURCE_TYPES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.schema(ddl(SOURCE_TYPES[table]))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(inbox)
 
 
 def replay(spark: SparkSession, source: str, table: str, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill: deliver a whole stored table, unchanged, to a new ``inbox`` and read it in about ``batches`` batches."""
+    """Backfill: deliver a whole table, unchanged, to a new ``inbox`` and read it in about ``batches`` batches."""
     rows = read_table(spark, source, table)
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    return read_arrivals(spark, inbox, table, max(math.ceil((folders.file_count(spark, inbox) - 1) / batches), 1))
+    data_files = folders.file_count(spark, inbox) - folders.exists(spark, f"{inbox}/_SUCCESS")
+    return read_arrivals(spark, inbox, table, math.ceil(data_files / batches))
 
 
 def each_batch(stream: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:

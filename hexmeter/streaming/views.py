@@ -51,7 +51,8 @@ def latest_features_view(refreshes: DataFrame, folder: str) -> View:
 def place_count_view(places: DataFrame, centres: DataFrame, folder: str) -> View:
     """Each cell's number of places in the thirteen categories."""
     schema = ddl({"hex_id": "string", **dict.fromkeys(CATEGORY_COLUMNS, "bigint")})
-    table, lookup = KeyedTable(places.sparkSession, folder, ["hex_id"], schema=schema), cell_lookup(centres, reused=True)
+    table = KeyedTable(places.sparkSession, folder, ["hex_id"], schema=schema)
+    lookup = cell_lookup(centres, reused=True)
 
     def add_counts(rows: DataFrame, batch: str) -> None:
         added = checkpoint(category_counts(lookup.assign(rows)))
@@ -60,7 +61,9 @@ def place_count_view(places: DataFrame, centres: DataFrame, folder: str) -> View
     return table, each_batch(with_position(places).select("amenity", "shop", "lat", "lon"), table, add_counts)
 
 
-def distance_view(pois: DataFrame, cells: DataFrame, folder: str, categories: Sequence[str] = STANDARD_CATEGORIES) -> View:
+def distance_view(
+    pois: DataFrame, cells: DataFrame, folder: str, categories: Sequence[str] = STANDARD_CATEGORIES
+) -> View:
     """The distance from each of ``cells`` (``hex_id``, ``lat``, ``lon``) to the nearest POI so far, by category.
 
     A batch searches only its own POIs, and writes only the cells that are new or that one of them is closer to.

@@ -21,7 +21,8 @@ def read_csv(content):
     lines = [line for line in content.splitlines() if line.strip()]
     header, *records = [[field.strip() for field in row] for row in csv.reader(lines, skipinitialspace=True)] or [[]]
     whole = [record for record in records if len(record) == len(header)]
-    return header, [[None if x in ("", "NULL", "null") else x for x in record] for record in whole], len(records) - len(whole)
+    accepted = [[None if field in ("", "NULL", "null") else field for field in record] for record in whole]
+    return header, accepted, len(records) - len(whole)
 
 
 def typed(text, data_type):
@@ -53,7 +54,10 @@ def records_by_name(files):
 
 
 def copied(files, types):
-    return [(path, *[typed(record.get(name), kind) for name, kind in types.items()]) for path, record in records_by_name(files)]
+    return [
+        (path, *[typed(record.get(name), kind) for name, kind in types.items()])
+        for path, record in records_by_name(files)
+    ]
 
 
 def read_json(content):
@@ -83,7 +87,8 @@ def pois(files):
         for document in read_json(content)[1]:
             for category, points in document.items() if isinstance(document, dict) else ():
                 for point in points if isinstance(points, list) else ():
-                    yield path, category, *[_number(point, key) for key in (("lat", "lon") if isinstance(point, dict) else (0, 1))]
+                    lat, lon = ("lat", "lon") if isinstance(point, dict) else (0, 1)
+                    yield path, category, _number(point, lat), _number(point, lon)
 
 
 def geojson_points(files):

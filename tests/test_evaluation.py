@@ -18,13 +18,19 @@ RESIDUALS = np.subtract.outer(LABELS, PREDICTIONS).ravel()
 
 @pytest.fixture
 def crowded(table):
-    predictions = table("run_name string, hex_id string, prediction double", *[("run", "cell", value) for value in PREDICTIONS])
+    predictions = table(
+        "run_name string, hex_id string, prediction double", *[("run", "cell", value) for value in PREDICTIONS]
+    )
     return predictions, table("hex_id string, cost_of_living double", *[("cell", value) for value in LABELS])
 
 
 def test_metrics_of_a_crowded_cell(crowded):
     mse = (RESIDUALS**2).mean()
-    expected = ("run", len(RESIDUALS), *map(float, (RESIDUALS.mean(), mse**0.5, abs(RESIDUALS).mean(), 1 - mse / LABELS.var())))
+    expected = (
+        "run",
+        len(RESIDUALS),
+        *map(float, (RESIDUALS.mean(), mse**0.5, abs(RESIDUALS).mean(), 1 - mse / LABELS.var())),
+    )
     assert_rows(run_metrics(*crowded, ["run_name"]), [expected])
 
 
@@ -50,10 +56,19 @@ def test_equal_residuals_fall_in_the_middle_of_a_unit_range(crowded):
 
 
 def test_r2_is_null_for_equal_labels(table):
-    assert_rows(regression_metrics(table("cost_of_living double, prediction double", *[(0.1, 0.4)] * 3)), [(3, 0.3, 0.3, None)])
+    assert_rows(
+        regression_metrics(table("cost_of_living double, prediction double", *[(0.1, 0.4)] * 3)), [(3, 0.3, 0.3, None)]
+    )
 
 
 def test_a_blend_follows_its_first_run_and_never_rescales(table):
-    rows = [("a", "both", 0.2), ("a", "both", 0.4), ("b", "both", 1.0), ("a", "only_a", 1.0), ("b", "only_b", 1.0), ("a", None, 1.0)]
+    rows = [
+        ("a", "both", 0.2),
+        ("a", "both", 0.4),
+        ("b", "both", 1.0),
+        ("a", "only_a", 1.0),
+        ("b", "only_b", 1.0),
+        ("a", None, 1.0),
+    ]
     blended = blend(table("run_name string, hex_id string, prediction double", *rows), {"a": 0.5, "b": 2})
     assert_rows(blended, [("both", 2.15), ("only_a", None)])

@@ -78,7 +78,9 @@ def test_grid_distance_equals_a_walk_over_neighbours(table, resolution):
     cells = with_cell_centre(table("hex_id string", *every_cell(resolution)), resolution).collect()
     lat, lon = np.radians([(cell.lat, cell.lon) for cell in cells]).T
     vectors = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]).T
-    sides = [5 if cell.grid_i == cell.grid_j == 0 and int(cell.hex_id, 16) >> 45 & 127 in PENTAGONS else 6 for cell in cells]
+    sides = [
+        5 if cell.grid_i == cell.grid_j == 0 and int(cell.hex_id, 16) >> 45 & 127 in PENTAGONS else 6 for cell in cells
+    ]
     neighbours = [np.argsort(-vectors @ vector)[1 : count + 1] for vector, count in zip(vectors, sides)]
     pairs = []
     for start in range(0, len(cells), 7**resolution // 5):
@@ -88,5 +90,7 @@ def test_grid_distance_equals_a_walk_over_neighbours(table, resolution):
             ring = {other for cell in ring for other in neighbours[cell]} - seen
             seen = seen | ring
     place = "struct<face: int, i: bigint, j: bigint>"
-    measured = table(f"a {place}, b {place}, walked int", *pairs).withColumn("steps", grid_distance("a", "b", resolution))
+    measured = table(f"a {place}, b {place}, walked int", *pairs).withColumn(
+        "steps", grid_distance("a", "b", resolution)
+    )
     assert measured.where("steps IS DISTINCT FROM walked").count() == 0

@@ -52,13 +52,18 @@ def test_feature_service_names_the_failed_step_and_saves_the_rest(table, namespa
 
 def test_the_whole_batch_can_be_repeated(staged, source_rows, namespace):
     # Made up for the test: a repeated cell, a cell without a centre, and a POI file that is cut off.
-    files = {"train/a.csv": "hex_id,cost_of_living\na,0.5\na,0.5\nb,\n", "poi_counts/a.csv": "hex_id,bank\na,1\na,2\na,x\n"}
+    files = {
+        "train/a.csv": "hex_id,cost_of_living\na,0.5\na,0.5\nb,\n",
+        "poi_counts/a.csv": "hex_id,bank\na,1\na,2\na,x\n",
+    }
     stage = staged(files | {"poi_coordinates/a.json": '{"park": [[0, 0]]}', "poi_coordinates/b.json": '{"park": [['})
     centres, raw, features = source_rows("hex_cells", {"hex_id": "a", "lat": 0.0, "lon": 0.0}), namespace(), namespace()
     for _ in range(2):
         refresh = load_and_refresh(stage, centres, raw, features)
         assert refresh.row_counts == {"train_features": 2, "test_features": 0}
-    written = features.read("train_features").select("hex_id", "dist_to_park", "dist_to_bank", "bank", "atm", "total_hours")
+    written = features.read("train_features").select(
+        "hex_id", "dist_to_park", "dist_to_bank", "bank", "atm", "total_hours"
+    )
     assert_rows(written, [("a", 0.0, None, 3, 0, None), ("b", None, None, None, None, None)])
     assert_rows(refresh.skipped_poi_files, [("poi_coordinates/b.json", "malformed")])
     assert_rows(refresh.poi_categories, [("park", 1)])
@@ -77,7 +82,12 @@ def test_the_study_leaves_its_reports_and_its_model(spark, small_source, tmp_pat
     sources, pois = CellSources.read(spark, small_source), read_table(spark, small_source, "poi_coordinates")
     study = run_model_study(sources, pois, str(tmp_path), candidates, {"forest": {"max_depth": (2, 4, 6)}}, runs=2)
     model = ModelRegistry(spark, f"{tmp_path}/registry").load("forest_final", study.version_name)
-    sizes = {"model_comparison": 2, "tuning_runs": 2, "feature_importances": len(model.features), "residuals": study.holdout.count()}
+    sizes = {
+        "model_comparison": 2,
+        "tuning_runs": 2,
+        "feature_importances": len(model.features),
+        "residuals": study.holdout.count(),
+    }
     assert {name: StoredTable(spark, f"{tmp_path}/{name}").read().count() for name in sizes} == sizes
     assert list(model.fills) == model.features and "cost_of_living" not in model.features
     assert "/output_forest_20" in study.submission.csv
@@ -89,7 +99,13 @@ def test_from_uploads_to_scores_on_the_command_line(spark, small_source, namespa
         main([job, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
 
     features, registry, store = namespace().name, tmp_path / "registry", tmp_path / "store"
-    run("ingest-and-refresh", source=small_source, stage=new_stage(spark, small_source).folder, raw=namespace().name, features=features)
+    run(
+        "ingest-and-refresh",
+        source=small_source,
+        stage=new_stage(spark, small_source).folder,
+        raw=namespace().name,
+        features=features,
+    )
     run("feature-store", source=small_source, store=store)
     request = {"snapshot_date": "2026-03-04T00:00:00", "model_name": "m", "feature_view_name": "train_ds"}
     request |= {"target_column": "cost_of_living", "hyperparameters": {"n_estimators": 3}}

@@ -32,7 +32,9 @@ def cells(spark):
         "1 AS flat",
         "double('NaN') AS absent",
     )
-    return checkpoint(features.selectExpr("*", "coalesce(int(step > 0.5) + slope, 1) / 2.5 + rand(9) / 20 AS cost_of_living"))
+    return checkpoint(
+        features.selectExpr("*", "coalesce(int(step > 0.5) + slope, 1) / 2.5 + rand(9) / 20 AS cost_of_living")
+    )
 
 
 def predictions(model, rows):
@@ -45,13 +47,18 @@ def squared_error(weight, target):
 
 def test_every_split_is_the_best_possible():
     chance = np.random.default_rng(1)
-    bins, weight, target = chance.integers(0, 12, (3, 200)), chance.integers(0, 3, 200), chance.integers(0, 1 << 24, 200)
+    bins, weight = chance.integers(0, 12, (3, 200)), chance.integers(0, 3, 200)
+    target = chance.integers(0, 1 << 24, 200)
     learner = Learner(max_depth=6, min_samples_split=9, min_samples_leaf=3)
     tree, members = trees.grow(bins, weight, target, learner), {trees.ROOT: weight > 0}
     for position, node in enumerate(tree):
         rows = members[node["id"]]
         sides = [(rows & (column <= cut), rows & (column > cut)) for column in bins for cut in range(12)]
-        errors = [sum(squared_error(weight[side], target[side]) for side in pair) for pair in sides if min(map(sum, pair)) >= 3]
+        errors = [
+            sum(squared_error(weight[side], target[side]) for side in pair)
+            for pair in sides
+            if min(map(sum, pair)) >= 3
+        ]
         assert (node["rows"], node["value"]) == (rows.sum(), round(np.average(target[rows], weights=weight[rows])))
         assert (node["feature"] != trees.LEAF) == bool(errors and rows.sum() >= 9 and node["id"] < 64)
         if node["feature"] == trees.LEAF:
@@ -77,11 +84,9 @@ def test_a_distributed_fit_grows_the_very_same_trees(cells, configure, learner):
 @pytest.mark.parametrize("learner", [FOREST, BOOSTER], ids=["forest", "booster"])
 def test_a_folds_labels_never_affect_its_predictions(cells, learner):
     tampered = cells.withColumn("cost_of_living", F.when(fold_number() == 2, 99.0).otherwise(F.col("cost_of_living")))
-    honest, other = (
-        held_out_predictions(Examples.with_folds(rows, FEATURES), [learner]).where("fold = 2").select("hex_id", "prediction")
-        for rows in (cells, tampered)
-    )
-    assert dict(tuples(honest)) == dict(tuples(other))
+    honest, other = (held_out_predictions(Examples.with_folds(rows, FEATURES), [learner]) for rows in (cells, tampered))
+    before, after = (dict(tuples(rows.where("fold = 2").select("hex_id", "prediction"))) for rows in (honest, other))
+    assert before == after
 
 
 def test_smaller_ensembles_read_off_a_large_one_equal_their_own_fits(cells):
@@ -132,7 +137,10 @@ def test_settings_that_cannot_be_honoured_are_reported(caplog):
 def test_splits_are_fair_repeatable_and_independent(spark):
     ids = spark.range(20_000).selectExpr("string(id % 10000) AS hex_id")
     drawn = [rows.select("hex_id", is_held_out().alias("out"), fold_number()) for rows in (ids, ids.repartition(7))]
-    sizes = {(out, fold): size for out, fold, size in drawn[0].union(drawn[1]).distinct().groupBy("out", "fold").count().collect()}
+    sizes = {
+        (out, fold): size
+        for out, fold, size in drawn[0].union(drawn[1]).distinct().groupBy("out", "fold").count().collect()
+    }
     assert sum(sizes.values()) == 10_000
     assert all(abs(size - (400 if out else 1600)) < 120 for (out, _), size in sizes.items())
     with pytest.raises(ValueError, match="from 0 to 1"):

@@ -26,13 +26,19 @@ def test_file_validation(spark, source, any_limits):
     for path, content in plain.uploads(source, *CSV_FOLDER_TYPES).items():
         header, records, rejected = plain.read_csv(content)
         names, types = [name.lower() for name in header], CSV_FOLDER_TYPES[path.split("/")[0]]
-        fields = [(text, types[name]) for record in records for name, text in zip(names, record) if name in types and text]
+        fields = [
+            (text, types[name]) for record in records for name, text in zip(names, record) if name in types and text
+        ]
         bad = sum(plain.typed(*field) is None for field in fields)
-        expected.append((path, sorted({*types} - {*names}), sorted({*names} - {*types, ""}), len(records), rejected, bad))
+        expected.append(
+            (path, sorted({*types} - {*names}), sorted({*names} - {*types, ""}), len(records), rejected, bad)
+        )
     assert_rows(loading.csv_file_validation(spark, source), expected)
 
 
-@pytest.mark.parametrize(("query", "folder"), [(loading.csv_copy_by_name, "summary_hours"), (streams.stream_stage_load, "train")])
+@pytest.mark.parametrize(
+    ("query", "folder"), [(loading.csv_copy_by_name, "summary_hours"), (streams.stream_stage_load, "train")]
+)
 def test_copy_by_name(spark, source, any_limits, query, folder):
     assert_rows(query(spark, source), plain.copied(plain.uploads(source, folder), CSV_FOLDER_TYPES[folder]))
 
@@ -70,9 +76,10 @@ def test_geojson_point_load(spark, source):
 
 
 def test_external_features_run(spark, source):
+    staged = plain.geojson_points(plain.uploads(source, "map_points"))
     points = [
         {"point_id": number, "amenity": amenity, "shop": shop, "name": name, "geometry": {"coordinates": [lon, lat]}}
-        for number, (_, _, amenity, shop, name, lat, lon) in enumerate(plain.geojson_points(plain.uploads(source, "map_points")))
+        for number, (_, _, amenity, shop, name, lat, lon) in enumerate(staged)
     ]
     expected = run_sql(streams.STREAM_POINT_COUNTS_SQL, source, map_points=pa.Table.from_pylist(points))
     assert_table(loading.external_features_run(spark, source), expected)

@@ -43,7 +43,13 @@ def centres_of(source):
 
 
 def test_known_distances(table):
-    pairs = table("a double, b double, c double, d double", (0.0, 0.0, 90.0, 0.0), (0.0, 179.5, 0.0, -179.5), (5.0, 5.0, 5.0, 5.0), (0.0, 0.0, 0.0, 180.0))
+    pairs = table(
+        "a double, b double, c double, d double",
+        (0.0, 0.0, 90.0, 0.0),
+        (0.0, 179.5, 0.0, -179.5),
+        (5.0, 5.0, 5.0, 5.0),
+        (0.0, 0.0, 0.0, 180.0),
+    )
     sphere, ellipsoid = zip(*pairs.select(haversine_km(*"abcd"), geodesic_km(*"abcd")).collect())
     assert sphere == pytest.approx((10007.543398, 111.194927, 0, 20015.086796))
     assert ellipsoid[:3] == pytest.approx((10001.965729, 111.319491, 0), rel=1e-6)
@@ -55,9 +61,15 @@ def test_nearest_distances_equal_brute_force(table, any_limits):
     sites = [(group, *position) for group, positions in groups.items() for position in positions + INVALID]
     valid = scattered(60, 2) + [(1.0, 1.0)] * 200 + [(90.0, 0.0), (0.0, 180.0)]
     points = table("id int, lat double, lon double", *[(number, *at) for number, at in enumerate(valid + INVALID)])
-    found = with_nearest_distances(points, table("group string, lat double, lon double", *sites), {name: name for name in groups})
-    expected = [[min((sphere_km(at, site) for site in group), default=None) for group in groups.values()] for at in valid]
-    assert_rows(found.drop("lat", "lon"), [(number, *row) for number, row in enumerate(expected + [[None] * 3] * len(INVALID))])
+    found = with_nearest_distances(
+        points, table("group string, lat double, lon double", *sites), {name: name for name in groups}
+    )
+    expected = [
+        [min((sphere_km(at, site) for site in group), default=None) for group in groups.values()] for at in valid
+    ]
+    assert_rows(
+        found.drop("lat", "lon"), [(number, *row) for number, row in enumerate(expected + [[None] * 3] * len(INVALID))]
+    )
 
 
 def test_the_ellipsoid_can_have_another_nearest_site(table, any_limits):
@@ -66,7 +78,9 @@ def test_the_ellipsoid_can_have_another_nearest_site(table, any_limits):
     sites = [(10.03, 0.0), (0.0, 10.0)] + [(chance.uniform(20, 70), chance.uniform(-70, 70)) for _ in range(200)]
     places = [(0.0, 0.0), (0.0, 10.0)] + [(chance.uniform(-60, 80), chance.uniform(-60, 60)) for _ in range(60)]
     candidates = table("group string, lat double, lon double", *[("g", *site) for site in sites])
-    found = with_nearest_distances(table("lat double, lon double", *places), candidates, {"g": "km"}, how=Search(ellipsoid=True))
+    found = with_nearest_distances(
+        table("lat double, lon double", *places), candidates, {"g": "km"}, how=Search(ellipsoid=True)
+    )
     for lat, lon, km in found.collect():
         assert km == pytest.approx(min(ellipsoid_km((lat, lon), site) for site in sites), rel=2e-5, abs=0)
 
@@ -84,7 +98,9 @@ def test_radius_lookup_equals_brute_force(table, any_limits, spread):
     centres += [("twin_b", 7.0, 7.0), ("twin_a", 7.0, 7.0), ("nowhere", 95.0, 0.0)]
     valid = scattered(150, 5, spread) + [(7.0, 7.004)] * 200 + [(7.0, 7.006)]
     lookup = RadiusLookup(table("cell string, lat double, lon double", *centres), 0.55)
-    found = lookup.assign(table("id int, lat double, lon double", *[(number, *at) for number, at in enumerate(valid + INVALID)]))
+    found = lookup.assign(
+        table("id int, lat double, lon double", *[(number, *at) for number, at in enumerate(valid + INVALID)])
+    )
     nearest = [min((sphere_km(at, position), cell) for cell, *position in centres[:-1]) for at in valid]
     expected = [cell if km <= 0.55 else None for km, cell in nearest] + [None] * len(INVALID)
     assert_rows(found.select("id", "cell"), enumerate(expected))
@@ -97,7 +113,11 @@ def test_lattice_search_equals_brute_force(table, any_limits):
     cells += [(f"stack{number}", "86big", 40, 40) for number in range(4)]
     expected = []
     for cell, parent, i, j in cells:
-        others = [(max(abs(i - a), abs(j - b), abs(i - a - j + b)), other) for other, of, a, b in cells if of == parent and other != cell]
+        others = [
+            (max(abs(i - a), abs(j - b), abs(i - a - j + b)), other)
+            for other, of, a, b in cells
+            if of == parent and other != cell
+        ]
         expected += [(cell, parent, *min(others))] if others else []
     rows = table("hex_id string, parent string, grid_i int, grid_j int", *cells)
     assert_rows(nearest_in_parent(rows, rows, len(cells)), expected)
@@ -128,4 +148,6 @@ def test_parent_centre_distance(spark, source):
     assert sorted(row[0] for row in found) == sorted(hex_id for hex_id in centres if hex_id.startswith("88"))
     for hex_id, parent, km in found:
         assert parent == f"83{hex_id[2:6]}fffffffff"
-        assert km == (pytest.approx(ellipsoid_km(centres[hex_id], centres[parent]), rel=1e-5) if parent in centres else None)
+        assert km == (
+            pytest.approx(ellipsoid_km(centres[hex_id], centres[parent]), rel=1e-5) if parent in centres else None
+        )

@@ -48,8 +48,12 @@ def test_many_to_many_join_equals_a_plain_join(spark, tight):
 
 def test_running_totals_carry_across_slices(table, any_limits):
     chance = random.Random(1)
-    amounts = {key: [chance.choice([None, 1, 5]) for _ in range(size)] for key, size in (("hot", 500), (None, 300), ("one", 1))}
-    rows = table("key string, place int, amount int", *[(key, *row) for key, run in amounts.items() for row in enumerate(run)])
+    amounts = {
+        key: [chance.choice([None, 1, 5]) for _ in range(size)] for key, size in (("hot", 500), (None, 300), ("one", 1))
+    }
+    rows = table(
+        "key string, place int, amount int", *[(key, *row) for key, run in amounts.items() for row in enumerate(run)]
+    )
     expected = []
     for key, run in amounts.items():
         totals = list(accumulate(amount or 0 for amount in run))
@@ -60,10 +64,15 @@ def test_running_totals_carry_across_slices(table, any_limits):
 def test_as_of_join_equals_brute_force(table, any_limits):
     chance, keys = random.Random(2), ["hot"] * 6 + ["cold", None]
     rows = [(number, chance.choice(keys), chance.randint(0, 300)) for number in range(400)]
-    events = [(number, chance.choice(keys), chance.randint(10, 30), chance.choice([None, number])) for number in range(80)]
+    events = [
+        (number, chance.choice(keys), chance.randint(10, 30), chance.choice([None, number])) for number in range(80)
+    ]
 
     def latest(key, time):
-        return max([(at, value) for _, of, at, value in events if key and of == key and at <= time and value is not None], default=[0, None])[1]
+        return max(
+            [(at, value) for _, of, at, value in events if key and of == key and at <= time and value is not None],
+            default=[0, None],
+        )[1]
 
     sides = table("id int, key string, time int", *rows), table("event int, key string, time int, value int", *events)
     assert_rows(as_of_join(*sides, ["key"], "time", "id", "event", "value"), [(*row, latest(*row[1:])) for row in rows])
@@ -71,16 +80,34 @@ def test_as_of_join_equals_brute_force(table, any_limits):
 
 def test_exact_quantiles_equal_numpy(table, any_limits):
     chance = random.Random(3)
-    groups = {size: [(round(chance.gauss(0, 1), 1), chance.randint(1, 3)) for _ in range(size)] for size in (2, 7, 500)} | {1: [(4.0, 1)]}
-    rows = table("key int, value double, copies int", (1, NAN, 9), (0, None, 1), *[(key, *row) for key in groups for row in groups[key]])
-    expected = [(key, cut, float(np.quantile(np.repeat(*zip(*group)), cut / 20))) for key, group in groups.items() for cut in range(1, 20)]
+    groups = {
+        size: [(round(chance.gauss(0, 1), 1), chance.randint(1, 3)) for _ in range(size)] for size in (2, 7, 500)
+    } | {1: [(4.0, 1)]}
+    rows = table(
+        "key int, value double, copies int",
+        (1, NAN, 9),
+        (0, None, 1),
+        *[(key, *row) for key in groups for row in groups[key]],
+    )
+    expected = [
+        (key, cut, float(np.quantile(np.repeat(*zip(*group)), cut / 20)))
+        for key, group in groups.items()
+        for cut in range(1, 20)
+    ]
     assert_rows(exact_quantiles(rows, ["key"], "value", 20, "copies").select("key", "cut", "quantile"), expected)
 
 
 def test_medians(spark, any_limits):
-    rows = checkpoint(spark.range(60_000).selectExpr("randn(1) AS smooth", "id % 2 AS halves", "7 AS flat", "double('NaN') AS gaps"))
+    rows = checkpoint(
+        spark.range(60_000).selectExpr("randn(1) AS smooth", "id % 2 AS halves", "7 AS flat", "double('NaN') AS gaps")
+    )
     smooth = np.sort(rows.toArrow()["smooth"])
-    assert exact_medians(rows, rows.columns) == {"smooth": pytest.approx(np.median(smooth), abs=1e-15), "halves": 0.5, "flat": 7, "gaps": None}
+    assert exact_medians(rows, rows.columns) == {
+        "smooth": pytest.approx(np.median(smooth), abs=1e-15),
+        "halves": 0.5,
+        "flat": 7,
+        "gaps": None,
+    }
     estimates = {feature: rest for feature, *rest in approximate_medians(rows, rows.columns).collect()}
     assert smooth[29_990] <= estimates["smooth"][1] <= smooth[30_010]
     assert (estimates["flat"], estimates["gaps"]) == ([60_000, 7], [0, None])
@@ -100,7 +127,16 @@ def test_row_arithmetic_skips_missing_values(table):
 
 def test_times_are_read_and_split_in_utc(table):
     spellings = ["2024-12-31", "2024-12-31 00:00:00", "2024-12-31T00:00:00Z", "2024-12-30T19:00:00-05:00"]
-    junk = [None, "2023-02-29", "2024-12-31T24:00:00", " 2024-12-31", "2024-12-31\n", "2024-1-1", "2024-12-31T00:00", "now"]
+    junk = [
+        None,
+        "2023-02-29",
+        "2024-12-31T24:00:00",
+        " 2024-12-31",
+        "2024-12-31\n",
+        "2024-1-1",
+        "2024-12-31T00:00",
+        "now",
+    ]
     parsed = table("text string", *zip(spellings + junk)).select(parse_instant("text").alias("at"))
     new_years_eve = (datetime(2024, 12, 31, tzinfo=UTC), 0, 1, 12, 0, 4, 31, 1, 0, 1)
     unknown = (None, None, None, None, 0, None, None, None, 0, 0)

@@ -12,7 +12,13 @@ from hexmeter.queries.catalog import ready_made_queries
 
 @pytest.fixture
 def plan(spark, small_source, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, SMALL_INPUT_BYTES.setting: 0, "spark.sql.maxMetadataStringLength": 999})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            SMALL_INPUT_BYTES.setting: 0,
+            "spark.sql.maxMetadataStringLength": 999,
+        }
+    )
 
     def explain(name):
         ready_made_queries()[name](spark, small_source).explain()

@@ -15,9 +15,8 @@ from hexmeter.schemas import SOURCE_TYPES
 from tests.compare import assert_table, run_sql
 
 QUERIES = ready_made_queries()
-SQL = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+BESIDE = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+SQL = {name: sql for name, sql in BESIDE.items() if sql}
 
 # For each table: the columns that get one value in a third of the rows, and those that are never null.
 HOT_AND_FILLED = {

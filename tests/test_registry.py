@@ -16,7 +16,9 @@ from hexmeter.schemas import MEASURE_COLUMNS
 from hexmeter.sources.tables import read_table
 from tests.compare import assert_rows, tuples
 
-REQUEST = TrainingRequest(datetime(2026, 3, 4), "a/model", target_column="COST_OF_LIVING", hyperparameters={"n_estimators": 4})
+REQUEST = TrainingRequest(
+    datetime(2026, 3, 4), "a/model", target_column="COST_OF_LIVING", hyperparameters={"n_estimators": 4}
+)
 
 
 def on(day):
@@ -57,7 +59,9 @@ def test_only_json_numbers_are_compared(source_rows):
     # Made up for the test: metrics of the wrong type, and text that isn't a JSON object.
     texts = ['{"a": "1", "b": true, "c": null, "d": [1], "e": 1}', "[1]", '{"e": 1} junk', "null"]
     champion = json.dumps(dict.fromkeys("abcde", 0))
-    log = source_rows("model_training_log", *[{"uuid": text, "metrics": text, "champion_metrics": champion} for text in texts])
+    log = source_rows(
+        "model_training_log", *[{"uuid": text, "metrics": text, "champion_metrics": champion} for text in texts]
+    )
     assert_rows(promotion_decisions(log).select("uuid", "metrics_compared"), zip(texts, (1, 0, 0, 0)))
 
 
@@ -71,7 +75,8 @@ def test_only_json_numbers_are_compared(source_rows):
 )
 def test_a_single_request_and_a_logged_one_are_judged_alike(source_rows, broken):
     text = json.dumps(json.loads(REQUEST.to_json()) | broken)
-    assert validate_requests(source_rows("model_training_log", {"training_parameters": text})).first().invalid_fields == sorted(broken)
+    logged = source_rows("model_training_log", {"training_parameters": text})
+    assert validate_requests(logged).first().invalid_fields == sorted(broken)
     with pytest.raises(ValueError) as refusal:
         TrainingRequest.from_json(text)
     assert str(sorted(broken)) in str(refusal.value)
@@ -79,24 +84,31 @@ def test_a_single_request_and_a_logged_one_are_judged_alike(source_rows, broken)
 
 
 def test_late_and_repeated_batches_leave_tags_alone(registry, source_rows):
-    def event(number, day, value):
-        return {"event_id": number, "created_at": on(day), "model_name": "m", "kind": "tag", "attr_name": "k", "attr_value": value}
-
-    newer, older = source_rows("registry_events", event(1, 9, "x"), event(2, 9, None)), source_rows("registry_events", event(3, 1, "late"))
+    tag = {"model_name": "m", "kind": "tag", "attr_name": "k", "created_at": on(9)}
+    newer = source_rows("registry_events", tag | {"event_id": 1, "attr_value": "x"}, tag | {"event_id": 2})
+    older = source_rows("registry_events", tag | {"event_id": 3, "attr_value": "late", "created_at": on(1)})
     for batch in (newer, older, newer):
         registry.record(batch)
         assert_rows(registry.tags(), [("m", None, "k", None, on(9))])
 
 
 def test_stored_entries_never_change(training_log, source_rows):
-    training_log.append(source_rows("model_training_log", {"uuid": "a", "metrics": '{"rmse": 1}'}, {"uuid": "b", "metrics": "cut {"}))
-    training_log.append(source_rows("model_training_log", {"uuid": "a", "metrics": '{"rmse": 2}'}, {"uuid": "c"}, {"uuid": "c"}))
+    training_log.append(
+        source_rows("model_training_log", {"uuid": "a", "metrics": '{"rmse": 1}'}, {"uuid": "b", "metrics": "cut {"})
+    )
+    training_log.append(
+        source_rows("model_training_log", {"uuid": "a", "metrics": '{"rmse": 2}'}, {"uuid": "c"}, {"uuid": "c"})
+    )
     assert dict(training_log.read().dtypes)["metrics"] == "variant"
-    assert_rows(training_log.read().selectExpr("uuid", "to_json(metrics)"), [("a", '{"rmse":1}'), ("b", '"cut {"'), ("c", None)])
+    assert_rows(
+        training_log.read().selectExpr("uuid", "to_json(metrics)"), [("a", '{"rmse":1}'), ("b", '"cut {"'), ("c", None)]
+    )
 
 
 def test_promotion_moves_only_the_champion_and_only_once(spark, small_source, registry):
-    log = read_table(spark, small_source, "model_training_log").selectExpr("* EXCEPT (champion_metrics)", "'{}' AS champion_metrics")
+    log = read_table(spark, small_source, "model_training_log").selectExpr(
+        "* EXCEPT (champion_metrics)", "'{}' AS champion_metrics"
+    )
     registry.record(read_table(spark, small_source, "registry_events"))
     others = tuples(registry.aliases().where("alias <> 'champion'"))
     moves = registry.promote_challengers(log)
@@ -118,8 +130,14 @@ def test_a_model_from_its_first_run_to_its_successor(train, registry, training_l
     assert second.learner == replace(RANDOM_FOREST, n_estimators=4, seed=-1)
     assert registry.load(REQUEST.model_name).learner == first.learner
     assert registry.lookup(REQUEST.model_name, second.version_name).metrics.asDict() == second.metrics
-    assert_rows(registry.tags().select("version_name", "tag_key", "tag_value"), [(None, "env", "trial"), (first.version_name, "meta_rows", "7")])
-    assert_rows(training_log.scores().select("uuid", "champion_rmse"), [(first.uuid, None), (second.uuid, first.metrics["rmse"])])
+    assert_rows(
+        registry.tags().select("version_name", "tag_key", "tag_value"),
+        [(None, "env", "trial"), (first.version_name, "meta_rows", "7")],
+    )
+    assert_rows(
+        training_log.scores().select("uuid", "champion_rmse"),
+        [(first.uuid, None), (second.uuid, first.metrics["rmse"])],
+    )
 
 
 def test_a_restarted_run_is_registered_and_logged_once(train, registry, training_log, monkeypatch):

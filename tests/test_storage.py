@@ -36,7 +36,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, failing_rows
 
 def test_upserts_go_by_order_and_survive_compaction(spark, table, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], ["time"], compact_after=2)
-    batches = [[("a", 5, "first"), (None, 1, "old")], [("a", 4, "late"), (None, 2, None)], [("b", 1, "x")], [("b", 1, "tie")]]
+    batches = [
+        [("a", 5, "first"), (None, 1, "old")],
+        [("a", 4, "late"), (None, 2, None)],
+        [("b", 1, "x")],
+        [("b", 1, "tie")],
+    ]
     for number in (0, 1, 2, 3, 2):
         keyed.upsert(table("key string, time int, value string", *batches[number]), f"batch {number}")
     assert_rows(keyed.read(), [("a", 5, "first"), (None, 2, None), ("b", 1, "tie")])
@@ -52,6 +57,14 @@ def test_a_namespace_keeps_the_old_table_until_the_new_one_is_whole(spark, names
     assert_rows(load_table(spark, tables.name, "numbers", {"NEXT": 2}), [(2,)])
 
 
+def test_a_managed_table_is_not_deleted_to_make_room(spark, namespace):
+    tables = namespace()
+    spark.range(3).write.saveAsTable(f"{tables.name}.theirs")
+    with pytest.raises(ValueError, match="not an external table"):
+        tables.replace("theirs", spark.range(1))
+    assert tables.read("theirs").count() == 3
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     created = FeatureStore(spark, str(tmp_path / "store"))

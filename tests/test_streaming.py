@@ -7,13 +7,13 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hexmeter import folders
 from hexmeter.learning.examples import Examples
 from hexmeter.learning.learners import Learner
 from hexmeter.learning.models import Model
 from hexmeter.queries import streams
 from hexmeter.queries.workspace import placed_cells, snapshot_cells
 from hexmeter.schemas import LABELLED_CELL_TYPES, MEASURE_COLUMNS
-from hexmeter.sources import folders
 from hexmeter.sources.tables import read_table
 from hexmeter.streaming import appends, views
 from hexmeter.streaming.arrivals import catch_up, replay
@@ -55,7 +55,12 @@ def arriving(spark, small_source, tmp_path):
         ("summary_hours", views.activity_view, None, streams.STREAM_ACTIVITY_ROLLUP_SQL),
         ("summary_hours", views.weekly_activity_view, None, streams.STREAM_WEEKLY_ACTIVITY_SQL),
         ("feature_history", views.latest_features_view, None, streams.STREAM_LATEST_FEATURES_SQL),
-        ("map_points", views.place_count_view, lambda *at: read_table(*at, "hex_cells"), streams.STREAM_POINT_COUNTS_SQL),
+        (
+            "map_points",
+            views.place_count_view,
+            lambda *at: read_table(*at, "hex_cells"),
+            streams.STREAM_POINT_COUNTS_SQL,
+        ),
         ("poi_coordinates", views.distance_view, placed_cells, streams.STREAM_NEAREST_POI_SQL),
     ],
     ids=["activity", "weekly", "latest", "places", "distances"],
@@ -71,7 +76,9 @@ def test_scoring_survives_restarts(spark, small_source, tmp_path, arriving, inte
     model = Model.train(Examples(snapshot_cells(spark, small_source), MEASURE_COLUMNS), Learner(n_estimators=3))
     rows = arriving("feature_history")
     (stored,) = interrupted(lambda: appends.scoring(rows, model, str(tmp_path / "scores")))
-    assert_rows(stored, tuples(model.predict(read_table(spark, small_source, "feature_history")).select(stored.columns)))
+    assert_rows(
+        stored, tuples(model.predict(read_table(spark, small_source, "feature_history")).select(stored.columns))
+    )
 
 
 def test_each_staged_file_is_loaded_once(staged, tmp_path, interrupted):

@@ -23,7 +23,10 @@ def labels(snapshot):
 
 @pytest.fixture
 def run(spark, source):
-    return lambda query, *key: query(spark, source).toArrow().to_pandas().set_index(list(key), verify_integrity=True).sort_index()
+    def by_key(query, *key):
+        return query(spark, source).toArrow().to_pandas().set_index(list(key), verify_integrity=True).sort_index()
+
+    return by_key
 
 
 def relative_rmse(actual, predicted):
@@ -57,13 +60,15 @@ def test_model_comparison(run, labels):
     assert set(models.model) == set(CANDIDATES) and set(models.labelled_rows) == {len(labels)}
     assert models.rmse.is_monotonic_increasing and (models.r2_score > 0.35).all()
     folds = np.stack(models.fold_rmse)
-    assert folds.shape == (4, 5) and np.allclose([folds.mean(axis=1), folds.std(axis=1)], [models.rmse, models.rmse_std])
+    assert folds.shape == (4, 5)
+    assert np.allclose([folds.mean(axis=1), folds.std(axis=1)], [models.rmse, models.rmse_std])
 
 
 def test_forest_grid_search(run, labels):
     grid = run(training.forest_grid_search, *FOREST_DEFAULTS)
     assert len(grid) == 108 and list(grid.index[grid.is_best]) == [grid.mean_mse.idxmin()]
-    assert np.allclose(np.stack(grid.fold_mse).mean(axis=1), grid.mean_mse) and grid.mean_mse.min() < 0.65 * labels.var()
+    assert np.allclose(np.stack(grid.fold_mse).mean(axis=1), grid.mean_mse)
+    assert grid.mean_mse.min() < 0.65 * labels.var()
 
 
 def test_boosted_random_search(run):
