@@ -1,23 +1,107 @@
 """Pairing predictions with the labels of their cell, without forming the pairs of a crowded cell.
 
-A cell may have many labels and many predictions, and every combination counts. Its sorted labels are therefore
-summarised in nested blocks. A prediction meets the few largest blocks, and only those that the statistic can't
-treat as a whole are opened, so its work grows with the logarithm of the cell's labels. Results stay exact.
+A cell may have many labels and many predictions, and every combination counts. Where either side is short, the pairs
+are a small multiple of the rows and are simply joined. A cell that is crowded on both sides is reduced to its distinct
+values, which are cut into sorted shares of bounded size. A tile is one share of each side, and answers for all its
+pairs by binary search and running sums. Results stay exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, fields
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexmeter.features.cells import labelled
-from hexmeter.limits import PARTNERS_PER_ROW
-from hexmeter.operators.joins import lookup_join
-from hexmeter.operators.ordered import with_running_totals
-from hexmeter.schemas import LABEL
-from hexmeter.session import checkpoint, task_slots
+from hexmeter.limits import PARTNERS_PER_ROW, ROWS_PER_TASK
+from hexmeter.operators.joins import lookup_join, many_to_many_join, summary_join
+from hexmeter.schemas import CELL_KEY, LABEL, ddl
+from hexmeter.session import checkpoint, checkpoint_and_count, task_slots
+
+# A tile is searched thousands of times, so its shares are much smaller than a task's bound on rows.
+_SHARES_PER_TASK = 16
+
+
+@dataclass(frozen=True)
+class Tile:
+    """In a task: distinct labels and predictions in ascending order, each with its number of copies."""
+
+    actual: np.ndarray
+    actual_copies: np.ndarray
+    prediction: np.ndarray
+    prediction_copies: np.ndarray
+
+    def summary(self) -> dict[str, Sequence]:
+        """The number of ``pairs``, the means of their errors, and the mean, ``spread`` and range of their labels."""
+        labels, predictions = (self.actual, self.actual_copies), (self.prediction, self.prediction_copies)
+        mean, predicted = (np.average(values, weights=copies) for values, copies in (labels, predictions))
+        spread = np.average((self.actual - mean) ** 2, weights=self.actual_copies)
+        shares = self.actual_copies / self.actual_copies.sum()
+        lower = self.actual.searchsorted(self.prediction)
+        share_below, sum_below = (np.append(0, terms.cumsum())[lower] for terms in (shares, shares * self.actual))
+        absolute = mean - self.prediction + 2 * (self.prediction * share_below - sum_below)
+        return {
+            "pairs": [self.actual_copies.sum() * self.prediction_copies.sum()],
+            "residual": [mean - predicted],
+            "squared": [spread + np.average((mean - self.prediction) ** 2, weights=self.prediction_copies)],
+            "absolute": [np.average(absolute, weights=self.prediction_copies)],
+            "actual": [mean],
+            "spread": [spread],
+            "low": self.actual[:1],
+            "high": self.actual[-1:],
+        }
+
+    def intervals(self, thresholds: np.ndarray) -> dict[str, Sequence]:
+        """The ``low``, ``high`` and ``pairs`` of the residuals in each ``slot`` between ascending ``thresholds``."""
+        padded, before = np.r_[-np.inf, self.actual, np.inf], np.append(0, self.actual_copies.cumsum())
+        lows, highs, totals = [self.actual[0] - self.prediction[-1]], [], [0]
+        for threshold in thresholds:
+            # Adding the threshold can differ in the last digit from subtracting the prediction, hence the nudges.
+            lower = self.actual.searchsorted(self.prediction + threshold)
+            while True:
+                under, over = padded[lower] - self.prediction, padded[1:][lower] - self.prediction
+                high, low = np.fmax.reduce(under), np.fmin.reduce(over)
+                if not (high >= threshold or low < threshold):
+                    break
+                lower += (over < threshold).astype(int) - (under >= threshold)
+            lows.append(low)
+            highs.append(high)
+            totals.append(before[lower] @ self.prediction_copies)
+        highs.append(self.actual[-1] - self.prediction[0])
+        pairs = np.diff(totals, append=before[-1] * self.prediction_copies.sum())
+        slots = np.flatnonzero(pairs)
+        return {"slot": slots, "low": np.take(lows, slots), "high": np.take(highs, slots), "pairs": pairs[slots]}
+
+
+SUMMARY_SCHEMA = """
+    pairs bigint, residual double, squared double, absolute double,
+    actual double, spread double, low double, high double
+"""
+INTERVAL_SCHEMA = "slot bigint, low double, high double, pairs bigint"
+
+
+def ask_tiles(
+    tiles: DataFrame, question: Callable[..., Mapping[str, Sequence]], schema: str, *arguments: str
+) -> DataFrame:
+    """Each tile's keys beside the rows of ``schema`` that ``question`` gives for it and its ``arguments`` columns."""
+    arrays = [field.name for field in fields(Tile)]
+    keys = dict(tiles.drop(*arrays, *arguments).dtypes)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                tile = Tile(*(np.asarray(batch[name][row].values) for name in arrays))
+                found = pa.record_batch(question(tile, *(batch[name][row].as_py() for name in arguments)))
+                repeated = [pa.repeat(batch[key][row], len(found)) for key in keys]
+                yield pa.record_batch([*repeated, *found.columns], [*keys, *found.column_names])
+
+    # Tiles are few bytes but much work, so left to itself Spark would give them all to one task.
+    spread = tiles.repartition(task_slots(tiles.sparkSession))
+    return spread.mapInArrow(answer, f"{ddl(keys)}, {schema}" if keys else schema)
 
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
@@ -28,57 +112,45 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return labelled(labels).selectExpr("hex_id", f"{LABEL} AS actual")
 
 
-def _blocks(ranked: DataFrame, size: int, fan: int) -> DataFrame:
-    """Runs of ``size`` consecutive distinct labels of a cell, each with the ``parent`` block that holds it."""
-    blocks = ranked.groupBy("hex_id", F.expr(f"(rank - 1) div {size} AS block")).agg(
-        F.sum("count").alias("labels"),
-        F.min("actual").alias("low"),
-        F.max("actual").alias("high"),
-        F.expr("sum(count * actual) / sum(count) AS mean"),
-        F.expr("sum(count * actual * actual) / sum(count) AS mean_square"),
-    )
-    return blocks.selectExpr(
-        "hex_id",
-        f"block div {fan} AS parent",
-        "block",
-        "labels",
-        "low",
-        "high",
-        "if(low = high, low, mean) AS actual",
-        "if(low = high, 0, greatest(mean_square - mean * mean, 0)) AS spread",
+def _sorted_shares(side: DataFrame, value: str) -> DataFrame:
+    """The distinct values of each combination of the other columns, as sorted arrays of bounded length."""
+    keys, size = side.drop(value).columns, ROWS_PER_TASK.of(side) / _SHARES_PER_TASK
+    distinct = side.groupBy(*keys, value).count()
+    counted = summary_join(distinct, distinct.groupBy("hex_id").agg(F.ceil(F.count("*") / size).alias("n")), CELL_KEY)
+    shares = counted.groupBy(*keys, F.pmod(F.xxhash64(value), F.col("n")))
+    packed = shares.agg(F.expr(f"sort_array(collect_list(({value}, count))) AS sorted"))
+    return packed.selectExpr(*keys, f"sorted.{value} AS {value}", f"sorted.count AS {value}_copies")
+
+
+def pair_up(predictions: DataFrame, labels: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The plain pairs as ``keys``, ``prediction`` and ``actual``, and the tiles of the crowded cells, if any."""
+    predictions, labels = usable_predictions(predictions).select("hex_id", *keys, "prediction"), usable_labels(labels)
+    many_labels, many_predictions = (
+        side.groupBy("hex_id").count().where(F.col("count") > PARTNERS_PER_ROW.of(side)).drop("count")
+        for side in (labels, predictions)
     )
+    if many_labels.isEmpty():
+        return lookup_join(predictions, labels, CELL_KEY, "inner").drop("hex_id"), None
+    crowded, count = checkpoint_and_count(many_labels.join(many_predictions, "hex_id").withColumn("many", F.lit(True)))
+    sides = [summary_join(side, crowded, CELL_KEY) for side in (predictions, labels)]
+    plain = many_to_many_join(*[side.where("many IS NULL").drop("many") for side in sides], CELL_KEY).drop("hex_id")
+    if not count:
+        return plain, None
+    shares = map(_sorted_shares, [side.where("many").drop("many") for side in sides], ("prediction", "actual"))
+    tiles = many_to_many_join(*map(checkpoint, shares), CELL_KEY).drop("hex_id")
+    return plain, checkpoint(tiles)
 
 
-def pair_blocks(
-    predictions: DataFrame, labels: DataFrame, keys: Sequence[str], mark: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Rows that stand for ``pairs`` pairs of one ``prediction`` (with its ``keys``) and a block of labels.
-
-    A block's labels run from ``low`` to ``high``, with mean ``actual`` and population variance ``spread``. ``mark``
-    adds to such rows whether each is to be ``open``-ed into smaller blocks.
-    """
-    fan, labels = max(PARTNERS_PER_ROW.of(labels), 2), usable_labels(labels)
-    predictions = usable_predictions(predictions).select("hex_id", *keys, "prediction")
-    most = labels.groupBy("hex_id").count().agg(F.max("count")).first()[0] or 0
-    if most <= fan:
-        single = "1L AS pairs", "actual AS low", "actual AS high", "0D AS spread"
-        return lookup_join(predictions, labels, ["hex_id"], "inner").selectExpr("*", *single)
-
-    distinct = labels.groupBy("hex_id", "actual").count()
-    ranked = checkpoint(with_running_totals(distinct, ["hex_id"], ["actual"], {"rank": F.lit(1)}))
-    size = 1
-    while size * fan < most:
-        size *= fan
-    asking = predictions.groupBy(*predictions.columns).agg(F.count("*").alias("copies"), F.lit(0).alias("parent"))
-    settled = None
-    while True:
-        met = lookup_join(asking, _blocks(ranked, size, fan), ["hex_id", "parent"], "inner")
-        blocks = met.selectExpr("*", "copies * labels AS pairs", "low < high AS divisible")
-        blocks = blocks if settled is None else blocks.unionByName(settled)
-        if size == 1:
-            return blocks
-        marked = checkpoint(mark(blocks).select(*blocks.columns, "open"))
-        settled = marked.where("NOT (open AND divisible)").drop("open").withColumn("divisible", F.lit(False))
-        opened = marked.where("open AND divisible").repartition(task_slots(labels.sparkSession))
-        asking = opened.select(*predictions.columns, "copies", F.col("block").alias("parent"))
-        size //= fan
+def as_tiles(plain: DataFrame) -> DataFrame:
+    """Plain pairs as tiles with their residuals for labels and a prediction of 0."""
+    keys = plain.drop("actual", "prediction").columns
+    residuals = plain.groupBy(*keys, F.expr("actual - prediction AS actual")).count()
+    numbered = checkpoint(residuals.sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()))
+    shares = numbered.groupBy(*keys, F.expr(f"place div {ROWS_PER_TASK.of(plain)}"))
+    return shares.agg(F.expr("sort_array(collect_list((actual, count))) AS sorted")).selectExpr(
+        *keys,
+        "array(0D) AS prediction",
+        "array(1L) AS prediction_copies",
+        "sorted.actual AS actual",
+        "sorted.count AS actual_copies",
+    )

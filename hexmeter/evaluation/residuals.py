@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.evaluation.pairs import pair_blocks, usable_labels, usable_predictions
+from hexmeter.evaluation.pairs import (
+    INTERVAL_SCHEMA,
+    Tile,
+    as_tiles,
+    ask_tiles,
+    pair_up,
+    usable_labels,
+    usable_predictions,
+)
 from hexmeter.operators.joins import many_to_many_join, summary_join
-from hexmeter.operators.quantiles import exact_quantiles
+from hexmeter.operators.quantiles import cut_neighbours, exact_quantiles
 from hexmeter.schemas import number_literal
+from hexmeter.session import checkpoint, checkpoint_and_measure
 
 HISTOGRAM_BINS = 20
 NORMAL_PERCENTILES = tuple(NormalDist().quantiles(100))
 
 _RUN = ["run_name"]
 
+# One step of the search for percentiles counts the residuals below this many thresholds per run.
+_THRESHOLDS = 2_000
+
+# Thresholds stay within this, so that an infinite prediction can't make the steps between them infinite.
+_FARTHEST = 1e300
+
 
 def residual_rows(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Every prediction beside each ``actual`` label of its cell, with ``residual``: actual minus prediction."""
@@ -25,23 +42,38 @@ def residual_rows(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.selectExpr("run_name", "hex_id", "actual", "prediction", "actual - prediction AS residual")
 
 
-def _with_range(blocks: DataFrame) -> DataFrame:
-    """Add ``lo`` and ``hi``: the run's smallest and largest residual, moved half a unit apart each if equal."""
-    ends = blocks.groupBy(*_RUN).agg(F.expr("min(low - prediction) AS a"), F.expr("max(high - prediction) AS b"))
-    ranges = ends.selectExpr(*_RUN, "if(a = b, a - 0.5, a) AS lo", "if(a = b, b + 0.5, b) AS hi")
-    return summary_join(blocks, ranges, _RUN)
-
+def _extents(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr(
+        *_RUN, "actual[0] - array_max(prediction) AS low", "array_max(actual) - prediction[0] AS high"
+    )
 
-def residual_histogram(predictions: DataFrame, labels: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Per run, ``bins`` equal bins from its smallest residual to its largest, empty ones included."""
 
-    def bin_of(label: str) -> Column:
-        return F.expr(f"int(least(floor({bins} * ({label} - prediction - lo) / (hi - lo)) + 1, {bins}))")
+def _bin_starts(lo: float, hi: float, bins: int) -> np.ndarray:
+    """The smallest double of each bin but the first, found by halving because the formula's result is inexact."""
+    before, start = np.full(bins - 1, lo), np.full(bins - 1, hi)
+    while ((before < (middle := (before + start) / 2)) & (middle < start)).any():
+        reached = bins * (middle - lo) / (hi - lo) >= np.arange(1, bins)
+        before, start = np.where(reached, before, middle), np.where(reached, middle, start)
+    return start
 
-    def mark(blocks: DataFrame) -> DataFrame:
-        return _with_range(blocks).withColumn("open", bin_of("low") != bin_of("high"))
 
-    binned = _with_range(pair_blocks(predictions, labels, _RUN, mark)).withColumn("bin", bin_of("low"))
+def residual_histogram(predictions: DataFrame, labels: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Per run, ``bins`` equal bins from its smallest residual to its largest; a unit apart if those are equal."""
+    plain, tiles = pair_up(predictions, labels, _RUN)
+    residuals = plain.selectExpr(*_RUN, "actual - prediction AS low", "actual - prediction AS high")
+    extents = residuals if tiles is None else residuals.union(_extents(tiles))
+    margin = "if(min(low) = max(high), 0.5D, 0D)"
+    ranges = extents.groupBy(*_RUN).agg(F.expr(f"min(low) - {margin} AS lo"), F.expr(f"max(high) + {margin} AS hi"))
+    counted = summary_join(residuals, ranges, _RUN).withColumn("pairs", F.lit(1))
+    if tiles is not None:
+
+        def by_bin(tile: Tile, ends: Sequence[float]) -> dict[str, Sequence]:
+            return tile.intervals(_bin_starts(*ends, bins))
+
+        ranged = summary_join(tiles, ranges, _RUN).withColumn("ends", F.array("lo", "hi"))
+        counted = counted.unionByName(ask_tiles(ranged, by_bin, INTERVAL_SCHEMA, "ends").drop("slot"))
+
+    binned = counted.withColumn("bin", F.expr(f"least(floor({bins} * (low - lo) / (hi - lo)) + 1, {bins})"))
     counts = ", ".join(f"sum(if(bin = {number}, pairs, 0))" for number in range(1, bins + 1))
     per_run = binned.groupBy(*_RUN, "lo", "hi").agg(F.expr(f"array({counts}) AS counts"))
     return per_run.selectExpr("*", "posexplode(counts) AS (before, pair_count)").selectExpr(
@@ -53,23 +85,41 @@ def residual_histogram(predictions: DataFrame, labels: DataFrame, bins: int = HI
     )
 
 
-def residual_percentiles(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per run and ``pct`` from 1 to 99, the exact residual quantile beside the standard normal one."""
+def _subdivide(tile: Tile, brackets: Sequence[Sequence[float]]) -> dict[str, Sequence]:
+    """The tile's residuals counted between the ``brackets``, and in equal steps within each that isn't one value."""
+    low, high = np.clip(brackets, -_FARTHEST, _FARTHEST).T
+    steps = np.linspace(low, high, _THRESHOLDS // max((low < high).sum(), 1))
+    return tile.intervals(np.union1d(steps, np.nextafter(high, np.inf)))
+
 
-    def percentiles(blocks: DataFrame, label: str) -> DataFrame:
-        residuals = blocks.selectExpr(*_RUN, "pairs", f"{label} - prediction AS residual")
-        return exact_quantiles(residuals, _RUN, "residual", parts=100, weight="pairs")
+def _narrowed_residuals(tiles: DataFrame) -> DataFrame:
+    """Values ``low`` with their ``pairs`` that have the same percentiles as the tiles' residuals.
 
-    def mark(blocks: DataFrame) -> DataFrame:
-        # A percentile lies between that of the blocks' lowest labels and that of their highest. A block clear of
-        # all these brackets counts the same wherever its labels are.
-        floors, ceilings = percentiles(blocks, "low").drop("above"), percentiles(blocks, "high").drop("below")
-        bounds = floors.join(ceilings, [*_RUN, "cut"])
-        brackets = bounds.groupBy(*_RUN).agg(F.expr("collect_list((below, above)) AS brackets"))
-        touches = "exists(brackets, span -> low - prediction <= span.above AND high - prediction >= span.below)"
-        return summary_join(blocks, brackets, _RUN).withColumn("open", F.expr(touches))
+    All tiles of a run count their residuals between the same thresholds. The slots that hold a percentile are
+    divided further, until each holds a single value.
+    """
+    brackets = _extents(tiles).groupBy(*_RUN).agg(F.expr("array(array(min(low), max(high))) AS brackets"))
+    while True:
+        counts = ask_tiles(summary_join(tiles, brackets, _RUN), _subdivide, INTERVAL_SCHEMA, "brackets")
+        totals = F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pairs").alias("pairs")
+        slots = checkpoint(counts.groupBy(*_RUN, "slot").agg(*totals))
+        holding = cut_neighbours(slots, _RUN, "slot", "pairs", parts=100).groupBy(*_RUN)
+        brackets, measured = checkpoint_and_measure(
+            holding.agg(F.expr("collect_set(array(low, high)) AS brackets")),
+            wide=F.expr(f"any(exists(brackets, b -> greatest(b[0], -{_FARTHEST}) < least(b[1], {_FARTHEST})))"),
+        )
+        if not measured["wide"]:
+            return slots
 
+
+def residual_percentiles(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per run and ``pct`` from 1 to 99, the exact residual quantile beside the standard normal one."""
+    plain, tiles = pair_up(predictions, labels, _RUN)
+    if tiles is None:
+        residuals = plain.selectExpr(*_RUN, "actual - prediction AS low", "1 AS pairs")
+    else:
+        residuals = _narrowed_residuals(tiles.unionByName(checkpoint(as_tiles(plain))))
     normal = ", ".join(map(number_literal, NORMAL_PERCENTILES))
-    return percentiles(pair_blocks(predictions, labels, _RUN, mark), "low").selectExpr(
+    return exact_quantiles(residuals, _RUN, "low", parts=100, weight="pairs").selectExpr(
         *_RUN, "cut AS pct", "quantile AS residual_quantile", f"array({normal})[cut - 1] AS normal_quantile"
     )

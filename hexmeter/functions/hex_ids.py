@@ -12,16 +12,22 @@ FINEST_RESOLUTION = 15
 RESOLUTION_SHIFT = 52
 DIGIT_BITS = 3
 
+_ID_LENGTH = 15
+_HEX_DIGITS = "0123456789abcdef"
+
 
 def is_well_formed(hex_id: Column | str) -> Column:
     """True for the id of a resolution-8 cell: 15 lower-case hex digits that start with 88."""
     return as_column(hex_id).rlike(r"\A88[0-9a-f]{13}\z")
 
 
+def _checked(hex_id: Column | str) -> Column:
+    return F.when(as_column(hex_id).rlike(r"\A[0-9a-f]{15}\z"), as_column(hex_id))
+
+
 def cell_number(hex_id: Column | str) -> Column:
     """The id as a number; null unless it is 15 lower-case hex digits."""
-    text = as_column(hex_id)
-    return F.conv(F.when(text.rlike(r"\A[0-9a-f]{15}\z"), text), 16, 10).cast("bigint")
+    return F.conv(_checked(hex_id), 16, 10).cast("bigint")
 
 
 def cell_resolution(hex_id: Column | str) -> Column:
@@ -29,12 +35,17 @@ def cell_resolution(hex_id: Column | str) -> Column:
 
 
 def cell_parent(hex_id: Column | str, resolution: int) -> Column:
-    """The id of the cell at a coarser ``resolution`` that contains this one."""
+    """The id of the cell at a coarser ``resolution`` that contains this one.
+
+    It has that resolution as its second hex digit, and all the bits of finer levels set.
+    """
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"resolution must be from 0 to {FINEST_RESOLUTION}, not {resolution}")
-    unused_digits = (1 << DIGIT_BITS * (FINEST_RESOLUTION - resolution)) - 1
-    without_resolution = cell_number(hex_id).bitwiseAND(~(15 << RESOLUTION_SHIFT))
-    return F.lower(F.hex(without_resolution.bitwiseOR(resolution << RESOLUTION_SHIFT | unused_digits)))
+    whole, bits = divmod(DIGIT_BITS * (FINEST_RESOLUTION - resolution), 4)
+    with_bits_set = "".join(_HEX_DIGITS[value | (1 << bits) - 1] for value in range(16))
+    place = _ID_LENGTH - whole
+    ending = F.concat(F.translate(F.substring(hex_id, place, 1), _HEX_DIGITS, with_bits_set), F.lit("f" * whole))
+    return F.overlay(F.overlay(_checked(hex_id), F.lit(_HEX_DIGITS[resolution]), 2), ending, place)
 
 
 def parent_centre_cell(hex_id: Column | str, resolution: int) -> Column:

@@ -13,20 +13,28 @@ from pyspark.sql import functions as F
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_one_json_value(text: Column) -> Column:
-    """True if the whole text is exactly one JSON value; repeated keys are allowed.
+def _sealed(text: Column) -> Column:
+    """The text in a list ahead of its own hash, which comes out as the second item only if the text was one value.
 
-    Spark's parsers stop after the first value and overlook what follows. So the text is put in a list
-    ahead of its own digest, which comes out as the second item only if the text was one value.
+    Spark's parsers stop after the first value, so on their own they would overlook whatever follows it.
     """
-    digest = F.md5(text)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", STANDARD_JSON)
-    return F.get(items, 1).eqNullSafe(digest)
+    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True if the whole text is exactly one JSON value; repeated keys are allowed."""
+    items = F.from_json(_sealed(text), "array<string>", STANDARD_JSON)
+    return F.get(items, 1).eqNullSafe(F.xxhash64(text).cast("string"))
 
 
 def parse_json(text: Column) -> Column:
     """The text as a variant; null if it isn't one JSON value or repeats a key."""
-    return F.try_parse_json(F.when(is_one_json_value(text), text))
+
+    def unsealed(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "bigint") == F.xxhash64(text), item(items, 0))
+
+    # As the argument of a function the text is parsed once, not once for each use.
+    return F.transform(F.array(F.try_parse_json(_sealed(text))), unsealed)[0]
 
 
 def member(value: Column, key: str) -> Column:

@@ -29,8 +29,8 @@ ROWS_PER_TASK = Limit("spark.hexmeter.rowsPerTask", 500_000)
 # The rows that a counted table may have to be broadcast; larger ones are shuffled.
 BROADCAST_ROWS = Limit("spark.hexmeter.broadcastRows", 1_000_000)
 
-# The partners that a row meets in one join; more are searched in steps.
-PARTNERS_PER_ROW = Limit("spark.hexmeter.partnersPerRow", 16)
+# The partners that a row may be joined with; among more, it is placed by a search instead.
+PARTNERS_PER_ROW = Limit("spark.hexmeter.partnersPerRow", 64)
 
 # CSV files up to this size are read whole; larger ones are split among tasks.
 WHOLE_FILE_BYTES = Limit("spark.hexmeter.wholeFileBytes", 16 << 20)

@@ -11,7 +11,7 @@ from hexmeter.features.snapshots import snapshot_summaries
 from hexmeter.operators.quantiles import approximate_medians, exact_medians, fill_missing
 from hexmeter.operators.statistics import missing_value_profile
 from hexmeter.queries.workspace import SNAPSHOT_DATE, feature_snapshot
-from hexmeter.registry.requests import validate_requests
+from hexmeter.registry.requests import request_fields
 from hexmeter.schemas import LABEL, MEASURE_COLUMNS, SOURCE_TYPES
 from hexmeter.session import checkpoint, scratch_folder
 from hexmeter.sources.tables import load_table, read_table
@@ -47,7 +47,7 @@ FILTERED_TABLE_LOAD_SQL = f"FROM ({HISTORY_WITHOUT_NAN_SQL}) WHERE refreshed_at
 
 def logged_snapshot_summary(spark: SparkSession, source: str) -> DataFrame:
     """The size and the means of the training data on every snapshot date that a run has asked for."""
-    dates = validate_requests(read_table(spark, source, "model_training_log")).select("snapshot_date")
+    dates = request_fields(read_table(spark, source, "model_training_log"), ["snapshot_date"])
     return snapshot_summaries(read_table(spark, source, "feature_history"), dates)
 
 

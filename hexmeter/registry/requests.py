@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -14,8 +15,9 @@ from hexmeter.functions.json_values import as_boolean, as_integer, as_number, as
 from hexmeter.functions.times import parse_utc
 from hexmeter.learning.learners import DEFAULT_SEED, FOREST_DEFAULTS, LOWEST_VALUES
 from hexmeter.learning.splits import HOLDOUT_SHARE
+from hexmeter.operators.columns import computed_once
 from hexmeter.operators.ordered import as_of_join
-from hexmeter.registry.comparison import json_column
+from hexmeter.registry.comparison import with_variants
 from hexmeter.registry.events import CHAMPION, EVENT_ORDER, VERSION_KEY
 
 _TIME_FORMAT = "%Y-%m-%dT%H:%M:%S"
@@ -97,14 +99,19 @@ _READERS = {
 }
 
 
-def validate_requests(log: DataFrame) -> DataFrame:
-    """The plain fields of every logged request, with defaults for absent ones; an invalid one is null and named."""
+def request_fields(log: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``uuid`` and the named plain fields of every logged request: the default if absent, null if invalid."""
 
     def read(name: str) -> Column:
-        given = member(F.col("request"), name)
-        return F.when(given.isNull(), getattr(TrainingRequest, name, None)).otherwise(_READERS[name](given)).alias(name)
+        given, default = member(F.col("training_parameters"), name), getattr(TrainingRequest, name, None)
+        return F.when(given.isNull(), default).otherwise(_READERS[name](given)).alias(name)
+
+    return computed_once(with_variants(log, ["uuid"], "training_parameters").select("uuid", *map(read, names)))
 
-    requests = log.withColumn("request", json_column(log, "training_parameters")).select("uuid", *map(read, _READERS))
+
+def validate_requests(log: DataFrame) -> DataFrame:
+    """All :func:`request_fields`, the names of the ``invalid_fields``, and whether the request is ``valid``."""
+    requests = request_fields(log, _READERS)
     invalid = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(_READERS))
     named = requests.selectExpr("*", f"array_compact(array({invalid})) AS invalid_fields")
     return named.selectExpr("*", "size(invalid_fields) = 0 AS valid")
@@ -115,7 +122,7 @@ def resolve_parameters(log: DataFrame, events: DataFrame) -> DataFrame:
 
     They are the request's own if it has any, else those of the model's champion at the time, else the defaults.
     """
-    given = F.col("hyperparameters")
+    given = member(F.col("training_parameters"), "hyperparameters")
 
     def explicit(name: str) -> Column:
         value = member(given, name)
@@ -123,8 +130,8 @@ def resolve_parameters(log: DataFrame, events: DataFrame) -> DataFrame:
         return F.when(absent, FOREST_DEFAULTS[name]).otherwise(as_integer(value)).alias(name)
 
     own = F.when(F.size(as_object(given)) > 0, F.struct(*map(explicit, FOREST_DEFAULTS)))
-    requests = log.withColumn("hyperparameters", member(json_column(log, "training_parameters"), "hyperparameters"))
-    runs = requests.select("uuid", "model_name", "created_at", own.alias("explicit"))
+    requests = with_variants(log, ["uuid", "model_name", "created_at"], "training_parameters")
+    runs = requests.withColumn("explicit", own).drop("training_parameters")
 
     crownings = events.where(f"kind = 'alias' AND attr_name = '{CHAMPION}'")
     crownings = crownings.selectExpr("model_name", *EVENT_ORDER, "struct(version_name) AS champion")

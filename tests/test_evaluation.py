@@ -7,37 +7,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexmeter.evaluation.metrics import regression_metrics, run_metrics
-from hexmeter.evaluation.pairs import pair_blocks
+from hexmeter.evaluation.pairs import pair_up
 from hexmeter.evaluation.predictions import blend
 from hexmeter.evaluation.residuals import residual_histogram, residual_percentiles
+from hexmeter.limits import ROWS_PER_TASK
 from tests.compare import assert_rows
 
-LABELS, PREDICTIONS = (np.random.default_rng(seed).random(size).round(3) for seed, size in ((1, 900), (2, 700)))
-RESIDUALS = np.subtract.outer(LABELS, PREDICTIONS).ravel()
+CHANCE = np.random.default_rng(1)
+
+# Each cell's labels and predictions: crowded on both sides, on one, and on neither.
+CELLS = {
+    cell: (CHANCE.random(labels).round(3), CHANCE.random(predictions).round(decimals))
+    for cell, labels, predictions, decimals in [("a", 900, 700, 3), ("b", 80, 90, 15), ("c", 500, 2, 3), ("d", 1, 3, 3)]
+}
+RESIDUALS = np.concatenate([np.subtract.outer(*sides).ravel() for sides in CELLS.values()])
+ACTUALS = np.concatenate([labels.repeat(len(predictions)) for labels, predictions in CELLS.values()])
 
 
 @pytest.fixture
-def crowded(table):
-    predictions = table(
-        "run_name string, hex_id string, prediction double", *[("run", "cell", value) for value in PREDICTIONS]
-    )
-    return predictions, table("hex_id string, cost_of_living double", *[("cell", value) for value in LABELS])
+def crowded(table, configure):
+    configure({ROWS_PER_TASK.setting: 4000})
+    labels, predictions = ([(cell, value) for cell in CELLS for value in CELLS[cell][side]] for side in (0, 1))
+    runs = table("hex_id string, prediction double", *predictions).withColumn("run_name", F.lit("run"))
+    return runs, table("hex_id string, cost_of_living double", *labels)
 
 
 def test_metrics_of_a_crowded_cell(crowded):
     mse = (RESIDUALS**2).mean()
-    expected = (
-        "run",
-        len(RESIDUALS),
-        *map(float, (RESIDUALS.mean(), mse**0.5, abs(RESIDUALS).mean(), 1 - mse / LABELS.var())),
-    )
-    assert_rows(run_metrics(*crowded, ["run_name"]), [expected])
+    expected = RESIDUALS.mean(), mse**0.5, abs(RESIDUALS).mean(), 1 - mse / ACTUALS.var()
+    assert_rows(run_metrics(*crowded, ["run_name"]), [("run", len(RESIDUALS), *expected)])
 
 
-def test_blocks_are_far_fewer_than_pairs(crowded):
-    blocks = pair_blocks(*crowded, [], lambda rows: rows.withColumn("open", F.expr("prediction BETWEEN low AND high")))
-    rows, pairs = blocks.agg(F.count("*"), F.sum("pairs")).first()
-    assert pairs == len(RESIDUALS) > 30 * rows
+def test_only_the_pairs_of_uncrowded_cells_are_formed(crowded):
+    plain, tiles = pair_up(*crowded, [])
+    assert plain.count() == 500 * 2 + 3
+    assert tiles.count() > 4 and tiles.where("greatest(size(actual), size(prediction)) > 300").count() == 0
 
 
 def test_histogram_of_a_crowded_cell(crowded):

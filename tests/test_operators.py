@@ -148,6 +148,11 @@ def test_times_are_read_and_split_in_utc(table):
 def test_cell_parents(table):
     found = table("id string", ("888f2a00c7fffff",), ("mangled",)).select(cell_resolution("id"), cell_parent("id", 6))
     assert_rows(found, [(8, "868f2a00fffffff"), (None, None)])
+    finest = 0x8F2A1072B59A4C1
+    expected = [f"{finest & ~(15 << 52) | level << 52 | 8 ** (15 - level) - 1:x}" for level in range(16)]
+    assert_rows(
+        table("id string", (f"{finest:x}",)).select([cell_parent("id", level) for level in range(16)]), [expected]
+    )
 
 
 def test_column_names_ignore_case(spark, small_source):
