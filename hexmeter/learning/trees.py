@@ -23,72 +23,78 @@ LEAF = -1
 # Rows go to the first child if their bin of ``feature`` is at most ``cut``.
 NODE = np.dtype([("id", "i8"), ("rows", "f4"), ("value", "i4"), ("gain", "f4"), ("feature", "i2"), ("cut", "i2")])
 
-# Within a task, a count of rows and their weight are summed as one number, with the weight in the low bits.
+# A histogram sums one complex number per row: its count above these bits, its weight below, and its weighted target.
 _WEIGHT_BITS = 26
 
-# A level's nodes are worked off in pieces of about this many rows, which stay in the processor's cache.
-_PIECE_ROWS = 12_000
+# So many nodes, and so many bin numbers, are worked on at once; their arrays then stay in the processor's cache.
+_NODES_AT_ONCE = 1_024
+_VALUES_AT_ONCE = 32_000
+
+
+def _sum_all_bins(bins: np.ndarray, start: np.ndarray, amount: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    together = min(max(_VALUES_AT_ONCE // len(start), 1), len(bins))
+    offsets, amounts = start + np.arange(together)[:, None] * BINS, np.tile(amount, together)
+    sums = np.zeros(size, complex)
+    for first in range(0, len(bins), together):
+        places = (bins[first : first + together] + offsets[: len(bins) - first]).ravel()
+        np.add.at(sums[first * BINS :], places, amounts[: len(places)])
+    key = np.flatnonzero(sums.real > 0)
+    return key, sums.take(key)
+
+
+def _sum_occupied_bins(
+    bins: np.ndarray, start: np.ndarray, amount: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for small nodes, which leave most bins empty."""
+    places = (bins + np.arange(len(bins))[:, None] * BINS + start).ravel()
+    occupied, number = np.zeros(size, bool), np.empty(size, np.intp)
+    occupied[places] = True
+    key = np.flatnonzero(occupied)
+    number[key], sums = np.arange(len(key)), np.zeros(len(key), complex)
+    np.add.at(sums, number.take(places), np.tile(amount, len(bins)))
+    return key, sums
 
 
 def histogram(bins: np.ndarray, slot: np.ndarray, weight: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
     """``key``, ``rows``, ``weight`` and ``total`` of every occupied (slot, feature, bin), sorted by key."""
-    features = len(bins)
-    size = (int(slot.max()) + 1) * features * BINS
-    place = bins + np.arange(0, features * BINS, BINS)[:, None]
-    place += slot * (features * BINS)
-    place = place.ravel()
-    amounts = (np.tile(amount.astype(float), features) for amount in (weight + (1 << _WEIGHT_BITS), weight * target))
-    if size <= len(place):
-        packed, total = (np.bincount(place, amount) for amount in amounts)
-        key = np.flatnonzero(packed > 0)
-        packed, total = packed.take(key), total.take(key)
-    else:
-        # Small nodes leave most bins empty, so only the occupied ones are numbered and summed.
-        occupied, number = np.zeros(size, bool), np.empty(size, np.intp)
-        occupied[place] = True
-        key = np.flatnonzero(occupied)
-        number[key] = np.arange(len(key))
-        place = number.take(place)
-        packed, total = (np.bincount(place, amount) for amount in amounts)
-    packed = packed.astype(np.int64)
-    return [key, packed >> _WEIGHT_BITS, packed & (1 << _WEIGHT_BITS) - 1, total.astype(np.int64)]
+    width = len(bins) * BINS
+    size = (slot.max() + 1) * width
+    summed = _sum_all_bins if size <= 2 * bins.size else _sum_occupied_bins
+    key, sums = summed(bins, slot * width, (1 << _WEIGHT_BITS) + weight + 1j * (weight * target), size)
+    counts = sums.real.astype(np.int64)
+    return [key, counts >> _WEIGHT_BITS, counts & (1 << _WEIGHT_BITS) - 1, sums.imag.astype(np.int64)]
 
 
 def split_nodes(ids: np.ndarray, cells: Sequence[np.ndarray], learner: Learner) -> np.ndarray:
     """The records of the nodes ``ids``, one for each slot of the histogram ``cells``, then of their new leaves."""
-    key, *sums = cells
+    key, left = cells[0], np.array(cells[1:])
     segment = key >> BIN_BITS
     features = (int(segment[-1]) + 1) // len(ids)
-    starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-    first = starts[::features]
-    last = np.concatenate((first[1:], [len(key)])) - 1
-    slot = segment // features
-    whole, left = [], []
-    for amounts in sums:
-        running = amounts.cumsum()
-        running -= (running.take(starts) - amounts.take(starts)).take(segment)
-        whole.append(running.take(last))
-        left.append(running)
-
-    weight, left_weight = whole[1].astype(float).take(slot), left[1].astype(float)
-    mean = whole[2] / whole[1]
-    gain = (left[2] - left_weight * mean.take(slot)) ** 2 * weight / np.maximum(left_weight * (weight - left_weight), 1)
-    gain *= (left[0] >= learner.min_samples_leaf) & (left[0] <= (whole[0] - learner.min_samples_leaf).take(slot))
+    starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1], [True])))
+    first, lengths = starts[:-1:features], starts[features::features] - starts[:-1:features]
+
+    # The rows, weight and total of each node, and of its part up to each bin of each feature.
+    per_feature = np.add.reduceat(left, starts[:-1], axis=1)
+    whole = per_feature[:, ::features]
+    left[:, starts[1:-1]] -= per_feature[:, :-1]
+    left.cumsum(axis=1, out=left)
+
+    weight, left_weight = whole[1].astype(float).repeat(lengths), left[1].astype(float)
+    excess = left[2] - left_weight * (whole[2] / whole[1]).repeat(lengths)
+    gain = excess**2 * weight / np.maximum(left_weight * (weight - left_weight), 1)
+    gain *= (left[0] >= learner.min_samples_leaf) & (left[0] <= (whole[0] - learner.min_samples_leaf).repeat(lengths))
     best_gain = np.maximum.reduceat(gain, first)
-    split = best_gain > learner.min_gain
-    winners = np.flatnonzero(gain == best_gain.take(slot))
-    best = winners[np.searchsorted(winners, first[split])]
+    split = np.flatnonzero(best_gain > learner.min_gain)
+    winners = np.flatnonzero(gain == best_gain.repeat(lengths))
+    best = winners[winners.searchsorted(first[split])]
 
-    rows, weight, total = (
-        np.concatenate((totals, running[best], totals[split] - running[best])) for totals, running in zip(whole, left)
-    )
+    rows, weight, total = np.concatenate((whole, left[:, best], whole[:, split] - left[:, best]), axis=1)
     nodes = np.zeros(len(rows), NODE)
     nodes["id"] = np.concatenate((ids, 2 * ids[split], 2 * ids[split] + 1))
     nodes["rows"], nodes["value"], nodes["feature"] = rows, np.rint(total / weight), LEAF
-    parents = np.flatnonzero(split)
-    nodes["gain"][parents] = best_gain[split]
-    nodes["feature"][parents] = segment[best] % features
-    nodes["cut"][parents] = (key[best] + key[best + 1] - 1) // 2 % BINS
+    nodes["gain"][split] = best_gain[split]
+    nodes["feature"][split] = segment[best] % features
+    nodes["cut"][split] = (key[best] + key[best + 1] - 1) // 2 % BINS
     return nodes
 
 
@@ -99,13 +105,15 @@ def can_split(nodes: np.ndarray, learner: Learner) -> np.ndarray:
 
 def grow(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, learner: Learner, root: int = ROOT) -> np.ndarray:
     """The whole subtree below ``root``, from the rows that reach it."""
+    # Once glibc has seen a large block freed, it reuses smaller ones instead of faulting in new pages for each.
+    np.empty(30 << 20, np.uint8)
     present = np.flatnonzero(weight)
     if not len(present):
         return grow(bins, np.ones_like(weight), target, learner, root)
     grown, pending = [], [(np.array([root]), present, np.zeros(len(present), np.intp))]
     while pending:
         ids, row, slot = pending.pop()
-        if len(row) > _PIECE_ROWS and len(ids) > 1:
+        if len(ids) > _NODES_AT_ONCE:
             half = len(ids) // 2
             early = slot < half
             pending += [(ids[:half], row[early], slot[early]), (ids[half:], row[~early], slot[~early] - half)]

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from hexmeter import folders
 from hexmeter.operators.ranking import latest_per_key
+from hexmeter.operators.statistics import sum_per_key
 from hexmeter.schemas import ddl, quoted, text_literal
 from hexmeter.session import small_table, unique_name
 
@@ -60,7 +61,9 @@ class StoredTable:
             self._write(rows, _PART, batch or "")
 
     def read(self) -> DataFrame:
-        writes = self._current_writes()
+        return self._read(self._current_writes())
+
+    def _read(self, writes: Sequence[str]) -> DataFrame:
         if not writes and self._declared is None:
             raise LookupError(f"no table has been written to {self.folder}")
         if not writes:
@@ -107,14 +110,19 @@ class KeyedTable(StoredTable):
         if len(self._current_writes()) > self.compact_after:
             self.compact()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those whose key is in ``keys``, if that is given."""
-        versions = super().read()
-        if keys is not None:
-            versions = versions.join(keys.select(*self.keys), self.keys, "left_semi").select(*versions.columns)
-        if len(self._current_writes()) > 1:
-            versions = latest_per_key(versions, self.keys, [*self.order, "_write"])
-        return versions.drop("_write")
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [*self.order, "_write"])
+
+    def _read(self, writes: Sequence[str]) -> DataFrame:
+        versions = super()._read(writes)
+        return (self._merged(versions) if len(writes) > 1 else versions).drop("_write")
+
+
+class SummedTable(KeyedTable):
+    """A keyed table in which an upsert adds its numbers to those that the key already has."""
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return sum_per_key(versions, self.keys, versions.drop(*self.keys, "_write").columns)
 
 
 class Namespace:

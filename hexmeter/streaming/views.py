@@ -16,30 +16,33 @@ from hexmeter.features.activity import activity_per_cell, activity_per_week
 from hexmeter.features.distances import distance_name, with_poi_distances
 from hexmeter.features.places import CATEGORY_COLUMNS, category_counts, cell_lookup, with_position
 from hexmeter.features.snapshots import HISTORY_ORDER, latest_rows
-from hexmeter.operators.statistics import sum_per_key
 from hexmeter.schemas import ACTIVITY_COLUMNS, STANDARD_CATEGORIES, ddl, quoted
 from hexmeter.session import checkpoint
-from hexmeter.sources.stored import KeyedTable
+from hexmeter.sources.stored import KeyedTable, SummedTable
 from hexmeter.streaming.arrivals import each_batch
 
 View = tuple[KeyedTable, DataStreamWriter]
 
 
-def _running_aggregate(totals: DataFrame, folder: str, keys: Sequence[str]) -> View:
-    """Spark's state store holds one row of sums per key, pre-aggregated before the shuffle like any other."""
-    table = KeyedTable(totals.sparkSession, folder, keys, schema=totals.schema)
-    return table, each_batch(totals, table, table.upsert).outputMode("update")
-
-
 def activity_view(reports: DataFrame, folder: str) -> View:
-    """Each cell's summed activity, its ``report_count`` and its ``last_loaded_at``."""
+    """Each cell's summed activity, its ``report_count`` and its ``last_loaded_at``.
+
+    Spark's state store holds one row per cell, and reports are summed before they are shuffled to it.
+    """
     arrivals = F.count("*").alias("report_count"), F.max("loaded_at").alias("last_loaded_at")
-    return _running_aggregate(activity_per_cell(reports, ACTIVITY_COLUMNS, *arrivals), folder, ["hex_id"])
+    totals = activity_per_cell(reports, ACTIVITY_COLUMNS, *arrivals)
+    table = KeyedTable(reports.sparkSession, folder, ["hex_id"], schema=totals.schema)
+    return table, each_batch(totals, table, table.upsert).outputMode("update")
 
 
 def weekly_activity_view(reports: DataFrame, folder: str) -> View:
-    """Activity per cell and week; a late report corrects the week in which it was observed."""
-    return _running_aggregate(activity_per_week(reports), folder, ["hex_id", "week_start"])
+    """Activity per cell and week; a late report corrects the week in which it was observed.
+
+    No week is ever final, so streaming state would grow for ever. The table adds up the batches instead.
+    """
+    schema = activity_per_week(reports).schema
+    table = SummedTable(reports.sparkSession, folder, ["hex_id", "week_start"], schema=schema)
+    return table, each_batch(reports, table, lambda rows, batch: table.upsert(activity_per_week(rows), batch))
 
 
 def latest_features_view(refreshes: DataFrame, folder: str) -> View:
@@ -51,12 +54,11 @@ def latest_features_view(refreshes: DataFrame, folder: str) -> View:
 def place_count_view(places: DataFrame, centres: DataFrame, folder: str) -> View:
     """Each cell's number of places in the thirteen categories."""
     schema = ddl({"hex_id": "string", **dict.fromkeys(CATEGORY_COLUMNS, "bigint")})
-    table = KeyedTable(places.sparkSession, folder, ["hex_id"], schema=schema)
+    table = SummedTable(places.sparkSession, folder, ["hex_id"], schema=schema)
     lookup = cell_lookup(centres, reused=True)
 
     def add_counts(rows: DataFrame, batch: str) -> None:
-        added = checkpoint(category_counts(lookup.assign(rows)))
-        table.upsert(sum_per_key(added.unionByName(table.read(keys=added)), ["hex_id"], CATEGORY_COLUMNS), batch)
+        table.upsert(category_counts(lookup.assign(rows)), batch)
 
     return table, each_batch(with_position(places).select("amenity", "shop", "lat", "lon"), table, add_counts)
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from hexmeter.features.cells import CellSources
 from hexmeter.features.store import FeatureStore
 from hexmeter.plans.feature_store_setup import set_up_feature_store
-from hexmeter.sources.stored import KeyedTable, StoredTable
+from hexmeter.sources.stored import KeyedTable, StoredTable, SummedTable
 from hexmeter.sources.tables import load_table, read_table
 from tests.compare import assert_rows
 
@@ -48,6 +48,13 @@ def test_upserts_go_by_order_and_survive_compaction(spark, table, tmp_path):
     assert len(keyed.retired_folders()) == 3
 
 
+def test_sums_count_each_batch_once_across_compactions(spark, table, tmp_path):
+    summed = SummedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    for number in (1, 2, 4, 1, 8, 4):
+        summed.upsert(table("key string, amount bigint", ("all", number), (f"odd {number % 2}", 1)), f"batch {number}")
+    assert_rows(summed.read(), [("all", 15), ("odd 0", 3), ("odd 1", 1)])
+
+
 def test_a_namespace_keeps_the_old_table_until_the_new_one_is_whole(spark, namespace, failing_rows):
     tables = namespace()
     tables.replace("numbers", spark.range(2))
