@@ -33,7 +33,7 @@ from hexmeter.schemas import CSV_FOLDER_TYPES
 from hexmeter.session import build_session
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace
-from hexmeter.sources.tables import load_table, read_table, read_tables, write_csv
+from hexmeter.sources.tables import load_table, read_table, write_csv
 from hexmeter.streaming import appends, views
 from hexmeter.streaming.arrivals import catch_up, read_arrivals
 
@@ -86,9 +86,13 @@ def feature_set(
         raise SystemExit(f"{report.status}: {'; '.join(report.errors)}")
 
 
-def external_features(spark: SparkSession, source: str, stage: str, output: str) -> None:
-    """Turn the stage's GeoJSON files into CSVs of place counts per cell and of landmark positions."""
-    run_external_features(Stage(spark, stage), *read_tables(spark, source, "hex_cells", "train_cells"), output)
+def external_features(spark: SparkSession, source: str, stage: str, output: str, centres: str = "hex_cells") -> None:
+    """Turn the stage's GeoJSON files into CSVs of place counts per cell and of landmark positions.
+
+    Cells come from the table CENTRES, or from the public hexagon grid if that is left empty.
+    """
+    grid = read_table(spark, source, centres) if centres else None
+    run_external_features(Stage(spark, stage), grid, read_table(spark, source, "train_cells"), output)
 
 
 def study(spark: SparkSession, source: str, output: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmeter.functions.hex_ids import is_well_formed
-from hexmeter.operators.columns import with_keys
+from hexmeter.operators.columns import with_keys, without_nan
 from hexmeter.schemas import CELL_KEY, LABEL, quoted
 from hexmeter.sources.tables import read_tables
 
@@ -58,7 +58,7 @@ def labelled(rows: DataFrame, label: str = LABEL, keys: Sequence[str] = CELL_KEY
 
 def with_centres(cells: DataFrame, centres: DataFrame, how: str = "left") -> DataFrame:
     """Add ``lat`` and ``lon`` to distinct cells; ``inner`` leaves out the cells without a centre."""
-    return cells.join(centres.select("hex_id", "lat", "lon"), "hex_id", how)
+    return cells.join(without_nan(centres.select("hex_id", "lat", "lon")), "hex_id", how)
 
 
 def source_coverage(sources: CellSources) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -44,13 +46,11 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's visible entries; none if it doesn't exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith("."))
+def names_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob ``pattern``, last first. Each is fetched only when it is asked for."""
+    file_system, path = _resolve(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    matches = file_system.globStatus(path) or []
+    return (matches[position].getPath().getName() for position in reversed(range(len(matches))))
 
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hexmeter.learning.examples import Binning, Examples
@@ -30,23 +30,22 @@ _SUM_SCHEMA = "fit bigint, candidate bigint, _row bigint, total bigint"
 Candidates = Mapping[int, Learner]
 
 
-def _tree_sums(rows: np.ndarray, bins: np.ndarray, trees: pa.Table, candidates: Candidates) -> pa.Table:
-    """In a task: what some ``trees`` of one fit add to each candidate's prediction for each row."""
-    sizes = np.array([learner.n_estimators for learner in candidates.values()])
-    stops = [(learner.max_depth, learner.min_samples_split) for learner in candidates.values()]
+def tree_sums(bins: np.ndarray, trees: pa.Table, learners: Collection[Learner]) -> np.ndarray:
+    """In a task: what some ``trees`` of one fit add to each learner's prediction for each row."""
+    sizes = np.array([learner.n_estimators for learner in learners])
+    stops = [(learner.max_depth, learner.min_samples_split) for learner in learners]
     limits, limit_of = np.unique(stops, axis=0, return_inverse=True)
-    totals = np.zeros((len(candidates), len(rows)), np.int64)
+    totals = np.zeros((len(learners), bins.shape[1]), np.int64)
     for tree, stored in zip(trees["tree"].to_pylist(), trees["nodes"]):
-        nodes, uses_tree = np.frombuffer(stored.as_py(), NODE), tree < sizes
+        nodes, uses_tree = np.frombuffer(stored.as_buffer(), NODE), tree < sizes
         totals[uses_tree] += cut_back(nodes, limits).take(descend(nodes, bins), axis=1)[limit_of[uses_tree]]
-    return pa.table(
-        {
-            "fit": pa.repeat(trees["fit"][0], totals.size),
-            "candidate": np.repeat(list(candidates), len(rows)),
-            "_row": np.tile(rows["row"], len(candidates)),
-            "total": totals.ravel(),
-        }
-    )
+    return totals
+
+
+def as_label(total: str, divisor: str, low: str, high: str) -> Column:
+    """From summed steps back to the range of the labels, whose upper end is met exactly."""
+    share = f"({total} / {divisor} / {LABEL_STEPS})"
+    return F.expr(f"if({share} = 1, {high}, {low} + {share} * ({high} - {low}))")
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,15 @@ class Ensembles:
         def apply_part(chunk: pa.Table, part: pa.Table) -> pa.Table:
             if not (len(chunk) and len(part)):
                 return pa.table({})
-            return _tree_sums(*binning.unpack(chunk["block"].to_pylist()), part, candidates[part["fit"][0].as_py()])
+            rows, bins = binning.unpack(chunk["block"].to_pylist())
+            wanted = candidates[part["fit"][0].as_py()]
+            columns = {
+                "fit": pa.repeat(part["fit"][0], len(wanted) * len(rows)),
+                "candidate": np.repeat(list(wanted), len(rows)),
+                "_row": np.tile(rows["row"], len(wanted)),
+                "total": tree_sums(bins, part, wanted.values()).ravel(),
+            }
+            return pa.table(columns)
 
         chunked = by_task(blocks, f"explode(sequence(0, {parts - 1}))", f"serial % {chunks}")
         parted = by_task(self.trees, f"tree % {parts}", f"explode(sequence(0, {chunks - 1}))")
@@ -94,12 +101,11 @@ class Ensembles:
         return self._as_labels(sums, {number: learner for wanted in candidates for number, learner in wanted.items()})
 
     def _as_labels(self, sums: DataFrame, learners: Candidates) -> DataFrame:
-        """A forest averages its trees and a booster adds them; then steps become labels again."""
-        divisors = ", ".join(f"{number}L, {1 if of.boosted else of.n_estimators}" for number, of in learners.items())
-        shares = sums.selectExpr(
+        divisors = ", ".join(f"{number}L, {learner.divisor}" for number, learner in learners.items())
+        ranged = sums.selectExpr(
             "*",
-            f"total / map({divisors})[candidate] / {LABEL_STEPS} AS share",
+            f"map({divisors})[candidate] AS divisor",
             f"array({', '.join(number_literal(fit.low) for fit in self.fits)})[int(fit)] AS low",
             f"array({', '.join(number_literal(fit.high) for fit in self.fits)})[int(fit)] AS high",
         )
-        return shares.selectExpr("_row", "candidate", "if(share = 1, high, low + share * (high - low)) AS prediction")
+        return ranged.select("_row", "candidate", as_label("total", "divisor", "low", "high").alias("prediction"))

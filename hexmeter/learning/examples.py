@@ -27,7 +27,7 @@ NEVER_HELD_OUT = -1
 HOLDOUT = 0
 
 # Bin edges are chosen among values at least this share apart.
-_EDGE_RESOLUTION = 0.001
+_EDGE_RESOLUTION = 0.0001
 
 _BLOCK_ROWS = 1_000
 
@@ -41,7 +41,7 @@ class Binning:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], fills: Mapping[str, float | None] | None = None) -> Binning:
-        """Choose bins of about equal size; a feature with few values gets a bin for each.
+        """Choose bins of about equal size. A feature with few values gets a bin for each; a constant one goes unused.
 
         Values are counted in logarithmic buckets, whose number is bounded by the range of a double. Unlike the
         order-dependent sketch of ``percentile_approx`` this gives the same edges under any partitioning.
@@ -57,7 +57,8 @@ class Binning:
             f"count(*) OVER (PARTITION BY feature) <= {BINS - 2} AS few",
         )
         chosen = running.where("few OR floor(through / quota) > floor((through - size) / quota)")
-        edges = dict(chosen.groupBy("feature").agg(F.sort_array(F.collect_list("edge"))).collect())
+        listed = chosen.groupBy("feature").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        edges = dict(listed.where("size(edges) > 1").collect())
         return cls({name: edges.get(name, []) for name in features}, dict(fills or {}))
 
     @property
@@ -69,18 +70,27 @@ class Binning:
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Turn rows with ``_row``, ``_draw``, ``_label`` and ``_fold`` into numbered blocks of one fold each."""
-        features = ", ".join(f"double({quoted(name)})" for name in self.edges)
-        narrow = rows.selectExpr("_row", "_draw", "_label", "_fold", f"array({features}) AS features")
+        narrow = rows.select("_row", "_draw", "_label", "_fold", self.feature_array().alias("features"))
         return narrow.mapInArrow(self._pack_batches, "fold int, serial bigint, block binary")
 
+    def feature_array(self) -> Column:
+        return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in self.edges)})")
+
+    def bins(self, features: pa.ListArray) -> np.ndarray:
+        """In a task: the features-by-rows bins of a batch of :meth:`feature_array`."""
+        values = np.asarray(features.flatten()).reshape(-1, len(self.edges)).T
+        bins = np.zeros(values.shape, np.uint8)
+        for position, (name, edges) in enumerate(self.edges.items()):
+            if edges:
+                filled = np.where(np.isnan(values[position]), np.array(self.fills.get(name), float), values[position])
+                bins[position] = np.where(np.isnan(filled), 0, np.searchsorted(edges, filled) + 1)
+        return bins
+
     def _packed_rows(self, batch: pa.RecordBatch) -> np.ndarray:
         packed = np.zeros(len(batch), self.row_type)
         for name in ("row", "draw", "label"):
             packed[name] = np.asarray(batch[f"_{name}"])
-        values = np.asarray(batch["features"].flatten()).reshape(len(batch), -1)
-        for bins, column, (name, edges) in zip(packed["bins"].T, values.T, self.edges.items()):
-            filled = np.where(np.isnan(column), np.array(self.fills.get(name), float), column)
-            bins[:] = np.where(np.isnan(filled), 0, np.searchsorted(edges, filled) + 1)
+        packed["bins"] = self.bins(batch["features"]).T
         return packed
 
     def _pack_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

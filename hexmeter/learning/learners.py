@@ -53,6 +53,11 @@ class Learner:
         if self.min_gain < 0:
             raise ValueError("min_gain can't be negative")
 
+    @property
+    def divisor(self) -> int:
+        """A forest averages its trees, and a booster adds them."""
+        return 1 if self.boosted else self.n_estimators
+
     def with_params(self, params: Mapping[str, object]) -> Learner:
         """A copy with other settings. Those that can't be honoured are reported, never dropped silently."""
         unused = {"boosted"} if self.boosted else {"boosted", "learning_rate", "subsample"}

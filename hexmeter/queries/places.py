@@ -55,6 +55,11 @@ def point_to_hex_index(spark: SparkSession, source: str) -> DataFrame:
     return with_cell_id(_points(spark, source).select("point_id", "lat", "lon"))
 
 
+def public_grid_place_counts(spark: SparkSession, source: str) -> DataFrame:
+    """The thirteen place counts for every cell of the public hexagon grid that holds a map point."""
+    return places.category_counts(with_cell_id(_points(spark, source).select("amenity", "shop", "lat", "lon")))
+
+
 def point_cost_zones(spark: SparkSession, source: str) -> DataFrame:
     """Whether each map point lies in a high-cost (1), low-cost (2) or unlabelled (0) cell."""
     return _in_zones(spark, source, "point_id")

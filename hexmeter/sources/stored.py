@@ -8,8 +8,9 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import quote
+import hashlib
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from hexmeter.session import small_table, unique_name
 _WHOLE, _PART = "whole", "part"
 
 
+def _in_file_name(batch: str) -> str:
+    return batch if re.fullmatch(r"\w{0,64}", batch, re.ASCII) else hashlib.sha256(batch.encode()).hexdigest()
+
+
 class StoredTable:
     """A table in ``folder`` that is replaced or appended to. With a ``schema`` it is empty until first written."""
 
@@ -31,25 +36,29 @@ class StoredTable:
         self.spark, self.folder = spark, folder
         self._declared = schema
 
-    def _writes(self) -> list[str]:
-        return folders.names_in(self.spark, f"{self.folder}/_writes")
+    def _newest_writes(self, ending: str = "") -> Iterator[str]:
+        return folders.names_backwards(self.spark, f"{self.folder}/_writes", f"[0-9]*{ending}")
 
     def _current_writes(self) -> list[str]:
-        writes = self._writes()
-        wholes = [position for position, name in enumerate(writes) if name.split("-")[1].startswith(_WHOLE)]
-        return writes[max(wholes, default=0) :]
+        """The last write of the whole table and those since, newest first."""
+        current = []
+        for name in self._newest_writes():
+            current.append(name)
+            if name.split("-")[1].startswith(_WHOLE):
+                break
+        return current
+
+    def _next_number(self) -> int:
+        return int(next(self._newest_writes(), "0").partition("-")[0]) + 1
 
     def _write(self, rows: DataFrame, kind: str, batch: str = "") -> str:
-        name = f"{len(self._writes()):010d}-{unique_name(kind)}-{quote(batch, safe='')}"
+        name = f"{self._next_number():010d}-{unique_name(kind)}-{_in_file_name(batch)}"
         rows.write.parquet(f"{self.folder}/{name}")
         folders.write_json(self.spark, f"{self.folder}/_writes/{name}", rows.schema.jsonValue())
         return f"{self.folder}/{name}"
 
-    def exists(self) -> bool:
-        return bool(self._writes())
-
     def has_batch(self, batch: str) -> bool:
-        return quote(batch, safe="") in {name.split("-", 2)[2] for name in self._writes()}
+        return any(self._newest_writes(f"-{_in_file_name(batch)}"))
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table; returns the folder that holds them."""
@@ -68,7 +77,7 @@ class StoredTable:
             raise LookupError(f"no table has been written to {self.folder}")
         if not writes:
             return small_table(self.spark, [], self._declared)
-        schema = StructType.fromJson(folders.read_json(self.spark, f"{self.folder}/_writes/{writes[-1]}"))
+        schema = StructType.fromJson(folders.read_json(self.spark, f"{self.folder}/_writes/{writes[0]}"))
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{name}" for name in writes])
 
     def compact(self) -> None:
@@ -78,8 +87,8 @@ class StoredTable:
     def retired_folders(self) -> list[str]:
         """The data folders of replaced and of unfinished writes."""
         current = set(self._current_writes())
-        names = folders.names_in(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name[0].isdigit() and name not in current]
+        names = folders.names_backwards(self.spark, self.folder, "[0-9]*-*_*-*")
+        return [f"{self.folder}/{name}" for name in names if name not in current]
 
 
 class KeyedTable(StoredTable):
@@ -102,7 +111,7 @@ class KeyedTable(StoredTable):
         self.keys, self.order, self.compact_after = list(keys), list(order), compact_after
 
     def _write(self, rows: DataFrame, kind: str, batch: str = "") -> str:
-        return super()._write(rows.withColumn("_write", F.lit(len(self._writes()))), kind, batch)
+        return super()._write(rows.withColumn("_write", F.lit(self._next_number())), kind, batch)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add or update ``rows``, which hold each key at most once. A named batch is applied only once."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hexmeter.functions.geo import haversine_km
 from hexmeter.operators.hex_grid import grid_distance, with_cell_centre, with_cell_id
-from tests.compare import tuples
+from hexmeter.queries import geography, places
+from tests.compare import assert_rows, run_sql, tuples
 
 PENTAGONS = (4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117)
 
@@ -94,3 +95,26 @@ def test_grid_distance_equals_a_walk_over_neighbours(table, resolution):
         "steps", grid_distance("a", "b", resolution)
     )
     assert measured.where("steps IS DISTINCT FROM walked").count() == 0
+
+
+def test_every_map_point_with_a_position_gets_the_cell_around_it(spark, source):
+    points = places.point_to_hex_index(spark, source).withColumnsRenamed({"lat": "y", "lon": "x"})
+    assert_rows(
+        points.drop("hex_id"),
+        tuples(run_sql(f"SELECT point_id, lat, lon FROM ({places.POSITIONED_POINTS_SQL})", source)),
+    )
+    near = F.coalesce(haversine_km("y", "x", "lat", "lon") < 0.6, F.lit(False))
+    assert with_cell_centre(points).where(near != F.col("y").isNotNull()).count() == 0
+
+
+def test_place_counts_on_the_public_grid(spark, source):
+    cells = places.point_to_hex_index(spark, source).toArrow().to_pandas().set_index("point_id").hex_id
+    flags = run_sql(places.POINT_CATEGORY_FLAGS_SQL, source).to_pandas().set_index("point_id")
+    assert_rows(places.public_grid_place_counts(spark, source), flags.groupby(cells).sum().itertuples())
+
+
+def test_the_given_cells_hold_their_centres(spark, source):
+    cells = geography.hex_index_to_centre(spark, source)
+    assert_rows(cells.select("hex_id"), tuples(run_sql(geography.CELLS_SQL, source)))
+    known = with_cell_id(cells.where("lat IS NOT NULL").withColumnRenamed("hex_id", "given"))
+    assert known.where("hex_id = given AND steps_to_middle < 100").count() == known.count() > 0.95 * cells.count()

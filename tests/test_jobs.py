@@ -77,6 +77,15 @@ def test_external_features_write_what_they_return(spark, small_source, tmp_path)
     assert 0 < result.points["without_cell"] <= result.points["unknown_points"] and result.skipped["not_a_point"] > 0
 
 
+def test_external_features_on_the_public_grid(staged, source_rows, tmp_path):
+    bank = {"properties": {"amenity": "bank"}, "geometry": {"type": "Point", "coordinates": [0, 0]}}
+    stage = staged({"map_points/a.geojson": json.dumps({"features": [bank, bank]})})
+    train = source_rows("train_cells", {"hex_id": "88754e6499fffff", "cost_of_living": 0.9})
+    result = run_external_features(stage, None, train, str(tmp_path))
+    assert_rows(result.counts.select("hex_id", "financial", "sea"), [("88754e6499fffff", 2, 0)])
+    assert result.points == {"without_cell": 0, "high_points": 2, "low_points": 0, "unknown_points": 0}
+
+
 def test_the_study_leaves_its_reports_and_its_model(spark, small_source, tmp_path):
     candidates = {"stump": Learner(n_estimators=1, min_samples_leaf=500), "forest": Learner(n_estimators=20)}
     sources, pois = CellSources.read(spark, small_source), read_table(spark, small_source, "poi_coordinates")

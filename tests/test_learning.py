@@ -14,7 +14,7 @@ from hexmeter.learning.models import Model
 from hexmeter.learning.splits import fold_number, is_held_out
 from hexmeter.learning.tuning import best_run, combinations, random_search
 from hexmeter.learning.validation import held_out_predictions
-from hexmeter.limits import ROWS_PER_TASK
+from hexmeter.limits import BROADCAST_ROWS, ROWS_PER_TASK
 from hexmeter.session import checkpoint
 from tests.compare import assert_rows, tuples
 
@@ -75,7 +75,7 @@ def test_a_distributed_fit_grows_the_very_same_trees(cells, configure, learner):
     whole = Model.train(Examples.with_holdout(cells, FEATURES), learner, HOLDOUT)
     expected = predictions(whole, cells)
     assert overall_metrics(whole.predict(cells.where(is_held_out())))["r2_score"] > 0.85
-    configure({ROWS_PER_TASK.setting: 70})
+    configure({ROWS_PER_TASK.setting: 70, BROADCAST_ROWS.setting: 0})
     spread = Model.train(Examples.with_holdout(cells.repartition(4), FEATURES), learner, HOLDOUT)
     assert_rows(spread.ensemble.trees, tuples(whole.ensemble.trees))
     assert predictions(spread, cells) == expected
@@ -99,7 +99,7 @@ def test_smaller_ensembles_read_off_a_large_one_equal_their_own_fits(cells):
         assert dict(tuples(shared.where(f"candidate = {number}").select("hex_id", "prediction"))) == alone
 
 
-def test_a_saved_model_keeps_its_features_and_fills(spark, cells, tmp_path):
+def test_a_saved_model_keeps_its_features_and_fills(spark, cells, tmp_path, any_limits):
     model = Model.train(Examples(cells, FEATURES, fills={"step": 0.9, "absent": None}), FOREST)
     model.save(str(tmp_path))
     loaded = Model.load(spark, str(tmp_path))

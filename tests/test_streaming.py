@@ -69,7 +69,7 @@ def test_views_survive_restarts(spark, small_source, tmp_path, arriving, interru
     inputs = [arriving(name), *([standing(spark, small_source)] if standing else [])]
     (stored,) = interrupted(lambda: view(*inputs, str(tmp_path / "view")))
     assert_table(stored, run_sql(sql, small_source))
-    assert len(folders.names_in(spark, f"{tmp_path}/view/_writes")) == 3
+    assert len(list(tmp_path.glob("view/_writes/[0-9]*"))) == 3
 
 
 def test_scoring_survives_restarts(spark, small_source, tmp_path, arriving, interrupted):
