@@ -1 +1 @@
-"""Judging and blending predictions."""
+"""Evaluating and blending predictions."""

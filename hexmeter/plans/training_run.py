@@ -100,7 +100,7 @@ def run_training(
 
     examples, (champion_version, champion) = side_by_side(spark, prepare, find_champion)
     if not examples.count(HOLDOUT):
-        raise ValueError("no cell is held out, so the model couldn't be judged; raise test_size")
+        raise ValueError("no cell is held out, so the model couldn't be scored; raise test_size")
     if Model.is_saved(spark, folder := registry.model_folder(request.model_name, version_name)):
         model = Model.load(spark, folder)
     else:

@@ -148,14 +148,14 @@ FEATURE_SELECTION_SQL = f"""
               FROM ({MODEL_MATRIX_PREPROCESSING_SQL}) WHERE dataset = 'train' AND cost_of_living IS NOT NULL
               UNION ALL BY NAME SELECT NULL AS label)
         UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE label))) GROUP BY feature),
-    judged AS (
+    ranked AS (
         SELECT *, coalesce(abs(correlation) > 0, false) AS passes,
                count(*) FILTER (abs(correlation) > 0) OVER () < 5 AS fallback,
                row_number() OVER (ORDER BY round(correlation, 9) DESC NULLS LAST, feature) AS place FROM profile)
     SELECT feature, variance, correlation, if(correlation IS NULL, NULL, place::int) AS correlation_rank,
            if(fallback, feature IN {[*activity.HOUR_COLUMNS, *activity.BUCKETS]}
                         OR feature IN ('has_activity', 'missing', 'dis_to_supermarket'), passes) AS selected, fallback
-    FROM judged
+    FROM ranked
 """
 
 

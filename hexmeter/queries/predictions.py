@@ -1,4 +1,4 @@
-"""Judging and blending the stored prediction runs."""
+"""Evaluating and blending the stored prediction runs."""
 
 from __future__ import annotations
 

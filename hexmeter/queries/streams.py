@@ -19,7 +19,7 @@ from hexmeter.session import scratch_folder
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
 from hexmeter.streaming import appends, views
-from hexmeter.streaming.arrivals import REPLAY_BATCHES, catch_up, replay
+from hexmeter.streaming.arrivals import FILES_PER_BATCH, REPLAY_BATCHES, catch_up, replay
 
 
 def _replayed(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -97,7 +97,8 @@ STREAM_NEAREST_POI_SQL = f"""
 def stream_stage_load(spark: SparkSession, source: str) -> DataFrame:
     """The raw training table, loaded from the label files as they appear in the stage, each once."""
     stage = new_stage(spark, source, "train")
-    files_per_batch = max(math.ceil(folders.file_count(spark, stage.folder) / REPLAY_BATCHES), 1)
+    files = max(folders.file_count(spark, stage.folder), 1)
+    files_per_batch = min(math.ceil(files / REPLAY_BATCHES), FILES_PER_BATCH)
     folder = scratch_folder(spark, "train")
     table, _, job = appends.stage_load(stage, "train", CSV_FOLDER_TYPES["train"], folder, files_per_batch)
     return _caught_up(table, job)

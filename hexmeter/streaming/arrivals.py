@@ -18,7 +18,7 @@ from hexmeter.sources.stage import ANY_FILE_AGE
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
 
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 
@@ -28,12 +28,21 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(inbox)
 
 
+def _data_files(spark: SparkSession, folder: str) -> int:
+    files = folders.file_count(spark, folder)
+    return files - 1 if files > 1 and folders.exists(spark, f"{folder}/_SUCCESS") else files
+
+
 def replay(spark: SparkSession, source: str, table: str, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill: deliver a whole table, unchanged, to a new ``inbox`` and read it in about ``batches`` batches."""
-    rows = read_table(spark, source, table)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    data_files = folders.file_count(spark, inbox) - folders.exists(spark, f"{inbox}/_SUCCESS")
-    return read_arrivals(spark, inbox, table, math.ceil(data_files / batches))
+    """Backfill: a whole table as a stream of about ``batches`` batches.
+
+    A folder with enough files is read where it is. Any other table is first delivered, unchanged, to a new ``inbox``.
+    """
+    folder = f"{source}/{table}.parquet"
+    if _data_files(spark, folder) < batches:
+        folder, rows = inbox, read_table(spark, source, table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
+    return read_arrivals(spark, folder, table, math.ceil(_data_files(spark, folder) / batches))
 
 
 def each_batch(stream: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -23,6 +24,10 @@ from hexmeter.sources.tables import read_table
 from tests.compare import assert_rows, tuples
 
 
+def run(job, **options):
+    main([job, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
+
+
 def test_feature_service_statuses(spark, small_source):
     rows = read_table(spark, small_source, "feature_history").count()
     load, time, distance, *finish = "data_loading", "temporal_features", "distance_features", "prepare_features", "save"
@@ -104,9 +109,6 @@ def test_the_study_leaves_its_reports_and_its_model(spark, small_source, tmp_pat
 
 
 def test_from_uploads_to_scores_on_the_command_line(spark, small_source, namespace, tmp_path):
-    def run(job, **options):
-        main([job, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
-
     features, registry, store = namespace().name, tmp_path / "registry", tmp_path / "store"
     run(
         "ingest-and-refresh",
@@ -125,3 +127,20 @@ def test_from_uploads_to_scores_on_the_command_line(spark, small_source, namespa
     assert scores.where("cost_of_living IS NOT NULL").count() == spark.table(f"{features}.test_features").count() > 0
     with pytest.raises(SystemExit, match="unknown query"):
         run("query", name="absent", source=small_source)
+
+
+def test_the_smaller_jobs_on_the_command_line(spark, small_source, namespace, tmp_path):
+    stage, features = new_stage(spark, small_source).folder, namespace().name
+    run("cell-grid", source=small_source, output=tmp_path / "grid")
+    assert spark.read.parquet(f"{tmp_path}/grid").dtypes == read_table(spark, small_source, "hex_cells").dtypes
+    run("feature-set", source=small_source, table="poi_counts", output="banks", columns="bank,ATM", features=features)
+    assert spark.table(f"{features}.banks").columns == ["bank", "atm", "created_at"]
+    run("external-features", source=small_source, stage=stage, output=tmp_path / "csv", centres="")
+    run("blend-runs", source=small_source, output=tmp_path / "csv")
+    assert len(list(tmp_path.glob("csv/*.csv"))) == 3
+
+    (tmp_path / "inbox").mkdir()
+    shutil.copyfile(f"{small_source}/poi_coordinates.parquet", tmp_path / "inbox/first.parquet")
+    run("follow", view="distances", inbox=tmp_path / "inbox", source=small_source, output=tmp_path / "view")
+    run("follow-stage", stage=stage, output=tmp_path / "labels")
+    assert all(StoredTable(spark, f"{tmp_path}/{name}").read().count() for name in ("view", "labels/accepted"))

@@ -73,7 +73,7 @@ def test_only_json_numbers_are_compared(source_rows):
         {"test_size": "0.2", "random_state": True, "enable_hyperparameter_tuning": 1},
     ],
 )
-def test_a_single_request_and_a_logged_one_are_judged_alike(source_rows, broken):
+def test_a_single_request_and_a_logged_one_are_validated_alike(source_rows, broken):
     text = json.dumps(json.loads(REQUEST.to_json()) | broken)
     logged = source_rows("model_training_log", {"training_parameters": text})
     assert validate_requests(logged).first().invalid_fields == sorted(broken)

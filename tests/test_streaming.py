@@ -94,3 +94,14 @@ def test_each_staged_file_is_loaded_once(staged, tmp_path, interrupted):
     catch_up(job)
     assert_rows(table.read(), [("train/a.csv", "x", 0.1), ("train/it's b.csv", "x", 0.1), ("train/c.csv", None, None)])
     assert_rows(rejects.read(), [("train/a.csv", "y", 1, 2), ("train/it's b.csv", "y", 1, 2)])
+
+
+def test_a_table_of_many_files_is_replayed_where_it_is(spark, small_source, tmp_path):
+    read_table(spark, small_source, "feature_history").repartition(6).write.parquet(
+        f"{tmp_path}/feature_history.parquet"
+    )
+    refreshes = replay(spark, str(tmp_path), "feature_history", f"{tmp_path}/inbox")
+    table, job = views.latest_features_view(refreshes, f"{tmp_path}/view")
+    catch_up(job)
+    assert_table(table.read(), run_sql(streams.STREAM_LATEST_FEATURES_SQL, small_source))
+    assert table.has_batch("batch_2") and not (tmp_path / "inbox").exists()
