@@ -14,7 +14,7 @@ from hexmeter.operators.columns import columns_with_prefix
 from hexmeter.operators.nearest import nearest_site_rows, thin_sites, with_nearest_distances
 from hexmeter.operators.ordered import with_running_totals
 from hexmeter.operators.site_index import EXACT, Search
-from hexmeter.schemas import STANDARD_CATEGORIES, quoted
+from hexmeter.schemas import STANDARD_CATEGORIES, quoted, text_literal
 from hexmeter.session import checkpoint
 
 # The distance, in long tables, to a category without any usable position.
@@ -41,11 +41,6 @@ def distance_name(category: str) -> str:
     return DISTANCE_PREFIX + category.lower().replace(" ", "_")
 
 
-def with_distance_name(rows: DataFrame) -> DataFrame:
-    """Add :func:`distance_name` of the row's ``category`` as ``feature_name``."""
-    return rows.selectExpr("*", f"'{DISTANCE_PREFIX}' || replace(lower(category), ' ', '_') AS feature_name")
-
-
 def with_poi_distances(
     rows: DataFrame,
     pois: DataFrame,
@@ -85,10 +80,17 @@ def distances_by_category(
     cells: DataFrame, pois: DataFrame, categories: Sequence[str] | None = None, how: Search = EXACT
 ) -> DataFrame:
     """One row per cell and ``category``, by default every one that occurs, with ``distance_km`` to two decimals."""
-    passes = _category_pages(pois) if categories is None else [categories]
-    found = reduce(DataFrame.union, (nearest_site_rows(cells, as_sites(pois), groups, how) for groups in passes))
-    distance = f"coalesce({_two_decimals('nearest.distance_km')}, {NO_POI_KM}D) AS distance_km"
-    return found.selectExpr("hex_id", "`group` AS category", distance)
+
+    def one_pass(names: Sequence[str]) -> DataFrame:
+        features = ", ".join(text_literal(text) for name in names for text in (name, distance_name(name)))
+        return nearest_site_rows(cells, as_sites(pois), names, how).selectExpr(
+            "hex_id",
+            "`group` AS category",
+            f"cast(map({features}) AS map<string, string>)[`group`] AS feature_name",
+            f"coalesce({_two_decimals('nearest.distance_km')}, {NO_POI_KM}D) AS distance_km",
+        )
+
+    return reduce(DataFrame.union, map(one_pass, _category_pages(pois) if categories is None else [categories]))
 
 
 def near_enough_pois(

@@ -16,6 +16,7 @@ TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "timestamp": 8}
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"( *+{_QUOTED} *+|[^,]*+),"
 _INTEGER = r"\A[+-]?\d++\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -47,7 +48,7 @@ def field_value(field: Column, data_type: str = "string") -> Column:
     if data_type == "double":
         return F.when(field.rlike(_NUMBER), field).try_cast("double")
     if data_type == "boolean":
-        return F.when(F.lower(field).isin("true", "false"), field).try_cast("boolean")
+        return F.when(field.rlike(_BOOLEAN), field).try_cast("boolean")
     if data_type == "timestamp":
         return parse_utc(field, " ")
     raise ValueError(f"a CSV column can't be read as {data_type}")

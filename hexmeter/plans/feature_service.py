@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hexmeter.features.distances import distance_name, with_distance_name, with_poi_distances
+from hexmeter.features.distances import DISTANCE_PREFIX, distance_name, with_poi_distances
 from hexmeter.functions.times import DEFAULT_PARTS, calendar_parts, parse_instant
 from hexmeter.operators.columns import match_columns, numeric_columns, require_column
 from hexmeter.schemas import quoted
@@ -86,8 +86,9 @@ def _with_distances(rows: DataFrame, source: str, request: FeatureSetRequest) ->
     pois, wanted = read_table(rows.sparkSession, source, request.poi_table), [name.lower() for name in request.features]
     if request.poi_categories is None:
         # Where spellings of a category share a feature name, the lower-case one sorts last and is taken.
-        matching = with_distance_name(pois).where(F.col("feature_name").isin(wanted))
-        categories = [category for _, category in matching.groupBy("feature_name").agg(F.max("category")).collect()]
+        name = F.concat(F.lit(DISTANCE_PREFIX), F.translate(F.lower("category"), " ", "_"))
+        spellings = pois.where(name.isin(wanted)).groupBy(name).agg(F.max("category"))
+        categories = [category for _, category in spellings.collect()]
     else:
         categories = [category for category in request.poi_categories if distance_name(category) in wanted]
     return with_poi_distances(rows, pois, categories, *map(quoted, position))

@@ -67,8 +67,7 @@ DISTANCE_FEATURE_VIEW_SQL = f"""
 
 def nearest_poi_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The km, to two decimals, from every cell to the nearest POI of every category that occurs."""
-    found = distances.distances_by_category(placed_cells(spark, source), read_table(spark, source, "poi_coordinates"))
-    return distances.with_distance_name(found).select("hex_id", "category", "feature_name", "distance_km")
+    return distances.distances_by_category(placed_cells(spark, source), read_table(spark, source, "poi_coordinates"))
 
 
 NEAREST_POI_BY_CATEGORY_SQL = f"""
@@ -82,10 +81,9 @@ NEAREST_POI_BY_CATEGORY_SQL = f"""
 
 def geodesic_nearest_poi(spark: SparkSession, source: str) -> DataFrame:
     """The km on the WGS-84 ellipsoid from every cell to the nearest POI of each standard category."""
-    pois = read_table(spark, source, "poi_coordinates")
-    return distances.distances_by_category(
-        placed_cells(spark, source), pois, STANDARD_CATEGORIES, Search(ellipsoid=True)
-    )
+    cells, pois = placed_cells(spark, source), read_table(spark, source, "poi_coordinates")
+    found = distances.distances_by_category(cells, pois, STANDARD_CATEGORIES, Search(ellipsoid=True))
+    return found.drop("feature_name")
 
 
 def approx_nearest_poi(spark: SparkSession, source: str) -> DataFrame:

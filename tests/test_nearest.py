@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hexmeter.features import distances
 from hexmeter.functions.geo import geodesic_km, haversine_km
 from hexmeter.operators import box_search
 from hexmeter.operators.lattice import nearest_in_parent
@@ -15,7 +16,7 @@ from hexmeter.operators.nearest import with_nearest_distances
 from hexmeter.operators.radius import RadiusLookup
 from hexmeter.operators.site_index import Search
 from hexmeter.queries import geography
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, assert_table, run_sql, tuples
 from tests.plain_python import ellipsoid_km, sphere_km
 
 INVALID = [(None, 0.0), (0.0, float("nan")), (90.5, 0.0), (0.0, -181.0)]
@@ -151,3 +152,10 @@ def test_parent_centre_distance(spark, source):
         assert km == (
             pytest.approx(ellipsoid_km(centres[hex_id], centres[parent]), rel=1e-5) if parent in centres else None
         )
+
+
+@pytest.mark.parametrize("per_pass", [5, 7])
+def test_many_categories_take_several_passes(spark, source, monkeypatch, per_pass):
+    monkeypatch.setattr(distances, "CATEGORIES_PER_PASS", per_pass)
+    expected = run_sql(geography.NEAREST_POI_BY_CATEGORY_SQL, source)
+    assert_table(geography.nearest_poi_by_category(spark, source), expected)

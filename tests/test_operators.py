@@ -19,7 +19,7 @@ from hexmeter.operators.columns import drop_columns, lower_case_columns
 from hexmeter.operators.ordered import as_of_join, with_running_totals
 from hexmeter.operators.quantiles import approximate_medians, exact_medians, exact_quantiles
 from hexmeter.operators.statistics import with_group_statistics
-from hexmeter.session import checkpoint
+from hexmeter.session import CHECKPOINT_SETTING, checkpoint
 from hexmeter.sources.tables import load_table
 from tests.compare import assert_rows, tuples
 
@@ -172,3 +172,9 @@ def test_smallness_goes_by_stored_bytes(spark, configure):
     grown = spark.range(100).select(F.explode(F.sequence(F.lit(1), F.lit(1000))), F.rand(1))
     assert is_small(checkpoint(grown.limit(10)))
     assert not is_small(checkpoint(grown))
+
+
+def test_checkpoints_go_where_the_session_says(spark, configure, tmp_path):
+    configure({CHECKPOINT_SETTING: str(tmp_path)})
+    assert checkpoint(spark.range(0, 5, 1, 2)).count() == 5
+    assert len(list(tmp_path.glob("*/rdd-*/part-*"))) == 2
