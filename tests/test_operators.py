@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from hexmeter.operators.columns import drop_columns, lower_case_columns
 from hexmeter.operators.ordered import as_of_join, with_running_totals
 from hexmeter.operators.quantiles import approximate_medians, exact_medians, exact_quantiles
 from hexmeter.operators.statistics import with_group_statistics
-from hexmeter.session import CHECKPOINT_SETTING, checkpoint
+from hexmeter.session import CHECKPOINT_SETTING, checkpoint, shared_folder
 from hexmeter.sources.tables import load_table
 from tests.compare import assert_rows, tuples
 
@@ -174,7 +175,14 @@ def test_smallness_goes_by_stored_bytes(spark, configure):
     assert not is_small(checkpoint(grown))
 
 
-def test_checkpoints_go_where_the_session_says(spark, configure, tmp_path):
-    configure({CHECKPOINT_SETTING: str(tmp_path)})
-    assert checkpoint(spark.range(0, 5, 1, 2)).count() == 5
-    assert len(list(tmp_path.glob("*/rdd-*/part-*"))) == 2
+def test_checkpoints_go_where_the_session_says(spark):
+    folder = shared_folder(spark)
+    assert spark.conf.get(CHECKPOINT_SETTING, "") in folder
+    kept = checkpoint(spark.range(5))
+    assert kept._jdf.logicalPlan().rdd().getCheckpointFile().get().startswith(folder)
+
+
+def test_a_cluster_gets_no_local_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
