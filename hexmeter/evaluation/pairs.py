@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hexmeter.features.cells import labelled
 from hexmeter.limits import PARTNERS_PER_ROW, ROWS_PER_TASK
-from hexmeter.operators.joins import lookup_join, many_to_many_join, summary_join
+from hexmeter.operators.joins import lookup_join, many_to_many_join
 from hexmeter.schemas import CELL_KEY, LABEL, ddl
 from hexmeter.session import checkpoint, checkpoint_and_count, task_slots
 
@@ -116,7 +116,7 @@ def _sorted_shares(side: DataFrame, value: str) -> DataFrame:
     """The distinct values of each combination of the other columns, as sorted arrays of bounded length."""
     keys, size = side.drop(value).columns, ROWS_PER_TASK.of(side) / _SHARES_PER_TASK
     distinct = side.groupBy(*keys, value).count()
-    counted = summary_join(distinct, distinct.groupBy("hex_id").agg(F.ceil(F.count("*") / size).alias("n")), CELL_KEY)
+    counted = lookup_join(distinct, distinct.groupBy("hex_id").agg(F.ceil(F.count("*") / size).alias("n")), CELL_KEY)
     shares = counted.groupBy(*keys, F.pmod(F.xxhash64(value), F.col("n")))
     packed = shares.agg(F.expr(f"sort_array(collect_list(({value}, count))) AS sorted"))
     return packed.selectExpr(*keys, f"sorted.{value} AS {value}", f"sorted.count AS {value}_copies")
@@ -132,7 +132,7 @@ def pair_up(predictions: DataFrame, labels: DataFrame, keys: Sequence[str]) -> t
     if many_labels.isEmpty():
         return lookup_join(predictions, labels, CELL_KEY, "inner").drop("hex_id"), None
     crowded, count = checkpoint_and_count(many_labels.join(many_predictions, "hex_id").withColumn("many", F.lit(True)))
-    sides = [summary_join(side, crowded, CELL_KEY) for side in (predictions, labels)]
+    sides = [lookup_join(side, crowded, CELL_KEY) for side in (predictions, labels)]
     plain = many_to_many_join(*[side.where("many IS NULL").drop("many") for side in sides], CELL_KEY).drop("hex_id")
     if not count:
         return plain, None

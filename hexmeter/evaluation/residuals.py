@@ -18,7 +18,7 @@ from hexmeter.evaluation.pairs import (
     usable_labels,
     usable_predictions,
 )
-from hexmeter.operators.joins import many_to_many_join, summary_join
+from hexmeter.operators.joins import lookup_join, many_to_many_join
 from hexmeter.operators.quantiles import cut_neighbours, exact_quantiles
 from hexmeter.schemas import number_literal
 from hexmeter.session import checkpoint, checkpoint_and_measure
@@ -64,13 +64,13 @@ def residual_histogram(predictions: DataFrame, labels: DataFrame, bins: int = HI
     extents = residuals if tiles is None else residuals.union(_extents(tiles))
     margin = "if(min(low) = max(high), 0.5D, 0D)"
     ranges = extents.groupBy(*_RUN).agg(F.expr(f"min(low) - {margin} AS lo"), F.expr(f"max(high) + {margin} AS hi"))
-    counted = summary_join(residuals, ranges, _RUN).withColumn("pairs", F.lit(1))
+    counted = lookup_join(residuals, ranges, _RUN).withColumn("pairs", F.lit(1))
     if tiles is not None:
 
         def by_bin(tile: Tile, ends: Sequence[float]) -> dict[str, Sequence]:
             return tile.intervals(_bin_starts(*ends, bins))
 
-        ranged = summary_join(tiles, ranges, _RUN).withColumn("ends", F.array("lo", "hi"))
+        ranged = lookup_join(tiles, ranges, _RUN).withColumn("ends", F.array("lo", "hi"))
         counted = counted.unionByName(ask_tiles(ranged, by_bin, INTERVAL_SCHEMA, "ends").drop("slot"))
 
     binned = counted.withColumn("bin", F.expr(f"least(floor({bins} * (low - lo) / (hi - lo)) + 1, {bins})"))
@@ -100,7 +100,7 @@ def _narrowed_residuals(tiles: DataFrame) -> DataFrame:
     """
     brackets = _extents(tiles).groupBy(*_RUN).agg(F.expr("array(array(min(low), max(high))) AS brackets"))
     while True:
-        counts = ask_tiles(summary_join(tiles, brackets, _RUN), _subdivide, INTERVAL_SCHEMA, "brackets")
+        counts = ask_tiles(lookup_join(tiles, brackets, _RUN), _subdivide, INTERVAL_SCHEMA, "brackets")
         totals = F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pairs").alias("pairs")
         slots = checkpoint(counts.groupBy(*_RUN, "slot").agg(*totals))
         holding = cut_neighbours(slots, _RUN, "slot", "pairs", parts=100).groupBy(*_RUN)

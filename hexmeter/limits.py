@@ -54,3 +54,11 @@ def is_small(rows: DataFrame) -> bool:
             return False
         allowance -= _stored_bytes(rows.sparkSession, source)
     return allowance > 0
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just columns and rows of a stored table, so that reading them twice beats saving them."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.child()
+    return step.nodeName() in ("LogicalRelation", "LogicalRDD", "LocalRelation")

@@ -13,9 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.limits import BROADCAST_ROWS, PARTNERS_PER_ROW, ROWS_PER_TASK, is_small
+from hexmeter.limits import BROADCAST_ROWS, PARTNERS_PER_ROW, ROWS_PER_TASK, is_plain_scan, is_small
 from hexmeter.schemas import quoted
-from hexmeter.session import checkpoint_and_count
+from hexmeter.session import checkpoint, checkpoint_and_count
+
+# Against the broadcast limit, a wider row counts as several.
+_COLUMNS_PER_BROADCAST_ROW = 8
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,25 +54,22 @@ def salt_hot_keys(
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where any key or null may be hot, to a ``table`` with few rows per key.
 
-    ``how`` is ``left`` or ``inner``. The result has the columns of ``rows``, then the rest of ``table``.
+    The table is saved and counted. A small one is broadcast, and ``rows`` stay where they are; otherwise they are
+    saved too, and salted. Either way each side is computed once. ``how`` is ``left`` or ``inner``. The result has
+    the columns of ``rows``, then the rest of ``table``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
     if not is_small(rows):
-        rows, table, keys = salt_hot_keys(rows, table, keys)
+        table, count = checkpoint_and_count(table)
+        if count * math.ceil(len(table.columns) / _COLUMNS_PER_BROADCAST_ROW) <= BROADCAST_ROWS.of(rows):
+            table = F.broadcast(table)
+        else:
+            rows, table, keys = salt_hot_keys(rows if is_plain_scan(rows) else checkpoint(rows), table, keys)
     return rows.join(table, list(keys), how).selectExpr(*map(quoted, columns))
 
 
-def summary_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """:func:`lookup_join` to narrow ``summaries`` that are likely few: counted, and broadcast if they are."""
-    if not is_small(rows):
-        summaries, count = checkpoint_and_count(summaries)
-        if count <= BROADCAST_ROWS.of(rows):
-            return rows.join(F.broadcast(summaries), list(keys), how)
-    return lookup_join(rows, summaries, keys, how)
-
-
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 

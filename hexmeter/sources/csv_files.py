@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hexmeter.functions.csv_text import field_value, fitting_types, narrowest_type, split_fields
 from hexmeter.limits import WHOLE_FILE_BYTES
 from hexmeter.operators.columns import computed_once
-from hexmeter.operators.joins import summary_join
+from hexmeter.operators.joins import lookup_join
 from hexmeter.schemas import quoted, text_literal
 from hexmeter.session import checkpoint
 from hexmeter.sources.stage import Stage
@@ -51,7 +51,7 @@ def _large_files(stage: Stage, subfolders: Sequence[str], large: Column) -> Data
     )
     headers = checkpoint(first_lines.select("file_path", split_fields(F.col("value")).alias("header")))
     lines = scan("csv", header=True, sep=_NO_SEPARATOR, quote="").select("file_path", "value")
-    joined = summary_join(lines, headers, ["file_path"])
+    joined = lookup_join(lines, headers, ["file_path"])
     records = joined.selectExpr("file_path", "coalesce(header, array()) AS header", "array(value) AS lines")
     return records.union(headers.withColumn("lines", F.array()))
 

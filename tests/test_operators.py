@@ -34,12 +34,20 @@ def test_salting_spreads_hot_keys_and_copies_only_those(spark, table):
     assert Counter(row.key for row in copied.collect()) == {0: 10, 1: 1}
 
 
-@pytest.mark.parametrize("join", [joins.lookup_join, joins.summary_join])
+@pytest.mark.parametrize("size", [2, 5])
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_lookups_equal_a_plain_join(spark, tight, join, how):
+def test_lookups_equal_a_plain_join(spark, tight, size, how):
     rows = spark.range(3000).selectExpr("nullif(id % 7, 6) AS key", "id % 500 AS value")
-    other = spark.range(5).selectExpr("nullif(id, 4) AS key", "-id AS found")
-    assert_rows(join(rows, other, ["key"], how), tuples(rows.join(other, "key", how)))
+    other = spark.range(size).selectExpr("nullif(id, 4) AS key", "-id AS found")
+    assert_rows(joins.lookup_join(rows, other, ["key"], how), tuples(rows.join(other, "key", how)))
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_a_lookup_computes_its_left_side_once(spark, tight, size):
+    calls = spark.sparkContext.accumulator(0)
+    rows = spark.range(600).select(F.udf(lambda number: calls.add(1) or number % 2, "long")("id").alias("key"))
+    assert len(joins.lookup_join(rows, spark.range(size).selectExpr("id AS key", "id"), ["key"]).collect()) == 600
+    assert calls.value == 600
 
 
 def test_many_to_many_join_equals_a_plain_join(spark, tight):
