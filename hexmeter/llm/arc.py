@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hexmeter.llm.batches import Batches, batches_of, rows_of
+from hexmeter.task_rows import Batches, batches_of, rows_of
 
 # A header line by version. Version 1: URL, address, date, content type and length. Version 2 has the result code,
 # checksum, location, offset and file name before the length. Old crawlers left spaces in URLs and content types.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import pairwise
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Batches = Iterator[pa.RecordBatch]
+from hexmeter.task_rows import Batches
 
 NOT_BLANK = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
@@ -92,27 +92,6 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, end - start)
 
 
-def rows_of(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[dict]:
-    """The rows as dictionaries, converted about ``size`` bytes at a time."""
-    for batch in batches:
-        step = max(1, len(batch) * size // max(1, batch.nbytes))
-        for start in range(0, len(batch), step):
-            yield from batch.slice(start, step).to_pylist()
-
-
-def batches_of(rows: Iterable[dict], schema: pa.Schema, size: int = 1 << 20) -> Batches:
-    """The inverse of :func:`rows_of`: a batch is full at about ``size`` bytes or list items."""
-    pending, weight = [], 0
-    for row in rows:
-        pending.append(row)
-        weight += sum(len(value) if hasattr(value, "__len__") else 8 for value in row.values())
-        if weight >= size:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, weight = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
-
-
 class Words:
     """The words of a batch of texts, numbered through the batch. ``word_bytes`` marks the bytes that form words."""
 

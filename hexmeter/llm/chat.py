@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from hexmeter.llm.batches import Batches, batches_of, ranges, rows_of
+from hexmeter.llm.batches import ranges
 from hexmeter.llm.corpus import per_worker, text
+from hexmeter.task_rows import Batches, batches_of, rows_of
 
 SEQUENCES = pa.schema(
     {

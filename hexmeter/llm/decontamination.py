@@ -20,9 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.llm.batches import Batches, Words, lists, slices
+from hexmeter.llm.batches import Words, lists, slices
 from hexmeter.llm.corpus import ROW_KEY, identified, keyed, row_key, save_step, text, without
 from hexmeter.operators.joins import many_to_many_join
+from hexmeter.task_rows import Batches
 
 FILTER_BITS = 27
 FILTER_SHIFTS = (0, 32)

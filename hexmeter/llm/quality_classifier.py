@@ -19,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.llm.batches import Batches, Words, combine, group_bounds, mix, slices
+from hexmeter.llm.batches import Words, combine, group_bounds, mix, slices
 from hexmeter.llm.corpus import identified, save_step
+from hexmeter.task_rows import Batches
 
 NGRAM_LENGTHS = (1, 2)
 

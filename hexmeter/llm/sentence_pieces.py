@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hexmeter.llm.batches import Batches, WordCache, lists, offsets_of, pack, slices, unpack
+from hexmeter.llm.batches import WordCache, lists, offsets_of, pack, slices, unpack
 from hexmeter.llm.corpus import identified, per_worker
 from hexmeter.llm.piece_lattice import Vocabulary, best_paths, viterbi
+from hexmeter.task_rows import Batches
 
 IDS = pa.list_(pa.int32())
 WORD = pa.struct({"ids": IDS, "score": pa.float64(), "regret": pa.float64()})

@@ -22,21 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.llm.batches import (
-    GOLDEN,
-    Batches,
-    Words,
-    group_bounds,
-    offsets_of,
-    positions_by_key,
-    ranges,
-    slices,
-    unpack,
-)
+from hexmeter.llm.batches import GOLDEN, Words, group_bounds, offsets_of, positions_by_key, ranges, slices, unpack
 from hexmeter.llm.components import connected_components, contract
 from hexmeter.llm.corpus import ROW_KEY, broadcast_if_few, identified, row_key, save_step, without, wrapped
 from hexmeter.operators.joins import lookup_join
 from hexmeter.session import task_slots
+from hexmeter.task_rows import Batches
 
 SHINGLE_SEED = 42
 VARIANTS_PER_BUCKET = 1 << 20

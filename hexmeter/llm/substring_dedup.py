@@ -21,10 +21,11 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexmeter.llm.batches import Batches, Words, group_bounds, lists, mix, positions_by_key, slices
+from hexmeter.llm.batches import Words, group_bounds, lists, mix, positions_by_key, slices
 from hexmeter.llm.corpus import keyed, save_step
 from hexmeter.llm.spans import cut_spans, merge_spans
 from hexmeter.session import task_slots
+from hexmeter.task_rows import Batches
 
 # At six bytes a word a shard has three cells per window and row, and about 0.5% of the unique windows pass.
 SHARD_TEXT_BYTES = 16 << 20

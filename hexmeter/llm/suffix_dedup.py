@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hexmeter.llm.batches import GOLDEN, Batches, batches_of, group_bounds, offsets_of, powers, rows_of, slices, unpack
+from hexmeter.llm.batches import GOLDEN, group_bounds, offsets_of, powers, slices, unpack
 from hexmeter.llm.corpus import ROW_KEY, broadcast_if_few, keyed, save_step
 from hexmeter.llm.spans import cut_spans, merge_spans
 from hexmeter.llm.suffix_sort import sort_suffixes
 from hexmeter.operators.joins import lookup_join
+from hexmeter.task_rows import Batches, batches_of, rows_of
 
 WINDOWS_PER_STRETCH = 1 << 16
 PIECES_PER_SORT = 4096

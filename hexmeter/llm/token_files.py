@@ -28,12 +28,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from hexmeter import folders
-from hexmeter.llm.batches import Batches, WordCache, Words, batches_of, lists, offsets_of, pack, rows_of, slices
+from hexmeter.llm.batches import WordCache, Words, lists, offsets_of, pack, slices
 from hexmeter.llm.corpus import identified, per_worker, save_step
 from hexmeter.llm.rans import Coder, normalise
 from hexmeter.operators.ordered import with_running_totals
 from hexmeter.session import task_slots
 from hexmeter.task_files import create_file, open_file
+from hexmeter.task_rows import Batches, batches_of, rows_of
 
 # The magic, the numbers of documents, lanes and words, and the CRC-32 of the rest of the block and of its ids.
 HEADER = "<4s5I"

@@ -23,11 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hexmeter import folders
 from hexmeter.llm.arc import GZIP_MAGIC, parse_archives, read_exactly, split_http
-from hexmeter.llm.batches import Batches, batches_of, rows_of
 from hexmeter.llm.corpus import save_step
 from hexmeter.operators.joins import lookup_join
 from hexmeter.session import task_slots
 from hexmeter.task_files import create_file, open_file
+from hexmeter.task_rows import Batches, batches_of, rows_of
 
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http; msgtype=response"

@@ -15,7 +15,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, table, tm
     passage, item = prose(200, 100), prose(201, 30)
     # Text that is corrupted on purpose.
     junk = [(number, prose(number, 300).replace(" ", "### ")) for number in range(100, 110)] + ODD_ROWS[:4]
-    copies = [clean[0], (300, clean[1][1]), (301, clean[2][1].replace("w", "W"))]
+    copies = [clean[0], (300, clean[1][1]), (301, clean[2][1].replace("w", "W", 3).replace(" ", "  "))]
     sharing = [(400, f"{prose(400, 300)}a{passage}"), (401, f"{passage}b{prose(401, 300)}")]
     cut = [(doc_id, text.replace(passage, "")) for doc_id, text in sharing]
     leak = [(500, f"{prose(500, 300)} {edited(item, 10, 20)}")]

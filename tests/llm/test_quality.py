@@ -87,8 +87,9 @@ def test_rules_agree_with_the_labels_of_documents_that_were_not_trusted(spark, s
 def test_one_example_gives_the_weights_of_the_update_rule(documents, table):
     training = Training(epochs=1, shards=1, alpha=0.5, beta=1.0, l1=0.1, l2=0.2)
     weights = train_classifier(documents([(1, "word")]), table("doc_id long, label int", (1, 1)), training)
-    # The word and the intercept both have value 1, and so the gradient -0.5.
-    assert weights[weights != 0] == pytest.approx([(0.5 - 0.1) / ((1 + 0.5) / 0.5 + 0.2)] * 2)
+    # The word and its shape have half the hashes each, and the intercept has value 1; the error is one half.
+    gradients = np.array([0.5**0.5, 0.5**0.5, 1]) / 2
+    assert weights[weights != 0] == pytest.approx((gradients - 0.1) / ((1 + gradients) / 0.5 + 0.2))
 
 
 def test_classifier_separates_unseen_texts_under_any_partitioning(documents, table):

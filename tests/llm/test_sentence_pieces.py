@@ -42,9 +42,10 @@ def test_the_best_of_all_segmentations_come_in_order(documents, model, n_best):
         assert {processor.decode(ids) for _, ids in ours} == {text}
 
 
-def test_agrees_with_the_unigram_search_of_the_library(documents, model):
+# The library sums in single precision, which after a character without a piece can't tell other scores apart.
+@pytest.mark.parametrize("text", ["Several words make another sentence with letters", "a𐍈\n"])
+def test_agrees_with_the_unigram_search_of_the_library(documents, model, text):
     processor = SentencePieceProcessor(model_proto=Path(model).read_bytes() + AS_UNIGRAM)
-    text = "Several words make\nanother sentence with a𐍈 letter"
     found = segmentations(encode_pieces(documents([(1, text)]), model, 5)).orderBy("rank").collect()
     assert [row.piece_ids for row in found] == processor.nbest_encode(text, nbest_size=5)
 
