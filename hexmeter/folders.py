@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -46,11 +45,15 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def names_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The names in a folder that match a glob ``pattern``, last first. Each is fetched only when it is asked for."""
-    file_system, path = _resolve(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
-    matches = file_system.globStatus(path) or []
-    return (matches[position].getPath().getName() for position in reversed(range(len(matches))))
+def names_backwards(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that start with a digit, last first; none if it doesn't exist."""
+    file_system, path = _resolve(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + "/[0-9]*")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    if not paths:
+        return []
+    # The paths are fetched in one call, as text in which a comma or a brace follows each.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted((entry[:-1] for entry in listed.split(f"{paths[0].getParent().toString()}/")[1:]), reverse=True)
 
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:

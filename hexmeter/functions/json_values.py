@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reader options that switch off Spark's extensions to the JSON standard.
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def _sealed(text: Column) -> Column:
     """The text in a list ahead of its own hash, which comes out as the second item only if the text was one value.
@@ -21,12 +18,6 @@ def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
 
 
-def is_one_json_value(text: Column) -> Column:
-    """True if the whole text is exactly one JSON value; repeated keys are allowed."""
-    items = F.from_json(_sealed(text), "array<string>", STANDARD_JSON)
-    return F.get(items, 1).eqNullSafe(F.xxhash64(text).cast("string"))
-
-
 def parse_json(text: Column) -> Column:
     """The text as a variant; null if it isn't one JSON value or repeats a key."""
 

@@ -1,4 +1,4 @@
-"""The sizes at which operators change strategy. They affect speed and memory, never results.
+"""The sizes at which operators change strategy. They affect speed and memory, never an exact result.
 
 Each can be set per session, for example ``--conf spark.hexmeter.rowsPerTask=2000000``.
 """
@@ -23,7 +23,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# The rows of one key, tile or tree node that a task takes on; larger groups are split.
+# The rows of one key or tile that a task takes on; larger groups are split.
 ROWS_PER_TASK = Limit("spark.hexmeter.rowsPerTask", 500_000)
 
 # The rows that a counted table may have to be broadcast; larger ones are shuffled.
@@ -32,8 +32,15 @@ BROADCAST_ROWS = Limit("spark.hexmeter.broadcastRows", 1_000_000)
 # The partners that a row may be joined with; among more, it is placed by a search instead.
 PARTNERS_PER_ROW = Limit("spark.hexmeter.partnersPerRow", 64)
 
-# CSV files up to this size are read whole; larger ones are split among tasks.
-WHOLE_FILE_BYTES = Limit("spark.hexmeter.wholeFileBytes", 16 << 20)
+# The rows of a training set per partition. Each partition sends MLlib a histogram of some 20 kB for every tree
+# node, so smaller ones cost more than they spread. Like a seed, this decides which samples a model draws.
+TRAINING_ROWS_PER_TASK = Limit("spark.hexmeter.trainingRowsPerTask", 50_000)
+
+# The bytes of staged files that a task reads; larger CSV files are split.
+SPLIT_BYTES = Limit("spark.hexmeter.splitBytes", 16 << 20)
+
+# The text of a staged file that one row holds, unless a single line or list item is longer.
+PART_BYTES = Limit("spark.hexmeter.partBytes", 256 << 10)
 
 # Input up to this size is a moment's work for one task, so it isn't searched for hot keys.
 SMALL_INPUT_BYTES = Limit("spark.hexmeter.smallInputBytes", 16 << 20)

@@ -15,7 +15,7 @@ from hexmeter.operators.statistics import sum_per_key
 from hexmeter.plans.ingestion import conform, ingest_raw_tables
 from hexmeter.schemas import COUNT_COLUMNS, CSV_FOLDER_TYPES, POI_FOLDER
 from hexmeter.session import checkpoint_and_measure, side_by_side
-from hexmeter.sources.json_files import flatten_pois, parse_once, read_json_files, skipped_files
+from hexmeter.sources.json_files import flatten_pois, read_json_files, skipped_by_reason, skipped_files
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace
 
@@ -43,8 +43,8 @@ def refresh_feature_tables(sources: CellSources, stage: Stage, features: Namespa
 
     Beside them go two reports: the POI files that were skipped, and the categories found with their sizes.
     """
-    files, skipped = parse_once(read_json_files(stage, [POI_FOLDER]))
-    pois = flatten_pois(files)
+    files = read_json_files(stage, [POI_FOLDER])
+    pois, skipped = checkpoint(flatten_pois(files).drop("file_path")), skipped_by_reason(files)
     sizes = {f"{dataset}_features": F.count_if(F.col("dataset") == dataset) for dataset in DATASETS}
     rows, row_counts = checkpoint_and_measure(feature_table(sources, pois).withColumn("refreshed_at", F.now()), **sizes)
     tables = {f"{dataset}_features": rows.where(F.col("dataset") == dataset).drop("dataset") for dataset in DATASETS}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hexmeter.functions.csv_text import field_value
 from hexmeter.schemas import CSV_FOLDER_TYPES, quoted, text_literal
-from hexmeter.session import concurrently
+from hexmeter.session import checkpoint, concurrently
 from hexmeter.sources.csv_files import copy_by_name, in_subfolder, infer_table_types, read_csv_text, rejected_records
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace
@@ -26,9 +26,9 @@ def ingest_raw_tables(
     """Replace one table of ``raw`` per subfolder, with columns and types inferred from all its files.
 
     Records with the wrong number of fields go to the table ``rejected_records``. A subfolder without any header
-    gives an empty table with the standard columns.
+    gives an empty table with the standard columns. Each file is read and split once.
     """
-    text = read_csv_text(stage, subfolders)
+    text = checkpoint(read_csv_text(stage, subfolders))
     types = infer_table_types(text)
 
     def load(table: str) -> DataFrame:

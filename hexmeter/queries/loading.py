@@ -13,7 +13,7 @@ from hexmeter.plans.feature_refresh import load_and_refresh, refresh_feature_tab
 from hexmeter.plans.ingestion import describe_table, ingest_raw_tables
 from hexmeter.queries.workspace import new_namespace, new_stage, write_table
 from hexmeter.schemas import CSV_FOLDER_TYPES, MAP_FOLDER, POI_FOLDER
-from hexmeter.session import scratch_folder, side_by_side
+from hexmeter.session import checkpoint, scratch_folder, side_by_side
 from hexmeter.sources import csv_files, json_files
 from hexmeter.sources.tables import read_table, read_tables
 
@@ -43,7 +43,7 @@ def csv_file_validation(spark: SparkSession, source: str) -> DataFrame:
 
 def csv_copy_by_name(spark: SparkSession, source: str) -> DataFrame:
     """The staged activity files as one table of the declared types, whatever the order and case of their headers."""
-    text = csv_files.read_csv_text(new_stage(spark, source, "summary_hours"), ["summary_hours"])
+    text = checkpoint(csv_files.read_csv_text(new_stage(spark, source, "summary_hours"), ["summary_hours"]))
     accepted = csv_files.copy_by_name(text, CSV_FOLDER_TYPES["summary_hours"], path_column="file_path")
     table, _ = side_by_side(
         spark,
@@ -62,14 +62,14 @@ def raw_table_ingestion(spark: SparkSession, source: str) -> DataFrame:
 def json_document_scan(spark: SparkSession, source: str) -> DataFrame:
     """Store the documents of the staged JSON files, and list them with their key counts beside the rejected files."""
     files = json_files.read_json_files(new_stage(spark, source, POI_FOLDER, MAP_FOLDER), [POI_FOLDER, MAP_FOLDER])
-    return json_files.describe_documents(write_table(json_files.numbered_documents(files), "documents"))
+    return json_files.describe_documents(write_table(files, "documents"))
 
 
 def poi_json_flatten(spark: SparkSession, source: str) -> DataFrame:
     """The staged category-to-coordinates files as a table of POI positions."""
     stage = new_stage(spark, source, POI_FOLDER)
-    files, skipped = json_files.parse_once(json_files.read_json_files(stage, [POI_FOLDER]))
-    log.info("skipped POI files: %s", skipped)
+    files = json_files.read_json_files(stage, [POI_FOLDER])
+    log.info("skipped POI files: %s", json_files.skipped_by_reason(files))
     return write_table(json_files.flatten_pois(files), "pois")
 
 

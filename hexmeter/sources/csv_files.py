@@ -2,72 +2,112 @@
 
 Spark's CSV reader binds columns by position under one header, so these files are read as text and their
 fields are picked by each file's own header. Every non-blank line is a record; one whose number of fields
-differs from its header's is rejected.
+differs from its header's is rejected. Files of all sizes are read the same way, in ranges of bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hexmeter.functions.csv_text import field_value, fitting_types, narrowest_type, split_fields
-from hexmeter.limits import WHOLE_FILE_BYTES
+from hexmeter.limits import PART_BYTES, SPLIT_BYTES
 from hexmeter.operators.columns import computed_once
-from hexmeter.operators.joins import lookup_join
-from hexmeter.schemas import quoted, text_literal
-from hexmeter.session import checkpoint
-from hexmeter.sources.stage import Stage
+from hexmeter.schemas import quoted
+from hexmeter.sources.stage import Stage, decompressed, spread
+from hexmeter.task_files import open_file
+from hexmeter.task_rows import Batches, batches_of, rows_of
 
 REJECTED_SCHEMA = "file_path string, record string, field_count int, header_count int"
 
 # More distinct header names than this mean files without headers, not tables.
 MAX_COLUMNS = 10_000
 
-# A field separator that no text contains, so that the CSV reader hands over whole lines.
-_NO_SEPARATOR = "\x1f\x1e\x1d\x1c"
-
-
-def _small_files(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-    lines = files.select("file_path", F.filter(F.split(text, "[\r\n]+"), lambda line: line.rlike(r"\S")).alias("lines"))
-    header = F.coalesce(split_fields(F.get("lines", 0)), F.array())
-    return lines.select("file_path", header.alias("header"), F.slice("lines", 2, F.size("lines")).alias("lines"))
-
+_LINE_BREAK = re.compile(rb"[\r\n]")
+_BYTE_ORDER_MARK = re.compile(rb"\A\xef\xbb\xbf")
+_BLOCKS = pa.schema({"file_path": pa.string(), "header": pa.binary(), "lines": pa.binary()})
+
+
+def _last_break(data: bytes, before: int) -> int:
+    return max(data.rfind(b"\n", 0, before), data.rfind(b"\r", 0, before))
+
+
+def _blocks(stream: pa.NativeFile, size: int, length: int = sys.maxsize) -> Iterator[bytes]:
+    """The stream up to the first line break from byte ``length`` on, cut before line breaks."""
+    pending = []
+    while data := stream.read(size):
+        if last := _LINE_BREAK.search(data, max(length, 0)):
+            pending.append(data[: last.start()])
+            break
+        length -= len(data)
+        if (cut := _last_break(data, len(data))) >= 0:
+            yield b"".join([*pending, data[:cut]])
+            pending, data = [], data[cut:]
+        pending.append(data)
+    yield b"".join(pending)
+
+
+def _header(stream: pa.NativeFile) -> tuple[bytes | None, int]:
+    """The first line that isn't blank, and the byte at which it ends."""
+    position = 0
+    for block in _blocks(stream, 4096):
+        block = block if position else _BYTE_ORDER_MARK.sub(b"\n\n\n", block)
+        if visible := re.search(rb"\S[^\r\n]*", block):
+            return block[_last_break(block, visible.start()) + 1 : visible.end()], position + visible.end()
+        position += len(block)
+    return None, position
+
+
+def _read_range(location: str, file_path: str, start: int, end: int, size: int) -> Iterator[dict]:
+    """The lines whose preceding break lies from ``start`` up to ``end``. A compressed file is all in its first range."""
+    with open_file(f"{location}/{file_path}") as file:
+        header, header_end = _header(decompressed(file))
+        stream, row = decompressed(file), {"file_path": file_path, "header": header}
+        if not start:
+            yield row | {"lines": b""}
+        if stream is file:
+            length = end - file.seek(max(start, header_end))
+        else:
+            stream.read(header_end)
+            length = 0 if start else sys.maxsize
+        for block in _blocks(stream, size, length):
+            if first := _LINE_BREAK.search(block):
+                yield row | {"lines": block[first.end() :]}
+
+
+def read_csv_files(stage: Stage, files: DataFrame) -> DataFrame:
+    """Listed files split into fields: the input of the other functions here. Every file has at least one row.
+
+    A row has a ``file_path``, its ``header`` fields, and for a block of lines the fields of the ``accepted`` records
+    and the ``rejected`` records.
+    """
+    location, split_bytes, size = stage.folder, SPLIT_BYTES.of(files), PART_BYTES.of(files)
 
-def _large_files(stage: Stage, subfolders: Sequence[str], large: Column) -> DataFrame:
-    def scan(file_format: str, **options: object) -> DataFrame:
-        reader = stage.spark.read.options(recursiveFileLookup=True, **options)
-        lines = reader.load(stage.locations(subfolders), file_format, "value string")
-        placed = lines.select(stage.file_path(), "value", "_metadata.file_size", "_metadata.file_block_start")
-        return placed.withColumnRenamed("file_size", "size_bytes").where(large)
+    def read(batches: Batches) -> Batches:
+        ranges = ((row["file_path"], row["start"], row["start"] + split_bytes) for row in rows_of(batches))
+        return batches_of((block for wanted in ranges for block in _read_range(location, *wanted, size)), _BLOCKS)
 
-    openings = scan("text").where((F.col("file_block_start") == 0) & F.col("value").rlike(r"\S"))
-    first_lines = (
-        openings.withColumn("_order", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("value", "_order").alias("value"))
+    lines = F.filter(F.split(F.col("lines").cast("string"), "[\r\n]+"), lambda line: line.rlike(r"\S"))
+    records = F.transform(lines, lambda line: F.struct(line.alias("record"), split_fields(line).alias("fields")))
+    header = F.coalesce(split_fields(F.make_valid_utf8(F.col("header").cast("string"))), F.array())
+    blocks = spread(files, split=True).mapInArrow(read, from_arrow_schema(_BLOCKS))
+    return computed_once(blocks.select("file_path", header.alias("header"), records.alias("records"))).selectExpr(
+        "file_path",
+        "header",
+        "filter(records.fields, fields -> size(fields) = size(header)) AS accepted",
+        "filter(records, line -> size(line.fields) <> size(header)) AS rejected",
     )
-    headers = checkpoint(first_lines.select("file_path", split_fields(F.col("value")).alias("header")))
-    lines = scan("csv", header=True, sep=_NO_SEPARATOR, quote="").select("file_path", "value")
-    joined = lookup_join(lines, headers, ["file_path"])
-    records = joined.selectExpr("file_path", "coalesce(header, array()) AS header", "array(value) AS lines")
-    return records.union(headers.withColumn("lines", F.array()))
-
 
-def read_csv_text(stage: Stage, subfolders: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
-    """``file_path``, the ``header`` fields and the other ``lines``: the input of the other functions here.
 
-    A small file is read whole and brings its header along. A large one is split among tasks, a line per row.
-    With ``only``, no other files are opened.
-    """
-    listed = ", ".join(["NULL", *map(text_literal, only or ())])
-    wanted = F.lit(True) if only is None else F.expr(f"file_path IN ({listed})")
-    large = F.col("size_bytes") > WHOLE_FILE_BYTES.of(stage.spark)
-    files = stage.whole_files(subfolders).where(wanted)
-    text = _small_files(files.where(~large))
-    return text if files.where(large).isEmpty() else text.unionByName(_large_files(stage, subfolders, wanted & large))
+def read_csv_text(stage: Stage, subfolders: Sequence[str]) -> DataFrame:
+    """:func:`read_csv_files` for all files of some subfolders."""
+    return read_csv_files(stage, stage.files(subfolders))
 
 
 def _folder() -> Column:
@@ -75,7 +115,6 @@ def _folder() -> Column:
 
 
 def in_subfolder(text: DataFrame, subfolder: str) -> DataFrame:
-    """One subfolder's share of the text. The other files aren't opened, and the stage isn't listed again."""
     return text.where(_folder() == subfolder)
 
 
@@ -83,16 +122,10 @@ def _header_names() -> Column:
     return F.expr("transform(header, name -> lower(name))")
 
 
-def _split_lines() -> Column:
-    # Behind a generator the split is made once; as a plain column Spark would repeat it in each filter.
-    return F.transform("lines", lambda line: F.struct(line.alias("record"), split_fields(line).alias("fields")))
-
-
 def rejected_records(text: DataFrame) -> DataFrame:
     """``file_path``, ``record``, ``field_count`` and ``header_count`` of the records that a load leaves out."""
-    records = text.withColumn("header_count", F.size("header")).select("*", F.inline(_split_lines()))
-    counted = records.select("file_path", "record", F.size("fields").alias("field_count"), "header_count")
-    return counted.where("field_count <> header_count")
+    records = text.selectExpr("file_path", "size(header) AS header_count", "inline(rejected)")
+    return records.selectExpr("file_path", "record", "size(fields) AS field_count", "header_count")
 
 
 def copy_by_name(text: DataFrame, types: Mapping[str, str], path_column: str | None = None) -> DataFrame:
@@ -101,11 +134,10 @@ def copy_by_name(text: DataFrame, types: Mapping[str, str], path_column: str | N
     A column that a file lacks is null, as is a value that doesn't fit its type. Other columns are dropped.
     A leading ``path_column`` names each record's file.
     """
-    names = text.select("file_path", "lines", _header_names().alias("names"))
+    names = text.select("file_path", "accepted", _header_names().alias("names"))
     wanted = F.lit([name.lower() for name in types]).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    files = names.select("file_path", "lines", F.size("names").alias("width"), places.alias("places"))
-    accepted = files.select("*", F.inline(_split_lines())).where("size(fields) = width")
+    accepted = names.withColumn("places", places).select("file_path", "places", F.explode("accepted").alias("fields"))
     picked = [f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(types)]
     values = [field_value(F.col(quoted(name)), data_type).alias(name) for name, data_type in types.items()]
     path = [F.col("_file_path").alias(path_column)] if path_column else []
@@ -113,13 +145,18 @@ def copy_by_name(text: DataFrame, types: Mapping[str, str], path_column: str | N
 
 
 def _column_profiles(text: DataFrame) -> DataFrame:
-    """For each file and header field, the types that all its values fit and whether any is null."""
-    records = text.select("file_path", "header", F.inline_outer(_split_lines()))
-    cells = records.selectExpr("*", "size(fields) = size(header) AS accepted", "posexplode(header) AS (position, name)")
-    values = cells.selectExpr("*", "if(accepted, fields[position], NULL) AS value")
-    return values.groupBy("file_path", "position", "name").agg(
-        F.bit_and(fitting_types(F.col("value"))).alias("types"),
-        (F.count_if(F.col("accepted") & field_value(F.col("value")).isNull()) > 0).alias("has_nulls"),
+    """For each file and header field, the types that all its values fit and whether any is null.
+
+    A block's values are reduced within its row, and each distinct one is tested once.
+    """
+    columns = "transform(header, (name, place) -> (name, array_distinct(transform(accepted, f -> f[place])) AS values))"
+    distinct = text.selectExpr("file_path", f"posexplode({columns}) AS (position, field)")
+    tested = computed_once(
+        distinct.select("file_path", "position", "field.name", F.transform("field.values", fitting_types).alias("fits"))
+    )
+    return tested.groupBy("file_path", "position", "name").agg(
+        F.expr("bit_and(aggregate(array_compact(fits), int(NULL), (both, fit) -> nvl(both & fit, fit))) AS types"),
+        F.expr("bool_or(exists(fits, fit -> fit IS NULL)) AS has_nulls"),
     )
 
 
@@ -161,28 +198,26 @@ def infer_table_types(text: DataFrame) -> dict[str, dict[str, str]]:
 
 def validate_files(stage: Stage, expected: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Check each file against the column types ``expected`` of its subfolder, without loading it."""
-    empty = stage.empty_files(list(expected)).selectExpr("file_path", "array() AS header", "array() AS lines")
-    text = read_csv_text(stage, list(expected)).unionByName(empty)
+    text = read_csv_text(stage, list(expected))
     targets = [
         F.when(_folder() == folder, F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values()))))
         for folder, types in expected.items()
     ]
-    files = text.select("file_path", "lines", _header_names().alias("names"), F.coalesce(*targets).alias("target"))
-    files = files.withColumns({"types": F.expr("transform(names, name -> target[name])"), "records": _split_lines()})
+    files = text.withColumns({"names": _header_names(), "target": F.coalesce(*targets)})
+    files = computed_once(files.withColumn("types", F.expr("transform(names, name -> target[name])")))
 
     def misfits(field: Column, data_type: Column) -> Column:
         checked = sorted({data_type for types in expected.values() for data_type in types.values()})
         fits = F.coalesce(*[F.when(data_type == name, field_value(field, name).isNotNull()) for name in checked])
         return F.when(~fits, field_value(field))
 
-    accepted = files.withColumn("accepted", F.expr("filter(records.fields, fields -> size(fields) = size(names))"))
     bad_values = F.flatten(F.transform("accepted", lambda fields: F.zip_with(fields, "types", misfits)))
-    return accepted.groupBy(
+    return files.groupBy(
         "file_path",
         F.expr("array_sort(array_except(map_keys(target), names)) AS missing_columns"),
         F.expr("array_sort(array_except(array_remove(names, ''), map_keys(target))) AS extra_columns"),
     ).agg(
         F.expr("sum(size(accepted)) AS accepted_records"),
-        F.expr("sum(size(lines) - size(accepted)) AS rejected_records"),
+        F.expr("sum(size(rejected)) AS rejected_records"),
         F.sum(F.size(F.array_compact(bad_values))).alias("bad_values"),
     )

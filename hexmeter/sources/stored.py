@@ -9,8 +9,12 @@ writer at a time.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import takewhile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,45 +24,72 @@ from hexmeter import folders
 from hexmeter.operators.ranking import latest_per_key
 from hexmeter.operators.statistics import sum_per_key
 from hexmeter.schemas import ddl, quoted, text_literal
-from hexmeter.session import small_table, unique_name
+from hexmeter.session import is_single_machine, small_table, unique_name
 
-_WHOLE, _PART = "whole", "part"
+_WHOLE, _PART, _MERGED = "whole", "part", "since"
 
 
 def _in_file_name(batch: str) -> str:
     return batch if re.fullmatch(r"\w{0,64}", batch, re.ASCII) else hashlib.sha256(batch.encode()).hexdigest()
 
 
+def _number(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
+def _first_covered(write: str) -> int:
+    """The number of the earliest write that this one stands for."""
+    kind = write.split("-")[1].partition("_")[0]
+    return 0 if kind == _WHOLE else _number(write) if kind == _PART else int(kind.removeprefix(_MERGED))
+
+
 class StoredTable:
-    """A table in ``folder`` that is replaced or appended to. With a ``schema`` it is empty until first written."""
+    """A table in ``folder`` that is replaced or appended to. With a ``schema`` it is empty until first written.
+
+    Every ``compact_after`` appends are merged into one, as are that many such merges, and so on. A row is thus
+    rewritten, and a read opens folders, only a logarithmic number of times.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, compact_after: int = 32
+    ) -> None:
+        self.spark, self.folder, self.compact_after = spark, folder, compact_after
+        self._declared, self._listed = schema, None
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None) -> None:
-        self.spark, self.folder = spark, folder
-        self._declared = schema
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Within this, the table's writes are listed once and then remembered, which its one writer can afford."""
+        outer, self._listed = self._listed, self._newest_writes()
+        try:
+            yield
+        finally:
+            self._listed = outer
 
-    def _newest_writes(self, ending: str = "") -> Iterator[str]:
-        return folders.names_backwards(self.spark, f"{self.folder}/_writes", f"[0-9]*{ending}")
+    def _newest_writes(self) -> list[str]:
+        return folders.names_backwards(self.spark, f"{self.folder}/_writes") if self._listed is None else self._listed
 
     def _current_writes(self) -> list[str]:
-        """The last write of the whole table and those since, newest first."""
+        """The writes that no later one stands for, newest first."""
         current = []
         for name in self._newest_writes():
-            current.append(name)
-            if name.split("-")[1].startswith(_WHOLE):
-                break
+            if not current or _number(name) < _first_covered(current[-1]):
+                current.append(name)
         return current
 
     def _next_number(self) -> int:
-        return int(next(self._newest_writes(), "0").partition("-")[0]) + 1
+        return max(map(_number, self._newest_writes()[:1]), default=0) + 1
 
     def _write(self, rows: DataFrame, kind: str, batch: str = "") -> str:
-        name = f"{self._next_number():010d}-{unique_name(kind)}-{_in_file_name(batch)}"
-        rows.write.parquet(f"{self.folder}/{name}")
-        folders.write_json(self.spark, f"{self.folder}/_writes/{name}", rows.schema.jsonValue())
+        with self.listed_once():
+            name = f"{self._next_number():010d}-{unique_name(kind)}-{_in_file_name(batch)}"
+            rows.write.parquet(f"{self.folder}/{name}")
+            folders.write_json(self.spark, f"{self.folder}/_writes/{name}", rows.schema.jsonValue())
+            self._listed.insert(0, name)
         return f"{self.folder}/{name}"
 
     def has_batch(self, batch: str) -> bool:
-        return any(self._newest_writes(f"-{_in_file_name(batch)}"))
+        ending = f"-{_in_file_name(batch)}"
+        return any(name.endswith(ending) for name in self._newest_writes())
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table; returns the folder that holds them."""
@@ -66,8 +97,21 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``, unless a batch of that name has been added before."""
-        if not (batch and self.has_batch(batch)):
-            self._write(rows, _PART, batch or "")
+        with self.listed_once():
+            if not (batch and self.has_batch(batch)):
+                self._write(rows, _PART, batch or "")
+                self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        def tier(write: str) -> int:
+            return int(math.log(_number(write) - _first_covered(write) + 1, self.compact_after))
+
+        while True:
+            appended = [write for write in self._current_writes() if _first_covered(write)]
+            alike = list(takewhile(lambda write: tier(write) <= tier(appended[0]), appended))
+            if len(alike) < self.compact_after:
+                return
+            self._write(self._read(alike).hint("rebalance"), f"{_MERGED}{_first_covered(alike[-1])}")
 
     def read(self) -> DataFrame:
         return self._read(self._current_writes())
@@ -87,8 +131,8 @@ class StoredTable:
     def retired_folders(self) -> list[str]:
         """The data folders of replaced and of unfinished writes."""
         current = set(self._current_writes())
-        names = folders.names_backwards(self.spark, self.folder, "[0-9]*-*_*-*")
-        return [f"{self.folder}/{name}" for name in names if name not in current]
+        names = folders.names_backwards(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if name not in current and re.match(r"\d+-\w+_\w+-", name)]
 
 
 class KeyedTable(StoredTable):
@@ -107,8 +151,8 @@ class KeyedTable(StoredTable):
         schema: StructType | str | None = None,
         compact_after: int = 32,
     ) -> None:
-        super().__init__(spark, folder, schema)
-        self.keys, self.order, self.compact_after = list(keys), list(order), compact_after
+        super().__init__(spark, folder, schema, compact_after)
+        self.keys, self.order = list(keys), list(order)
 
     def _write(self, rows: DataFrame, kind: str, batch: str = "") -> str:
         return super()._write(rows.withColumn("_write", F.lit(self._next_number())), kind, batch)
@@ -116,6 +160,8 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add or update ``rows``, which hold each key at most once. A named batch is applied only once."""
         self.append(rows, batch)
+
+    def _compact_if_due(self) -> None:
         if len(self._current_writes()) > self.compact_after:
             self.compact()
 
@@ -134,6 +180,14 @@ class SummedTable(KeyedTable):
         return sum_per_key(versions, self.keys, versions.drop(*self.keys, "_write").columns)
 
 
+class LeastTable(KeyedTable):
+    """A keyed table in which every column keeps the least value that was upserted for the key."""
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        values = versions.drop(*self.keys, "_write").columns
+        return versions.groupBy(*self.keys).agg(*[F.min(quoted(name)).alias(name) for name in values])
+
+
 class Namespace:
     """A catalog namespace, created if absent, whose tables are replaced whole.
 
@@ -142,6 +196,9 @@ class Namespace:
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark, self.name = spark, name
+        if not (location or is_single_machine(spark) or spark.catalog.databaseExists(name)):
+            if spark.conf.get("spark.sql.warehouse.dir").rstrip("/") == f"file:{Path('spark-warehouse').absolute()}":
+                raise RuntimeError("set spark.sql.warehouse.dir to a folder that all executors share")
         place = f"LOCATION {text_literal(folders.qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(name)} {place}")
         self.location = dict(spark.sql(f"DESCRIBE NAMESPACE {quoted(name)}").collect())["Location"]

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from hexmeter import folders
 from hexmeter.functions.numeric import clip
 from hexmeter.learning.models import Model
+from hexmeter.limits import ROWS_PER_TASK
 from hexmeter.schemas import ddl, quoted
-from hexmeter.sources.csv_files import REJECTED_SCHEMA, copy_by_name, read_csv_text, rejected_records
-from hexmeter.sources.stage import Stage
+from hexmeter.session import checkpoint, checkpoint_and_count
+from hexmeter.sources.csv_files import REJECTED_SCHEMA, copy_by_name, read_csv_files, rejected_records
+from hexmeter.sources.stage import FILES_SCHEMA, Stage
 from hexmeter.sources.stored import StoredTable
-from hexmeter.streaming.arrivals import FILES_PER_BATCH, each_batch
+from hexmeter.streaming.arrivals import ANY_FILE_AGE, FILES_PER_BATCH, each_batch
+
+
+def announce_new_files(stage: Stage, subfolder: str, notices: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """List the files that ``notices`` doesn't name yet in new Parquet files there, ``files_per_batch`` in each."""
+    folders.create(stage.spark, notices)
+    announced = stage.spark.read.schema(FILES_SCHEMA).parquet(notices)
+    new, count = checkpoint_and_count(stage.files([subfolder]).join(announced, "file_path", "left_anti"))
+    if count:
+        writer = new.repartition(math.ceil(count / ROWS_PER_TASK.of(new))).write
+        writer.option("maxRecordsPerFile", files_per_batch).parquet(notices, mode="append")
 
 
 def stage_load(
@@ -21,17 +35,21 @@ def stage_load(
 ) -> tuple[StoredTable, StoredTable, DataStreamWriter]:
     """Load each CSV file of a subfolder once. Returns the table, the table of rejected records, and the job.
 
-    The stream carries only the names of new files. They are read as in a batch load, so large ones are split.
+    Spark's file stream would overlook names that start with a dot or an underscore, so the job follows the notices
+    in ``<folder>/notices`` instead, and a batch opens only the files of its notice. The files present now are
+    announced here; call :func:`announce_new_files` to hand later ones to a job that keeps running.
     """
     table = StoredTable(stage.spark, f"{folder}/accepted", ddl({"file_path": "string", **types}))
     rejects = StoredTable(stage.spark, f"{folder}/rejected", REJECTED_SCHEMA)
 
     def load(files: DataFrame, batch: str) -> None:
-        text = read_csv_text(stage, [subfolder], only=[file.file_path for file in files.collect()])
+        text = checkpoint(read_csv_files(stage, files))
         rejects.append(rejected_records(text).hint("rebalance"), batch)
         table.append(copy_by_name(text, types, path_column="file_path").hint("rebalance"), batch)
 
-    return table, rejects, each_batch(stage.new_files(subfolder, files_per_batch), table, load)
+    announce_new_files(stage, subfolder, f"{folder}/notices", files_per_batch)
+    reader = stage.spark.readStream.schema(FILES_SCHEMA).options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE)
+    return table, rejects, each_batch(reader.parquet(f"{folder}/notices"), table, load)
 
 
 def scoring(
@@ -43,4 +61,5 @@ def scoring(
     def score(arrived: DataFrame, batch: str) -> None:
         table.append(model.predict(arrived).select(*keep, clip("prediction").alias("prediction")), batch)
 
-    return table, each_batch(rows.selectExpr(*keep, *map(quoted, model.features)), table, score)
+    features = model.with_absent_features(rows).selectExpr(*keep, *map(quoted, model.features))
+    return table, each_batch(features, table, score)

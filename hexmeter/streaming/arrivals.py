@@ -14,13 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hexmeter import folders
 from hexmeter.schemas import SOURCE_TYPES, ddl
-from hexmeter.sources.stage import ANY_FILE_AGE
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
+# By default a file stream overlooks files dated a week before the newest that it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear in ``inbox``, read with the declared schema of the source ``table``."""
@@ -52,11 +54,12 @@ def each_batch(stream: DataFrame, table: StoredTable, write: Callable[[DataFrame
     """
 
     def write_once(rows: DataFrame, number: int) -> None:
-        if table.has_batch(name := f"batch_{number}"):
-            # The batch is repeated after a stop. Its rows are stored, but Spark must still rebuild its state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, name)
+        with table.listed_once():
+            if table.has_batch(name := f"batch_{number}"):
+                # The batch is repeated after a stop. Its rows are stored, but Spark must still rebuild its state.
+                rows.write.format("noop").mode("append").save()
+            else:
+                write(rows, name)
 
     return stream.writeStream.option("checkpointLocation", f"{table.folder}/_progress").foreachBatch(write_once)
 

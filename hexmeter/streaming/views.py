@@ -16,13 +16,22 @@ from hexmeter.features.activity import activity_per_cell, activity_per_week
 from hexmeter.features.distances import distance_name, with_poi_distances
 from hexmeter.features.places import CATEGORY_COLUMNS, category_counts, cell_lookup, with_position
 from hexmeter.features.snapshots import HISTORY_ORDER, latest_rows
+from hexmeter.functions.geo import haversine_km, is_valid_position
+from hexmeter.functions.square_grid import grid_cell, z_order
+from hexmeter.operators.joins import lookup_join
 from hexmeter.schemas import ACTIVITY_COLUMNS, STANDARD_CATEGORIES, ddl, quoted
-from hexmeter.session import checkpoint
-from hexmeter.sources.stored import KeyedTable, SummedTable
+from hexmeter.session import checkpoint, checkpoint_and_measure, scratch_folder
+from hexmeter.sources.stored import KeyedTable, LeastTable, SummedTable
 from hexmeter.streaming.arrivals import each_batch
 
 View = tuple[KeyedTable, DataStreamWriter]
 
+# Levels of the square grid: a tile is at most 20 km wide, and the globe has 1,024 areas.
+_TILE_LEVEL = 11
+_AREA_LEVEL = 5
+
+_ROUNDING_KM = 0.001
+
 
 def activity_view(reports: DataFrame, folder: str) -> View:
     """Each cell's summed activity, its ``report_count`` and its ``last_loaded_at``.
@@ -63,22 +72,46 @@ def place_count_view(places: DataFrame, centres: DataFrame, folder: str) -> View
     return table, each_batch(with_position(places).select("amenity", "shop", "lat", "lon"), table, add_counts)
 
 
+def _cells_by_tile(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells with their ``tile``, stored by ``area``, and per tile one position and the ``radius`` that holds all."""
+    spark, valid = cells.sparkSession, is_valid_position("lat", "lon")
+    squares = {
+        name: F.when(valid, z_order(*grid_cell("lat", "lon", level))).otherwise(-1)
+        for name, level in (("tile", _TILE_LEVEL), ("area", _AREA_LEVEL))
+    }
+    placed, location = cells.withColumns(squares), scratch_folder(spark, "cells")
+    placed.hint("rebalance", "area").write.partitionBy("area").parquet(location)
+    stored = spark.read.schema(placed.schema).parquet(location)
+    spots = stored.groupBy("tile").agg(F.avg("lat").alias("tile_lat"), F.avg("lon").alias("tile_lon"))
+    tiles = lookup_join(stored, spots, ["tile"]).groupBy("area", "tile", "tile_lat", "tile_lon")
+    return stored, checkpoint(tiles.agg(F.max(haversine_km("lat", "lon", "tile_lat", "tile_lon")).alias("radius")))
+
+
 def distance_view(
     pois: DataFrame, cells: DataFrame, folder: str, categories: Sequence[str] = STANDARD_CATEGORIES
 ) -> View:
     """The distance from each of ``cells`` (``hex_id``, ``lat``, ``lon``) to the nearest POI so far, by category.
 
-    A batch searches only its own POIs, and writes only the cells that are new or that one of them is closer to.
+    The view keeps the least distance written, so a batch never reads it. A small second table has the same distances
+    for one position per tile of cells, which bound those of all its cells. A batch searches its own POIs for the
+    tiles, and then reads and writes only the cells of those tiles that a new POI could be closer to.
     """
-    schema = ddl({"hex_id": "string", **dict.fromkeys(map(distance_name, categories), "double")})
-    table, cells = KeyedTable(pois.sparkSession, folder, ["hex_id"], schema=schema), checkpoint(cells)
-    columns = [quoted(distance_name(category)) for category in categories]
+    spark, names = pois.sparkSession, list(map(distance_name, categories))
+    table = LeastTable(spark, folder, ["hex_id"], schema=ddl({"hex_id": "string", **dict.fromkeys(names, "double")}))
+    bounds = LeastTable(spark, f"{folder}/_tiles", ["tile"], schema=ddl({"tile": "long", **dict.fromkeys(names, "double")}))
+    (cells, tiles), columns = _cells_by_tile(cells), list(map(quoted, names))
+    reach = f"2 * radius + {_ROUNDING_KM}D"
+    closer = [f"{name} - ({reach}) < nvl(stored.{name}, double('inf'))" for name in columns]
 
     def shorten(rows: DataFrame, batch: str) -> None:
-        stored = table.read().selectExpr("hex_id", f"struct({', '.join(columns)}) AS stored")
-        both = with_poi_distances(cells, rows, categories).join(stored, "hex_id", "left")
-        shortest = ", ".join(f"least({name}, stored.{name}) AS {name}" for name in columns)
-        merged = both.selectExpr("hex_id", "stored", f"struct({shortest}) AS merged")
-        table.upsert(merged.where("merged IS DISTINCT FROM stored").select("hex_id", "merged.*"), batch)
+        rows, stored = checkpoint(rows), bounds.read().selectExpr("tile", f"struct({', '.join(columns)}) AS stored")
+        measured = with_poi_distances(tiles, rows, categories, "tile_lat", "tile_lon").join(stored, "tile", "left")
+        touched, found = checkpoint_and_measure(
+            measured.where(" OR ".join(["stored IS NULL", *closer])), areas=F.collect_set("area")
+        )
+        near = lookup_join(cells.where(F.col("area").isin(found["areas"])), touched.select("tile"), ["tile"], "inner")
+        table.upsert(with_poi_distances(near, rows, categories).select("hex_id", *columns), batch)
+        # Bounds that a stop leaves behind the view are only looser.
+        bounds.upsert(touched.select("tile", *columns), batch)
 
     return table, each_batch(pois, table, shorten)

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,12 +22,18 @@ TIGHT_LIMITS = {
     limits.ROWS_PER_TASK.setting: 150,
     limits.BROADCAST_ROWS.setting: 3,
     limits.PARTNERS_PER_ROW.setting: 3,
-    limits.WHOLE_FILE_BYTES.setting: 60,
+    limits.SPLIT_BYTES.setting: 20_000,
+    limits.PART_BYTES.setting: 60,
+    limits.TRAINING_ROWS_PER_TASK.setting: 300,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--full-searches", action="store_true", help="compare and tune models with all their trees")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
@@ -40,14 +48,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def source() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_source() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
+
+
+@pytest.fixture
+def reports(caplog: pytest.LogCaptureFixture) -> Callable[[str], Any]:
+    """The values of the one log message that contains a phrase."""
+    caplog.set_level(logging.INFO, "hexmeter")
+
+    def values(phrase: str) -> Any:
+        (record,) = [record for record in caplog.records if phrase in record.msg]
+        return record.args
+
+    return values
 
 
 @pytest.fixture(scope="session")

@@ -34,6 +34,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, failing_rows
     assert len(stored.retired_folders()) == 1
 
 
+def test_appends_are_merged_in_tiers_and_still_count_once(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), compact_after=2)
+    stored.replace(spark.range(100, 101, 1, 1))
+    for number in (0, 1, 2, 0, 3, 4, 1):
+        stored.append(spark.range(number, number + 1, 1, 1), f"batch_{number}")
+    assert_rows(stored.read(), zip([100, 0, 1, 2, 3, 4]))
+    assert len(stored.read().inputFiles()) == 3
+
+
 def test_upserts_go_by_order_and_survive_compaction(spark, table, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], ["time"], compact_after=2)
     batches = [

@@ -16,7 +16,7 @@ from hexmeter.queries.workspace import placed_cells, snapshot_cells
 from hexmeter.schemas import LABELLED_CELL_TYPES, MEASURE_COLUMNS
 from hexmeter.sources.tables import read_table
 from hexmeter.streaming import appends, views
-from hexmeter.streaming.arrivals import catch_up, replay
+from hexmeter.streaming.arrivals import catch_up, read_arrivals, replay
 from tests.compare import assert_rows, assert_table, run_sql, tuples
 
 
@@ -89,13 +89,42 @@ def test_each_staged_file_is_loaded_once(staged, tmp_path, interrupted):
         return appends.stage_load(stage, "train", LABELLED_CELL_TYPES, str(tmp_path / "loaded"), files_per_batch=1)
 
     interrupted(build)
-    staged({"train/c.csv": "cost_of_living\njunk\n"})
+    later = ["train/_b.csv", "train/.c.csv", "train/_2026/d.csv"]
+    staged(dict.fromkeys(later, "cost_of_living\njunk\n"))
     table, rejects, job = build()
     catch_up(job)
-    assert_rows(table.read(), [("train/a.csv", "x", 0.1), ("train/it's b.csv", "x", 0.1), ("train/c.csv", None, None)])
+    first = [("train/a.csv", "x", 0.1), ("train/it's b.csv", "x", 0.1)]
+    assert_rows(table.read(), first + [(name, None, None) for name in later])
     assert_rows(rejects.read(), [("train/a.csv", "y", 1, 2), ("train/it's b.csv", "y", 1, 2)])
 
 
+def test_a_single_poi_leaves_distant_cells_unread(spark, table, source_rows, tmp_path, monkeypatch):
+    cells = table("hex_id string, lat double, lon double", ("near", 0.0, 0.0), ("far", 50.0, 90.0), ("lost", None, None))
+    monkeypatch.setattr(views, "scratch_folder", lambda *_: str(tmp_path / "cells"))
+    (tmp_path / "inbox").mkdir()
+    view, job = views.distance_view(read_arrivals(spark, f"{tmp_path}/inbox", "poi_coordinates"), cells, f"{tmp_path}/view")
+
+    def arrive(*positions):
+        pois = [{"category": "bank", "poi_lat": lat, "poi_lon": lon} for lat, lon in positions]
+        source_rows("poi_coordinates", *pois).write.parquet(f"{tmp_path}/inbox", mode="append")
+        catch_up(job)
+
+    arrive((1.0, 0.0), (50.0, 90.0))
+    # Reading the distant cell again would now fail.
+    area = spark.read.parquet(f"{tmp_path}/cells").where("hex_id = 'far'").first().area
+    next(tmp_path.glob(f"cells/area={area}/*.parquet")).write_bytes(b"spoilt on purpose")
+    arrive((0.0, 0.0))
+    assert_rows(view.read().select("hex_id", "dist_to_bank"), [("near", 0.0), ("far", 0.0), ("lost", None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/view/*-batch_1").select("hex_id"), [("near",)])
+
+
+def test_a_batch_lists_its_table_once(tmp_path, arriving, monkeypatch):
+    listings, list_names = [], folders.names_backwards
+    monkeypatch.setattr(folders, "names_backwards", lambda *where: listings.append(where) or list_names(*where))
+    catch_up(views.latest_features_view(arriving("feature_history"), str(tmp_path / "view"))[1])
+    assert len(listings) == 3
+
+
 def test_a_table_of_many_files_is_replayed_where_it_is(spark, small_source, tmp_path):
     read_table(spark, small_source, "feature_history").repartition(6).write.parquet(
         f"{tmp_path}/feature_history.parquet"
