@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from hexmeter.functions.geo import is_valid_position
 from hexmeter.functions.numeric import row_mean, row_min
 from hexmeter.operators.columns import columns_with_prefix
-from hexmeter.operators.nearest import nearest_site_rows, thin_sites, with_nearest_distances
+from hexmeter.operators.nearest import distances_to_every_group, nearest_site_rows, thin_sites, with_nearest_distances
 from hexmeter.operators.ordered import with_running_totals
 from hexmeter.operators.site_index import EXACT, Search
-from hexmeter.schemas import STANDARD_CATEGORIES, quoted, text_literal
+from hexmeter.schemas import STANDARD_CATEGORIES, quoted
 from hexmeter.session import checkpoint
 
 # The distance, in long tables, to a category without any usable position.
@@ -24,9 +23,6 @@ NO_POI_KM = 999999.0
 DISTANCE_PREFIX = "dist_to_"
 ROUNDED_PREFIX = "dis_to_"
 
-# Bounds the width of a row while it holds its nearest POI of every category.
-CATEGORIES_PER_PASS = 256
-
 
 def _two_decimals(km: str) -> str:
     # Half-even like ``bround``, which goes through a decimal string and would cost more than the search itself.
@@ -65,32 +61,20 @@ def with_distance_summary(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"avg_distance_to_poi": row_mean(distances), "min_distance_to_poi": row_min(distances)})
 
 
-def _category_pages(pois: DataFrame) -> Iterator[list[str]]:
-    """The categories that occur, as many at a time as one pass takes."""
-    remaining = names = pois.select("category").where("category IS NOT NULL").distinct()
-    while True:
-        page = [row.category for row in remaining.orderBy("category").take(CATEGORIES_PER_PASS)]
-        yield page
-        if len(page) < CATEGORIES_PER_PASS:
-            return
-        remaining = names.where(F.col("category") > page[-1])
-
-
 def distances_by_category(
     cells: DataFrame, pois: DataFrame, categories: Sequence[str] | None = None, how: Search = EXACT
 ) -> DataFrame:
     """One row per cell and ``category``, by default every one that occurs, with ``distance_km`` to two decimals."""
-
-    def one_pass(names: Sequence[str]) -> DataFrame:
-        features = ", ".join(text_literal(text) for name in names for text in (name, distance_name(name)))
-        return nearest_site_rows(cells, as_sites(pois), names, how).selectExpr(
-            "hex_id",
-            "`group` AS category",
-            f"cast(map({features}) AS map<string, string>)[`group`] AS feature_name",
-            f"coalesce({_two_decimals('nearest.distance_km')}, {NO_POI_KM}D) AS distance_km",
-        )
-
-    return reduce(DataFrame.union, map(one_pass, _category_pages(pois) if categories is None else [categories]))
+    if categories is None:
+        found = distances_to_every_group(cells, as_sites(pois), how)
+    else:
+        found = nearest_site_rows(cells, as_sites(pois), categories, how).select("*", "nearest.distance_km")
+    return found.selectExpr(
+        "hex_id",
+        "`group` AS category",
+        f"'{DISTANCE_PREFIX}' || replace(lower(`group`), ' ', '_') AS feature_name",
+        f"coalesce({_two_decimals('distance_km')}, {NO_POI_KM}D) AS distance_km",
+    )
 
 
 def near_enough_pois(

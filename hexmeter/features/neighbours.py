@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.functions.hex_ids import CELL_RESOLUTION, cell_parent, is_well_formed
+from hexmeter.functions.hex_ids import CELL_RESOLUTION, cell_parent, cell_resolution, is_well_formed
 from hexmeter.operators.joins import lookup_join
 from hexmeter.operators.lattice import nearest_in_parent
-from hexmeter.session import checkpoint, checkpoint_and_count
+from hexmeter.session import checkpoint
 
 WIDENING_RESOLUTIONS = (7, 6, 5, 4, 3)
 
@@ -22,8 +22,8 @@ def on_lattice(cells: DataFrame, centres: DataFrame) -> DataFrame:
 
 def nearest_neighbours(cells: DataFrame, resolution: int) -> DataFrame:
     """For each of :func:`on_lattice`, its parent ``h_<resolution>`` and the nearest other cell in it, if any."""
-    cells, count = checkpoint_and_count(cells.withColumn("parent", cell_parent("hex_id", resolution)))
-    found = cells.join(nearest_in_parent(cells, cells, count).drop("parent"), "hex_id", "left")
+    cells = checkpoint(cells.withColumn("parent", cell_parent("hex_id", resolution)))
+    found = cells.join(nearest_in_parent(cells, cells).drop("parent"), "hex_id", "left")
     return found.selectExpr("hex_id", f"parent AS h_{resolution}", "nearest_hex_id", "grid_steps")
 
 
@@ -36,16 +36,17 @@ def fill_from_neighbours(
     its smallest parent that has one. Filled cells never donate.
     """
     values = known.drop("hex_id").columns
-    marked = cells.join(known.withColumn("_known", F.lit(True)), "hex_id", "left")
-    marked, count = checkpoint_and_count(marked)
+    marked = checkpoint(cells.join(known.withColumn("_known", F.lit(True)), "hex_id", "left"))
     donors, gaps = marked.where("_known"), marked.where("_known IS NULL").select("hex_id", "grid_i", "grid_j")
     parents = F.explode(F.array(*[cell_parent("hex_id", resolution) for resolution in resolutions]))
+    offers = donors.withColumn("parent", parents)
 
     # The second digit of a parent's id is its resolution, so a cell's greatest parent id is its smallest parent.
-    offers = nearest_in_parent(gaps.withColumn("parent", parents), donors.withColumn("parent", parents), count)
-    chosen = offers.groupBy("hex_id").agg(
-        F.max_by("nearest_hex_id", "parent").alias("donor_hex_id"),
-        F.expr("int(conv(substr(max(parent), 2, 1), 16, 10)) AS found_at_resolution"),
+    served = lookup_join(gaps.withColumn("parent", parents), offers.select("parent").distinct(), ["parent"], "inner")
+    seekers = checkpoint(served.groupBy(*gaps.columns).agg(F.max("parent").alias("parent")))
+    candidates = lookup_join(offers, seekers.select("parent").distinct(), ["parent"], "inner")
+    chosen = nearest_in_parent(seekers, candidates).select(
+        "hex_id", F.col("nearest_hex_id").alias("donor_hex_id"), cell_resolution("parent").alias("found_at_resolution")
     )
     gifts = donors.select(F.col("hex_id").alias("donor_hex_id"), *values)
     filled = lookup_join(checkpoint(gaps.select("hex_id").join(chosen, "hex_id", "left")), gifts, ["donor_hex_id"])

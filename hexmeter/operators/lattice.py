@@ -7,9 +7,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmeter.limits import ROWS_PER_TASK
+from hexmeter.limits import PARTNERS_PER_ROW, ROWS_PER_TASK
 from hexmeter.operators.box_search import build_levels, longest_side, search
-from hexmeter.operators.joins import salt_hot_keys
+from hexmeter.operators.joins import lookup_join, salt_hot_keys
+from hexmeter.session import checkpoint, checkpoint_and_measure, task_slots
+
+_COLUMNS = ("hex_id", "parent", "grid_i", "grid_j")
+
+# With several bundles each, the tasks are loaded evenly.
+_BUNDLES_PER_TASK = 8
 
 # Parents lie this far apart on an axis of their own, more than any two lattice positions can.
 _PARENT_GAP = 2.0**35
@@ -35,28 +41,53 @@ def _search_bundle(seekers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFr
     return found[(nearest >= 0) & (steps < _PARENT_GAP)]
 
 
-def nearest_in_parent(seekers: DataFrame, candidates: DataFrame, cell_count: int) -> DataFrame:
-    """``hex_id``, ``parent``, ``grid_steps`` and ``nearest_hex_id`` of each seeker whose parent offers another cell.
+def _search_crowded(seekers: DataFrame, candidates: DataFrame, cell_count: int) -> DataFrame:
+    """Parents are hashed into bundles, several per task slot, and a task searches a bundle at once.
 
-    Both tables have ``hex_id``, ``parent``, ``grid_i`` and ``grid_j``, and hold a cell once per parent; ties go to
-    the smallest id. Parents are hashed into bundles sized by ``cell_count``, the number of cells in all, and a
-    task searches a bundle at once. A bundle with too many seekers or candidates is cut into shares of each.
+    A bundle with too many seekers or candidates is cut into shares of each.
     """
     rows_per_task = ROWS_PER_TASK.of(seekers)
-    bundles = 4 * cell_count // rows_per_task + 1
+    tasks = max(task_slots(seekers.sparkSession), cell_count // rows_per_task)
+    bundles = _BUNDLES_PER_TASK * tasks
     # Candidates are named once per bundle, so parents of different resolutions go to different bundles.
     bundle = F.concat(F.substring("parent", 1, 2), F.pmod(F.xxhash64("parent"), F.lit(bundles))).alias("_bundle")
     seekers, candidates = (
-        side.select(*[F.col(name).alias(name) for name in ("hex_id", "parent", "grid_i", "grid_j")], bundle)
-        for side in (seekers, candidates)
+        side.select(*[F.col(name).alias(name) for name in _COLUMNS], bundle) for side in (seekers, candidates)
     )
-    keys = ["_bundle"]
-    if cell_count > rows_per_task:
-        candidates, seekers, keys = salt_hot_keys(candidates, seekers, keys, rows_per_task)
-        seekers, candidates, keys = salt_hot_keys(seekers, candidates, keys, rows_per_task)
-    grouped = seekers.groupBy(*keys).cogroup(candidates.groupBy(*keys))
-    found = grouped.applyInPandas(_search_bundle, "hex_id string, parent string, grid_steps int, nearest_hex_id string")
+    candidates, seekers, keys = salt_hot_keys(candidates, seekers, ["_bundle"], rows_per_task)
+    seekers, candidates, keys = salt_hot_keys(seekers, candidates, keys, rows_per_task)
+    # A number of partitions keeps adaptive execution from merging the bundles again.
+    seekers, candidates = (side.repartition(tasks, *keys).groupBy(*keys) for side in (seekers, candidates))
+    schema = "hex_id string, parent string, grid_steps int, nearest_hex_id string"
+    found = seekers.cogroup(candidates).applyInPandas(_search_bundle, schema)
     if keys == ["_bundle"]:
         return found
     best = found.groupBy("hex_id", "parent").agg(F.expr("min((grid_steps, nearest_hex_id)) AS best"))
     return best.select("hex_id", "parent", "best.*")
+
+
+def _compare_few(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    offered = candidates.groupBy("parent").agg(F.expr("collect_list((hex_id AS id, grid_i, grid_j)) AS offered"))
+    across, along = "(bigint(grid_i) - other.grid_i)", "(bigint(grid_j) - other.grid_j)"
+    steps = f"int(greatest(abs({across}), abs({along}), abs({across} - {along})))"
+    others = "filter(offered, other -> other.id <> hex_id)"
+    best = f"array_min(transform({others}, other -> ({steps} AS grid_steps, other.id AS nearest_hex_id)))"
+    paired = lookup_join(seekers, offered, ["parent"], "inner")
+    return paired.selectExpr("hex_id", "parent", f"inline(array_compact(array({best})))")
+
+
+def nearest_in_parent(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``hex_id``, ``parent``, ``grid_steps`` and ``nearest_hex_id`` of each seeker whose parent offers another cell.
+
+    Both tables have ``hex_id``, ``parent``, ``grid_i`` and ``grid_j``, and hold a cell once per parent; ties go to
+    the smallest id. The few candidates of a small parent are compared in the JVM. Only crowded parents, if there are
+    any, are searched with an index.
+    """
+    seekers, candidates = seekers.select(*_COLUMNS), candidates.select(*_COLUMNS)
+    sizes = candidates.groupBy("parent").count().where(F.col("count") > PARTNERS_PER_ROW.of(candidates))
+    crowded, measured = checkpoint_and_measure(sizes, cells=F.sum("count"))
+    if not measured["cells"]:
+        return _compare_few(seekers, candidates)
+    sides = [checkpoint(lookup_join(side, crowded, ["parent"])) for side in (seekers, candidates)]
+    searched = _search_crowded(*[side.where("count IS NOT NULL") for side in sides], measured["cells"])
+    return _compare_few(*[side.where("count IS NULL") for side in sides]).union(searched)

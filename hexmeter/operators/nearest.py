@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -35,6 +35,9 @@ _TILES_PER_TASK = 16
 _PATCHES_PER_TILE = 64
 _DIRECTORY_PATCHES = 500_000
 
+# The groups that a task answers for at once when there may be any number of them.
+_GROUPS_PER_PAGE = 32
+
 # Covers the last digit, in which the JVM's sines and NumPy's may differ, and the ellipsoid's slant within a box.
 _ROUTING_MARGIN = 1.0001
 
@@ -165,6 +168,54 @@ def nearest_site_rows(points: DataFrame, sites: DataFrame, groups: Sequence[str]
     return rows.withColumn("nearest", F.get("nearest", "_index")).drop("_index")
 
 
+def _search_pages(points: DataFrame, sites: DataFrame, pages: int, how: Search) -> DataFrame:
+    """Groups are hashed into pages that a task can index, and each page meets every share of the points."""
+    points, count = checkpoint_and_count(points)
+    slots, kept = task_slots(points.sparkSession), points.drop("lat", "lon")
+    shares = max(math.ceil(slots / pages), math.ceil(count * _GROUPS_PER_PAGE / ROWS_PER_TASK.of(points)))
+    names, keys = kept.columns, ["_page", "_share"]
+
+    def search_page(visitors: pa.Table, page: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(page):
+            return pa.table({})
+        groups = page["group"].combine_chunks().dictionary_encode()
+        index = how.index(page.select(["lat", "lon"]).append_column("_group", groups.indices).drop_null())
+        wanted = np.asarray(visitors["lat"].is_valid())[:, None].repeat(len(groups.dictionary), axis=1)
+        hits = how.nearest(index, visitors["lat"], visitors["lon"], wanted).flatten().flatten() if index else None
+        point, group = np.divmod(np.arange(wanted.size), wanted.shape[1])
+        found = visitors.select(names).take(point).append_column("group", groups.dictionary.take(group))
+        return found.append_column("distance_km", hits[0] if index else pa.nulls(wanted.size, pa.float64()))
+
+    def dealt(rows: DataFrame, own: str, by: Sequence[str], other: str) -> GroupedData:
+        sizes = dict(zip(keys, (pages, shares)))
+        placed = rows.withColumn("lat", F.when(is_valid_position("lat", "lon"), F.col("lat")))
+        numbered = placed.withColumn(own, F.pmod(F.hash(*by), F.lit(sizes[own])))
+        copied = numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
+        return copied.repartition(max(slots, pages * count * _GROUPS_PER_PAGE // ROWS_PER_TASK.of(rows)), *keys).groupBy(*keys)
+
+    schema = StructType([*kept.schema]).add("group", "string").add("distance_km", "double")
+    both = dealt(points, "_share", names, "_page").cogroup(dealt(sites, "_page", ["group"], "_share"))
+    return both.applyInArrow(search_page, schema)
+
+
+def distances_to_every_group(points: DataFrame, sites: DataFrame, how: Search = EXACT) -> DataFrame:
+    """One row per point, without its position, and ``group`` that occurs, with ``distance_km``; null without a site.
+
+    Groups stay a column, so there may be any number. Only those too large for one task are named and tiled, and
+    there can't be more of them than the sites fill tasks.
+    """
+    sites = checkpoint(sites.select("group", "lat", "lon").where("`group` IS NOT NULL").distinct())
+    large = F.col("count") > ROWS_PER_TASK.of(sites)
+    sizes = sites.groupBy("group").count()
+    named, groups, count = sizes.agg(F.collect_list(F.when(large, F.col("group"))), F.count("*"), F.sum(F.when(~large, F.col("count")))).first()
+    pages = max(groups // _GROUPS_PER_PAGE, (count or 0) // ROWS_PER_TASK.of(sites)) + 1
+    found = _search_pages(points, sites.where(~F.col("group").isin(named)), pages, how)
+    if not named:
+        return found
+    tiled = nearest_site_rows(points, sites, named, how).withColumn("distance_km", F.col("nearest.distance_km"))
+    return found.union(tiled.select(*found.columns))
+
+
 def thin_sites(sites: DataFrame, within_km: float) -> DataFrame:
     """Keep one site per group and small cube, so that every dropped site has a kept one ``within_km``."""
     side = 2 * math.sin(within_km / EARTH_RADIUS_KM / 2) / math.sqrt(3)

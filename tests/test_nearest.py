@@ -121,7 +121,7 @@ def test_lattice_search_equals_brute_force(table, any_limits):
         ]
         expected += [(cell, parent, *min(others))] if others else []
     rows = table("hex_id string, parent string, grid_i int, grid_j int", *cells)
-    assert_rows(nearest_in_parent(rows, rows, len(cells)), expected)
+    assert_rows(nearest_in_parent(rows, rows), expected)
 
 
 def test_geodesic_nearest_poi(spark, small_source):
@@ -154,8 +154,25 @@ def test_parent_centre_distance(spark, source):
         )
 
 
-@pytest.mark.parametrize("per_pass", [5, 7])
-def test_many_categories_take_several_passes(spark, source, monkeypatch, per_pass):
-    monkeypatch.setattr(distances, "CATEGORIES_PER_PASS", per_pass)
-    expected = run_sql(geography.NEAREST_POI_BY_CATEGORY_SQL, source)
-    assert_table(geography.nearest_poi_by_category(spark, source), expected)
+def test_crowded_parents_are_spread_over_the_task_slots(spark):
+    cells = spark.range(20_000).selectExpr(
+        "string(id) AS hex_id", "'83' || id % 200 AS parent", "int(id % 997) AS grid_i", "int(id % 89) AS grid_j"
+    )
+    tasks = nearest_in_parent(cells, cells).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks > spark.sparkContext.defaultParallelism / 2
+
+
+def test_two_thousand_categories_take_no_more_jobs_than_twenty(spark, table):
+    cells, jobs = table("hex_id string, lat double, lon double", ("a", 0.0, 0.0), ("b", None, 1.0)), []
+    for count in (20, 2000):
+        pois = spark.range(count).selectExpr("'Kind ' || id AS category", "id / 20 AS poi_lat", "0D AS poi_lon")
+        spark.sparkContext.setJobGroup(f"{count} categories", "")
+        found = tuples(distances.distances_by_category(cells, pois))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} categories")))
+        expected = []
+        for kind in range(count):
+            names, km = (f"Kind {kind}", f"dist_to_kind_{kind}"), round(sphere_km((0, 0), (kind / 20, 0)), 2)
+            expected += [("a", *names, km if kind <= 1800 else 999999.0), ("b", *names, 999999.0)]
+        assert_rows(found, expected)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0]

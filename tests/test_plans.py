@@ -59,3 +59,7 @@ def test_filters_and_columns_reach_the_scan(plan):
 
 def test_extremes_are_cut_down_before_the_shuffle(plan):
     assert len(re.findall("WindowGroupLimit .* Partial", plan("top_and_bottom_cells"))) == 2
+
+
+def test_neighbours_in_small_parents_are_found_in_the_jvm(plan):
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan("nearest_cell_in_parent"))
