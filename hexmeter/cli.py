@@ -13,23 +13,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hexmeter.evaluation.predictions import blend
 from hexmeter.features.cells import CellSources
+from hexmeter.features.regions import REGION_RESOLUTION, parent_id
 from hexmeter.features.store import FeatureStore
 from hexmeter.operators.hex_grid import with_cell_centre
-from hexmeter.plans.external_features import run_external_features
+from hexmeter.plans.external_features import read_landmarks, read_place_counts, run_external_features
 from hexmeter.plans.feature_refresh import load_and_refresh, refresh_feature_tables
 from hexmeter.plans.feature_service import FeatureSetRequest, run_feature_service
-from hexmeter.plans.feature_store_setup import set_up_feature_store
+from hexmeter.plans.feature_store_setup import register_training_view, set_up_feature_store
 from hexmeter.plans.ingestion import ingest_raw_tables
-from hexmeter.plans.model_study import run_model_study
+from hexmeter.plans.model_study import run_model_study, study_own_places
 from hexmeter.plans.scoring import write_submission
-from hexmeter.plans.training_run import run_training
+from hexmeter.plans.training_run import run_training, train_from_view
 from hexmeter.queries.catalog import ready_made_queries
 from hexmeter.queries.workspace import all_cells, placed_cells
 from hexmeter.registry.events import CHAMPION
 from hexmeter.registry.requests import TrainingRequest
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.registry.training_log import TrainingLog
-from hexmeter.schemas import CSV_FOLDER_TYPES
+from hexmeter.schemas import CSV_FOLDER_TYPES, text_literal
 from hexmeter.session import build_session
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace
@@ -44,8 +45,12 @@ def ingest(spark: SparkSession, stage: str, raw: str = "raw") -> None:
 
 
 def cell_grid(spark: SparkSession, source: str, output: str) -> None:
-    """Derive the table hex_cells from the ids of the train and test cells, if they are of the public grid."""
-    with_cell_centre(all_cells(spark, source)).where(F.col("lat").isNotNull()).drop("on_face").write.parquet(output)
+    """Derive the table hex_cells from the ids of the train and test cells, if they are of the public grid.
+
+    It also gets the cells' region-sized parents, from whose centres distances are measured.
+    """
+    ids = all_cells(spark, source).select(F.explode(F.array("hex_id", parent_id(REGION_RESOLUTION))).alias("hex_id"))
+    with_cell_centre(ids.distinct()).where(F.col("lat").isNotNull()).drop("on_face").write.parquet(output)
 
 
 def refresh(spark: SparkSession, source: str, stage: str, features: str = "features") -> None:
@@ -62,9 +67,10 @@ def ingest_and_refresh(
 
 
 def feature_store(spark: SparkSession, source: str, store: str, version: str = "v1") -> None:
-    """Register the cell entity, the three standard views and the training dataset."""
+    """Register the cell entity, the three standard views, the training dataset and the training view."""
     pois = read_table(spark, source, "poi_coordinates")
     set_up_feature_store(FeatureStore(spark, store), CellSources.read(spark, source), pois, version)
+    register_training_view(FeatureStore(spark, store), version)
 
 
 def feature_set(
@@ -100,19 +106,34 @@ def study(spark: SparkSession, source: str, output: str) -> None:
     run_model_study(CellSources.read(spark, source), read_table(spark, source, "poi_coordinates"), output)
 
 
+def study_places(spark: SparkSession, source: str, landmarks: str, counts: str, output: str) -> None:
+    """Run the study on your own CSVs of LANDMARKS and of COUNTS per cell, such as external-features writes."""
+    places = read_landmarks(spark, landmarks), read_place_counts(spark, counts)
+    study_own_places(CellSources.read(spark, source), *places, output)
+
+
 def train(
-    spark: SparkSession, source: str, request: str, registry: str, dataset_version: str | None = None, attempt: str = ""
+    spark: SparkSession,
+    source: str,
+    request: str,
+    registry: str,
+    view_version: str | None = None,
+    dataset_version: str | None = None,
+    attempt: str = "",
 ) -> None:
     """Train, compare, register and log a forest for a JSON REQUEST.
 
-    The request's view is a table of SOURCE or, given a DATASET_VERSION, a dataset of the feature store in SOURCE.
+    The request's view is a table of SOURCE or, given a VIEW_VERSION or a DATASET_VERSION, a view or a dataset of the
+    feature store in SOURCE.
     """
-    asked = TrainingRequest.from_json(request)
-    if dataset_version:
-        view = FeatureStore(spark, source).read_dataset(asked.feature_view_name, dataset_version)
+    asked, records = TrainingRequest.from_json(request), (ModelRegistry(spark, registry), _training_log(spark, registry))
+    if view_version:
+        train_from_view(asked, FeatureStore(spark, source), view_version, *records, attempt)
+    elif dataset_version:
+        dataset = FeatureStore(spark, source).read_dataset(asked.feature_view_name, dataset_version)
+        run_training(asked, dataset, *records, f"dataset {dataset_version.lower()} {attempt}")
     else:
-        view = load_table(spark, source, asked.feature_view_name)
-    run_training(asked, view, ModelRegistry(spark, registry), _training_log(spark, registry), attempt)
+        run_training(asked, load_table(spark, source, asked.feature_view_name), *records, attempt)
 
 
 def promote(spark: SparkSession, registry: str) -> None:
@@ -160,7 +181,13 @@ def follow(
 
 def follow_stage(spark: SparkSession, stage: str, output: str, table: str = "train", every: str | None = None) -> None:
     """Append each CSV file that reaches the stage's folder for TABLE to OUTPUT, once."""
-    _keep_up(appends.stage_load(Stage(spark, stage), table, CSV_FOLDER_TYPES[table], output)[-1], every)
+    *_, job = appends.stage_load(Stage(spark, stage), table, CSV_FOLDER_TYPES[table], output)
+    if not every:
+        catch_up(job)
+        return
+    pause, running = spark.sql(f"SELECT INTERVAL {text_literal(every)}").first()[0], job.start()
+    while not running.awaitTermination(pause.total_seconds()):
+        appends.announce_new_files(Stage(spark, stage), table, f"{output}/notices")
 
 
 def follow_scores(
@@ -171,12 +198,17 @@ def follow_scores(
     _keep_up(appends.scoring(read_arrivals(spark, inbox, "feature_history"), champion, output)[-1], every)
 
 
-def query(spark: SparkSession, name: str, source: str, output: str | None = None) -> None:
-    """Run a ready-made query, and show its first rows or write all of them to a new Parquet folder."""
+def query(spark: SparkSession, name: str, source: str, output: str | None = None, keep_in: str | None = None) -> None:
+    """Run a ready-made query, and show its first rows or write all of them to a new Parquet folder.
+
+    A query that also saves medians, runs or a model puts them in the folder KEEP_IN.
+    """
     known = ready_made_queries()
     if name not in known:
         raise SystemExit(f"unknown query {name!r}; the command 'queries' lists them")
-    result = known[name](spark, source)
+    if keep_in and "output_folder" not in inspect.signature(known[name]).parameters:
+        raise SystemExit(f"the query {name!r} keeps nothing beside its result")
+    result = known[name](spark, source, keep_in) if keep_in else known[name](spark, source)
     if output:
         result.write.parquet(output)
     else:
@@ -203,6 +235,7 @@ JOBS = (
     feature_set,
     external_features,
     study,
+    study_places,
     train,
     promote,
     score,

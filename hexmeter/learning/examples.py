@@ -1,112 +1,42 @@
-"""Rows made ready for tree learners: features as one-byte bins, packed into blocks that shuffle cheaply."""
+"""Labelled rows made ready for MLlib: dealt into folds, with their features filled and assembled once."""
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexmeter.features.cells import labelled
-from hexmeter.learning.learners import DEFAULT_SEED
+from hexmeter.learning.learners import DEFAULT_SEED, Learner
 from hexmeter.learning.splits import FOLDS, HOLDOUT_SHARE, fold_number, is_held_out
-from hexmeter.learning.trees import BINS
-from hexmeter.operators.statistics import feature_values
-from hexmeter.schemas import CELL_KEY, LABEL, quoted
-from hexmeter.session import checkpoint_and_measure
+from hexmeter.limits import TRAINING_ROWS_PER_TASK
+from hexmeter.schemas import CELL_KEY, LABEL, number_literal, quoted
+from hexmeter.session import checkpoint, checkpoint_and_measure
 
 # The fold of the rows that every fit learns from, and that of the rest when there is a single holdout.
 NEVER_HELD_OUT = -1
 HOLDOUT = 0
 
-# Bin edges are chosen among values at least this share apart.
-_EDGE_RESOLUTION = 0.0001
+# MLlib takes only finite values. A missing one lies below all others, so that one split can set it apart.
+_LARGEST, _MISSING = "1e300D", "-1e301D"
 
-_BLOCK_ROWS = 1_000
 
-
-@dataclass(frozen=True)
-class Binning:
-    """Each feature's upper bin ``edges``. A missing value takes its feature's entry in ``fills``, or else bin 0."""
-
-    edges: dict[str, list[float]]
-    fills: dict[str, float | None]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], fills: Mapping[str, float | None] | None = None) -> Binning:
-        """Choose bins of about equal size. A feature with few values gets a bin for each; a constant one goes unused.
-
-        Values are counted in logarithmic buckets, whose number is bounded by the range of a double. Unlike the
-        order-dependent sketch of ``percentile_approx`` this gives the same edges under any partitioning.
-        """
-        bucket = F.expr(f"floor(ln(abs(value)) / {_EDGE_RESOLUTION}D)")
-        buckets = feature_values(rows, features).groupBy("feature", F.signum("value"), bucket)
-        running = buckets.agg(F.max("value").alias("edge"), F.count("*").alias("size")).selectExpr(
-            "feature",
-            "edge",
-            "size",
-            "sum(size) OVER (PARTITION BY feature ORDER BY edge) AS through",
-            f"sum(size) OVER (PARTITION BY feature) / {BINS - 2} AS quota",
-            f"count(*) OVER (PARTITION BY feature) <= {BINS - 2} AS few",
-        )
-        chosen = running.where("few OR floor(through / quota) > floor((through - size) / quota)")
-        listed = chosen.groupBy("feature").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-        edges = dict(listed.where("size(edges) > 1").collect())
-        return cls({name: edges.get(name, []) for name in features}, dict(fills or {}))
-
-    @property
-    def row_type(self) -> np.dtype:
-        """A packed row: its number, a hash of its key, its label, what boosting has fitted of that, and its bins."""
-        return np.dtype(
-            [("row", "i8"), ("draw", "u8"), ("label", "f8"), ("fitted", "i4"), ("bins", "u1", (len(self.edges),))]
-        )
-
-    def pack(self, rows: DataFrame) -> DataFrame:
-        """Turn rows with ``_row``, ``_draw``, ``_label`` and ``_fold`` into numbered blocks of one fold each."""
-        narrow = rows.select("_row", "_draw", "_label", "_fold", self.feature_array().alias("features"))
-        return narrow.mapInArrow(self._pack_batches, "fold int, serial bigint, block binary")
-
-    def feature_array(self) -> Column:
-        return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in self.edges)})")
-
-    def bins(self, features: pa.ListArray) -> np.ndarray:
-        """In a task: the features-by-rows bins of a batch of :meth:`feature_array`."""
-        values = np.asarray(features.flatten()).reshape(-1, len(self.edges)).T
-        bins = np.zeros(values.shape, np.uint8)
-        for position, (name, edges) in enumerate(self.edges.items()):
-            if edges:
-                filled = np.where(np.isnan(values[position]), np.array(self.fills.get(name), float), values[position])
-                bins[position] = np.where(np.isnan(filled), 0, np.searchsorted(edges, filled) + 1)
-        return bins
-
-    def _packed_rows(self, batch: pa.RecordBatch) -> np.ndarray:
-        packed = np.zeros(len(batch), self.row_type)
-        for name in ("row", "draw", "label"):
-            packed[name] = np.asarray(batch[f"_{name}"])
-        packed["bins"] = self.bins(batch["features"]).T
-        return packed
-
-    def _pack_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Serials start at the partition's number, so that dealing blocks out by them is even.
-        serials = itertools.count(TaskContext.get().partitionId())
-        for batch in batches:
-            packed, folds = self._packed_rows(batch), np.asarray(batch["_fold"])
-            for fold in np.unique(folds):
-                rows = packed[folds == fold]
-                for block in np.array_split(rows, math.ceil(len(rows) / _BLOCK_ROWS)):
-                    yield pa.record_batch({"fold": [fold], "serial": [next(serials)], "block": [block.tobytes()]})
-
-    def unpack(self, blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of some blocks, and their bins as a features-by-rows array."""
-        rows = np.frombuffer(bytearray().join(blocks), self.row_type)
-        return rows, np.ascontiguousarray(rows["bins"].T)
+def feature_stages(features: Sequence[str], fills: Mapping[str, float | None]) -> list[Transformer]:
+    """The pipeline stages that add the vector ``_features``. A missing value takes its entry in ``fills``, if any."""
+    names, values = [f"_feature_{position}" for position in range(len(features))], []
+    for feature, name in zip(features, names):
+        value = f"nanvl(double({quoted(feature)}), NULL)"
+        fill = f"coalesce({number_literal(fills.get(feature))}, {_MISSING})"
+        values.append(f"if({value} IS NULL, {fill}, greatest(least({value}, {_LARGEST}), -{_LARGEST})) AS {name}")
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(values)} FROM __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="_features"),
+    ]
 
 
 class Labels(NamedTuple):
@@ -118,10 +48,10 @@ class Labels(NamedTuple):
 
 
 class Examples:
-    """The labelled ``rows`` of a table, kept and binned once for any number of fits.
+    """The labelled ``rows`` of a table, kept and assembled once for any number of fits.
 
-    Each row is in a fold, and a fit learns from all folds but one. Bins come from the rows that are never held
-    out, if there are any. No label plays a part in them.
+    Each row is in a fold, and a fit learns from all folds but one. MLlib draws its samples by partition and place,
+    so the rows are partitioned and sorted by cell: a model then doesn't depend on how its input was laid out.
     """
 
     def __init__(
@@ -135,11 +65,10 @@ class Examples:
     ) -> None:
         if not features or label in features:
             raise ValueError("a model needs at least one feature, and its label can't be one")
-        self.features, self.label = list(features), label
+        self.features, self.label, self.fills = list(features), label, dict(fills or {})
         added = {
             "_fold": F.lit(NEVER_HELD_OUT) if fold is None else fold,
             "_row": F.monotonically_increasing_id(),
-            "_draw": F.xxhash64(*CELL_KEY),
             "_label": F.col(quoted(label)).cast("double"),
         }
         by_fold = {str(number): f"if(_fold = {number}, _label, NULL)" for number in range(NEVER_HELD_OUT, folds)}
@@ -151,8 +80,10 @@ class Examples:
             raise ValueError("there are no labelled rows to learn from")
         if not all(math.isfinite(labels.high - labels.low) for labels in self.labels.values()):
             raise ValueError("labels must be finite")
-        seen = self.rows_of(NEVER_HELD_OUT) if NEVER_HELD_OUT in self.labels else self.rows
-        self.binning = Binning.fit(seen, features, fills)
+        dealt = self.numbered.repartition(math.ceil(self.count() / TRAINING_ROWS_PER_TASK.of(table)), *CELL_KEY)
+        ordered = dealt.sortWithinPartitions(*CELL_KEY, "_label", F.xxhash64(*map(quoted, features)))
+        assembled = PipelineModel(feature_stages(features, self.fills)).transform(ordered)
+        self.vectors = checkpoint(assembled.select(*added, "_features"))
 
     @classmethod
     def with_holdout(
@@ -185,5 +116,17 @@ class Examples:
     def rows_of(self, fold: int) -> DataFrame:
         return self.numbered.where(f"_fold = {fold}").selectExpr(*map(quoted, self.rows.columns))
 
-    def blocks(self) -> DataFrame:
-        return self.binning.pack(self.numbered)
+    def labels_without(self, held_out: int | None) -> Labels:
+        """The labels that a fit without one fold learns from."""
+        kept = [labels for number, labels in self.labels.items() if number != held_out]
+        if not kept:
+            raise ValueError("every labelled row is held out, so none is left to learn from")
+        return Labels(*(summarise(values) for summarise, values in zip((sum, min, max), zip(*kept))))
+
+    def fit(self, part: Learner, held_out: int | None) -> Transformer:
+        """MLlib's model for one of a learner's parts, fitted on the examples outside fold ``held_out``."""
+        labels, estimator = self.labels_without(held_out), part.estimator()
+        if labels.low == labels.high:
+            # Rounding would pass for a gain, and the trees would split on it.
+            estimator.setMaxDepth(0)
+        return estimator.fit(self.vectors.where(~F.col("_fold").eqNullSafe(held_out)))

@@ -6,12 +6,23 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
 log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 42
 
-# Node numbers double with every level and must fit 64 bits.
-DEEPEST_LEVEL = 60
+# MLlib grows no deeper trees.
+DEEPEST_LEVEL = 30
+
+# A forest is fitted as groves of this many trees, side by side. Forests that differ only in size share their groves.
+GROVE_TREES = 25
+
+# MLlib adds a partition's number to the seed, so the seeds of groves lie far apart.
+_SEED_STEP = 1_000_003
+
+# The histograms that one task of one fit holds at a time.
+_HISTOGRAM_MB = 32
 
 # The four parameters that a training request or a registered version gives a forest.
 FOREST_DEFAULTS = {"n_estimators": 150, "max_depth": 20, "min_samples_split": 5, "min_samples_leaf": 2}
@@ -23,8 +34,8 @@ class Learner:
     """A random forest or, if ``boosted``, gradient-boosted trees for squared error.
 
     Each tree of a forest sees a bootstrap sample of the rows. Each boosted tree sees the share ``subsample``
-    and is shrunk by ``learning_rate``. ``column_share`` of the features are eligible in a tree. ``max_leaves``
-    keeps only a tree's best splits, and a split must lower the summed squared error by more than ``min_gain``.
+    and is shrunk by ``learning_rate``. ``column_share`` of the features are eligible at a split. MLlib has nothing
+    like ``min_samples_split``, ``max_leaves`` or ``min_gain``: they are kept on record and reported as not honoured.
     """
 
     boosted: bool = False
@@ -48,23 +59,54 @@ class Learner:
         for name in ("learning_rate", "subsample", "column_share"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1, not {getattr(self, name)!r}")
-        if self.max_depth > DEEPEST_LEVEL:
-            raise ValueError(f"max_depth can't exceed {DEEPEST_LEVEL}")
         if self.min_gain < 0:
             raise ValueError("min_gain can't be negative")
 
-    @property
-    def divisor(self) -> int:
-        """A forest averages its trees, and a booster adds them."""
-        return 1 if self.boosted else self.n_estimators
+    def unhonoured(self) -> dict[str, object]:
+        """The settings that MLlib can't honour and that the other settings don't imply."""
+        matters = {
+            "max_depth": self.max_depth > DEEPEST_LEVEL,
+            "min_samples_split": self.min_samples_split > 2 * self.min_samples_leaf,
+            "max_leaves": self.max_leaves is not None and self.max_leaves.bit_length() <= self.max_depth,
+            "min_gain": self.min_gain > 0,
+        }
+        return {name: getattr(self, name) for name, missed in matters.items() if missed}
+
+    def parts(self) -> dict[Learner, float]:
+        """What MLlib is to fit, each with its share of a prediction. Equal parts give equal models."""
+        if missed := self.unhonoured():
+            log.warning("the learner can't honour %s", missed)
+        depth = min(self.max_depth, DEEPEST_LEVEL)
+        plain = replace(self, max_depth=depth, min_samples_split=2, max_leaves=None, min_gain=0.0)
+        step, parts = self.n_estimators if self.boosted else GROVE_TREES, {}
+        for first in range(0, self.n_estimators, step):
+            trees, seed = min(step, self.n_estimators - first), (self.seed + first * _SEED_STEP) % (1 << 63)
+            parts[replace(plain, n_estimators=trees, seed=seed)] = trees / self.n_estimators
+        return parts
+
+    def estimator(self) -> GBTRegressor | RandomForestRegressor:
+        """MLlib's learner for one of the :meth:`parts`, from ``_features`` to ``_label``."""
+        common = {
+            "featuresCol": "_features",
+            "labelCol": "_label",
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.min_samples_leaf,
+            "featureSubsetStrategy": "all" if self.column_share == 1 else str(self.column_share),
+            "maxMemoryInMB": _HISTOGRAM_MB,
+            "seed": self.seed,
+        }
+        if self.boosted:
+            return GBTRegressor(
+                maxIter=self.n_estimators, stepSize=self.learning_rate, subsamplingRate=self.subsample, **common
+            )
+        # Without the cache of node ids, every pass would send the deep trees to every task.
+        return RandomForestRegressor(numTrees=self.n_estimators, cacheNodeIds=True, **common)
 
     def with_params(self, params: Mapping[str, object]) -> Learner:
-        """A copy with other settings. Those that can't be honoured are reported, never dropped silently."""
+        """A copy with other settings. Those that this kind of learner lacks are reported, never dropped silently."""
         unused = {"boosted"} if self.boosted else {"boosted", "learning_rate", "subsample"}
         known = {field.name for field in fields(self)} - unused
         honoured = {name: value for name, value in params.items() if name in known}
-        if isinstance(honoured.get("max_depth"), int):
-            honoured["max_depth"] = min(honoured["max_depth"], DEEPEST_LEVEL)
         if honoured != params:
             log.warning("the learner can't honour all of %s and uses %s", dict(params), honoured)
         return replace(self, **honoured)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexmeter.features.activity import activity_per_cell
-from hexmeter.features.cells import CellSources, with_centres
+from hexmeter.features.cells import CellSources, labelled, with_centres
 from hexmeter.features.distances import with_poi_distances
 from hexmeter.features.store import FeatureStore
 from hexmeter.operators.columns import without_nan
-from hexmeter.schemas import COUNT_COLUMNS, LABEL
+from hexmeter.schemas import COUNT_COLUMNS, LABEL, quoted
 from hexmeter.session import concurrently
 
 CELL_ENTITY = "hex_entity"
@@ -17,6 +18,7 @@ DISTANCE_VIEW = "hex_distance_features"
 HOURLY_VIEW = "hex_hourly_features"
 COUNT_VIEW = "hex_poi_count_features"
 TRAINING_DATASET = "train_ds"
+TRAINING_VIEW = "training_features"
 
 VIEW_DESCRIPTIONS = {
     DISTANCE_VIEW: "The cell's centre and its kilometres to the nearest POI of each standard category",
@@ -43,3 +45,11 @@ def set_up_feature_store(store: FeatureStore, sources: CellSources, pois: DataFr
     concurrently(store.spark, register, views)
     spine = without_nan(sources.train.select("hex_id", LABEL))
     return store.generate_dataset(TRAINING_DATASET, version, spine, [(name, version) for name in views], [LABEL])
+
+
+def register_training_view(store: FeatureStore, version: str = "v1") -> DataFrame:
+    """Register a version of the training dataset as a view: one row per labelled cell, with its mean label."""
+    dataset = labelled(store.read_dataset(TRAINING_DATASET, version))
+    columns = [(F.avg if name == LABEL else F.max)(quoted(name)).alias(name) for name in dataset.drop("hex_id").columns]
+    description = "The cell's mean label with the features of the three standard views"
+    return store.register_view(TRAINING_VIEW, version, CELL_ENTITY, dataset.groupBy("hex_id").agg(*columns), description)

@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
+import fnmatch
 import json
 import logging
 import math
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
+from hexmeter import folders
 from hexmeter.evaluation.metrics import overall_metrics
-from hexmeter.features.distances import distance_name
+from hexmeter.features.distances import DISTANCE_PREFIX
 from hexmeter.features.snapshots import snapshot
+from hexmeter.features.store import FeatureStore
 from hexmeter.learning.examples import HOLDOUT, NEVER_HELD_OUT, Examples
-from hexmeter.learning.learners import FOREST_GRID, RANDOM_FOREST, Learner
+from hexmeter.learning.learners import FOREST_DEFAULTS, FOREST_GRID, RANDOM_FOREST, Learner
 from hexmeter.learning.models import Model
 from hexmeter.learning.splits import FOLDS
-from hexmeter.learning.tuning import DEFAULT_SCORING, grid_search
-from hexmeter.operators.columns import lower_case_columns, numeric_columns, require_column
+from hexmeter.learning.tuning import DEFAULT_SCORING, Run, grid_search, run_records
+from hexmeter.operators.columns import drop_columns, lower_case_columns, numeric_columns, require_column
 from hexmeter.registry.comparison import compare_metrics
 from hexmeter.registry.requests import TrainingRequest
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.registry.training_log import TrainingLog
-from hexmeter.schemas import STANDARD_CATEGORIES
 from hexmeter.session import side_by_side, small_table
+from hexmeter.sources.tables import time_stamp
 
 log = logging.getLogger(__name__)
 
-# Numeric columns that identify or locate a cell and are kept out of the features.
-INFORMATIONAL_COLUMNS = ("row_id", "lat", "lon", *map(distance_name, STANDARD_CATEGORIES))
+# Patterns of the numeric columns that identify or locate a cell and are kept out of the features.
+INFORMATIONAL_COLUMNS = ("row_id", "lat", "lon", f"{DISTANCE_PREFIX}*")
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class TrainingRun:
     """What a run trained and how it did; ``decision`` is the result of :func:`compare_metrics`."""
 
     uuid: str
+    run_name: str
     version_name: str
     champion_version: str | None
     learner: Learner
@@ -47,8 +51,14 @@ class TrainingRun:
     labelled_rows: int
     holdout_rows: int
     metrics: dict[str, float | None]
+    champion_metrics: dict[str, float]
     decision: dict[str, Any]
     seconds: float
+    reused: bool = False
+
+
+def _version_name(run_id: uuid.UUID) -> str:
+    return f"v_{run_id.hex[:12]}"
 
 
 def _filled_fields(champion: Row | None, name: str) -> dict[str, float]:
@@ -69,27 +79,16 @@ def _choose_learner(request: TrainingRequest, champion: Row | None, examples: Ex
     return learner.with_params(grid_search(folded, learner, tuning["grid"], tuning["scoring"])[0].params)
 
 
-def run_training(
-    request: TrainingRequest,
-    view: DataFrame,
-    registry: ModelRegistry,
-    training_log: TrainingLog,
-    attempt: str = "",
-    comment: str = "scheduled training run",
-    informational: Sequence[str] = INFORMATIONAL_COLUMNS,
+def _train(
+    request: TrainingRequest, view: DataFrame, registry: ModelRegistry, run_id: uuid.UUID, informational: Sequence[str]
 ) -> TrainingRun:
-    """Train on ``view`` as of the request's snapshot date. The champion alias is left as it is.
-
-    A run is identified by its request and ``attempt``. Started again after a stop, it reuses the model if that was
-    saved, and registers and logs it once. Give another ``attempt`` to train the same request anew.
-    """
-    spark, started = view.sparkSession, time.monotonic()
-    run_id = uuid.uuid5(uuid.NAMESPACE_OID, request.to_json() + attempt)
-    version_name = f"v_{run_id.hex[:12]}"
+    """Fit, save, score and compare the model, without registering or logging anything."""
+    spark, started, version_name = view.sparkSession, time.monotonic(), _version_name(run_id)
     view = lower_case_columns(view)
     target = require_column(view, request.target_column)
     cells = snapshot(view, request.snapshot_date) if "refreshed_at" in view.columns else view
-    features = numeric_columns(cells, excluding=[target, *informational])
+    left_out = [name for pattern in informational for name in fnmatch.filter(cells.columns, pattern)]
+    features = numeric_columns(drop_columns(cells, [target, *left_out]))
 
     def find_champion() -> tuple[str | None, Row | None]:
         version = registry.alias_target(request.model_name)
@@ -105,36 +104,87 @@ def run_training(
         model = Model.load(spark, folder)
     else:
         model = Model.train(examples, _choose_learner(request, champion, examples), held_out=HOLDOUT)
+        model.save(folder)
     metrics = overall_metrics(model.predict(examples.rows_of(HOLDOUT)), target)
     champion_metrics = _filled_fields(champion, "metrics")
-    decision = compare_metrics(spark, metrics, champion_metrics)
-
-    registry.register(model, request.model_name, version_name, metrics)
-    if request.tags:
-        registry.set_tags(request.model_name, request.tags)
-    entry = {
-        "uuid": str(run_id),
-        "model_name": request.model_name,
-        "version_name": version_name,
-        "metrics": json.dumps(metrics),
-        "training_parameters": request.to_json(),
-        "champion_version_name": champion_version,
-        "champion_metrics": json.dumps(champion_metrics),
-        "comparison_metrics": json.dumps(decision),
-        "potential_challenger_promoted": json.dumps(decision["promote"]),
-        "comment": comment,
-    }
-    training_log.append(small_table(spark, [entry.values()], ", ".join(f"{name} string" for name in entry)))
-    log.info("registered %s %s with %s; promote: %s", request.model_name, version_name, metrics, decision["promote"])
     return TrainingRun(
         uuid=str(run_id),
+        run_name=f"{request.model_name}_{time_stamp()}",
         version_name=version_name,
         champion_version=champion_version,
         learner=model.learner,
-        features=features,
+        features=model.features,
         labelled_rows=examples.count(),
         holdout_rows=examples.count(HOLDOUT),
         metrics=metrics,
-        decision=decision,
+        champion_metrics=champion_metrics,
+        decision=compare_metrics(spark, metrics, champion_metrics),
         seconds=time.monotonic() - started,
     )
+
+
+def _publish(run: TrainingRun, request: TrainingRequest, registry: ModelRegistry, log_to: TrainingLog, comment: str) -> None:
+    """Track, register and log a run. Each step happens once however often it is repeated, and the log entry is last."""
+    tracked = Run(0, {name: getattr(run.learner, name) for name in FOREST_DEFAULTS}, run.metrics)
+    side_by_side(
+        registry.spark,
+        lambda: registry.runs.append(run_records(registry.spark, request.model_name, {run.run_name: tracked}), run.uuid),
+        lambda: registry.register_saved(run.learner, request.model_name, run.version_name, run.metrics),
+    )
+    if request.tags:
+        registry.set_tags(request.model_name, request.tags)
+    entry = {
+        "uuid": run.uuid,
+        "model_name": request.model_name,
+        "version_name": run.version_name,
+        "metrics": json.dumps(run.metrics),
+        "training_parameters": request.to_json(),
+        "champion_version_name": run.champion_version,
+        "champion_metrics": json.dumps(run.champion_metrics),
+        "comparison_metrics": json.dumps(run.decision),
+        "potential_challenger_promoted": json.dumps(run.decision["promote"]),
+        "comment": comment,
+    }
+    log_to.append(small_table(registry.spark, [entry.values()], ", ".join(f"{name} string" for name in entry)))
+
+
+def run_training(
+    request: TrainingRequest,
+    view: DataFrame,
+    registry: ModelRegistry,
+    training_log: TrainingLog,
+    attempt: str = "",
+    comment: str = "scheduled training run",
+    informational: Sequence[str] = INFORMATIONAL_COLUMNS,
+) -> TrainingRun:
+    """Train on ``view`` as of the request's snapshot date. The champion alias is left as it is.
+
+    A run is identified by its request and ``attempt``. Started again after a stop, it carries on from what it had
+    saved, and is tracked, registered and logged once. A finished run is returned as it was stored, marked ``reused``,
+    whatever has since arrived in ``view``; give another ``attempt`` to train the same request anew.
+    """
+    spark, run_id = view.sparkSession, uuid.uuid5(uuid.NAMESPACE_OID, request.to_json() + attempt)
+    outcome = f"{registry.model_folder(request.model_name, _version_name(run_id))}/run.json"
+    if not (resumed := folders.exists(spark, outcome)):
+        folders.write_json(spark, outcome, asdict(_train(request, view, registry, run_id, informational)))
+    stored = folders.read_json(spark, outcome)
+    run = TrainingRun(**stored | {"learner": Learner(**stored["learner"])})
+    if resumed and training_log.has_entry(run.uuid):
+        log.warning("run %s had already finished, so nothing was trained; give another attempt to train anew", run.uuid)
+        return replace(run, reused=True)
+    _publish(run, request, registry, training_log, comment)
+    log.info("registered %s as %s with %s: %s", run.run_name, run.version_name, run.metrics, run.decision)
+    return run
+
+
+def train_from_view(
+    request: TrainingRequest,
+    store: FeatureStore,
+    version: str,
+    registry: ModelRegistry,
+    training_log: TrainingLog,
+    attempt: str = "",
+) -> TrainingRun:
+    """:func:`run_training` on a stored ``version`` of the request's feature view. Each version is a run of its own."""
+    view, comment = store.read_view(request.feature_view_name, version), f"{request.feature_view_name} {version}"
+    return run_training(request, view, registry, training_log, f"view {version.lower()} {attempt}", comment)

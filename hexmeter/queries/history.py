@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hexmeter import folders
@@ -16,6 +18,8 @@ from hexmeter.schemas import LABEL, MEASURE_COLUMNS, SOURCE_TYPES
 from hexmeter.session import checkpoint, scratch_folder
 from hexmeter.sources.tables import load_table, read_table
 
+log = logging.getLogger(__name__)
+
 HISTORY_WITHOUT_NAN_SQL = "SELECT {} FROM feature_history".format(
     ", ".join(
         f"if(isnan({name}), NULL, {name}) AS {name}" if data_type == "double" else name
@@ -77,12 +81,17 @@ NULL_PROFILE_SQL = f"""
 """
 
 
-def median_imputation(spark: SparkSession, source: str) -> DataFrame:
-    """The snapshot with its gaps filled by the exact medians of the labelled cells, which are kept for scoring."""
+def median_imputation(spark: SparkSession, source: str, output_folder: str | None = None) -> DataFrame:
+    """The snapshot with its gaps filled by the exact medians of the labelled cells, which are kept for scoring.
+
+    ``output_folder``, by default a new one in the shared folder, gets them as ``medians.json``.
+    """
     dataset = f"if({LABEL} IS NULL, 'test', 'train') AS dataset"
     cells = checkpoint(feature_snapshot(spark, source).selectExpr("hex_id", dataset, LABEL, *MEASURE_COLUMNS))
     medians = exact_medians(cells.where("dataset = 'train'"), MEASURE_COLUMNS)
-    folders.write_json(spark, f"{scratch_folder(spark, 'imputation')}/medians.json", medians)
+    kept = f"{output_folder or scratch_folder(spark, 'imputation')}/medians.json"
+    folders.write_json(spark, kept, medians)
+    log.info("the medians are in %s", kept)
     return fill_missing(cells, medians)
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmeter.evaluation.metrics import METRICS, overall_metrics, regression_metrics, summarise_folds
-from hexmeter.features.cells import CellSources, distinct_cells, labelled
+from hexmeter.features.cells import CellSources, labelled
+from hexmeter.features.distances import ROUNDED_PREFIX
+from hexmeter.features.places import LANDMARK_GROUPS
+from hexmeter.features.store import FeatureStore
 from hexmeter.learning import tuning, validation
 from hexmeter.learning.examples import HOLDOUT, Examples
 from hexmeter.learning.learners import (
@@ -23,15 +27,17 @@ from hexmeter.learning.learners import (
 from hexmeter.learning.models import Model
 from hexmeter.learning.splits import fold_number, is_held_out, split_name
 from hexmeter.operators.quantiles import exact_medians
-from hexmeter.plans.model_study import run_model_study
+from hexmeter.plans.external_features import read_landmarks, read_place_counts, run_external_features
+from hexmeter.plans.feature_store_setup import TRAINING_VIEW, register_training_view, set_up_feature_store
+from hexmeter.plans.model_study import Study, run_model_study, study_own_places
 from hexmeter.plans.scoring import rescore, write_submission
-from hexmeter.plans.training_run import run_training
-from hexmeter.queries.workspace import SNAPSHOT_DATE, saved_and_loaded, snapshot_cells
+from hexmeter.plans.training_run import run_training, train_from_view
+from hexmeter.queries.workspace import SNAPSHOT_DATE, feature_snapshot, new_stage, saved_and_loaded, snapshot_cells
 from hexmeter.registry.events import CHAMPION
 from hexmeter.registry.requests import TrainingRequest
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.registry.training_log import TrainingLog
-from hexmeter.schemas import LABEL, MEASURE_COLUMNS
+from hexmeter.schemas import LABEL, MAP_FOLDER, MEASURE_COLUMNS
 from hexmeter.session import checkpoint, checkpoint_and_count, scratch_folder, side_by_side, small_table
 from hexmeter.sources.stored import StoredTable
 from hexmeter.sources.tables import read_table
@@ -40,6 +46,7 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "cost_model"
 LEADING_FEATURES = 15
+ABSENT_FEATURES = ("work_h3", "bank")
 
 
 def holdout_split(spark: SparkSession, source: str) -> DataFrame:
@@ -106,15 +113,19 @@ def forest_grid_search(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def boosted_random_search(spark: SparkSession, source: str) -> DataFrame:
-    """Try twenty settings of gradient boosting against a holdout, log every run, and refit the best on all cells."""
-    name = "gradient_boosting"
+def boosted_random_search(spark: SparkSession, source: str, output_folder: str | None = None) -> DataFrame:
+    """Try twenty settings of gradient boosting against a holdout, log every run, and refit the best on all cells.
+
+    ``output_folder``, by default a new one in the shared folder, gets the table ``runs`` and the ``model``.
+    """
+    name, output_folder = "gradient_boosting", output_folder or scratch_folder(spark, "search")
     examples = Examples.with_holdout(snapshot_cells(spark, source), MEASURE_COLUMNS)
     learner = Learner(boosted=True)
     runs = tuning.random_search(examples, learner, SEARCH_SPACES[name])
     best = tuning.best_run(runs)
-    StoredTable(spark, scratch_folder(spark, "runs")).append(tuning.run_records(spark, MODEL_NAME, name, runs))
-    Model.train(examples, learner.with_params(best.params)).save(scratch_folder(spark, "model"))
+    StoredTable(spark, f"{output_folder}/runs").append(tuning.search_records(spark, MODEL_NAME, name, runs))
+    Model.train(examples, learner.with_params(best.params)).save(f"{output_folder}/model")
+    log.info("the runs and the model refitted with %s are in %s", best.params, output_folder)
     sizes = examples.count(), examples.count(HOLDOUT)
     rows = [
         (run.number, *run.params.values(), *sizes, *map((run.metrics or {}).get, METRICS), run is best) for run in runs
@@ -126,14 +137,31 @@ def boosted_random_search(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def champion_batch_scoring(spark: SparkSession, source: str) -> DataFrame:
-    """Register a forest on all labelled cells as champion, load it by that alias, and score the unlabelled cells."""
-    cells = checkpoint(snapshot_cells(spark, source))
+def _champion_and_unlabelled(spark: SparkSession, source: str) -> tuple[Model, DataFrame]:
+    """A forest on all labelled cells with their medians, loaded by its champion alias, and the cells to score."""
+    cells = checkpoint(feature_snapshot(spark, source))
     examples = Examples(cells, MEASURE_COLUMNS, fills=exact_medians(labelled(cells), MEASURE_COLUMNS))
     registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
     registry.set_alias(MODEL_NAME, CHAMPION, registry.register(Model.train(examples, RANDOM_FOREST), MODEL_NAME))
-    champion = registry.load(MODEL_NAME, CHAMPION)
-    return write_submission(champion, cells.where(F.isnull(LABEL)), scratch_folder(spark, "scores"), MODEL_NAME).cells
+    return registry.load(MODEL_NAME, CHAMPION), cells.where(F.isnull(LABEL))
+
+
+def champion_batch_scoring(spark: SparkSession, source: str) -> DataFrame:
+    """Register a forest on all labelled cells as champion, load it by that alias, and score the unlabelled cells."""
+    return write_submission(*_champion_and_unlabelled(spark, source), scratch_folder(spark, "scores"), MODEL_NAME).cells
+
+
+def absent_feature_scoring(spark: SparkSession, source: str) -> DataFrame:
+    """The unlabelled cells scored with all their columns, and without two that then take the training medians."""
+    champion, cells = _champion_and_unlabelled(spark, source)
+    tables = {"complete": cells, "partial": cells.select(*reversed(cells.drop(*ABSENT_FEATURES).columns))}
+    folder = scratch_folder(spark, "scores")
+
+    def score(name: str) -> DataFrame:
+        scored = write_submission(champion, tables[name], folder, name, shown=ABSENT_FEATURES).cells
+        return scored.select(F.lit(name).alias("input_table"), "*")
+
+    return DataFrame.union(*map(score, tables))
 
 
 def champion_rescoring(spark: SparkSession, source: str) -> DataFrame:
@@ -149,15 +177,17 @@ def champion_rescoring(spark: SparkSession, source: str) -> DataFrame:
     return examples.rows.select("hex_id", LABEL, split_name(is_held_out())).join(predictions, "hex_id", "left")
 
 
+def _model_records(spark: SparkSession, source: str) -> tuple[ModelRegistry, TrainingLog]:
+    """A new registry with the source's events, and a new, empty training log."""
+    registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
+    registry.record(read_table(spark, source, "registry_events"))
+    return registry, TrainingLog(spark, scratch_folder(spark, "training_log"))
+
+
 def scheduled_training_run(spark: SparkSession, source: str) -> DataFrame:
     """The weekly run for the cost model, on copies of the registry's events and of the training log."""
-    registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
-    training_log = TrainingLog(spark, scratch_folder(spark, "training_log"))
-    side_by_side(
-        spark,
-        lambda: registry.record(read_table(spark, source, "registry_events")),
-        lambda: training_log.append(read_table(spark, source, "model_training_log")),
-    )
+    registry, training_log = _model_records(spark, source)
+    training_log.append(read_table(spark, source, "model_training_log"))
     request = TrainingRequest(SNAPSHOT_DATE, MODEL_NAME, feature_view_name="feature_history", target_column=LABEL)
     run = run_training(request, read_table(spark, source, request.feature_view_name), registry, training_log)
     row = (
@@ -178,14 +208,47 @@ def scheduled_training_run(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, [row], schema)
 
 
+def feature_view_training_run(spark: SparkSession, source: str) -> DataFrame:
+    """The weekly run on the first of two stored versions of a view: its rows, their predictions, and the tracked run."""
+    store, sources = FeatureStore(spark, scratch_folder(spark, "store")), CellSources.read(spark, source)
+    early = replace(sources, activity=sources.activity.where(F.col("loaded_at") <= SNAPSHOT_DATE))
+    for version, tables in {"v1": early, "v2": sources}.items():
+        set_up_feature_store(store, tables, read_table(spark, source, "poi_coordinates"), version)
+        register_training_view(store, version)
+    registry, training_log = _model_records(spark, source)
+    request = TrainingRequest(SNAPSHOT_DATE, MODEL_NAME, feature_view_name=TRAINING_VIEW, target_column=LABEL)
+    run = train_from_view(request, store, "v1", registry, training_log)
+
+    tracked = registry.runs.read().where(F.col("run_name") == run.run_name).first()
+    view = store.read_view(TRAINING_VIEW, "v1").select("*", split_name(is_held_out()))
+    predicted = registry.load(MODEL_NAME, run.version_name).predict(view)
+    params = {name: F.lit(tracked.params.toPython()[name]) for name in FOREST_DEFAULTS}
+    return predicted.withColumns(params | {name: F.lit(tracked.metrics[name]).cast("double") for name in METRICS})
+
+
+def _study_cells(study: Study, *shown: Column | str) -> DataFrame:
+    """Each labelled train cell and each test cell once, with some of its features and the winner's prediction."""
+    rows = study.engineered.where(f"hex_id IS NOT NULL AND (dataset = 'test' OR {LABEL} IS NOT NULL)")
+    held_out = study.holdout.selectExpr("'train' AS dataset", "hex_id", "true AS held_out", "prediction").distinct()
+    predictions = held_out.union(study.submission.cells.selectExpr("'test'", "hex_id", "false", LABEL))
+    cells = rows.select("dataset", "hex_id", *shown).distinct().join(predictions, ["dataset", "hex_id"], "left")
+    return cells.fillna({"held_out": False}).withColumn("model", F.lit(study.winner))
+
+
 def cost_model_submission(spark: SparkSession, source: str) -> DataFrame:
     """The whole model study: the winner's predictions for the held-out train cells and for every test cell."""
-    sources = CellSources.read(spark, source)
-    study = run_model_study(sources, read_table(spark, source, "poi_coordinates"), scratch_folder(spark, "study"))
-    held_out = study.holdout.select("hex_id", "prediction").distinct()
-    train = distinct_cells(labelled(sources.train)).join(held_out, "hex_id", "left")
-    return (
-        train.selectExpr("'train' AS dataset", "hex_id", "prediction IS NOT NULL AS held_out", "prediction")
-        .union(study.submission.cells.selectExpr("'test'", "hex_id", "false", LABEL))
-        .withColumn("model", F.lit(study.winner))
-    )
+    sources, pois = CellSources.read(spark, source), read_table(spark, source, "poi_coordinates")
+    return _study_cells(run_model_study(sources, pois, scratch_folder(spark, "study")))
+
+
+def map_extract_cost_study(spark: SparkSession, source: str) -> DataFrame:
+    """The model study on the landmarks and place counts of the staged map extracts, with each cell's own features."""
+    sources, folder = CellSources.read(spark, source), scratch_folder(spark, "study")
+    written = run_external_features(new_stage(spark, source, MAP_FOLDER), sources.centres, sources.train, folder)
+    counts = read_place_counts(spark, written.counts_csv)
+    study = study_own_places(sources, read_landmarks(spark, written.landmarks_csv), counts, folder)
+    distances = [
+        name if name in study.engineered.columns else F.lit(None).cast("double").alias(name)
+        for name in (ROUNDED_PREFIX + group for group in LANDMARK_GROUPS)
+    ]
+    return _study_cells(study, *distances, *counts.drop("hex_id").columns, "missing_external", "total_poi")

@@ -53,6 +53,9 @@ class TrainingLog:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def has_entry(self, uuid: str) -> bool:
+        return not self.read().where(F.col("uuid") == uuid).isEmpty()
+
     def scores(self) -> DataFrame:
         """Each entry with its own scores, its champion's RMSE and its requested ``test_size`` as plain columns."""
         fields = {name: ("metrics", name) for name in METRICS}

@@ -11,6 +11,7 @@ import pytest
 
 from hexmeter.cli import main
 from hexmeter.features.cells import CellSources
+from hexmeter.features.regions import parent_centre_distances
 from hexmeter.learning.learners import Learner
 from hexmeter.plans.external_features import run_external_features
 from hexmeter.plans.feature_refresh import load_and_refresh
@@ -121,6 +122,8 @@ def test_from_uploads_to_scores_on_the_command_line(spark, small_source, namespa
     request = {"snapshot_date": "2026-03-04T00:00:00", "model_name": "m", "feature_view_name": "train_ds"}
     request |= {"target_column": "cost_of_living", "hyperparameters": {"n_estimators": 3}}
     run("train", source=store, dataset_version="v1", request=json.dumps(request), registry=registry)
+    from_view = json.dumps(request | {"feature_view_name": "training_features", "model_name": "other"})
+    run("train", source=store, view_version="v1", request=from_view, registry=registry)
     run("promote", registry=registry)
     run("score", source=features, table="test_features", registry=registry, model="m", output=tmp_path / "scores")
     scores = spark.read.csv(f"{tmp_path}/scores/*", header=True)
@@ -133,6 +136,7 @@ def test_the_smaller_jobs_on_the_command_line(spark, small_source, namespace, tm
     stage, features = new_stage(spark, small_source).folder, namespace().name
     run("cell-grid", source=small_source, output=tmp_path / "grid")
     assert spark.read.parquet(f"{tmp_path}/grid").dtypes == read_table(spark, small_source, "hex_cells").dtypes
+    assert parent_centre_distances(spark.read.parquet(f"{tmp_path}/grid")).selectExpr("every(nvl(distance_km < 90, false))").first()[0]
     run("feature-set", source=small_source, table="poi_counts", output="banks", columns="bank,ATM", features=features)
     assert spark.table(f"{features}.banks").columns == ["bank", "atm", "created_at"]
     run("external-features", source=small_source, stage=stage, output=tmp_path / "csv", centres="")

@@ -2,19 +2,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hexmeter.evaluation.metrics import overall_metrics
-from hexmeter.learning import trees
 from hexmeter.learning.examples import HOLDOUT, Examples
-from hexmeter.learning.learners import Learner
+from hexmeter.learning.learners import FOREST_GRID, RANDOM_FOREST, Learner
 from hexmeter.learning.models import Model
 from hexmeter.learning.splits import fold_number, is_held_out
 from hexmeter.learning.tuning import best_run, combinations, random_search
 from hexmeter.learning.validation import held_out_predictions
-from hexmeter.limits import BROADCAST_ROWS, ROWS_PER_TASK
 from hexmeter.session import checkpoint
 from tests.compare import assert_rows, tuples
 
@@ -41,44 +38,26 @@ def predictions(model, rows):
     return dict(tuples(model.predict(rows).select("hex_id", "prediction")))
 
 
-def squared_error(weight, target):
-    return (weight * (target - np.average(target, weights=weight)) ** 2).sum()
-
-
-def test_every_split_is_the_best_possible():
-    chance = np.random.default_rng(1)
-    bins, weight = chance.integers(0, 12, (3, 200)), chance.integers(0, 3, 200)
-    target = chance.integers(0, 1 << 24, 200)
-    learner = Learner(max_depth=6, min_samples_split=9, min_samples_leaf=3)
-    tree, members = trees.grow(bins, weight, target, learner), {trees.ROOT: weight > 0}
-    for position, node in enumerate(tree):
-        rows = members[node["id"]]
-        sides = [(rows & (column <= cut), rows & (column > cut)) for column in bins for cut in range(12)]
-        errors = [
-            sum(squared_error(weight[side], target[side]) for side in pair)
-            for pair in sides
-            if min(map(sum, pair)) >= 3
-        ]
-        assert (node["rows"], node["value"]) == (rows.sum(), round(np.average(target[rows], weights=weight[rows])))
-        assert (node["feature"] != trees.LEAF) == bool(errors and rows.sum() >= 9 and node["id"] < 64)
-        if node["feature"] == trees.LEAF:
-            assert set(trees.descend(tree, bins)[rows]) == {position}
-        else:
-            chosen = members[2 * node["id"]], members[2 * node["id"] + 1] = sides[12 * node["feature"] + node["cut"]]
-            assert sum(squared_error(weight[side], target[side]) for side in chosen) == pytest.approx(min(errors))
-            assert node["gain"] == pytest.approx(squared_error(weight[rows], target[rows]) - min(errors))
-    assert (trees.keep_best_splits(tree, 7)["feature"] == trees.LEAF).sum() == 7
+@pytest.mark.parametrize("learner", [FOREST, BOOSTER], ids=["forest", "booster"])
+def test_a_fit_is_accurate_and_does_not_depend_on_the_layout_of_its_input(cells, any_limits, learner):
+    model = Model.train(Examples.with_holdout(cells, FEATURES), learner, HOLDOUT)
+    assert overall_metrics(model.predict(cells.where(is_held_out())))["r2_score"] > 0.85
+    again = Model.train(Examples.with_holdout(cells.repartition(4), FEATURES), learner, HOLDOUT)
+    assert predictions(again, cells) == pytest.approx(predictions(model, cells))
 
 
 @pytest.mark.parametrize("learner", [FOREST, BOOSTER], ids=["forest", "booster"])
-def test_a_distributed_fit_grows_the_very_same_trees(cells, configure, learner):
-    whole = Model.train(Examples.with_holdout(cells, FEATURES), learner, HOLDOUT)
-    expected = predictions(whole, cells)
-    assert overall_metrics(whole.predict(cells.where(is_held_out())))["r2_score"] > 0.85
-    configure({ROWS_PER_TASK.setting: 70, BROADCAST_ROWS.setting: 0})
-    spread = Model.train(Examples.with_holdout(cells.repartition(4), FEATURES), learner, HOLDOUT)
-    assert_rows(spread.ensemble.trees, tuples(whole.ensemble.trees))
-    assert predictions(spread, cells) == expected
+@pytest.mark.parametrize("feature", ["1e6D + step", "if(step > 0.5, 1, NULL)", "if(step > 0.5, double('inf'), -1e308D)"])
+def test_offset_one_or_null_and_infinite_features_are_learnt(cells, learner, feature):
+    rows = cells.selectExpr("hex_id", f"{feature} AS `the feature`", "double(step > 0.5 IS TRUE) AS cost_of_living")
+    model = Model.train(Examples.with_holdout(rows, ["the feature"]), learner, HOLDOUT)
+    assert overall_metrics(model.predict(rows.where(is_held_out())))["r2_score"] > 0.9
+
+
+def test_an_outlying_label_does_not_flatten_the_other_predictions(cells):
+    rows = cells.withColumn("cost_of_living", F.expr("if(hex_id = '1', 1e8D, cost_of_living)"))
+    predicted = Model.train(Examples(rows, FEATURES), FOREST).predict(cells)
+    assert predicted.where("abs(prediction - cost_of_living) < 0.1").count() > 0.9 * cells.count()
 
 
 @pytest.mark.parametrize("learner", [FOREST, BOOSTER], ids=["forest", "booster"])
@@ -89,9 +68,9 @@ def test_a_folds_labels_never_affect_its_predictions(cells, learner):
     assert before == after
 
 
-def test_smaller_ensembles_read_off_a_large_one_equal_their_own_fits(cells):
+def test_learners_that_share_parts_predict_like_their_own_fits(cells):
     examples = Examples.with_holdout(cells, FEATURES)
-    space = {"n_estimators": (2, 5), "max_depth": (2, 9), "min_samples_split": (2, 40)}
+    space = {"n_estimators": (25, 27), "max_depth": (3,), "min_samples_split": (2, 40)}
     learners = [*map(FOREST.with_params, combinations(space)), BOOSTER, replace(BOOSTER, n_estimators=3)]
     shared = checkpoint(held_out_predictions(examples, learners))
     for number, learner in enumerate(learners):
@@ -99,12 +78,19 @@ def test_smaller_ensembles_read_off_a_large_one_equal_their_own_fits(cells):
         assert dict(tuples(shared.where(f"candidate = {number}").select("hex_id", "prediction"))) == alone
 
 
-def test_a_saved_model_keeps_its_features_and_fills(spark, cells, tmp_path, any_limits):
+def test_the_whole_grid_takes_the_trees_of_twelve_forests():
+    learners = [RANDOM_FOREST.with_params(params) for params in combinations(FOREST_GRID)]
+    assert all(sum(part.n_estimators for part in learner.parts()) == learner.n_estimators for learner in learners)
+    assert sum(part.n_estimators for part in {part for learner in learners for part in learner.parts()}) == 12 * 200
+
+
+def test_a_saved_model_keeps_its_features_and_fills(spark, cells, tmp_path):
     model = Model.train(Examples(cells, FEATURES, fills={"step": 0.9, "absent": None}), FOREST)
     model.save(str(tmp_path))
     loaded = Model.load(spark, str(tmp_path))
     assert (loaded.learner, loaded.features) == (FOREST, FEATURES)
     assert predictions(loaded, cells.drop("cost_of_living")) == predictions(model, cells.fillna(0.9, "step"))
+    assert predictions(loaded, cells.drop("step", "absent")) == predictions(model, cells.withColumn("step", F.lit(0.9)))
     assert loaded.predict(cells.limit(0)).count() == 0
     with pytest.raises(FileExistsError):
         model.save(str(tmp_path))
@@ -130,8 +116,10 @@ def test_a_failed_run_does_not_stop_the_search(cells):
 
 
 def test_settings_that_cannot_be_honoured_are_reported(caplog):
-    assert FOREST.with_params({"max_depth": 99, "learning_rate": 0.5, "n_jobs": -1}) == replace(FOREST, max_depth=60)
-    assert all(name in caplog.text for name in ("max_depth", "learning_rate", "n_jobs"))
+    learner = FOREST.with_params({"max_depth": 99, "learning_rate": 0.5, "n_jobs": -1, "max_leaves": 9})
+    assert [part.estimator().getMaxDepth() for part in learner.parts()] == [30]
+    assert all(name in caplog.text for name in ("max_depth", "learning_rate", "n_jobs", "max_leaves", "min_samples_split"))
+    assert Learner(max_depth=3, max_leaves=8, min_samples_split=4, min_samples_leaf=2).unhonoured() == {}
 
 
 def test_splits_are_fair_repeatable_and_independent(spark):

@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 
 import pytest
 
+from hexmeter.features.store import FeatureStore
 from hexmeter.learning.learners import RANDOM_FOREST
-from hexmeter.plans.training_run import run_training
+from hexmeter.plans.training_run import run_training, train_from_view
 from hexmeter.registry.comparison import compare_metrics, promotion_decisions
 from hexmeter.registry.requests import TrainingRequest, validate_requests
 from hexmeter.registry.store import ModelRegistry
@@ -145,7 +146,42 @@ def test_a_restarted_run_is_registered_and_logged_once(train, registry, training
         stopped.delattr(TrainingLog, "append")
         train()
     assert train().metrics == train().metrics
-    assert (registry.events().count(), training_log.read().count()) == (1, 1)
+    assert (registry.events().count(), registry.runs.read().count(), training_log.read().count()) == (1, 1, 1)
+
+
+def test_a_finished_run_is_returned_as_stored_even_after_late_rows(spark, small_source, registry, training_log):
+    history = read_table(spark, small_source, "feature_history")
+    first = run_training(REQUEST, history.where("row_id % 2 = 0"), registry, training_log)
+    assert not first.reused and run_training(REQUEST, history, registry, training_log) == replace(first, reused=True)
+    anew = run_training(REQUEST, history, registry, training_log, attempt="with late rows")
+    assert anew.labelled_rows > first.labelled_rows
+    assert_rows(training_log.scores().select("uuid", "rmse"), [(run.uuid, run.metrics["rmse"]) for run in (first, anew)])
+    tracked = registry.runs.read().selectExpr("run_name", "variant_get(params, '$.n_estimators', 'int')", "metrics.rmse")
+    assert_rows(tracked, [(run.run_name, 4, run.metrics["rmse"]) for run in (first, anew)])
+
+
+def test_training_reads_a_view_by_name_and_version(spark, tmp_path, registry, training_log):
+    store, request = FeatureStore(spark, str(tmp_path / "store")), replace(REQUEST, feature_view_name="cells")
+    store.register_entity("cell", ["hex_id"])
+    cells = spark.range(90).selectExpr("string(id) hex_id", "id / 90 cost_of_living", "id size", "id lat", "id dist_to_zoo")
+    for version, rows in {"v1": cells.where("size < 50"), "v2": cells, "empty": cells.limit(0)}.items():
+        store.register_view("cells", version, "cell", rows)
+    runs = [train_from_view(request, store, version, registry, training_log) for version in ("v1", "v2")]
+    assert [(run.labelled_rows, run.features) for run in runs] == [(50, ["size"]), (90, ["size"])]
+    for version, refusal in (("v3", LookupError), ("empty", ValueError)):
+        with pytest.raises(refusal):
+            train_from_view(request, store, version, registry, training_log)
+
+
+def test_lookup_ignores_alias_events_without_a_version(registry, source_rows):
+    events = [
+        {"kind": "version", "version_name": "v1"},
+        {"kind": "alias", "attr_name": "champion", "version_name": "v1"},
+        {"kind": "alias", "attr_name": "champion"},
+    ]
+    dated = [event | {"model_name": "m", "event_id": day, "created_at": on(day)} for day, event in enumerate(events, 1)]
+    registry.record(source_rows("registry_events", *dated))
+    assert registry.lookup("m", "champion").version_name == "v1" and registry.alias_target("m") is None
 
 
 def test_tuning_picks_from_the_grid(train):

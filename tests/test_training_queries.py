@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 
-from hexmeter.learning.learners import CANDIDATES, FOREST_DEFAULTS
-from hexmeter.queries import history, model_records, streams, training
+from hexmeter.learning.learners import CANDIDATES, FOREST_DEFAULTS, Learner
+from hexmeter.learning.models import Model
+from hexmeter.queries import cell_features, history, loading, model_records, streams, training
 from hexmeter.schemas import LABEL, MEASURE_COLUMNS
+from hexmeter.sources.stored import StoredTable
 from tests.compare import run_sql
 
 
@@ -29,6 +34,19 @@ def run(spark, source):
     return by_key
 
 
+@pytest.fixture
+def fewer_trees(request, monkeypatch):
+    """Unless ``--full-searches`` is given, fit a 25th of the trees, in larger steps: a full search takes minutes."""
+    estimator = Learner.estimator
+
+    def smaller(part):
+        trees = max(part.n_estimators // 25, 1)
+        return estimator(replace(part, n_estimators=trees, learning_rate=min(3 * part.learning_rate, 1)))
+
+    if not request.config.getoption("--full-searches"):
+        monkeypatch.setattr(Learner, "estimator", smaller)
+
+
 def relative_rmse(actual, predicted):
     return np.sqrt(((actual - predicted) ** 2).mean(skipna=False)) / actual.std()
 
@@ -42,10 +60,12 @@ def test_holdout_fits(run, labels, query):
     assert relative_rmse(holdout[LABEL], holdout.prediction) < 0.8
 
 
-def test_out_of_fold_predictions(run, labels):
+def test_out_of_fold_predictions(run, labels, reports):
     cells = run(training.out_of_fold_predictions, "hex_id")
     assert cells[LABEL].equals(labels) and cells.fold.value_counts(normalize=True).between(0.15, 0.25).all()
     assert relative_rmse(labels, cells.prediction) < 0.8
+    errors, reported = np.sqrt(((labels - cells.prediction) ** 2).groupby(cells.fold).mean()), reports("over the folds")
+    assert (reported["rmse"], reported["rmse_std"]) == pytest.approx((errors.mean(), errors.std(ddof=0)))
 
 
 def test_feature_importance(run):
@@ -55,7 +75,7 @@ def test_feature_importance(run):
     assert np.allclose(ranked.importance.cumsum(), ranked.cumulative_share)
 
 
-def test_model_comparison(run, labels):
+def test_model_comparison(run, labels, fewer_trees):
     models = run(training.model_comparison, "model_rank")
     assert set(models.model) == set(CANDIDATES) and set(models.labelled_rows) == {len(labels)}
     assert models.rmse.is_monotonic_increasing and (models.r2_score > 0.35).all()
@@ -64,17 +84,21 @@ def test_model_comparison(run, labels):
     assert np.allclose([folds.mean(axis=1), folds.std(axis=1)], [models.rmse, models.rmse_std])
 
 
-def test_forest_grid_search(run, labels):
+def test_forest_grid_search(run, labels, fewer_trees, reports):
     grid = run(training.forest_grid_search, *FOREST_DEFAULTS)
     assert len(grid) == 108 and list(grid.index[grid.is_best]) == [grid.mean_mse.idxmin()]
     assert np.allclose(np.stack(grid.fold_mse).mean(axis=1), grid.mean_mse)
     assert grid.mean_mse.min() < 0.65 * labels.var()
+    assert tuple(reports("cells set aside")[0].values()) == grid.mean_mse.idxmin()
 
 
-def test_boosted_random_search(run):
-    runs = run(training.boosted_random_search, "n_estimators", "learning_rate", "max_depth", "min_samples_split")
+def test_boosted_random_search(run, spark, tmp_path, fewer_trees):
+    search = partial(training.boosted_random_search, output_folder=str(tmp_path))
+    runs = run(search, "n_estimators", "learning_rate", "max_depth", "min_samples_split")
     assert sorted(runs.run_number) == list(range(20)) and (runs.mae <= runs.rmse).all()
     assert list(runs.index[runs.is_best]) == [runs.r2_score.idxmax()] and runs.r2_score.max() > 0.35
+    assert StoredTable(spark, f"{tmp_path}/runs").read().count() == 20
+    assert Model.load(spark, f"{tmp_path}/model").learner.max_depth == runs.r2_score.idxmax()[2]
 
 
 def test_champion_batch_scoring(run, snapshot, labels):
@@ -110,8 +134,64 @@ def test_stream_cell_scoring(run, source):
     assert relative_rmse(actual.dropna(), scored[actual.notna()]) < 0.8
 
 
-def test_cost_model_submission(run, source):
-    cells = run(training.cost_model_submission, "dataset", "hex_id")
+def test_absent_feature_scoring(run, snapshot, labels):
+    scores = run(training.absent_feature_scoring, "input_table", "hex_id")
+    complete, partial_table, shown = scores.loc["complete"], scores.loc["partial"], ["work_h3", "bank"]
+    medians = snapshot.loc[labels.index, shown].median()
+    assert complete[shown].equals(snapshot.drop(labels.index)[shown].astype(float).fillna(medians))
+    assert partial_table.index.equals(complete.index) and np.allclose(partial_table[shown], medians)
+    unchanged = (complete[shown] == partial_table[shown]).all(axis=1)
+    assert complete[LABEL][unchanged].equals(partial_table[LABEL][unchanged]) and not complete.equals(partial_table)
+    for predicted in (complete[LABEL], partial_table[LABEL]):
+        assert abs(predicted.mean() - labels.mean()) < 0.1 and 0.2 < predicted.std() / labels.std() < 1.2
+
+
+def test_feature_view_training_run(run, source):
+    cells = run(training.feature_view_training_run, "hex_id")
+    early = run_sql("FROM summary_hours WHERE loaded_at <= '2026-03-04'", source)
+    dataset = run_sql(cell_features.FEATURE_STORE_SETUP_SQL, source, summary_hours=early).to_pandas()
+    expected = dataset.dropna(subset=["hex_id", LABEL]).groupby("hex_id").mean()
+    assert cells.index.equals(expected.index) and list(cells.columns[: expected.shape[1]]) == list(expected.columns)
+    assert np.allclose(cells[expected.columns].astype(float), expected, equal_nan=True)
+    holdout = cells[cells.split == "holdout"]
+    errors = holdout[LABEL] - holdout.prediction
+    assert 0.15 < len(holdout) / len(cells) < 0.25 and cells.prediction.notna().all() and cells.r2_score.min() > 0.25
+    assert np.allclose(cells.rmse, np.sqrt((errors**2).mean())) and np.allclose(cells.mae, errors.abs().mean())
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "shares"),
+    [
+        (training.holdout_split, "split", {"train": 0.8, "holdout": 0.2}),
+        (training.fold_assignment, "fold", dict.fromkeys(range(5), 0.2)),
+    ],
+)
+def test_splits_keep_every_labelled_row_and_each_cell_together(spark, source, query, column, shares):
+    rows = query(spark, source).toArrow().to_pandas()
+    expected = run_sql("FROM train_cells", source).to_pandas().dropna()
+    assert sorted(zip(rows.hex_id, rows[LABEL])) == sorted(zip(expected.hex_id, expected[LABEL]))
+    cells = rows[["hex_id", column]].drop_duplicates()
+    assert cells.hex_id.is_unique and set(cells[column]) == set(shares)
+    for side, size in cells[column].value_counts().items():
+        assert abs(size - shares[side] * len(cells)) <= 1 + 2 * np.sqrt(len(cells))
+
+
+def test_cost_model_submission(run, source, fewer_trees):
+    assert_study(run(training.cost_model_submission, "dataset", "hex_id"), source)
+
+
+def test_map_extract_cost_study(run, source, fewer_trees):
+    cells, counts = run(training.map_extract_cost_study, "dataset", "hex_id"), run(loading.external_features_run, "hex_id")
+    assert_study(cells, source)
+    expected = counts.reindex(cells.index.get_level_values("hex_id"))
+    assert np.array_equal(cells[counts.columns], expected.fillna(0))
+    assert np.array_equal(cells.missing_external, expected.sea.isna()) and np.array_equal(cells.total_poi, expected.sum(axis=1))
+    groups = ["negative", "supermaxi", "car", "education", "transport", "security"]
+    assert list(cells.columns[:6]) == [f"dis_to_{group}_points" for group in groups]
+    assert (cells.iloc[:, :6].notna().mean() > 0.9).all()
+
+
+def assert_study(cells, source):
     train, test = cells.loc["train"], cells.loc["test"]
     assert set(test.index) == set(run_sql("SELECT hex_id FROM test_cells", source)[0].to_pylist()) - {None}
     assert test.prediction.between(0, 1).all() and not test.held_out.any() and cells.model.nunique() == 1
