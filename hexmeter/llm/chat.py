@@ -198,7 +198,9 @@ def _audit(batches: Batches, codec: Callable[[], ChatCodec]) -> Batches:
     return batches_of(({"conv_id": key} | _audit_one(rows, codec()) for key, rows in conversations), AUDIT)
 
 
-def audit_conversations(sequences: DataFrame, tokenizer_file: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit_conversations(
+    sequences: DataFrame, tokenizer_file: str, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """What a trainer will see, per conversation, decoded from the ids and masks alone.
 
     ``turns_sha256`` covers role, newline, text, newline of each turn, and ``loss_sha256`` the unescaped text under

@@ -58,7 +58,8 @@ def _shapes(words: Words) -> np.ndarray:
     """A hash of each word's shape: the classes of its first and last byte, and whether it repeats the word before."""
     repeats = np.append(words.hashes == np.roll(words.hashes, 1), False)
     repeats[words.offsets] = False
-    return mix(BYTE_CLASSES[words.data[words.starts]] << 9 | BYTE_CLASSES[words.data[words.ends - 1]] << 1 | repeats[:-1])
+    first, last = (BYTE_CLASSES[words.data[places]] for places in (words.starts, words.ends - 1))
+    return mix(first << 9 | last << 1 | repeats[:-1])
 
 
 def sparse_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

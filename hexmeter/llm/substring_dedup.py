@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexmeter.llm.batches import Words, group_bounds, lists, mix, positions_by_key, slices
+from hexmeter.llm.batches import Words, group_bounds, lists, mix, positions_by_key, slices, unpack
 from hexmeter.llm.corpus import keyed, save_step
 from hexmeter.llm.spans import cut_spans, merge_spans
 from hexmeter.session import task_slots
@@ -83,7 +83,7 @@ def estimate_counts(keys: np.ndarray, keys_seen_twice: np.ndarray, width_bits: i
 
 def _estimated_repeated(sketches: pa.Table, width_bits: int) -> pa.Table:
     """The places of a shard's windows whose estimate is 2 or more."""
-    keys, twice = (np.frombuffer(b"".join(sketches[name].to_pylist()), np.uint32) for name in sketches.column_names[1:3])
+    keys, twice = (unpack(sketches[name].combine_chunks())[0].view(np.uint32) for name in ("keys", "keys_seen_twice"))
     passes = estimate_counts(keys, twice, width_bits) > 1
     ends = np.cumsum(pc.binary_length(sketches["keys"]).to_numpy() // keys.itemsize)
     decompress, tags, positions = zstandard.ZstdDecompressor().decompress, [], []

@@ -153,10 +153,11 @@ def convert_archives(
     parsed = save_step(parse_archives(archives), "captures")
     captures = parsed.where("error IS NULL")
     rank = F.struct((F.col("date") if precedence is None else precedence).alias("rank"), "archive", "offset")
+    place = F.struct("archive", "offset", "date", "url")
     originals = (
         captures.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("payload_sha256")
-        .agg(F.count("*").alias("copies"), F.max_by(F.struct("archive", "offset", "date", "url"), rank).alias("original"))
+        .agg(F.count("*").alias("copies"), F.max_by(place, rank).alias("original"))
         .where("copies > 1")
     )
     write = partial(_write, folder=folder, file_bytes=file_bytes, level=gzip_level)

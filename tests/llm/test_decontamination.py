@@ -19,7 +19,8 @@ def compare_all_windows(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     numbers = {}
 
     def coded(text: str | None) -> np.ndarray:
-        return np.array([numbers.setdefault(word, len(numbers)) for word in re.findall(r"[^\W_]+", (text or "").lower())])
+        found = re.findall(r"[^\W_]+", (text or "").lower())
+        return np.array([numbers.setdefault(word, len(numbers)) for word in found])
 
     items, result = [(item_id, coded(text)) for item_id, text in items], []
     for doc_id, text in rows:
@@ -40,7 +41,8 @@ def compare_all_windows(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 def test_two_substitutions_anywhere_are_found_and_three_are_not(documents, table):
     item = " ".join(f"item{number}" for number in range(13))
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    rows = [(key, f"{prose(key, key % 9)} {edited(item, *places)} {prose(key, key % 4)}") for key, places in enumerate(changes)]
+    passages = enumerate(edited(item, *places) for places in changes)
+    rows = [(key, f"{prose(key, key % 9)} {passage} {prose(key, key % 4)}") for key, passage in passages]
     found = find_contamination(documents(rows), table(BENCHMARK, (7, item))).select("doc_id", "contaminated")
     assert_rows(found, [(doc_id, len(places) == 2) for doc_id, places in enumerate(changes)])
 

@@ -113,6 +113,7 @@ def test_classifier_query_is_accurate_on_held_out_rows_and_never_reads_their_lab
 
     spark.read.parquet(f"{source}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
-    spark.read.parquet(f"{source}/labels.parquet").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    tampered = spark.read.parquet(f"{source}/labels.parquet").withColumn("quality", flipped)
+    tampered.write.parquet(f"{tmp_path}/labels.parquet")
     again = queries.quality_classifier(spark, str(tmp_path)).select("doc_id", "score")
     assert_rows(again, [(doc_id, row.score) for doc_id, row in scored.items()])

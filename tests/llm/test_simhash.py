@@ -37,8 +37,9 @@ def groups(prints: Iterable[int], radius: int) -> dict[int, set[int]]:
 def expected_groups(rows: list[tuple]) -> list[tuple]:
     printed = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     members = groups((value for _, value in printed), 4)
+    known = [(doc_id, value) for doc_id, value in printed if doc_id is not None]
     return [
-        (doc_id, value, min((key for key, other in printed if other in members[value] and key is not None), default=None))
+        (doc_id, value, min((key for key, other in known if other in members[value]), default=None))
         for doc_id, value in printed
     ]
 
@@ -81,4 +82,5 @@ def test_empty_table(documents):
 
 def test_query_matches_brute_force(spark, source):
     expected = expected_groups(tuples(run_sql("SELECT doc_id, text FROM documents", source)))
-    assert_rows(queries.simhash_near_dedup(spark, source), [(key, f"{bits:016x}", first) for key, bits, first in expected])
+    found = queries.simhash_near_dedup(spark, source)
+    assert_rows(found, [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in expected])

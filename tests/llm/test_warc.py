@@ -21,7 +21,8 @@ VERSION_1 = (
 )
 VERSION_2 = (
     b"filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc 112\n"
-    b"2 0 Tests\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n\n"
+    b"2 0 Tests\n"
+    b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n\n"
     b"http://example.org/a b 192.0.2.7 199611041421 text/html; charset=x 200 fac0 - 187 two.arc 46\n" + HTTP + b"hi\n"
     b"ftp://example.org/f 192.0.2.7 19961104142103 no-type - - - 320 two.arc 4\nf\n\nf\n"
 )
@@ -35,7 +36,8 @@ def record(name: object, payload: bytes, year: int = 2001) -> bytes:
 def test_both_versions_plain_and_gzipped_become_equivalent_records(spark, tmp_path):
     tricky = record("inner", b"\x00\xff") + b"\r\n\r\nWARC/1.1\r\n"
     (tmp_path / "arc").mkdir()
-    (tmp_path / "arc/one.arc.gz").write_bytes(b"".join(map(gzip.compress, [VERSION_1, record(1, tricky), record(2, b"")])))
+    members = map(gzip.compress, [VERSION_1, record(1, tricky), record(2, b"")])
+    (tmp_path / "arc/one.arc.gz").write_bytes(b"".join(members))
     (tmp_path / "arc/two.arc").write_bytes(VERSION_2)
     runs = []
     for folder in (f"{tmp_path}/first run", f"{tmp_path}/second run"):
@@ -47,7 +49,8 @@ def test_both_versions_plain_and_gzipped_become_equivalent_records(spark, tmp_pa
         ("http://example.org/a%20b", "response", "1996-11-04T14:21:00Z", HTTP, b"hi"),
         ("ftp://example.org/f", "resource", "1996-11-04T14:21:03Z", b"", b"f\n\nf"),
     ]
-    assert_rows([(url, row.record_type, row.date, row.http_header, row.payload) for url, row in runs[0].items()], expected)
+    found = [(url, row.record_type, row.date, row.http_header, row.payload) for url, row in runs[0].items()]
+    assert_rows(found, expected)
     assert all(row.payload_digest == hashlib.sha1(row.payload).hexdigest() for row in runs[0].values())
     assert runs[0]["ftp://example.org/f"].headers["warc-ip-address"] == "192.0.2.7"
     first_ids, second_ids = ({row.record_id: url for url, row in run.items()} for run in runs)
@@ -65,7 +68,7 @@ def test_the_latest_copy_of_a_large_payload_is_kept_and_the_others_revisit_it(sp
     found = resolve_revisits(read_converted(spark, str(tmp_path)), page=page, size=F.length("payload"))
     expected = [("revisit", number, 0, 399, 1000) for number in range(399)]
     expected += [("response", number, len(payloads[number]), None, None) for number in range(399, 403)]
-    assert_rows(found.selectExpr("record_type", "page", "size", "original.page AS of", "original.size AS full"), expected)
+    assert_rows(found.selectExpr("* EXCEPT (original)", "original.page AS of", "original.size AS full"), expected)
 
 
 # Archives that are damaged on purpose.
@@ -86,7 +89,8 @@ def test_records_before_damage_are_kept_and_the_damage_is_reported(tail, error):
 
 
 def test_null_empty_repeated_and_no_archives(spark, table, tmp_path):
-    archives = [(None, VERSION_2), ("null.arc", None), ("empty.arc", b""), ("cut.arc.gz", gzip.compress(VERSION_2)[:20])]
+    archives = [(None, VERSION_2), ("null.arc", None), ("empty.arc", b"")]
+    archives += [("cut.arc.gz", gzip.compress(VERSION_2)[:20])]
     archives += [("twice.arc", VERSION_1 + record(1, b"x" * 2000))] * 2
     converted = convert_archives(table(ARCHIVES, *archives), f"{tmp_path}/odd")
     assert_rows(converted.damaged.select("archive", "offset"), [("cut.arc.gz", 0)])
