@@ -126,7 +126,8 @@ def train(
     The request's view is a table of SOURCE or, given a VIEW_VERSION or a DATASET_VERSION, a view or a dataset of the
     feature store in SOURCE.
     """
-    asked, records = TrainingRequest.from_json(request), (ModelRegistry(spark, registry), _training_log(spark, registry))
+    asked = TrainingRequest.from_json(request)
+    records = ModelRegistry(spark, registry), _training_log(spark, registry)
     if view_version:
         train_from_view(asked, FeatureStore(spark, source), view_version, *records, attempt)
     elif dataset_version:

@@ -10,15 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from hexmeter.limits import BROADCAST_ROWS, PARTNERS_PER_ROW, ROWS_PER_TASK, is_plain_scan, is_small
 from hexmeter.schemas import quoted
-from hexmeter.session import checkpoint, checkpoint_and_count
+from hexmeter.session import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 # Against the broadcast limit, a wider row counts as several.
-_COLUMNS_PER_BROADCAST_ROW = 8
+_BROADCAST_ROW_BYTES = 64
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,10 +52,22 @@ def salt_hot_keys(
     return salted, copied, [*keys, salt]
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(16), lambda total, item: total + _bytes(item, kind.elementType))
+        return 8 + F.coalesce(items, F.lit(0))
+    if isinstance(kind, StringType | BinaryType | MapType | VariantType):
+        return 8 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    return F.lit(8)
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where any key or null may be hot, to a ``table`` with few rows per key.
 
-    The table is saved and counted. A small one is broadcast, and ``rows`` stay where they are; otherwise they are
+    The table is saved and measured. A small one is broadcast, and ``rows`` stay where they are; otherwise they are
     saved too, and salted. Either way each side is computed once. ``how`` is ``left`` or ``inner``. The result has
     the columns of ``rows``, then the rest of ``table``.
     """
@@ -62,8 +75,9 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
     if not is_small(rows):
-        table, count = checkpoint_and_count(table)
-        if count * math.ceil(len(table.columns) / _COLUMNS_PER_BROADCAST_ROW) <= BROADCAST_ROWS.of(rows):
+        width = sum((_bytes(F.col(quoted(field.name)), field.dataType) for field in table.schema), F.lit(0))
+        table, measured = checkpoint_and_measure(table, rows=F.sum(F.greatest(width / _BROADCAST_ROW_BYTES, F.lit(1))))
+        if (measured["rows"] or 0) <= BROADCAST_ROWS.of(rows):
             table = F.broadcast(table)
         else:
             rows, table, keys = salt_hot_keys(rows if is_plain_scan(rows) else checkpoint(rows), table, keys)

@@ -171,8 +171,8 @@ def nearest_site_rows(points: DataFrame, sites: DataFrame, groups: Sequence[str]
 def _search_pages(points: DataFrame, sites: DataFrame, pages: int, how: Search) -> DataFrame:
     """Groups are hashed into pages that a task can index, and each page meets every share of the points."""
     points, count = checkpoint_and_count(points)
-    slots, kept = task_slots(points.sparkSession), points.drop("lat", "lon")
-    shares = max(math.ceil(slots / pages), math.ceil(count * _GROUPS_PER_PAGE / ROWS_PER_TASK.of(points)))
+    tasks = max(task_slots(points.sparkSession), pages * count * _GROUPS_PER_PAGE // ROWS_PER_TASK.of(points))
+    shares, kept = math.ceil(tasks / pages), points.drop("lat", "lon")
     names, keys = kept.columns, ["_page", "_share"]
 
     def search_page(visitors: pa.Table, page: pa.Table) -> pa.Table:
@@ -191,7 +191,7 @@ def _search_pages(points: DataFrame, sites: DataFrame, pages: int, how: Search)
         placed = rows.withColumn("lat", F.when(is_valid_position("lat", "lon"), F.col("lat")))
         numbered = placed.withColumn(own, F.pmod(F.hash(*by), F.lit(sizes[own])))
         copied = numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
-        return copied.repartition(max(slots, pages * count * _GROUPS_PER_PAGE // ROWS_PER_TASK.of(rows)), *keys).groupBy(*keys)
+        return copied.repartition(tasks, *keys).groupBy(*keys)
 
     schema = StructType([*kept.schema]).add("group", "string").add("distance_km", "double")
     both = dealt(points, "_share", names, "_page").cogroup(dealt(sites, "_page", ["group"], "_share"))
@@ -206,8 +206,8 @@ def distances_to_every_group(points: DataFrame, sites: DataFrame, how: Search =
     """
     sites = checkpoint(sites.select("group", "lat", "lon").where("`group` IS NOT NULL").distinct())
     large = F.col("count") > ROWS_PER_TASK.of(sites)
-    sizes = sites.groupBy("group").count()
-    named, groups, count = sizes.agg(F.collect_list(F.when(large, F.col("group"))), F.count("*"), F.sum(F.when(~large, F.col("count")))).first()
+    summary = F.collect_list(F.when(large, F.col("group"))), F.count("*"), F.sum(F.when(~large, F.col("count")))
+    named, groups, count = sites.groupBy("group").count().agg(*summary).first()
     pages = max(groups // _GROUPS_PER_PAGE, (count or 0) // ROWS_PER_TASK.of(sites)) + 1
     found = _search_pages(points, sites.where(~F.col("group").isin(named)), pages, how)
     if not named:

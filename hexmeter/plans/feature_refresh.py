@@ -14,7 +14,7 @@ from hexmeter.features.tables import feature_table
 from hexmeter.operators.statistics import sum_per_key
 from hexmeter.plans.ingestion import conform, ingest_raw_tables
 from hexmeter.schemas import COUNT_COLUMNS, CSV_FOLDER_TYPES, POI_FOLDER
-from hexmeter.session import checkpoint_and_measure, side_by_side
+from hexmeter.session import checkpoint, checkpoint_and_measure, side_by_side
 from hexmeter.sources.json_files import flatten_pois, read_json_files, skipped_by_reason, skipped_files
 from hexmeter.sources.stage import Stage
 from hexmeter.sources.stored import Namespace

@@ -52,4 +52,5 @@ def register_training_view(store: FeatureStore, version: str = "v1") -> DataFram
     dataset = labelled(store.read_dataset(TRAINING_DATASET, version))
     columns = [(F.avg if name == LABEL else F.max)(quoted(name)).alias(name) for name in dataset.drop("hex_id").columns]
     description = "The cell's mean label with the features of the three standard views"
-    return store.register_view(TRAINING_VIEW, version, CELL_ENTITY, dataset.groupBy("hex_id").agg(*columns), description)
+    cells = dataset.groupBy("hex_id").agg(*columns)
+    return store.register_view(TRAINING_VIEW, version, CELL_ENTITY, cells, description)

@@ -123,12 +123,15 @@ def _train(
     )
 
 
-def _publish(run: TrainingRun, request: TrainingRequest, registry: ModelRegistry, log_to: TrainingLog, comment: str) -> None:
+def _publish(
+    run: TrainingRun, request: TrainingRequest, registry: ModelRegistry, training_log: TrainingLog, comment: str
+) -> None:
     """Track, register and log a run. Each step happens once however often it is repeated, and the log entry is last."""
     tracked = Run(0, {name: getattr(run.learner, name) for name in FOREST_DEFAULTS}, run.metrics)
+    record = run_records(registry.spark, request.model_name, {run.run_name: tracked})
     side_by_side(
         registry.spark,
-        lambda: registry.runs.append(run_records(registry.spark, request.model_name, {run.run_name: tracked}), run.uuid),
+        lambda: registry.runs.append(record, batch=run.uuid),
         lambda: registry.register_saved(run.learner, request.model_name, run.version_name, run.metrics),
     )
     if request.tags:
@@ -145,7 +148,7 @@ def _publish(run: TrainingRun, request: TrainingRequest, registry: ModelRegistry
         "potential_challenger_promoted": json.dumps(run.decision["promote"]),
         "comment": comment,
     }
-    log_to.append(small_table(registry.spark, [entry.values()], ", ".join(f"{name} string" for name in entry)))
+    training_log.append(small_table(registry.spark, [entry.values()], ", ".join(f"{name} string" for name in entry)))
 
 
 def run_training(

@@ -209,7 +209,7 @@ def scheduled_training_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feature_view_training_run(spark: SparkSession, source: str) -> DataFrame:
-    """The weekly run on the first of two stored versions of a view: its rows, their predictions, and the tracked run."""
+    """The weekly run on the first of two stored versions of a view: its rows, predictions and the tracked run."""
     store, sources = FeatureStore(spark, scratch_folder(spark, "store")), CellSources.read(spark, source)
     early = replace(sources, activity=sources.activity.where(F.col("loaded_at") <= SNAPSHOT_DATE))
     for version, tables in {"v1": early, "v2": sources}.items():

@@ -109,7 +109,11 @@ def concurrently(
     """Submit the Spark jobs of independent actions side by side; results keep the order of ``items``."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            # After a failure or an interrupt, the actions that haven't started never do.
+            pool.shutdown(cancel_futures=True)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -65,7 +65,7 @@ def _header(stream: pa.NativeFile) -> tuple[bytes | None, int]:
 
 
 def _read_range(location: str, file_path: str, start: int, end: int, size: int) -> Iterator[dict]:
-    """The lines whose preceding break lies from ``start`` up to ``end``. A compressed file is all in its first range."""
+    """The lines whose preceding break lies from ``start`` up to ``end``; a compressed file's first range has all."""
     with open_file(f"{location}/{file_path}") as file:
         header, header_end = _header(decompressed(file))
         stream, row = decompressed(file), {"file_path": file_path, "header": header}

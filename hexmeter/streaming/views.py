@@ -73,7 +73,7 @@ def place_count_view(places: DataFrame, centres: DataFrame, folder: str) -> View
 
 
 def _cells_by_tile(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cells with their ``tile``, stored by ``area``, and per tile one position and the ``radius`` that holds all."""
+    """The cells with their ``tile``, stored by ``area``, and per tile a position with all cells in its ``radius``."""
     spark, valid = cells.sparkSession, is_valid_position("lat", "lon")
     squares = {
         name: F.when(valid, z_order(*grid_cell("lat", "lon", level))).otherwise(-1)
@@ -97,8 +97,9 @@ def distance_view(
     tiles, and then reads and writes only the cells of those tiles that a new POI could be closer to.
     """
     spark, names = pois.sparkSession, list(map(distance_name, categories))
-    table = LeastTable(spark, folder, ["hex_id"], schema=ddl({"hex_id": "string", **dict.fromkeys(names, "double")}))
-    bounds = LeastTable(spark, f"{folder}/_tiles", ["tile"], schema=ddl({"tile": "long", **dict.fromkeys(names, "double")}))
+    distances = dict.fromkeys(names, "double")
+    table = LeastTable(spark, folder, ["hex_id"], schema=ddl({"hex_id": "string"} | distances))
+    bounds = LeastTable(spark, f"{folder}/_tiles", ["tile"], schema=ddl({"tile": "long"} | distances))
     (cells, tiles), columns = _cells_by_tile(cells), list(map(quoted, names))
     reach = f"2 * radius + {_ROUNDING_KM}D"
     closer = [f"{name} - ({reach}) < nvl(stored.{name}, double('inf'))" for name in columns]

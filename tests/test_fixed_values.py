@@ -89,7 +89,8 @@ def test_approximate_medians_lie_within_their_ranks(spark, source):
         values = sorted(table[feature].dropna())
         assert count == len(values) and (median is None) == (not values)
         if values:
-            assert values[max(math.floor(0.499 * count) - 1, 0)] <= median <= values[min(math.ceil(0.501 * count), count - 1)]
+            low, high = max(math.floor(0.499 * count) - 1, 0), min(math.ceil(0.501 * count), count - 1)
+            assert values[low] <= median <= values[high]
 
 
 def test_imputation_keeps_its_medians_where_it_is_told(spark, small_source, tmp_path):

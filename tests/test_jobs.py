@@ -136,7 +136,7 @@ def test_the_smaller_jobs_on_the_command_line(spark, small_source, namespace, tm
     stage, features = new_stage(spark, small_source).folder, namespace().name
     run("cell-grid", source=small_source, output=tmp_path / "grid")
     assert spark.read.parquet(f"{tmp_path}/grid").dtypes == read_table(spark, small_source, "hex_cells").dtypes
-    assert parent_centre_distances(spark.read.parquet(f"{tmp_path}/grid")).selectExpr("every(nvl(distance_km < 90, false))").first()[0]
+    assert all(km < 90 for *_, km in tuples(parent_centre_distances(spark.read.parquet(f"{tmp_path}/grid"))))
     run("feature-set", source=small_source, table="poi_counts", output="banks", columns="bank,ATM", features=features)
     assert spark.table(f"{features}.banks").columns == ["bank", "atm", "created_at"]
     run("external-features", source=small_source, stage=stage, output=tmp_path / "csv", centres="")

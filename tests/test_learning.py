@@ -47,7 +47,9 @@ def test_a_fit_is_accurate_and_does_not_depend_on_the_layout_of_its_input(cells,
 
 
 @pytest.mark.parametrize("learner", [FOREST, BOOSTER], ids=["forest", "booster"])
-@pytest.mark.parametrize("feature", ["1e6D + step", "if(step > 0.5, 1, NULL)", "if(step > 0.5, double('inf'), -1e308D)"])
+@pytest.mark.parametrize(
+    "feature", ["1e6D + step", "if(step > 0.5, 1, NULL)", "if(step > 0.5, double('inf'), -1e308D)"]
+)
 def test_offset_one_or_null_and_infinite_features_are_learnt(cells, learner, feature):
     rows = cells.selectExpr("hex_id", f"{feature} AS `the feature`", "double(step > 0.5 IS TRUE) AS cost_of_living")
     model = Model.train(Examples.with_holdout(rows, ["the feature"]), learner, HOLDOUT)
@@ -118,7 +120,8 @@ def test_a_failed_run_does_not_stop_the_search(cells):
 def test_settings_that_cannot_be_honoured_are_reported(caplog):
     learner = FOREST.with_params({"max_depth": 99, "learning_rate": 0.5, "n_jobs": -1, "max_leaves": 9})
     assert [part.estimator().getMaxDepth() for part in learner.parts()] == [30]
-    assert all(name in caplog.text for name in ("max_depth", "learning_rate", "n_jobs", "max_leaves", "min_samples_split"))
+    for name in ("max_depth", "learning_rate", "n_jobs", "max_leaves", "min_samples_split"):
+        assert name in caplog.text
     assert Learner(max_depth=3, max_leaves=8, min_samples_split=4, min_samples_leaf=2).unhonoured() == {}
 
 

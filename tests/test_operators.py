@@ -50,6 +50,13 @@ def test_a_lookup_computes_its_left_side_once(spark, tight, size):
     assert calls.value == 600
 
 
+@pytest.mark.parametrize(("items", "broadcast"), [(1, True), (100, False)])
+def test_a_lookup_broadcasts_by_size_and_not_by_rows_alone(spark, tight, capsys, items, broadcast):
+    other = spark.range(2).selectExpr("id", f"array_repeat(named_struct('name', 'x'), {items}) AS items")
+    joins.lookup_join(spark.range(10), other, ["id"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_many_to_many_join_equals_a_plain_join(spark, tight):
     left, right = (spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
     assert_rows(joins.many_to_many_join(left, right, ["key"]), tuples(left.join(right, "key")))

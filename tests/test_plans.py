@@ -34,12 +34,12 @@ def plan(spark, small_source, configure, capsys):
         ("parent_centre_distance", 0),
         ("promotion_decision", 0),
         ("holdout_split", 0),
+        ("point_cell_assignment", 0),
         ("hex_index_to_centre", 1),
         ("hourly_activity_view", 1),
         ("snapshot_read", 1),
         ("best_run_per_model", 1),
         ("null_profile", 1),
-        ("point_cell_assignment", 2),
         ("activity_profile", 2),
         ("cell_source_coverage", 2),
         ("poi_density_features", 3),

@@ -155,15 +155,18 @@ def test_a_finished_run_is_returned_as_stored_even_after_late_rows(spark, small_
     assert not first.reused and run_training(REQUEST, history, registry, training_log) == replace(first, reused=True)
     anew = run_training(REQUEST, history, registry, training_log, attempt="with late rows")
     assert anew.labelled_rows > first.labelled_rows
-    assert_rows(training_log.scores().select("uuid", "rmse"), [(run.uuid, run.metrics["rmse"]) for run in (first, anew)])
-    tracked = registry.runs.read().selectExpr("run_name", "variant_get(params, '$.n_estimators', 'int')", "metrics.rmse")
+    logged = training_log.scores().select("uuid", "rmse")
+    assert_rows(logged, [(run.uuid, run.metrics["rmse"]) for run in (first, anew)])
+    trees = "variant_get(params, '$.n_estimators', 'int')"
+    tracked = registry.runs.read().selectExpr("run_name", trees, "metrics.rmse")
     assert_rows(tracked, [(run.run_name, 4, run.metrics["rmse"]) for run in (first, anew)])
 
 
 def test_training_reads_a_view_by_name_and_version(spark, tmp_path, registry, training_log):
     store, request = FeatureStore(spark, str(tmp_path / "store")), replace(REQUEST, feature_view_name="cells")
     store.register_entity("cell", ["hex_id"])
-    cells = spark.range(90).selectExpr("string(id) hex_id", "id / 90 cost_of_living", "id size", "id lat", "id dist_to_zoo")
+    columns = "string(id) AS hex_id", "id / 90 AS cost_of_living", "id AS size", "id AS lat", "id AS dist_to_zoo"
+    cells = spark.range(90).selectExpr(*columns)
     for version, rows in {"v1": cells.where("size < 50"), "v2": cells, "empty": cells.limit(0)}.items():
         store.register_view("cells", version, "cell", rows)
     runs = [train_from_view(request, store, version, registry, training_log) for version in ("v1", "v2")]

@@ -99,10 +99,12 @@ def test_each_staged_file_is_loaded_once(staged, tmp_path, interrupted):
 
 
 def test_a_single_poi_leaves_distant_cells_unread(spark, table, source_rows, tmp_path, monkeypatch):
-    cells = table("hex_id string, lat double, lon double", ("near", 0.0, 0.0), ("far", 50.0, 90.0), ("lost", None, None))
+    places = ("near", 0.0, 0.0), ("far", 50.0, 90.0), ("lost", None, None)
+    cells = table("hex_id string, lat double, lon double", *places)
     monkeypatch.setattr(views, "scratch_folder", lambda *_: str(tmp_path / "cells"))
     (tmp_path / "inbox").mkdir()
-    view, job = views.distance_view(read_arrivals(spark, f"{tmp_path}/inbox", "poi_coordinates"), cells, f"{tmp_path}/view")
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", "poi_coordinates")
+    view, job = views.distance_view(arrivals, cells, f"{tmp_path}/view")
 
     def arrive(*positions):
         pois = [{"category": "bank", "poi_lat": lat, "poi_lon": lon} for lat, lon in positions]

@@ -37,14 +37,13 @@ def run(spark, source):
 @pytest.fixture
 def fewer_trees(request, monkeypatch):
     """Unless ``--full-searches`` is given, fit a 25th of the trees, in larger steps: a full search takes minutes."""
-    estimator = Learner.estimator
+    parts = Learner.parts
 
-    def smaller(part):
-        trees = max(part.n_estimators // 25, 1)
-        return estimator(replace(part, n_estimators=trees, learning_rate=min(3 * part.learning_rate, 1)))
+    def smaller(learner):
+        return parts(replace(learner, n_estimators=learner.n_estimators // 25, learning_rate=3 * learner.learning_rate))
 
     if not request.config.getoption("--full-searches"):
-        monkeypatch.setattr(Learner, "estimator", smaller)
+        monkeypatch.setattr(Learner, "parts", smaller)
 
 
 def relative_rmse(actual, predicted):
@@ -181,11 +180,13 @@ def test_cost_model_submission(run, source, fewer_trees):
 
 
 def test_map_extract_cost_study(run, source, fewer_trees):
-    cells, counts = run(training.map_extract_cost_study, "dataset", "hex_id"), run(loading.external_features_run, "hex_id")
+    cells = run(training.map_extract_cost_study, "dataset", "hex_id")
+    counts = run(loading.external_features_run, "hex_id")
     assert_study(cells, source)
     expected = counts.reindex(cells.index.get_level_values("hex_id"))
     assert np.array_equal(cells[counts.columns], expected.fillna(0))
-    assert np.array_equal(cells.missing_external, expected.sea.isna()) and np.array_equal(cells.total_poi, expected.sum(axis=1))
+    assert np.array_equal(cells.missing_external, expected.sea.isna())
+    assert np.array_equal(cells.total_poi, expected.sum(axis=1))
     groups = ["negative", "supermaxi", "car", "education", "transport", "security"]
     assert list(cells.columns[:6]) == [f"dis_to_{group}_points" for group in groups]
     assert (cells.iloc[:, :6].notna().mean() > 0.9).all()
