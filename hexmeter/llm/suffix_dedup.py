@@ -37,7 +37,7 @@ from hexmeter.task_rows import Batches, batches_of, rows_of
 WINDOWS_PER_STRETCH = 1 << 16
 PIECES_PER_SORT = 4096
 
-# ``anchor`` counts from ``start``. A row without a piece is a span that is already known to repeat.
+# ``anchor`` counts from ``start``. A row without a bucket is a span that is already known to repeat.
 SPANS = pa.schema({"id": pa.int64(), "tag": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 ANCHORS = pa.schema([*SPANS, ("anchor", pa.int32()), ("bucket", pa.int64())])
 PIECES = pa.schema([*ANCHORS, ("piece", pa.binary())])
@@ -56,6 +56,22 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _without_periods(anchors: pa.RecordBatch, data: np.ndarray, starts: np.ndarray, window: int) -> Batches:
+    """Periodic text has one equal piece per period. Keep the first of each such run, and report the run as a span."""
+    offsets, buckets, ends = (anchors[name].to_numpy() for name in ("anchor", "bucket", "end"))
+    lengths, text = ends - anchors["start"].to_numpy(), data.tobytes()
+    adjacent = np.diff(starts) == lengths[:-1] - window + 1
+    again = np.append(False, adjacent & (np.diff(buckets) == 0) & (np.diff(offsets) == 0) & (np.diff(lengths) == 0))
+    again &= anchors["start"].to_numpy() > 0
+    for piece in np.flatnonzero(again):
+        earlier, start, length = starts[piece - 1], starts[piece], lengths[piece]
+        again[piece] = text[earlier : earlier + length] == text[start : start + length]
+    yield anchors.filter(~again)
+    firsts, lasts = np.flatnonzero(np.diff(again, append=False)).reshape(-1, 2).T
+    runs = [*(anchors[name].take(firsts) for name in ("id", "tag", "start")), ends[lasts]]
+    yield pa.record_batch([*runs, *[pa.nulls(len(firsts))] * 2], schema=ANCHORS)
+
+
 def _anchors(batches: Batches, window: int) -> Batches:
     """The extent, anchor and anchor hash of every piece. Texts are read in stretches that fit the processor's cache."""
     choices, longest = _anchor_offsets(window), WINDOWS_PER_STRETCH + window - 1
@@ -78,7 +94,9 @@ def _anchors(batches: Batches, window: int) -> Batches:
             texts = np.searchsorted(offsets, starts, "right") - 1
             extent = [starts - offsets[texts], ends - offsets[texts]]
             columns = [batch["id"].take(texts), batch["tag"].take(texts), *extent, anchors, keys]
-            yield pa.record_batch(columns, schema=ANCHORS).filter(ends <= offsets[texts + 1])
+            if (inside := ends <= offsets[texts + 1]).any():
+                rows = pa.record_batch(columns, schema=ANCHORS).filter(inside)
+                yield from _without_periods(rows, data, starts[inside], window)
 
 
 def _cut_pieces(batches: Batches) -> Batches:
@@ -92,8 +110,9 @@ def _cut_pieces(batches: Batches) -> Batches:
 
 
 def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """The pieces whose anchor hash occurs more than once; no other window can repeat."""
-    anchors = save_step(texts.mapInArrow(partial(_anchors, window=window), from_arrow_schema(ANCHORS)), "anchors")
+    """The pieces whose anchor hash occurs more than once; no other window can repeat. Periodic runs come as spans."""
+    found = save_step(texts.mapInArrow(partial(_anchors, window=window), from_arrow_schema(ANCHORS)), "anchors")
+    anchors = found.where("bucket IS NOT NULL")
     shared = anchors.groupBy("bucket").count().where("count > 1").select("bucket")
     extents = (
         lookup_join(anchors, shared, ["bucket"], "inner")
@@ -101,7 +120,7 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
         .agg(F.collect_set(F.struct(*ANCHORS.names)).alias("extents"))
     )
     pieces = texts.join(extents.hint("shuffle_hash"), ROW_KEY).mapInArrow(_cut_pieces, from_arrow_schema(PIECES))
-    return save_step(pieces, "pieces")
+    return save_step(pieces, "pieces").unionByName(found.where("bucket IS NULL"), allowMissingColumns=True)
 
 
 def _bands(row: dict, window: int, width: int) -> Iterator[dict]:

@@ -9,7 +9,8 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from hexmeter.llm import queries
+from hexmeter.llm import queries, suffix_dedup
+from hexmeter.llm.corpus import keyed
 from hexmeter.llm.suffix_dedup import remove_repeated_bytes
 from hexmeter.llm.suffix_sort import hash_bases, sort_suffixes
 from tests.compare import assert_rows, tuples
@@ -67,6 +68,12 @@ def test_hot_buckets_are_split_without_changing_the_result(documents, tight):
     assert_like_brute_force(documents, [*rows, (400, "z" * 500), *[(401, prose(3, 12))] * 30], 40, bucket_limit=6)
 
 
+def test_periodic_text_is_not_cut_into_a_piece_per_period(documents):
+    rows = [(number, f"{number}" + "to and fro " * 3000) for number in range(5)]
+    assert suffix_dedup._shared_pieces(keyed(documents(rows)), 400).count() <= 5 * len(rows)
+    assert_like_brute_force(documents, rows, 400)
+
+
 def test_suffixes_are_sorted_within_groups_with_their_common_prefixes():
     suffixes = np.random.default_rng(0).choice([0, 255], (300, 13), p=[0.85, 0.15]).astype(np.uint8)
     bounds = np.array([0, 1, 3, 40, 300])
