@@ -7,6 +7,8 @@ stage's operator states, and further columns pass through whatever their names.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from hexmeter.llm.queries import PIECE_MODEL, tokenizer_file, trusted_documents
 from hexmeter.llm.sentence_pieces import encode_pieces
 from hexmeter.llm.simhash import drop_near_duplicates
 from hexmeter.llm.suffix_dedup import remove_repeated_bytes
+from hexmeter.session import build_session
 from hexmeter.sources.tables import read_table
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save_step(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder or namespace with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
