@@ -33,6 +33,7 @@ SKETCH_WIDTH_BITS = 23
 SKETCH_DEPTH = 4
 
 SKETCH = "shard long, keys binary, keys_seen_twice binary, tags binary, steps binary"
+PLACES = "share long, tags binary, positions binary"
 
 
 def _sketch(batches: Batches, window: int, shards: int) -> Batches:
@@ -81,9 +82,13 @@ def estimate_counts(keys: np.ndarray, keys_seen_twice: np.ndarray, width_bits: i
     return estimates
 
 
-def _estimated_repeated(sketches: pa.Table, width_bits: int) -> pa.Table:
-    """The places of a shard's windows whose estimate is 2 or more."""
-    keys, twice = (unpack(sketches[name].combine_chunks())[0].view(np.uint32) for name in ("keys", "keys_seen_twice"))
+def _numbers(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return unpack(packed.combine_chunks())[0].view(dtype)
+
+
+def _estimated_repeated(sketches: pa.Table, width_bits: int, shards: int) -> pa.Table:
+    """The places of a shard's windows whose estimate is 2 or more, packed by the share of documents they are in."""
+    keys, twice = _numbers(sketches["keys"], np.uint32), _numbers(sketches["keys_seen_twice"], np.uint32)
     passes = estimate_counts(keys, twice, width_bits) > 1
     ends = np.cumsum(pc.binary_length(sketches["keys"]).to_numpy() // keys.itemsize)
     decompress, tags, positions = zstandard.ZstdDecompressor().decompress, [], []
@@ -92,9 +97,19 @@ def _estimated_repeated(sketches: pa.Table, width_bits: int) -> pa.Table:
         wanted = np.concatenate([passed, np.ones(len(places) - len(passed), bool)])
         tags.append(np.frombuffer(decompress(packed_tags.as_py()), np.int64)[wanted])
         positions.append(places[wanted])
-    tags = np.concatenate(tags)
-    bounds = group_bounds(tags)
-    return pa.table({"tag": tags[bounds[:-1]], "positions": lists(np.concatenate(positions), bounds)})
+    tags, positions = np.concatenate(tags), np.concatenate(positions)
+    rows = [
+        {"share": share, "tags": tags[here].tobytes(), "positions": positions[here].tobytes()}
+        for share, here in positions_by_key(tags % shards).items()
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def _by_document(share: pa.Table) -> pa.Table:
+    tags, positions = _numbers(share["tags"], np.int64), _numbers(share["positions"], np.int32)
+    order = np.argsort(tags)
+    bounds = group_bounds(tags[order])
+    return pa.table({"tag": tags[order[bounds[:-1]]], "positions": lists(positions[order], bounds)})
 
 
 def candidate_windows(texts: DataFrame, window: int, width_bits: int = SKETCH_WIDTH_BITS) -> DataFrame:
@@ -105,9 +120,9 @@ def candidate_windows(texts: DataFrame, window: int, width_bits: int = SKETCH_WI
         texts.mapInArrow(partial(_sketch, window=window, shards=shards), SKETCH)
         .repartition(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda sketches: _estimated_repeated(sketches, width_bits), "tag long, positions array<int>")
-        .groupBy("tag")
-        .agg(F.flatten(F.collect_set("positions")).alias("positions"))
+        .applyInArrow(lambda sketches: _estimated_repeated(sketches, width_bits, shards), PLACES)
+        .groupBy("share")
+        .applyInArrow(_by_document, "tag long, positions array<int>")
     )
 
 
