@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexmeter.llm.batches import Words, group_bounds, lists, mix, positions_by_key, slices, unpack
-from hexmeter.llm.corpus import keyed, save_step
+from hexmeter.llm.corpus import ROW_KEY, keyed, save_step
 from hexmeter.llm.spans import cut_spans, merge_spans
 from hexmeter.session import task_slots
 from hexmeter.task_rows import Batches
@@ -153,7 +153,10 @@ def _passages(batches: Batches, window: int) -> Batches:
 
 
 def _windows(batches: Batches, window: int) -> Batches:
-    """The windows of passages with their ``words``; null for those that this task has seen in an earlier document."""
+    """Per document and window its ``words``, null if this task has seen them in an earlier document, and ``spans``.
+
+    A span is the first byte of an occurrence in the upper 32 bits and its end in the lower ones.
+    """
     common, common_ids = pa.array([], pa.binary()), np.zeros(0, np.int64)
     for batch in slices(batches, size=512 << 10):
         words = Words(batch["text"])
@@ -163,23 +166,21 @@ def _windows(batches: Batches, window: int) -> Batches:
         codes, ids = coded.indices.to_numpy(), batch["id"].to_numpy()[texts]
         earliest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(earliest, codes, np.concatenate([common_ids, ids]))
-        settled = ids > earliest[codes[len(common) :]]
-        repeated = np.flatnonzero(np.bincount(codes) > 1)
+        repeated, codes = np.flatnonzero(np.bincount(codes) > 1), codes[len(common) :]
+        settled = ids > earliest[codes]
         common, common_ids = coded.dictionary.take(repeated), earliest[repeated]
 
-        shifts = batch["start"].to_numpy() - words.text_starts[:-1]
-        open_windows = (texts[~settled], firsts[~settled], firsts[~settled], phrases.filter(~settled))
+        tags, shifts = batch["tag"].to_numpy(), batch["start"].to_numpy() - words.text_starts[:-1]
+        alike = codes.astype(np.int64) << 32 | np.unique(tags, return_inverse=True)[1][texts]
+        unsettled = np.flatnonzero(~settled)[np.argsort(alike[~settled])]
+        bounds = group_bounds(alike[unsettled])
+        grouped = texts[unsettled], firsts[unsettled], firsts[unsettled], bounds, phrases.take(unsettled[bounds[:-1]])
         runs = _runs(texts[settled], firsts[settled])
-        for owners, first, last, content in (open_windows, (*runs, pa.nulls(len(runs[0]), pa.binary()))):
-            yield pa.record_batch(
-                {
-                    "id": batch["id"].take(owners),
-                    "tag": batch["tag"].take(owners),
-                    "start": (words.starts[first] + shifts[owners]).astype(np.int32),
-                    "end": (words.ends[last + window - 1] + shifts[owners]).astype(np.int32),
-                    "words": content,
-                }
-            )
+        alone = *runs, np.arange(len(runs[0]) + 1), pa.nulls(len(runs[0]), pa.binary())
+        for owners, first, last, rows, content in (grouped, alone):
+            starts, ends = words.starts[first] + shifts[owners], words.ends[last + window - 1] + shifts[owners]
+            keys = batch.select(ROW_KEY).take(owners[rows[:-1]])
+            yield keys.append_column("spans", lists(starts << 32 | ends, rows)).append_column("words", content)
 
 
 def remove_seen_windows(documents: DataFrame, window: int = 13, width_bits: int = SKETCH_WIDTH_BITS) -> DataFrame:
@@ -204,9 +205,12 @@ def remove_seen_windows(documents: DataFrame, window: int = 13, width_bits: int
         save_step(passages, "passages")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_windows, window=window), "id long, tag long, start int, end int, words binary")
+        .mapInArrow(partial(_windows, window=window), "id long, tag long, spans array<long>, words binary")
         .withColumn("settled_in", F.when(F.col("words").isNull(), F.col("tag")))
     )
     earliest = F.min("id").over(Window.partitionBy("words", "settled_in"))
     seen = windows.withColumn("earliest", earliest).where("words IS NULL OR id > earliest")
-    return cut_spans(documents, save_step(merge_spans(seen), "seen_spans"))
+    spans = seen.withColumn("span", F.explode("spans")).selectExpr(
+        *ROW_KEY, "int(shiftright(span, 32)) AS start", f"int(span & {0xFFFFFFFF}) AS end"
+    )
+    return cut_spans(documents, save_step(merge_spans(spans), "seen_spans"))
