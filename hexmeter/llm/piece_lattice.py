@@ -7,9 +7,9 @@ and finds paths in the order of their scores.
 
 from __future__ import annotations
 
-import heapq
+from bisect import bisect, insort
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +52,11 @@ class Vocabulary:
         self.scores[self.unknown] = self.scores[list(self.ids.values())].min() - UNKNOWN_PENALTY
         self.score_list = self.scores.tolist()
 
-        self.prefixes = dict.fromkeys((piece[:end] for piece in self.ids for end in range(len(piece))), NO_PIECE)
-        self.prefixes |= self.ids
-        nodes = {prefix: node for node, prefix in enumerate(self.prefixes)}
+        prefixes = dict.fromkeys((piece[:end] for piece in self.ids for end in range(len(piece))), NO_PIECE) | self.ids
+        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         steps = sorted((nodes[key[:-1]] << CODE_POINT_BITS | ord(key[-1]), node) for key, node in nodes.items() if key)
         self.steps, self.step_targets = np.array([*steps, (np.iinfo(np.int64).max, 0)]).T.copy()
-        self.node_ids = np.array(list(self.prefixes.values()), np.int32)
+        self.node_ids = np.array(list(prefixes.values()), np.int32)
 
     def spell(self, number: int, character: str) -> list[int]:
         """The ids of an edge: its piece, or the bytes of its character if that has none."""
@@ -123,37 +122,44 @@ def viterbi(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.nda
     return ids, offsets_of(sizes)[np.searchsorted(places, offsets)], best[last_nodes], second[last_nodes]
 
 
-def _forward(vocabulary: Vocabulary, words: list[str]) -> tuple[list[float], list[list[tuple]]]:
-    """Over the joined lattice of a few words: each node's Viterbi score, and the edges that end in it."""
-    best, arriving = [0.0], [[] for _ in range(sum(map(len, words)) + 1)]
-    for word_number, word in enumerate(words):
-        for start, character in enumerate(word):
-            node = len(best) - 1
-            for length in range(1, len(word) - start + 1):
-                piece = vocabulary.prefixes.get(word[start : start + length])
-                edge = vocabulary.unknown if length == 1 and piece in (None, NO_PIECE) else piece
-                if edge not in (None, NO_PIECE):
-                    total = best[node] + vocabulary.score_list[edge]
-                    arriving[node + length].append((total, node, word_number, edge, character))
-                if piece is None:
-                    break
-            best.append(max(arriving[node + 1])[0])
-    return best, arriving
-
-
-def best_paths(vocabulary: Vocabulary, words: list[str]) -> Iterator[tuple[float, list[list[int]]]]:
-    """Backward A*: every segmentation of the words, best first, as its loss against the best and its ids by word."""
-    best, arriving = _forward(vocabulary, words)
-    ticket = count()
+class _Chain:
+    """The lattices of a few words, one after the other, with the forward Viterbi score ``best`` of each node."""
+
+    def __init__(self, vocabulary: Vocabulary, words: list[str]) -> None:
+        self.vocabulary, self.text, self.best = vocabulary, "".join(words), [0.0]
+        self.word_starts = [0, *accumulate(map(len, words))]
+        for node in range(1, len(self.text) + 1):
+            self.best.append(max(self.arriving(node))[0])
+
+    def word_at(self, node: int) -> int:
+        return bisect(self.word_starts, node) - 1
+
+    def arriving(self, node: int) -> list[tuple[float, int, int]]:
+        """The edges that end in a node: the best score by way of each, its first node and its piece."""
+        ids, scores, text, best = self.vocabulary.ids, self.vocabulary.score_list, self.text, self.best
+        single = ids.get(text[node - 1], self.vocabulary.unknown)
+        edges = [(best[node - 1] + scores[single], node - 1, single)]
+        for start in range(max(node - self.vocabulary.longest, self.word_starts[self.word_at(node - 1)]), node - 1):
+            if (piece := ids.get(text[start:node])) is not None:
+                edges.append((best[start] + scores[piece], start, piece))
+        return edges
+
+
+def best_paths(vocabulary: Vocabulary, words: list[str], wanted: int) -> Iterator[tuple[float, list[list[int]]]]:
+    """Backward A*: the ``wanted`` best segmentations in order, as their loss against the best and their ids by word."""
+    chain, ticket = _Chain(vocabulary, words), count()
     # Among equal losses the node nearest to the start comes first, so ties don't widen the search.
-    frontier = [(0.0, len(best) - 1, next(ticket), None)]
+    frontier = [(0.0, len(chain.text), next(ticket), None)]
     while frontier:
-        loss, node, _, path = heapq.heappop(frontier)
-        for edge in arriving[node]:
-            heapq.heappush(frontier, (loss + (best[node] - edge[0]), edge[1], next(ticket), (edge, path)))
-        if node == 0:
-            ids = [[] for _ in words]
+        loss, node, _, path = frontier.pop(0)
+        if node:
+            for score, start, piece in chain.arriving(node):
+                insort(frontier, (loss + (chain.best[node] - score), start, next(ticket), (start, piece, path)))
+        else:
+            ids, wanted = [[] for _ in words], wanted - 1
             while path:
-                (_, _, word_number, piece, character), path = path
-                ids[word_number] += vocabulary.spell(piece, character)
+                start, piece, path = path
+                ids[chain.word_at(start)] += vocabulary.spell(piece, chain.text[start])
             yield loss, ids
+        # The heuristic is exact, so each entry ends in a path with its very loss, and worse entries are never needed.
+        del frontier[wanted:]

@@ -79,7 +79,7 @@ class _Encoder:
     def _alternatives(self, words: list[str], spans: list[list[int]], ids: np.ndarray, wanted: int) -> list[tuple]:
         """The losses and edits of the best paths other than ``ids``, in which the ``words`` have these ``spans``."""
         chosen = [ids[start:end].tolist() for start, end in spans]
-        others = ((loss, path) for loss, path in best_paths(self.vocabulary, words) if path != chosen)
+        others = ((loss, path) for loss, path in best_paths(self.vocabulary, words, wanted + 1) if path != chosen)
         return [
             (loss, [(*span, new) for span, old, new in zip(spans, chosen, path) if new != old])
             for loss, path in islice(others, wanted)
