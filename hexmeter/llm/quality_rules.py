@@ -39,7 +39,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     buckets: int = 1 << 18
     # Added to a bucket's trusted count and to the count that the raw corpus predicts: rare n-grams then weigh nothing.
-    smoothing: float = 2.0
+    smoothing: float = 3.0
     min_log_ratio: float = -0.25
 
 
@@ -99,8 +99,11 @@ def log_ratio_weights(documents: DataFrame, trusted: DataFrame, rules: QualityRu
     )
     counts = save_step(raw.join(target, "bucket", "full").fillna(0), "ngram_counts")
     raw_total, target_total = counts.agg(F.sum("raw"), F.sum("target")).first()
-    expected = F.col("raw") * (target_total / raw_total if raw_total else 0.0)
-    ratio = (F.col("target") + rules.smoothing) / (expected + rules.smoothing)
+    scale = target_total / raw_total if raw_total else 0.0
+    # A document is part of the raw counts. Where few documents meet much trusted text, the smoothing grows, so that
+    # n-grams aren't held against a document just because it has them itself.
+    smoothing = rules.smoothing * max(1.0, 3 * scale)
+    ratio = (F.col("target") + smoothing) / (F.col("raw") * scale + smoothing)
     return counts.select("bucket", F.round(F.log(ratio) * WEIGHT_UNIT).cast("long").alias("weight"))
 
 

@@ -45,9 +45,9 @@ def test_the_score_is_the_mean_smoothed_log_ratio_of_the_ngrams(documents):
         return [*zip(words(text)), *zip(words(text), [*words(text)[1:], ""])]
 
     rows = [(number, prose(number, 30, 6)) for number in range(6)] + [(6, "x y x y z")]
-    raw, target = (Counter(gram for _, text in part for gram in ngrams(text)) for part in (rows, rows[:3]))
-    weights = {gram: math.log((target[gram] + 2) / (raw[gram] * target.total() / raw.total() + 2)) for gram in raw}
-    judged = judge_quality(documents(rows), documents(rows[:3]), QualityRules(buckets=1 << 30))
+    raw, target = (Counter(gram for _, text in part for gram in ngrams(text)) for part in (rows, rows[:2]))
+    weights = {gram: math.log((target[gram] + 3) / (raw[gram] * target.total() / raw.total() + 3)) for gram in raw}
+    judged = judge_quality(documents(rows), documents(rows[:2]), QualityRules(buckets=1 << 30))
     expected = {doc_id: np.mean([weights[gram] for gram in ngrams(text)]) for doc_id, text in rows}
     assert dict(tuples(judged.select("doc_id", "log_ratio"))) == pytest.approx(expected, abs=1e-6)
 
@@ -59,6 +59,11 @@ def test_text_unlike_the_trusted_is_dropped_and_unseen_clean_text_stays(document
     assert_rows(kept, [(*row, *CLASHING) for row in [*clean, clean[-1]]])
 
 
+def test_a_few_clean_documents_stay_when_the_trusted_text_is_far_larger(documents):
+    rows = [(number, prose(number, 200, 50_000)) for number in range(105)]
+    assert judge_quality(documents(rows[:5]), documents(rows[5:])).where("kept").count() == 5
+
+
 def test_empty_tables(documents, table):
     assert judge_quality(documents([]), documents(ODD_ROWS)).collect() == []
     weights = train_classifier(documents([]), table("doc_id long, label int"), Training(epochs=1))
