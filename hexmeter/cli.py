@@ -49,8 +49,10 @@ def cell_grid(spark: SparkSession, source: str, output: str) -> None:
 
     It also gets the cells' region-sized parents, from whose centres distances are measured.
     """
-    ids = all_cells(spark, source).select(F.explode(F.array("hex_id", parent_id(REGION_RESOLUTION))).alias("hex_id"))
-    with_cell_centre(ids.distinct()).where(F.col("lat").isNotNull()).drop("on_face").write.parquet(output)
+    cells = all_cells(spark, source)
+    parents = cells.select(parent_id(REGION_RESOLUTION).alias("hex_id")).distinct()
+    grid = with_cell_centre(cells).union(with_cell_centre(parents, REGION_RESOLUTION))
+    grid.where(F.col("lat").isNotNull()).drop("on_face").write.parquet(output)
 
 
 def refresh(spark: SparkSession, source: str, stage: str, features: str = "features") -> None:
