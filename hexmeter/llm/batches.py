@@ -151,11 +151,17 @@ class WordCache:
         self.results = compute(self.words)
 
     def lookup(self, words: pa.Array) -> pa.Array:
-        known = len(self.words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        results = pa.concat_arrays([self.results, self.compute(coded.dictionary[known:])])
-        kept = len(results)
-        while kept > self.capacity or coded.dictionary[:kept].nbytes > self.size:
+        # The batch's distinct words are fewer than the remembered ones, so they make the hash table.
+        coded = pc.dictionary_encode(words)
+        matches = pc.index_in(self.words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self.words) + np.arange(len(missing))
+        new = coded.dictionary.take(missing)
+        known, results = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.results, self.compute(new)])
+        kept = len(known)
+        while kept > self.capacity or known[:kept].nbytes > self.size:
             kept //= 2
-        self.words, self.results = coded.dictionary[:kept], results[:kept]
-        return results.take(coded.indices[known:])
+        self.words, self.results = known[:kept], results[:kept]
+        return results.take(places).take(coded.indices)

@@ -12,11 +12,12 @@ A folder holds
 from __future__ import annotations
 
 import json
+import os
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import batched, chain, groupby, product
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,9 @@ WRITTEN = pa.schema(
 )
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
+ID_LISTS = pa.list_(pa.int32())
+SEPARATOR = " ^ "
+
 # Steps of a tokenizer that never look across white space. A pattern is taken to be such a step if it passes the
 # trial in ``_TextEncoder``.
 WORD_LOCAL_STEPS = {
@@ -67,12 +71,15 @@ class _TextEncoder:
     """Encodes texts with the tokenizers library; word by word, through a cache, if it drops all white space."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        # A task has one core, on which the library's threads only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, settings = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = WordCache(self._whole)
+        self.cache = WordCache(self._joined)
+        self.separator_ids = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         kinds = ["a", "Bc", "é", "1", "23", "'s", "'", ".", "-!", "\N{COMBINING ACUTE ACCENT}", "語"]
-        trial = pa.array([left + blank + right for left in kinds for right in kinds for blank in (*" \t\n\v\f\r", "  ")])
+        trial = pa.array(map("".join, product(kinds, [*" \t\n\v\f\r", "  "], kinds)))
         self.wordwise = (
             _step_types(settings["normalizer"]) | _step_types(settings["pre_tokenizer"]) <= WORD_LOCAL_STEPS
             and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
@@ -80,10 +87,21 @@ class _TextEncoder:
         )
 
     def _whole(self, texts: pa.Array) -> pa.Array:
-        encoded = [pa.array([], pa.list_(pa.int32()))]
+        encoded = [pa.array([], ID_LISTS)]
         for part in slices([pa.record_batch({"text": texts.cast(pa.string())})], size=32 << 10):
             encodings = self.tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], encoded[0].type))
+            encoded.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+        return pa.concat_arrays(encoded)
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        """Words encoded many to a call and parted at the separator's id; one by one if a word has that id itself."""
+        encoded = [pa.array([], ID_LISTS)]
+        for part in slices([pa.record_batch({"text": words})], size=8 << 10):
+            groups = [SEPARATOR.encode().join([*group, b""]) for group in batched(part["text"].to_pylist(), 50)]
+            ids = self._whole(pa.array(groups)).flatten().to_numpy()
+            ends = np.flatnonzero(np.isin(ids, self.separator_ids))
+            parted = lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+            encoded.append(parted if len(parted) == len(part) else self._whole(part["text"]))
         return pa.concat_arrays(encoded)
 
     def _by_word(self, texts: pa.Array) -> pa.Array:

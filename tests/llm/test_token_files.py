@@ -44,7 +44,7 @@ def test_any_damaged_byte_and_a_wrong_table_are_noticed():
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_files_hold_the_ids_of_the_library_in_the_order_of_the_documents(spark, documents, tmp_path, tight, name):
     rows = [*ODD_ROWS, (7, prose(0, 50_000)), (8, "It's ΟΔΟΣ e ́x\x1c1 2 z\x85'll<|startoftext|>!")]
-    rows += [(number, prose(number, 50)) for number in range(300, 100, -1)]
+    rows += [(number, prose(number, 50)) for number in range(300, 100, -1)] + [(9, "x^2 ^ ^^ y")]
     write_token_files(documents(rows), str(tmp_path), queries.tokenizer_file(name), end_id=2, block_text_bytes=3000)
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in found] == [*sorted(key for key, _ in rows if key is not None), None, None]
