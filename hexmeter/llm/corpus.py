@@ -6,8 +6,8 @@ null text is an empty one, a null id sorts after all others, and a row is known
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,11 @@ BLANKS = r"\x20\x09-\x0D"
 LAST_ID = 2**63 - 1
 ROW_KEY = ["id", "tag"]
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step runs, texts go to Python in small batches; when it ends, its shuffle files are freed.
+STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 # Saved rows can be megabytes long, so row groups are kept small and their size is checked from the first row on.
 STEP_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -64,13 +68,12 @@ def wrapped(documents: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def save_step(rows: DataFrame, purpose: str) -> DataFrame:
@@ -80,13 +83,13 @@ def save_step(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
-    with _setting(spark, FREE_SHUFFLE_FILES, "true"):
+    with _configured(spark, STEP_SETTINGS):
         rows.write.options(**STEP_OPTIONS).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A saved table of fixed-width keys, to be broadcast if its count allows and shuffled if not."""
+    """A table of fixed-width keys, to be broadcast if its count allows and shuffled if not."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS.of(keys) else keys
 
 
