@@ -113,7 +113,9 @@ class _TextEncoder:
         return self._by_word(texts) if self.wordwise else self._whole(texts)
 
 
-def _tokenize(batches: Batches, encoder: Callable[[], _TextEncoder], end_id: int, dtype: np.dtype, size: int) -> Batches:
+def _tokenize(
+    batches: Batches, encoder: Callable[[], _TextEncoder], end_id: int, dtype: np.dtype, size: int
+) -> Batches:
     """Blocks of uncompressed ids, numbered by partition and place so that their numbers follow the documents' order."""
     for block, batch in enumerate(slices(batches, size=size), TaskContext.get().partitionId() << 32):
         ids = encoder().encode(batch["text"])
@@ -131,7 +133,8 @@ def _count(batches: Batches, dtype: np.dtype, n_ids: int) -> Batches:
 
 
 def _frequencies(blocks: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:
-    partial_counts = blocks.select("tokens").mapInArrow(partial(_count, dtype=dtype, n_ids=n_ids), "token long, count long")
+    count = partial(_count, dtype=dtype, n_ids=n_ids)
+    partial_counts = blocks.select("tokens").mapInArrow(count, "token long, count long")
     tokens, totals = partial_counts.groupBy("token").sum("count").toArrow().columns
     counts = np.zeros(n_ids, np.int64)
     counts[tokens.to_numpy()] = totals.to_numpy()
@@ -172,7 +175,7 @@ def _write_file(blocks: Iterable[dict], folder: str, coder: Coder, dtype: np.dty
 
 
 def _write(batches: Batches, folder: str, coder: Callable[[], Coder], dtype: np.dtype) -> Batches:
-    """One file per run of consecutive blocks. They come from a saved table, so a repeated task writes the same bytes."""
+    """One file per run of consecutive blocks. They are saved, so a repeated task writes the same bytes."""
     runs = groupby(enumerate(rows_of(batches)), lambda item: item[1]["block"] - item[0])
     files = (_write_file((row for _, row in run), folder, coder(), dtype) for _, run in runs)
     return batches_of(chain.from_iterable(files), WRITTEN)
@@ -218,7 +221,7 @@ def _read(batches: Batches, folder: str, coder: Callable[[], Coder]) -> Batches:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document its ``doc_id``, the ``start`` of its ids among all, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """Per document its ``doc_id``, ``start`` among all ids, ``n_tokens``, and ``ids`` as little-endian uint32."""
     folder = folders.qualified(spark, folder)
     coder = per_worker(spark, Coder, np.array(folders.read_json(spark, f"{folder}/frequencies.json"), np.uint32))
     checkpoints = spark.read.parquet(f"{folder}/checkpoints")

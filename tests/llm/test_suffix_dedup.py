@@ -81,7 +81,8 @@ def test_suffixes_are_sorted_within_groups_with_their_common_prefixes():
     for start, end in zip(bounds, bounds[1:]):
         ordered = [bytes(row) for row in suffixes[order[start:end]]]
         assert ordered == sorted(bytes(row) for row in suffixes[start:end])
-        assert shared[start:end].tolist() == [-1, *(len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:]))]
+        common = [len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:])]
+        assert shared[start:end].tolist() == [-1, *common]
 
 
 def test_hash_collisions_are_found_and_another_base_is_taken():
