@@ -7,6 +7,7 @@ logarithm of trusted over raw probability: near or above 0 for text like the tru
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,9 @@ SYMBOLS = "[#*$%&|<>]"
 # Weights are summed as whole millionths, so a score doesn't depend on the order of the rows.
 WEIGHT_UNIT = 1_000_000
 
+# Any table with a ``text``, or a condition that picks the trusted among the documents themselves.
+Trusted = DataFrame | Column
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -43,27 +47,42 @@ class QualityRules:
     min_log_ratio: float = -0.25
 
 
-def _repeat_words(words: Column, window: int) -> Column:
-    """How many words lie in a run of ``window`` words that the text has twice or more."""
+def _run_at(words: Column, start: Column, window: int) -> list[Column]:
+    return [F.get(words, start + step) for step in range(window)]
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(window)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def like_a_neighbour(run: Column, place: Column) -> Column:
-            return run["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+def _run_hashes(words: Column, window: int) -> Column:
+    hashes = let(words, lambda bound: F.transform(bound, lambda _, start: F.hash(*_run_at(bound, start, window))))
+    return F.slice(hashes, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
+
+
+def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they sort first, with another."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*[key(F.get(ordered, at + side)) for side in (-1, 1)]))
+
+    return let(F.sort_array(items), among)
 
-        return F.sort_array(F.filter(ordered, like_a_neighbour)["start"])
 
-    def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, start: F.struct(run.alias("words"), start.alias("start")))
-        exact = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(exact)
+def _repeat_words(words: Column, hashes: Column, window: int) -> Column:
+    """How many words lie in a run of ``window`` words that the text has twice or more.
 
-    starts = F.sequence(F.lit(0), F.size(words) - window)
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", *[F.get(words, start + step) for step in range(window)]))
-    return F.when(F.size(words) > window, let(runs, count)).otherwise(0)
+    Only runs whose ``hashes`` repeat are compared by their words.
+    """
+
+    def spelt_out(placed_hash: Column) -> Column:
+        start = placed_hash.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_run_at(words, start, window)).alias("words"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(window)))
+        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+
+    placed = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+    candidates = F.transform(_not_alone(placed, lambda item: F.shiftright(item, 32)), spelt_out)
+    starts = F.sort_array(_not_alone(candidates, lambda run: run["words"])["start"])
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(starts, covered))
 
 
 def _counts(documents: DataFrame, window: int) -> DataFrame:
@@ -73,9 +92,10 @@ def _counts(documents: DataFrame, window: int) -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(F.col("words"), lambda words: _repeat_words(words, window)),
+        "n_repeat_words": _repeat_words(F.col("words"), F.col("hashes"), window),
     }
     split = identified(documents).withColumn("words", words_of(F.col("text")))
+    split = split.withColumn("hashes", _run_hashes(F.col("words"), window))
     return split.select(*row_key(), "doc_id", *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
@@ -91,13 +111,15 @@ def _ngram_buckets(documents: DataFrame, buckets: int, *kept: str) -> DataFrame:
     )
 
 
-def log_ratio_weights(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def log_ratio_weights(documents: DataFrame, trusted: Trusted, rules: QualityRules = QualityRules()) -> DataFrame:
     """The smoothed log-likelihood ratio of each ``bucket`` as a ``weight`` in millionths; 0 if nothing is trusted."""
-    raw, target = (
-        _ngram_buckets(rows, rules.buckets).groupBy("bucket").agg(F.count("*").alias(name))
-        for rows, name in ((documents, "raw"), (trusted, "target"))
-    )
-    counts = save_step(raw.join(target, "bucket", "full").fillna(0), "ngram_counts")
+    if isinstance(trusted, Column):
+        texts = documents.select("text", F.lit(True).alias("raw"), trusted.alias("target"))
+    else:
+        texts = documents.selectExpr("text", "true AS raw", "false AS target")
+        texts = texts.union(trusted.selectExpr("text", "false", "true"))
+    ngrams = _ngram_buckets(texts, rules.buckets, "raw", "target").groupBy("bucket")
+    counts = save_step(ngrams.agg(*[F.count_if(name).alias(name) for name in ("raw", "target")]), "ngram_counts")
     raw_total, target_total = counts.agg(F.sum("raw"), F.sum("target")).first()
     scale = target_total / raw_total if raw_total else 0.0
     # A document is part of the raw counts. Where few documents meet much trusted text, the smoothing grows, so that
@@ -107,7 +129,7 @@ def log_ratio_weights(documents: DataFrame, trusted: DataFrame, rules: QualityRu
     return counts.select("bucket", F.round(F.log(ratio) * WEIGHT_UNIT).cast("long").alias("weight"))
 
 
-def _judged(documents: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
+def _judged(documents: DataFrame, trusted: Trusted, rules: QualityRules) -> DataFrame:
     scores = (
         _ngram_buckets(keyed(documents), rules.buckets, *ROW_KEY)
         .join(broadcast_if_few(log_ratio_weights(documents, trusted, rules)), "bucket")
@@ -125,12 +147,12 @@ def _judged(documents: DataFrame, trusted: DataFrame, rules: QualityRules) -> Da
     )
 
 
-def judge_quality(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(documents: DataFrame, trusted: Trusted, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per input row its ``doc_id``, five counts, ``log_ratio``, ``base_failed`` and ``kept``.
 
     The counts are words, their code points, symbols, lines with a word that equal an earlier line, and words in
     repeated runs. ``base_failed`` marks short and repetitive texts; the others are kept from ``min_log_ratio`` on.
-    ``trusted`` is any table with a ``text``; if it has no words, every score is 0 and only the base rules reject.
+    If the ``trusted`` text has no words, every score is 0 and only the base rules reject.
 
     Null and empty texts count and score 0 and fail; long ones are read whole. Null ids and repeated rows are judged
     like others, and every row counts towards the raw corpus. Other columns are ignored; an empty table gives no rows.
@@ -138,6 +160,6 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, rules: QualityRules
     return _judged(documents, trusted, rules).drop(*ROW_KEY)
 
 
-def drop_low_quality(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_low_quality(documents: DataFrame, trusted: Trusted, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     return without(documents, _judged(documents, trusted, rules).where("NOT kept"))

@@ -43,16 +43,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def trusted_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The documents of a source that are labelled as good."""
-    good = read_table(spark, source, "labels").where("quality = 1").select("doc_id")
-    return read_table(spark, source, "documents").join(broadcast_if_few(good), "doc_id", "left_semi")
-
-
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
 
+def _marked_texts(spark: SparkSession, source: str) -> DataFrame:
+    good = read_table(spark, source, "labels").where("quality = 1").selectExpr("doc_id", "true AS trusted").distinct()
+    return _texts(spark, source).join(broadcast_if_few(good), "doc_id", "left")
+
+
+def trusted_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents of a source that are labelled as good."""
+    return _marked_texts(spark, source).where("trusted")
+
+
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses to 13-word runs that an earlier one has, and a digest of the words that it keeps."""
     counted = _texts(spark, source).withColumn("n_words", F.size(words_of(text())).cast("long"))
@@ -82,7 +86,7 @@ def simhash_near_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Each document's repetition counts, its likelihood ratio against the documents labelled good, and the verdict."""
-    judged = judge_quality(_texts(spark, source), trusted_documents(spark, source))
+    judged = judge_quality(_marked_texts(spark, source), F.col("trusted"))
     return judged.select(*judged.drop("log_ratio").columns, "log_ratio")
 
 
