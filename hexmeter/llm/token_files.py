@@ -53,6 +53,8 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa
 
 ID_LISTS = pa.list_(pa.int32())
 SEPARATOR = " ^ "
+PUNCTUATION = "!\"#$%&()*,-./:;?"
+IS_PUNCTUATION = bytes(chr(byte) in PUNCTUATION for byte in range(256))
 
 # Steps of a tokenizer that never look across white space. A pattern is taken to be such a step if it passes the
 # trial in ``_TextEncoder``.
@@ -79,10 +81,10 @@ class _TextEncoder:
         self.cache = WordCache(self._joined)
         self.separator_ids = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         kinds = ["a", "Bc", "é", "1", "23", "'s", "'", ".", "-!", "\N{COMBINING ACUTE ACCENT}", "語"]
-        trial = pa.array(map("".join, product(kinds, [*" \t\n\v\f\r", "  "], kinds)))
+        pairs = map("".join, product(kinds, [*" \t\n\v\f\r", "  ", *PUNCTUATION], kinds))
+        trial = pa.array([*pairs, *(token["content"] for token in settings["added_tokens"])])
         self.wordwise = (
             _step_types(settings["normalizer"]) | _step_types(settings["pre_tokenizer"]) <= WORD_LOCAL_STEPS
-            and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
             and self._by_word(trial).equals(self._whole(trial))
         )
 
@@ -105,9 +107,15 @@ class _TextEncoder:
         return pa.concat_arrays(encoded)
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
+        """Punctuation after an ASCII letter is looked up on its own, which leaves a third fewer distinct words."""
         words = Words(texts)
-        found = self.cache.lookup(words.strings())
-        return lists(found.flatten(), found.offsets.to_numpy()[words.offsets])
+        data, word_starts = words.data[words.inside], offsets_of(words.ends - words.starts)
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(IS_PUNCTUATION), bool))
+        starts = np.zeros(len(data) + 1, bool)
+        starts[word_starts] = starts[marks[(data[marks - 1] | 0x20) - ord("a") < 26]] = True
+        bounds = np.flatnonzero(starts)
+        found = self.cache.lookup(pack(data, bounds))
+        return lists(found.flatten(), found.offsets.to_numpy()[np.searchsorted(bounds, word_starts[words.offsets])])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._by_word(texts) if self.wordwise else self._whole(texts)

@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hexmeter.llm import queries
 from hexmeter.llm.rans import SCALE_BITS, Coder, normalise
-from hexmeter.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
+from hexmeter.llm.token_files import _TextEncoder, decode_block, encode_block, read_token_files, write_token_files
 from tests.compare import assert_rows, tuples
 from tests.llm.samples import ODD_ROWS, prose
 from tests.llm.sql import run_sql
@@ -56,6 +59,15 @@ def test_files_hold_the_ids_of_the_library_in_the_order_of_the_documents(spark,
     assert len(checkpoints) > 20 and [row.start for row in checkpoints] == sorted(row.start for row in checkpoints)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    path = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    encoder, chance = _TextEncoder(Path(path).read_text("utf-8")), random.Random(0)
+    fragments = [*"astZΣé1 \n'.,!-^<|\"(\u0301\u0338", "'ll", "<|endoftext|>"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(20_000)]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert encoder.wordwise and encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_an_empty_table_gives_no_blocks_and_a_folder_is_written_once(spark, documents, tmp_path):
     tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
     write_token_files(documents([]), str(tmp_path), tokenizer, end_id=2)
