@@ -3,6 +3,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hexmeter.evaluation.metrics import overall_metrics
@@ -80,6 +81,19 @@ def test_learners_that_share_parts_predict_like_their_own_fits(cells):
         assert dict(tuples(shared.where(f"candidate = {number}").select("hex_id", "prediction"))) == alone
 
 
+def test_boosters_that_differ_only_in_length_take_one_fit(cells, monkeypatch):
+    examples, fitted = Examples.with_holdout(cells, FEATURES), []
+
+    def recorded_fit(part, fold):
+        fitted.append((part.n_estimators, part.max_depth))
+        return Examples.fit(examples, part, fold)
+
+    monkeypatch.setattr(examples, "fit", recorded_fit)
+    runs = random_search(examples, BOOSTER, {"n_estimators": (1, 4, 2), "max_depth": (1, 2)})
+    assert sorted(fitted) == [(4, 1), (4, 2)]
+    assert len({run.metrics["rmse"] for run in runs}) == 6
+
+
 def test_the_whole_grid_takes_the_trees_of_twelve_forests():
     learners = [RANDOM_FOREST.with_params(params) for params in combinations(FOREST_GRID)]
     assert all(sum(part.n_estimators for part in learner.parts()) == learner.n_estimators for learner in learners)
@@ -98,6 +112,14 @@ def test_a_saved_model_keeps_its_features_and_fills(spark, cells, tmp_path):
         model.save(str(tmp_path))
 
 
+def test_a_saved_pipeline_loads_without_this_library(cells, tmp_path):
+    model = Model.train(Examples(cells, FEATURES), replace(FOREST, n_estimators=27, max_depth=3))
+    model.save(str(tmp_path))
+    (folder,) = tmp_path.glob("pipeline_*")
+    scored = PipelineModel.load(str(folder)).transform(cells)
+    assert dict(tuples(scored.select("hex_id", "prediction"))) == predictions(model, cells)
+
+
 def test_importance_goes_to_the_features_that_matter(cells):
     ranked = Model.train(Examples(cells, FEATURES), FOREST).importances().orderBy("importance_rank").collect()
     assert [row.feature for row in ranked] == ["step", "slope", "noise", "absent", "flat"]
