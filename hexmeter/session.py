@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # With ICU, the first ``lower`` in every JVM spends seconds building tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # MLlib shuffles a histogram for every tree node and broadcasts whole forests, which Java serialises slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
