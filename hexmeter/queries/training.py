@@ -59,20 +59,30 @@ def fold_assignment(spark: SparkSession, source: str) -> DataFrame:
     return labelled(read_table(spark, source, "train_cells")).select("*", fold_number())
 
 
-def _holdout_fit(spark: SparkSession, source: str, learner: Learner) -> DataFrame:
+def _save_and_predict(model: Model, cells: DataFrame, model_folder: str | None) -> DataFrame:
+    """Predict ``cells`` while the model is saved in ``model_folder``, by default a new one in the shared folder."""
+    model_folder = model_folder or scratch_folder(model.spark, "model")
+    # Planning a prediction sets the stages' parameters, so it must be over before saving reads them.
+    planned = model.predict(cells)
+    _, predicted = side_by_side(model.spark, lambda: model.save(model_folder), lambda: checkpoint(planned))
+    log.info("the model is saved in %s", model_folder)
+    return predicted
+
+
+def _holdout_fit(spark: SparkSession, source: str, learner: Learner, model_folder: str | None) -> DataFrame:
     examples = Examples.with_holdout(snapshot_cells(spark, source), MEASURE_COLUMNS)
-    model = saved_and_loaded(spark, Model.train(examples, learner, held_out=HOLDOUT))
-    return model.predict(examples.rows).select("hex_id", LABEL, split_name(is_held_out()), "prediction")
+    predicted = _save_and_predict(Model.train(examples, learner, held_out=HOLDOUT), examples.rows, model_folder)
+    return predicted.select("hex_id", LABEL, split_name(is_held_out()), "prediction")
 
 
-def forest_holdout_fit(spark: SparkSession, source: str) -> DataFrame:
+def forest_holdout_fit(spark: SparkSession, source: str, model_folder: str | None = None) -> DataFrame:
     """Train and save a random forest on four fifths of the labelled cells, and predict all of them."""
-    return _holdout_fit(spark, source, RANDOM_FOREST)
+    return _holdout_fit(spark, source, RANDOM_FOREST, model_folder)
 
 
-def boosted_holdout_fit(spark: SparkSession, source: str) -> DataFrame:
+def boosted_holdout_fit(spark: SparkSession, source: str, model_folder: str | None = None) -> DataFrame:
     """Train and save gradient-boosted trees on four fifths of the labelled cells, and predict all of them."""
-    return _holdout_fit(spark, source, GRADIENT_BOOSTING)
+    return _holdout_fit(spark, source, GRADIENT_BOOSTING, model_folder)
 
 
 def out_of_fold_predictions(spark: SparkSession, source: str) -> DataFrame:
@@ -96,14 +106,14 @@ def model_comparison(spark: SparkSession, source: str) -> DataFrame:
     return validation.compare_models(Examples.with_folds(snapshot_cells(spark, source), MEASURE_COLUMNS), CANDIDATES)
 
 
-def forest_grid_search(spark: SparkSession, source: str) -> DataFrame:
+def forest_grid_search(spark: SparkSession, source: str, model_folder: str | None = None) -> DataFrame:
     """Cross-validate all 108 forest settings on four fifths of the cells; refit the best and score it on the rest."""
     cells, count = checkpoint_and_count(labelled(snapshot_cells(spark, source)))
     examples = Examples.with_folds(cells.where(~is_held_out()), MEASURE_COLUMNS)
     points = tuning.grid_search(examples, RANDOM_FOREST, FOREST_GRID)
     best = points[0]
-    model = saved_and_loaded(spark, Model.train(examples, RANDOM_FOREST.with_params(best.params)))
-    metrics = overall_metrics(model.predict(cells.where(is_held_out())))
+    model = Model.train(examples, RANDOM_FOREST.with_params(best.params))
+    metrics = overall_metrics(_save_and_predict(model, cells.where(is_held_out()), model_folder))
     log.info("%s scores %s on the cells set aside", best.params, metrics)
     rows = [(*point.params.values(), point.fold_losses, point.mean_loss, count, point is best) for point in points]
     schema = """

@@ -8,9 +8,11 @@ from functools import partial
 import numpy as np
 import pytest
 
+from hexmeter.features.cells import labelled
 from hexmeter.learning.learners import CANDIDATES, FOREST_DEFAULTS, Learner
 from hexmeter.learning.models import Model
 from hexmeter.queries import cell_features, history, loading, model_records, streams, training
+from hexmeter.queries.workspace import snapshot_cells
 from hexmeter.schemas import LABEL, MEASURE_COLUMNS
 from hexmeter.sources.stored import StoredTable
 from tests.compare import run_sql
@@ -59,6 +61,12 @@ def test_holdout_fits(run, labels, query):
     assert relative_rmse(holdout[LABEL], holdout.prediction) < 0.8
 
 
+def test_the_model_that_a_holdout_fit_saves_gives_its_predictions(spark, small_source, tmp_path):
+    fitted = training.forest_holdout_fit(spark, small_source, str(tmp_path))
+    scored = Model.load(spark, str(tmp_path)).predict(labelled(snapshot_cells(spark, small_source)))
+    assert dict(scored.select("hex_id", "prediction").collect()) == dict(fitted.drop(LABEL, "split").collect())
+
+
 def test_out_of_fold_predictions(run, labels, reports):
     cells = run(training.out_of_fold_predictions, "hex_id")
     assert cells[LABEL].equals(labels) and cells.fold.value_counts(normalize=True).between(0.15, 0.25).all()
