@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -169,33 +169,39 @@ def nearest_site_rows(points: DataFrame, sites: DataFrame, groups: Sequence[str]
 
 
 def _search_pages(points: DataFrame, sites: DataFrame, pages: int, how: Search) -> DataFrame:
-    """Groups are hashed into pages that a task can index, and each page meets every share of the points."""
+    """Groups are hashed into pages that a task can index, and each page meets every share of the points.
+
+    A share may be as large as a page, so the copies of the sites grow no faster than those of the points. Its
+    answers leave the task one group at a time.
+    """
     points, count = checkpoint_and_count(points)
-    tasks = max(task_slots(points.sparkSession), pages * count * _GROUPS_PER_PAGE // ROWS_PER_TASK.of(points))
-    shares, kept = math.ceil(tasks / pages), points.drop("lat", "lon")
+    shares = math.ceil(max(task_slots(points.sparkSession) / pages, count / ROWS_PER_TASK.of(points)))
+    kept = points.drop("lat", "lon")
     names, keys = kept.columns, ["_page", "_share"]
 
-    def search_page(visitors: pa.Table, page: pa.Table) -> pa.Table:
-        if not len(visitors) or not len(page):
-            return pa.table({})
-        groups = page["group"].combine_chunks().dictionary_encode()
-        index = how.index(page.select(["lat", "lon"]).append_column("_group", groups.indices).drop_null())
-        wanted = np.asarray(visitors["lat"].is_valid())[:, None].repeat(len(groups.dictionary), axis=1)
-        hits = how.nearest(index, visitors["lat"], visitors["lon"], wanted).flatten().flatten() if index else None
-        point, group = np.divmod(np.arange(wanted.size), wanted.shape[1])
-        found = visitors.select(names).take(point).append_column("group", groups.dictionary.take(group))
-        return found.append_column("distance_km", hits[0] if index else pa.nulls(wanted.size, pa.float64()))
-
-    def dealt(rows: DataFrame, own: str, by: Sequence[str], other: str) -> GroupedData:
+    def search_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        visitors, page = rows.filter(rows["group"].is_null()), rows.filter(rows["group"].is_valid())
+        lat, lon, wanted = visitors["lat"], visitors["lon"], np.asarray(visitors["lat"].is_valid())[:, None]
+        if not len(visitors):
+            return
+        for group, its in by_group(page.select(["lat", "lon"]).append_column("_group", page["group"])):
+            index = how.index(its.append_column("_group", pa.repeat(0, len(its))).drop_null())
+            km = how.nearest(index, lat, lon, wanted).flatten().flatten()[0] if index else pa.nulls(len(lat), "double")
+            found = visitors.select(names).append_column("group", pa.repeat(group, len(visitors)))
+            yield from found.append_column("distance_km", km).to_batches()
+
+    def dealt(rows: DataFrame, own: str, by: Sequence[str], other: str) -> DataFrame:
         sizes = dict(zip(keys, (pages, shares)))
         placed = rows.withColumn("lat", F.when(is_valid_position("lat", "lon"), F.col("lat")))
         numbered = placed.withColumn(own, F.pmod(F.hash(*by), F.lit(sizes[own])))
-        copied = numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
-        return copied.repartition(tasks, *keys).groupBy(*keys)
+        return numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
 
     schema = StructType([*kept.schema]).add("group", "string").add("distance_km", "double")
-    both = dealt(points, "_share", names, "_page").cogroup(dealt(sites, "_page", ["group"], "_share"))
-    return both.applyInArrow(search_page, schema)
+    paged = dealt(sites, "_page", ["group"], "_share")
+    both = dealt(points, "_share", names, "_page").unionByName(paged, allowMissingColumns=True)
+    # With partitions to spare, two of these large groups seldom land in one.
+    return both.repartition(4 * pages * shares, *keys).groupBy(*keys).applyInArrow(search_page, schema)
 
 
 def distances_to_every_group(points: DataFrame, sites: DataFrame, how: Search = EXACT) -> DataFrame:

@@ -146,3 +146,22 @@ def staged(spark: SparkSession, tmp_path: Path) -> Callable[[dict], Stage]:
 @pytest.fixture
 def namespace(spark: SparkSession) -> Callable[[], Namespace]:
     return lambda: Namespace(spark, unique_name("test"))
+
+
+@pytest.fixture
+def shuffled(spark: SparkSession) -> Callable[[Callable[[], Any]], int]:
+    """The bytes that the jobs of an action write to shuffles."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def measure(action: Callable[[], Any]) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := unique_name("measured"))
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        recorded = filter(tracker.getStageInfo, stages)
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in recorded)
+
+    return measure

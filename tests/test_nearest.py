@@ -176,3 +176,14 @@ def test_two_thousand_categories_take_no_more_jobs_than_twenty(spark, table):
         assert_rows(found, expected)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[1] <= jobs[0]
+
+
+def test_the_shuffle_for_every_category_grows_no_faster_than_the_tables(spark, configure, shuffled):
+    configure({"spark.hexmeter.rowsPerTask": 20_000})
+
+    def search(count):
+        cells = spark.range(count).selectExpr("string(id) AS hex_id", "rand(1) AS lat", "rand(2) AS lon")
+        pois = spark.range(count).selectExpr("string(id % 3) AS category", "rand(3) AS poi_lat", "rand(4) AS poi_lon")
+        assert distances.distances_by_category(cells, pois).where("distance_km < 20").count() == 3 * count
+
+    assert 0 < shuffled(lambda: search(18_000)) < 4.5 * shuffled(lambda: search(4_500))
