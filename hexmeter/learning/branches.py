@@ -23,31 +23,40 @@ NODE_FIELDS = ("feature", "last_bin", "value")
 LEAF = -1
 
 # So many rows, or the histograms of a sixteenth as many nodes, stay in the processor's cache.
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
+
+# Only the smaller child of a node with so many rows is counted; the other one has the rest of its histogram.
+_LARGE_NODE_ROWS = 48
+
+
+def _histograms(bins: np.ndarray, amounts: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per node, the sum of ``amounts`` in each bin of each feature. The nodes take ``sizes`` of ``rows`` in turn."""
+    width = bins.shape[1]
+    sums, starts = np.zeros((len(sizes), width * BINS), complex), (np.arange(len(sizes)) * width * BINS).repeat(sizes)
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        its = slice(first, first + _ROWS_AT_ONCE)
+        cells = starts[its, None] + np.arange(width) * BINS
+        cells += bins.take(rows[its], axis=0)
+        np.add.at(sums.ravel(), cells.ravel(), amounts.take(rows[its]).repeat(width))
+    return sums
 
 
 def _best_splits(
-    bins: np.ndarray, node: np.ndarray, weights: np.ndarray, residuals: np.ndarray, eligible: np.ndarray, least: int
+    histograms: np.ndarray, means: np.ndarray, eligible: np.ndarray, least: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node, of the splits that leave ``least`` on both sides: the greatest gain, its feature and last left bin."""
-    width = bins.shape[1]
-    histograms = np.zeros((2, eligible.size * BINS))
-    for start in range(0, len(node), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        cells = (node[rows] * (width * BINS))[:, None] + np.arange(width) * BINS
-        cells += bins[rows]
-        for histogram, amounts in zip(histograms, (weights, residuals)):
-            np.add.at(histogram, cells.ravel(), amounts[rows].repeat(width))
     # Deep nodes fill few of their bins. A run is the filled bins of one node and feature.
-    filled = np.flatnonzero(histograms[0] > 0)
-    run = filled // BINS
+    width, filled = eligible.shape[1], np.flatnonzero(histograms.real > 0)
+    run, sums = filled // BINS, histograms.take(filled)
     ends = np.append(np.flatnonzero(run[1:] != run[:-1]), len(run) - 1)
-    weight, residual = histograms.take(filled, axis=1).cumsum(axis=1)
-    left, right = weight - np.append(0, weight[ends]).take(run), weight[ends].take(run) - weight
-    residual -= np.append(0, residual[ends]).take(run)
-    allowed = (left >= least) & (right >= least) & eligible.take(run)
-    gains = residual * residual * (left + right) / np.maximum(left * right, 1) * allowed
     bounds = np.append(0, ends[width - 1 :: width] + 1)
+    sums.imag -= sums.real * means.repeat(np.diff(bounds))
+    sums = sums.cumsum()
+    right = sums.real[ends].take(run) - sums.real
+    sums -= np.append(0, sums[ends]).take(run)
+    left = sums.real.copy()
+    allowed = (left >= least) & (right >= least) & eligible.take(run)
+    gains = np.square(sums.imag) * (left + right) / np.maximum(left * right, 1) * allowed
     gain = np.maximum.reduceat(gains, bounds[:-1])
     leading = np.flatnonzero(gains == gain.repeat(np.diff(bounds)))
     best = leading[np.searchsorted(leading, bounds[:-1])]
@@ -61,38 +70,56 @@ def grow(
 
     ``weights`` say how often each row was drawn. As in MLlib, every draw counts towards the size of a leaf.
     """
-    width, nodes = bins.shape[1], []
+    width, centre, nodes = bins.shape[1], np.median(labels), []
+    # As one complex number, a row's weight and its weighted label are added up in a single pass.
+    amounts = weights * (1 + 1j * (labels - centre))
     rows, sizes, gains = np.arange(len(labels)), np.array([len(labels)]), np.zeros(width)
+    # The histograms of the large nodes a level up, and for each larger child of these its place among them.
+    above, parent = np.zeros((0, width * BINS), complex), np.array([-1])
     while len(sizes):
-        starts, label, weight = sizes.cumsum() - sizes, labels[rows], weights[rows].astype(float)
-        total = np.add.reduceat(weight, starts)
-        value = np.add.reduceat(weight * label, starts) / total
+        starts, label = sizes.cumsum() - sizes, labels.take(rows)
+        total = np.add.reduceat(amounts.take(rows), starts)
+        means, gain = total.imag / total.real, np.zeros(len(sizes))
         feature, last_bin = np.full(len(sizes), LEAF, np.int32), np.zeros(len(sizes), np.int8)
-        nodes.append((feature, last_bin, value))
-        varies = np.minimum.reduceat(label, starts) < np.maximum.reduceat(label, starts)
-        is_open = varies & (total >= 2 * part.min_samples_leaf)
-        if len(nodes) > levels or not is_open.any():
+        nodes.append((feature, last_bin, centre + means))
+        if len(nodes) > levels:
             break
-        kept, residual = is_open.repeat(sizes), weight * (label - value.repeat(sizes))
-        rows, weight, residual, sizes = rows[kept], weight[kept], residual[kept], sizes[is_open]
-        node, bounds, found = np.arange(len(sizes)).repeat(sizes), np.append(0, sizes.cumsum()), []
-        eligible = np.tile(np.arange(width) < math.ceil(part.column_share * width), (len(sizes), 1))
+        varies = np.minimum.reduceat(label, starts) < np.maximum.reduceat(label, starts)
+        is_open = varies & (total.real >= 2 * part.min_samples_leaf)
+        eligible = is_open[:, None] & (np.arange(width) < math.ceil(part.column_share * width))
         eligible = eligible if part.column_share == 1 else random.permuted(eligible, axis=1)
-        firsts = np.flatnonzero(np.diff((sizes + 16).cumsum() // (2 * _ROWS_AT_ONCE), prepend=-1))
-        for first, last in pairwise([*firsts, len(sizes)]):
-            its = slice(bounds[first], bounds[last])
-            examples = bins.take(rows[its], axis=0), node[its] - first, weight[its], residual[its]
-            found.append(_best_splits(*examples, eligible[first:last], part.min_samples_leaf))
-        gain, best, last = map(np.concatenate, zip(*found))
+        is_rest, needed = is_open & (parent >= 0), is_open.copy()
+        needed[np.flatnonzero(is_rest) ^ 1] = True
+        counted, large = sizes * (needed & ~is_rest), needed & (sizes >= _LARGE_NODE_ROWS)
+        counted_rows, bounds, kept = rows[(counted > 0).repeat(sizes)], np.append(0, counted.cumsum()), [above[:0]]
+        load = np.add.reduceat(counted + 16 * needed, np.arange(0, len(sizes), 2)).cumsum() // (2 * _ROWS_AT_ONCE)
+        for first, last in pairwise([*2 * np.flatnonzero(np.diff(load, prepend=-1)), len(sizes)]):
+            if len(its := first + np.flatnonzero(needed[first:last])):
+                sums = _histograms(bins, amounts, counted_rows[bounds[first] : bounds[last]], counted[its])
+                rest = its[is_rest[its]]
+                sums[is_rest[its]] = above[parent[rest]] - sums[np.searchsorted(its, rest ^ 1)]
+                found = _best_splits(sums, means[its], eligible[its], part.min_samples_leaf)
+                gain[its], feature[its], last_bin[its] = found
+                kept.append(sums[large[its]])
         splits = gain > 0
-        feature[is_open], last_bin[is_open] = np.where(splits, best, LEAF), last * splits
-        gains += np.bincount(best, gain, width)
-        rows, node = rows[splits[node]], node[splits[node]]
-        child = 2 * (splits.cumsum() - 1)[node] + (bins[rows, best[node]] > last[node])
-        rows, sizes = rows[child.argsort(kind="stable")], np.bincount(child)
+        feature[~splits], last_bin[~splits] = LEAF, 0
+        gains += np.bincount(feature[splits], gain[splits], width)
+        rows, sizes = _children(bins, rows[splits.repeat(sizes)], sizes[splits], feature[splits], last_bin[splits])
+        above, parent = np.concatenate(kept), np.full(len(sizes), -1)
+        larger = np.arange(0, len(sizes), 2) + (sizes[1::2] > sizes[::2])
+        parent[larger] = np.where(large, large.cumsum() - 1, -1)[splits]
     return dict(zip(NODE_FIELDS, map(np.concatenate, zip(*nodes)))) | {"gains": gains}
 
 
+def _children(
+    bins: np.ndarray, rows: np.ndarray, sizes: np.ndarray, feature: np.ndarray, last_bin: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of nodes that split, in the order of their children, and how many each child has."""
+    goes_right = bins.take(rows * bins.shape[1] + feature.repeat(sizes)) > last_bin.repeat(sizes)
+    child = np.arange(0, 2 * len(sizes), 2, np.min_scalar_type(2 * len(sizes))).repeat(sizes) + goes_right
+    return rows.take(child.argsort(kind="stable")), np.bincount(child)
+
+
 def descend(bins: np.ndarray, feature: np.ndarray, last_bin: np.ndarray, levels: list[int]) -> Iterator[np.ndarray]:
     """The node that each row has reached after each of the ascending numbers of ``levels``."""
     splits = feature != LEAF

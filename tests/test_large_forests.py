@@ -93,3 +93,9 @@ def test_a_leaf_that_its_sample_misses_still_predicts(cells, configure):
     configure({WHOLE_FOREST_ROWS.setting: 0})
     predicted = Model.train(Examples(cells.limit(30), FEATURES), replace(FOREST, n_estimators=10)).predict(cells)
     assert predicted.where("prediction BETWEEN 0 AND 1").count() == 6_000
+
+
+def test_the_shuffle_of_a_large_forest_does_not_grow_with_its_nodes(cells, shuffled):
+    examples = Examples(cells, FEATURES)
+    shallow = shuffled(lambda: Model.train(examples, replace(FEW_TREES, max_depth=6)))
+    assert 0 < shuffled(lambda: Model.train(examples, replace(FEW_TREES, max_depth=20))) < 1.1 * shallow
