@@ -15,6 +15,7 @@ from hexmeter.learning.forests import BranchedForest
 from hexmeter.learning.learners import Learner
 from hexmeter.learning.models import Model
 from hexmeter.learning.splits import is_held_out
+from hexmeter.learning.validation import held_out_predictions
 from hexmeter.limits import TRAINING_ROWS_PER_TASK, WHOLE_FOREST_ROWS
 from hexmeter.session import checkpoint
 from tests.compare import tuples
@@ -99,3 +100,18 @@ def test_the_shuffle_of_a_large_forest_does_not_grow_with_its_nodes(cells, shuff
     examples = Examples(cells, FEATURES)
     shallow = shuffled(lambda: Model.train(examples, replace(FEW_TREES, max_depth=6)))
     assert 0 < shuffled(lambda: Model.train(examples, replace(FEW_TREES, max_depth=20))) < 1.1 * shallow
+
+
+def test_large_forests_that_differ_only_in_depth_take_one_fit(cells, monkeypatch):
+    examples, fitted = Examples.with_holdout(cells, FEATURES), []
+    learners = [replace(FEW_TREES, max_depth=depth) for depth in (5, 12, 8)]
+    alone = [predictions(Model.train(examples, learner, HOLDOUT), cells.where(is_held_out())) for learner in learners]
+
+    def recorded_fit(part, fold):
+        fitted.append(part.max_depth)
+        return Examples.fit(examples, part, fold)
+
+    monkeypatch.setattr(examples, "fit", recorded_fit)
+    shared = held_out_predictions(examples, learners).collect()
+    assert fitted == [12]
+    assert [{row.hex_id: row.prediction for row in shared if row.candidate == n} for n in range(3)] == alone
