@@ -8,14 +8,14 @@ from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmeter.features.cells import labelled
 from hexmeter.learning.forests import BranchedForest, crown_depth
 from hexmeter.learning.learners import DEFAULT_SEED, Learner
 from hexmeter.learning.splits import FOLDS, HOLDOUT_SHARE, fold_number, is_held_out
-from hexmeter.limits import TRAINING_ROWS_PER_TASK
+from hexmeter.limits import ROWS_PER_TASK, TRAINING_ROWS_PER_TASK
 from hexmeter.schemas import CELL_KEY, LABEL, number_literal, quoted
 from hexmeter.session import checkpoint, checkpoint_and_measure
 
@@ -40,6 +40,16 @@ def feature_stages(features: Sequence[str], fills: Mapping[str, float | None]) -
     ]
 
 
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Into how many partitions a training set is dealt, whatever the cluster.
+
+    For each level of each tree, every partition costs two tasks, a histogram per node and a shuffle block for every
+    other partition. So beyond four, their number follows the square root of the rows until they are full.
+    """
+    shares = rows / TRAINING_ROWS_PER_TASK.of(spark)
+    return math.ceil(min(shares, max(2 * math.sqrt(shares), rows / (2 * ROWS_PER_TASK.of(spark)))))
+
+
 class Labels(NamedTuple):
     """How many labels a fold has, and their range."""
 
@@ -81,7 +91,7 @@ class Examples:
             raise ValueError("there are no labelled rows to learn from")
         if not all(math.isfinite(labels.high - labels.low) for labels in self.labels.values()):
             raise ValueError("labels must be finite")
-        dealt = self.numbered.repartition(math.ceil(self.count() / TRAINING_ROWS_PER_TASK.of(table)), *CELL_KEY)
+        dealt = self.numbered.repartition(training_partitions(table.sparkSession, self.count()), *CELL_KEY)
         ordered = dealt.sortWithinPartitions(*CELL_KEY, "_label", F.xxhash64(*map(quoted, features)))
         assembled = PipelineModel(feature_stages(features, self.fills)).transform(ordered)
         self.vectors = checkpoint(assembled.select(*added, "_features"))

@@ -100,6 +100,14 @@ def test_the_whole_grid_takes_the_trees_of_twelve_forests():
     assert sum(part.n_estimators for part in {part for learner in learners for part in learner.parts()}) == 12 * 200
 
 
+def test_the_partitions_of_a_training_set_grow_slower_than_its_rows_until_they_are_full(cells, configure):
+    configure({"spark.hexmeter.trainingRowsPerTask": 25})
+    sizes = [Examples(cells.limit(rows), FEATURES).vectors.rdd.getNumPartitions() for rows in (25, 100, 900)]
+    assert sizes == [1, 4, 12]
+    configure({"spark.hexmeter.rowsPerTask": 25})
+    assert Examples(cells, FEATURES).vectors.rdd.getNumPartitions() == 18
+
+
 def test_a_saved_model_keeps_its_features_and_fills(spark, cells, tmp_path):
     model = Model.train(Examples(cells, FEATURES, fills={"step": 0.9, "absent": None}), FOREST)
     model.save(str(tmp_path))
