@@ -8,6 +8,8 @@ stage's operator states, and further columns pass through whatever their names.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from hexmeter.llm.quality_rules import drop_low_quality
 from hexmeter.llm.queries import PIECE_MODEL, tokenizer_file, trusted_documents
 from hexmeter.llm.sentence_pieces import encode_pieces
 from hexmeter.llm.simhash import drop_near_duplicates
+from hexmeter.llm.substring_dedup import remove_seen_windows
 from hexmeter.llm.suffix_dedup import remove_repeated_bytes
 from hexmeter.session import build_session
 from hexmeter.sources.tables import read_table
@@ -33,9 +36,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs, shingle=4, radius=4)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice. All documents stay, and ``n_chars`` follows a changed text."""
-    cut = remove_repeated_bytes(docs.select("doc_id", "text", F.struct("*").alias("document")))
+def _cut_texts(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    cut = remove(docs.select("doc_id", "text", F.struct("*").alias("document")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -43,6 +45,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(document.alias("document")).select("document.*")
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut out every 400-byte string that occurs twice, then passages of over 50 words that an earlier document has.
+
+    So many words often take fewer than 400 bytes. All documents stay, and ``n_chars`` follows a changed text.
+    """
+    shortened = save_step(_cut_texts(docs, remove_repeated_bytes), "without_repeated_bytes")
+    return _cut_texts(shortened, partial(remove_seen_windows, window=51))
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the benchmark in ``sf_dir``."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))

@@ -35,6 +35,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, table, tm
     assert_rows(decoded.select("doc_id", "text"), expected[-1])
 
 
+def test_a_passage_of_over_fifty_short_words_is_left_in_one_document_only(spark, table):
+    # Words that are made up for the test; neither passage reaches 400 bytes.
+    passage, shorter = (" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("a", 51), ("b", 50)))
+    texts = [f"start{n} {shared} end{n}" for n, shared in enumerate([passage] * 3 + [shorter] * 2)]
+    kept = [texts[0], *(text.replace(passage, "") for text in texts[1:])]
+    docs = table("doc_id long, text string, n_chars int", *((n, text, len(text)) for n, text in enumerate(texts)))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert_rows(cut, [(n, text, len(text)) for n, text in enumerate(kept)])
+
+
 def test_every_stage_takes_an_empty_table(spark, small_source):
     docs = spark.read.parquet(f"{small_source}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
