@@ -17,6 +17,7 @@ from hexmeter.learning.models import Model
 from hexmeter.learning.splits import is_held_out
 from hexmeter.learning.validation import held_out_predictions
 from hexmeter.limits import TRAINING_ROWS_PER_TASK, WHOLE_FOREST_ROWS
+from hexmeter.registry.store import ModelRegistry
 from hexmeter.session import checkpoint
 from tests.compare import tuples
 
@@ -115,3 +116,12 @@ def test_large_forests_that_differ_only_in_depth_take_one_fit(cells, monkeypatch
     shared = held_out_predictions(examples, learners).collect()
     assert fitted == [12]
     assert [{row.hex_id: row.prediction for row in shared if row.candidate == n} for n in range(3)] == alone
+
+
+def test_a_large_champion_is_loaded_by_its_alias(spark, cells, model, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.set_alias("cost", "champion", registry.register(model, "cost"))
+    loaded = registry.load("cost", "champion")
+    assert all(str(tmp_path) in name for name in branched_stage(loaded).table.inputFiles())
+    assert predictions(loaded, cells) == predictions(model, cells)
+    assert loaded.predict(cells.limit(0)).count() == 0
