@@ -17,6 +17,7 @@ from hexmeter.learning.models import Model
 from hexmeter.learning.splits import is_held_out
 from hexmeter.learning.validation import held_out_predictions
 from hexmeter.limits import TRAINING_ROWS_PER_TASK, WHOLE_FOREST_ROWS
+from hexmeter.plans import scoring
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.session import checkpoint
 from tests.compare import tuples
@@ -125,3 +126,11 @@ def test_a_large_champion_is_loaded_by_its_alias(spark, cells, model, tmp_path):
     assert all(str(tmp_path) in name for name in branched_stage(loaded).table.inputFiles())
     assert predictions(loaded, cells) == predictions(model, cells)
     assert loaded.predict(cells.limit(0)).count() == 0
+
+
+def test_large_forests_are_rescored_side_by_side(cells, model):
+    holdout = cells.where(is_held_out())
+    champion = Model.train(Examples.with_holdout(cells, FEATURES[:1]), FEW_TREES, HOLDOUT)
+    rescored = scoring.rescore(champion, model, holdout)
+    assert branched_stage(champion) and rescored.decision["promote"]
+    assert dict(tuples(rescored.predictions.select("hex_id", "challenger_prediction"))) == predictions(model, holdout)
