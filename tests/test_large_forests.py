@@ -134,3 +134,11 @@ def test_large_forests_are_rescored_side_by_side(cells, model):
     rescored = scoring.rescore(champion, model, holdout)
     assert branched_stage(champion) and rescored.decision["promote"]
     assert dict(tuples(rescored.predictions.select("hex_id", "challenger_prediction"))) == predictions(model, holdout)
+
+
+def test_importance_counts_the_gains_of_crowns_and_branches(cells, model):
+    assert branched_stage(model).gain_shares().sum() == pytest.approx(FOREST.n_estimators)
+    step, slope = cells.selectExpr("var_pop(int(step > 0.5))", "var_pop(abs(sin(9 * slope)))").first()
+    expected = {"step": step / (step + slope), "slope": slope / (step + slope), "noise": 0, "flat": 0}
+    found = dict(tuples(model.importances().select("feature", "importance")))
+    assert found == pytest.approx(expected, abs=0.04) and found["noise"] > found["flat"] == 0
