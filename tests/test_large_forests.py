@@ -20,6 +20,7 @@ from hexmeter.limits import TRAINING_ROWS_PER_TASK, WHOLE_FOREST_ROWS
 from hexmeter.plans import scoring
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.session import checkpoint
+from hexmeter.streaming import appends
 from tests.compare import tuples
 
 FEATURES = ["step", "slope", "noise", "flat"]
@@ -142,3 +143,11 @@ def test_importance_counts_the_gains_of_crowns_and_branches(cells, model):
     expected = {"step": step / (step + slope), "slope": slope / (step + slope), "noise": 0, "flat": 0}
     found = dict(tuples(model.importances().select("feature", "importance")))
     assert found == pytest.approx(expected, abs=0.04) and found["noise"] > found["flat"] == 0
+
+
+def test_a_large_forest_scores_a_stream_like_a_table(spark, cells, model, tmp_path):
+    cells.write.parquet(f"{tmp_path}/cells")
+    arriving = spark.readStream.schema(cells.schema).option("maxFilesPerTrigger", 2).parquet(f"{tmp_path}/cells")
+    scores, job = appends.scoring(arriving, model, f"{tmp_path}/scores", keep=["hex_id"])
+    job.trigger(availableNow=True).start().awaitTermination()
+    assert branched_stage(model) and sorted(tuples(scores.read())) == sorted(predictions(model, cells).items())
