@@ -151,3 +151,8 @@ def test_a_large_forest_scores_a_stream_like_a_table(spark, cells, model, tmp_pa
     scores, job = appends.scoring(arriving, model, f"{tmp_path}/scores", keep=["hex_id"])
     job.trigger(availableNow=True).start().awaitTermination()
     assert branched_stage(model) and sorted(tuples(scores.read())) == sorted(predictions(model, cells).items())
+
+
+def test_a_large_forest_fills_an_absent_feature(cells, model):
+    filled = predictions(model, cells.withColumn("noise", F.lit(0.5)))
+    assert branched_stage(model) and predictions(model, cells.drop("noise")) == filled != predictions(model, cells)
