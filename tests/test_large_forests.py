@@ -156,3 +156,10 @@ def test_a_large_forest_scores_a_stream_like_a_table(spark, cells, model, tmp_pa
 def test_a_large_forest_fills_an_absent_feature(cells, model):
     filled = predictions(model, cells.withColumn("noise", F.lit(0.5)))
     assert branched_stage(model) and predictions(model, cells.drop("noise")) == filled != predictions(model, cells)
+
+
+def test_held_out_labels_never_affect_a_large_forest(cells, model):
+    tampered = cells.withColumn("cost_of_living", F.when(is_held_out(), 99.0).otherwise(F.col("cost_of_living")))
+    examples = Examples.with_holdout(tampered, FEATURES, fills=model.fills)
+    found = dict(tuples(held_out_predictions(examples, [FOREST]).select("hex_id", "prediction")))
+    assert examples.is_branched(FOREST) and found == predictions(model, cells.where(is_held_out()))
