@@ -7,8 +7,8 @@ k-th node that splits are at places 2k + 1 and 2k + 2.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -25,42 +25,90 @@ LEAF = -1
 # So many rows, or the histograms of a sixteenth as many nodes, stay in the processor's cache.
 _ROWS_AT_ONCE = 1024
 
-# Only the smaller child of a node with so many rows is counted; the other one has the rest of its histogram.
-_LARGE_NODE_ROWS = 48
+# Most nodes of a deep tree have too few rows to be worth a histogram. They are padded to these sizes and sorted.
+_SORTED_SIZES = (4, 8, 16)
 
+# A sort key has the bin number above so many bits, and the row's place below.
+_PLACE_BITS = 24
 
-def _histograms(bins: np.ndarray, amounts: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per node, the sum of ``amounts`` in each bin of each feature. The nodes take ``sizes`` of ``rows`` in turn."""
-    width = bins.shape[1]
-    sums, starts = np.zeros((len(sizes), width * BINS), complex), (np.arange(len(sizes)) * width * BINS).repeat(sizes)
+
+def first_cells(bin_counts: Sequence[int]) -> np.ndarray:
+    """Where each feature's bins start in a histogram, and where it ends."""
+    return np.append(0, np.cumsum(bin_counts, dtype=np.intp))
+
+
+def histograms(
+    bins: np.ndarray, firsts: np.ndarray, rows: np.ndarray, amounts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Per node, the sum of ``amounts`` in each bin of each feature. The nodes take ``sizes`` of ``rows`` in turn.
+
+    An amount is a complex number, so that a row's weight and its weighted label are added up in a single pass.
+    """
+    sums, starts = np.zeros((len(sizes), firsts[-1]), complex), (np.arange(len(sizes)) * firsts[-1]).repeat(sizes)
     for first in range(0, len(rows), _ROWS_AT_ONCE):
         its = slice(first, first + _ROWS_AT_ONCE)
-        cells = starts[its, None] + np.arange(width) * BINS
-        cells += bins.take(rows[its], axis=0)
-        np.add.at(sums.ravel(), cells.ravel(), amounts.take(rows[its]).repeat(width))
+        cells = bins.take(rows[its], axis=0).T.astype(np.intp, order="C")
+        cells += firsts[:-1, None]
+        cells += starts[its]
+        np.add.at(sums.ravel(), cells.ravel(), amounts[None, its].repeat(len(cells), axis=0).ravel())
     return sums
 
 
-def _best_splits(
-    histograms: np.ndarray, means: np.ndarray, eligible: np.ndarray, least: int
+def _gains(left: np.ndarray, excess: np.ndarray, weight: np.ndarray, possible: np.ndarray, least: int) -> np.ndarray:
+    """Each split's gain per ``weight`` of its node, from the weight to its ``left`` and that side's ``excess``.
+
+    The excess is the sum of the labels less their node's mean.
+    """
+    sides = weight - left
+    sides *= left
+    gains = np.square(excess)
+    gains *= (possible & (sides >= least * (weight - least))).view(np.uint8)
+    gains /= sides.clip(1, np.inf, out=sides)
+    return gains
+
+
+def best_splits(
+    sums: np.ndarray, firsts: np.ndarray, total: np.ndarray, eligible: np.ndarray, least: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, of the splits that leave ``least`` on both sides: the greatest gain, its feature and last left bin."""
-    # Deep nodes fill few of their bins. A run is the filled bins of one node and feature.
-    width, filled = eligible.shape[1], np.flatnonzero(histograms.real > 0)
-    run, sums = filled // BINS, histograms.take(filled)
-    ends = np.append(np.flatnonzero(run[1:] != run[:-1]), len(run) - 1)
-    bounds = np.append(0, ends[width - 1 :: width] + 1)
-    sums.imag -= sums.real * means.repeat(np.diff(bounds))
-    sums = sums.cumsum()
-    right = sums.real[ends].take(run) - sums.real
-    sums -= np.append(0, sums[ends]).take(run)
-    left = sums.real.copy()
-    allowed = (left >= least) & (right >= least) & eligible.take(run)
-    gains = np.square(sums.imag) * (left + right) / np.maximum(left * right, 1) * allowed
-    gain = np.maximum.reduceat(gains, bounds[:-1])
-    leading = np.flatnonzero(gains == gain.repeat(np.diff(bounds)))
-    best = leading[np.searchsorted(leading, bounds[:-1])]
-    return gain, run[best] % width, (filled[best] + filled.take(best + 1, mode="clip") - 1) // 2 % BINS
+    """Per histogram, of the splits that leave ``least`` on both sides: the best gain, its feature and last left bin."""
+    feature = np.arange(len(firsts) - 1).repeat(firsts[1:] - firsts[:-1])
+    left, weight, filled = sums.copy(), total.real[:, None], sums.real > 0
+    left.imag -= left.real * (total.imag[:, None] / weight)
+    left.real[:, firsts[1:-1]] -= weight
+    left.cumsum(axis=1, out=left)
+    gains = _gains(left.real, left.imag, weight, filled & eligible.take(feature, axis=1), least)
+    best = gains.argmax(axis=1)
+    following = (filled & (np.arange(firsts[-1]) > best[:, None])).argmax(axis=1)
+    last_bin = (best + following - 1) // 2 - firsts[feature[best]]
+    return gains[np.arange(len(best)), best] * total.real, feature[best], last_bin
+
+
+def _sorted_splits(
+    bins: np.ndarray, amounts: np.ndarray, total: np.ndarray, eligible: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`best_splits` from the ``bins`` and ``amounts`` of equally many rows per node."""
+    keys = bins.transpose(2, 0, 1).astype(np.uint32, order="C") << _PLACE_BITS
+    keys |= np.arange(amounts.size, dtype=np.uint32).reshape(amounts.shape)
+    keys.sort()
+    keys, nodes = keys.transpose(2, 0, 1).copy(), np.arange(len(total))
+    ordered, places = keys >> _PLACE_BITS, (keys[:-1] & (1 << _PLACE_BITS) - 1).astype(np.intp)
+    centred = amounts.imag - amounts.real * (total.imag / total.real)[:, None]
+    left, excess = amounts.real.take(places), centred.take(places)
+    # Along so short an axis this is several times as fast as ``cumsum``.
+    for before, after in chain(pairwise(left), pairwise(excess)):
+        after += before
+    gains = _gains(left, excess, total.real.copy(), ordered[:-1] < ordered[1:], least)
+    by_feature = gains.max(axis=0) * eligible.T
+    feature = by_feature.argmax(axis=0)
+    place = gains[:, feature, nodes].argmax(axis=0)
+    last_bin = (ordered[place, feature, nodes] + ordered[place + 1, feature, nodes] - 1) // 2
+    return by_feature[feature, nodes] * total.real, feature, last_bin
+
+
+def eligible_features(is_open: np.ndarray, width: int, part: Learner, random: np.random.Generator) -> np.ndarray:
+    """Per node, the features that it may split on."""
+    eligible = is_open[:, None] & (np.arange(width) < math.ceil(part.column_share * width))
+    return eligible if part.column_share == 1 else random.permuted(eligible, axis=1)
 
 
 def grow(
@@ -70,37 +118,39 @@ def grow(
 
     ``weights`` say how often each row was drawn. As in MLlib, every draw counts towards the size of a leaf.
     """
-    width, centre, nodes = bins.shape[1], np.median(labels), []
-    # As one complex number, a row's weight and its weighted label are added up in a single pass.
-    amounts = weights * (1 + 1j * (labels - centre))
+    width, centre, least, nodes = bins.shape[1], np.median(labels), part.min_samples_leaf, []
+    amounts, firsts = weights * (1 + 1j * (labels - centre)), first_cells(bins.max(axis=0) + 1)
     rows, sizes, gains = np.arange(len(labels)), np.array([len(labels)]), np.zeros(width)
     # The histograms of the large nodes a level up, and for each larger child of these its place among them.
-    above, parent = np.zeros((0, width * BINS), complex), np.array([-1])
+    # Only the smaller child is counted; the larger one has the rest of the histogram.
+    above, parent = np.zeros((0, firsts[-1]), complex), np.array([-1])
     while len(sizes):
         starts, label = sizes.cumsum() - sizes, labels.take(rows)
         total = np.add.reduceat(amounts.take(rows), starts)
-        means, gain = total.imag / total.real, np.zeros(len(sizes))
+        gain = np.zeros(len(sizes))
         feature, last_bin = np.full(len(sizes), LEAF, np.int32), np.zeros(len(sizes), np.int8)
-        nodes.append((feature, last_bin, centre + means))
+        nodes.append((feature, last_bin, centre + total.imag / total.real))
         if len(nodes) > levels:
             break
         varies = np.minimum.reduceat(label, starts) < np.maximum.reduceat(label, starts)
-        is_open = varies & (total.real >= 2 * part.min_samples_leaf)
-        eligible = is_open[:, None] & (np.arange(width) < math.ceil(part.column_share * width))
-        eligible = eligible if part.column_share == 1 else random.permuted(eligible, axis=1)
-        is_rest, needed = is_open & (parent >= 0), is_open.copy()
+        is_open = varies & (total.real >= 2 * least)
+        eligible, large = eligible_features(is_open, width, part, random), is_open & (sizes > _SORTED_SIZES[-1])
+        for its, places in _small_nodes(sizes * is_open):
+            members = rows.take(starts[its, None] + np.minimum(places, sizes[its, None] - 1))
+            padded = amounts.take(members) * (places < sizes[its, None])
+            found = _sorted_splits(bins.take(members, axis=0), padded, total[its], eligible[its], least)
+            gain[its], feature[its], last_bin[its] = found
+        is_rest, needed = large & (parent >= 0), large.copy()
         needed[np.flatnonzero(is_rest) ^ 1] = True
-        counted, large = sizes * (needed & ~is_rest), needed & (sizes >= _LARGE_NODE_ROWS)
-        counted_rows, bounds, kept = rows[(counted > 0).repeat(sizes)], np.append(0, counted.cumsum()), [above[:0]]
-        load = np.add.reduceat(counted + 16 * needed, np.arange(0, len(sizes), 2)).cumsum() // (2 * _ROWS_AT_ONCE)
-        for first, last in pairwise([*2 * np.flatnonzero(np.diff(load, prepend=-1)), len(sizes)]):
-            if len(its := first + np.flatnonzero(needed[first:last])):
-                sums = _histograms(bins, amounts, counted_rows[bounds[first] : bounds[last]], counted[its])
-                rest = its[is_rest[its]]
-                sums[is_rest[its]] = above[parent[rest]] - sums[np.searchsorted(its, rest ^ 1)]
-                found = _best_splits(sums, means[its], eligible[its], part.min_samples_leaf)
-                gain[its], feature[its], last_bin[its] = found
-                kept.append(sums[large[its]])
+        counted, kept = sizes * (needed & ~is_rest), [above[:0]]
+        counted_rows, ends = rows[(counted > 0).repeat(sizes)], counted.cumsum()
+        for its in _with_siblings(np.flatnonzero(needed)):
+            members = counted_rows[ends[its[0]] - counted[its[0]] : ends[its[-1]]]
+            sums, rest = histograms(bins, firsts, members, amounts.take(members), counted[its]), its[is_rest[its]]
+            sums[is_rest[its]] = above[parent[rest]] - sums[its.searchsorted(rest ^ 1)]
+            sums, its = sums[large[its]], its[large[its]]
+            gain[its], feature[its], last_bin[its] = best_splits(sums, firsts, total[its], eligible[its], least)
+            kept.append(sums)
         splits = gain > 0
         feature[~splits], last_bin[~splits] = LEAF, 0
         gains += np.bincount(feature[splits], gain[splits], width)
@@ -111,6 +161,22 @@ def grow(
     return dict(zip(NODE_FIELDS, map(np.concatenate, zip(*nodes)))) | {"gains": gains}
 
 
+def _small_nodes(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The nodes to sort, in batches of like size, each with the places of a padded node."""
+    for smaller, size in pairwise([0, *_SORTED_SIZES]):
+        nodes, at_once = np.flatnonzero((sizes > smaller) & (sizes <= size)), _ROWS_AT_ONCE // size
+        for first in range(0, len(nodes), at_once):
+            yield nodes[first : first + at_once], np.arange(size)
+
+
+def _with_siblings(nodes: np.ndarray) -> Iterator[np.ndarray]:
+    """Ascending ``nodes`` in batches that never part two siblings."""
+    while len(nodes):
+        end = nodes.searchsorted(nodes[: _ROWS_AT_ONCE // 16][-1] | 1, side="right")
+        yield nodes[:end]
+        nodes = nodes[end:]
+
+
 def _children(
     bins: np.ndarray, rows: np.ndarray, sizes: np.ndarray, feature: np.ndarray, last_bin: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

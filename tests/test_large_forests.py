@@ -74,6 +74,24 @@ def test_every_split_of_a_branch_is_the_best_that_brute_force_finds(least):
     assert nodes["gains"].sum() == pytest.approx(error(reached[0] == 0) - left) and nodes["gains"][2] == 0
 
 
+def test_most_nodes_of_a_deep_branch_need_no_histogram(monkeypatch):
+    random, searched, best_splits = np.random.default_rng(0), [], branches.best_splits
+
+    def recorded_splits(sums, *rest):
+        searched.append(len(sums))
+        return best_splits(sums, *rest)
+
+    bins, weights = random.integers(0, [32, 32, 9, 1], (3_000, 4)).astype(np.uint8), random.integers(1, 4, 3_000)
+    sample = bins, bins[:, 0] / 32 + random.random(3_000), weights, Learner(min_samples_leaf=2), 20, random
+    monkeypatch.setattr(branches, "best_splits", recorded_splits)
+    grown = [branches.grow(*sample)]
+    assert sum(searched) < 0.7 * np.count_nonzero(grown[0]["feature"] != branches.LEAF)
+    monkeypatch.setattr(branches, "_SORTED_SIZES", (1,))
+    grown.append(branches.grow(*sample))
+    values = [tree["value"][next(branches.descend(bins, tree["feature"], tree["last_bin"], [20]))] for tree in grown]
+    assert values[0] == pytest.approx(values[1])
+
+
 def test_only_the_crowns_of_a_large_forest_are_in_memory(cells, model, configure):
     stage = branched_stage(model)
     assert sum(crown.totalNumNodes for crown in stage.crowns) <= 31 * FOREST.n_estimators
