@@ -53,12 +53,16 @@ class Fit(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Rows of one partition. Each fit has their ``residuals``, and a bit for those ``drawn`` for its next tree."""
+    """Rows of one partition. Each fit has their ``residuals``, and a bit for those ``drawn`` for its next tree.
+
+    Every pass hands the block to a worker anew. So it has the ``folds`` of all rows, but the rest only of those that
+    are ``used`` by some fit.
+    """
 
     place: tuple[int, int]
-    bins: np.ndarray
-    columns: np.ndarray
     folds: np.ndarray
+    used: np.ndarray
+    bins: np.ndarray
     residuals: dict[int, np.ndarray]
     drawn: dict[int, np.ndarray]
 
@@ -96,12 +100,14 @@ def _freeze_modules() -> None:
     gc.freeze()
 
 
-def _blocks(partition: int, rows: Iterable[tuple], fits: int) -> Iterator[_Block]:
+def _blocks(partition: int, rows: Iterable[tuple], held_out: Sequence[int | None]) -> Iterator[_Block]:
     for number, block in enumerate(batched(rows, _BLOCK_ROWS)):
         bins, labels, folds = zip(*block)
-        bins = np.frombuffer(b"".join(bins), np.uint8).reshape(len(block), -1)
-        residuals = dict.fromkeys(range(fits), np.array(labels))
-        yield _Block((partition, number), bins, bins.T.copy(), np.array(folds, np.int32), residuals, {})
+        bins, folds = np.frombuffer(b"".join(bins), np.uint8).reshape(len(block), -1), np.array(folds)
+        used = np.logical_or.reduce([folds != fold for fold in set(held_out)])
+        residuals = dict.fromkeys(range(len(held_out)), np.array(labels)[used])
+        folds = folds.astype(np.min_scalar_type(-abs(folds).max() - 1))
+        yield _Block((partition, number), folds, used, bins[used], residuals, {})
 
 
 def _tree_values(bins: np.ndarray, tree: Tree, depth: int) -> np.ndarray:
@@ -117,16 +123,16 @@ def _advance(block: _Block, fits: Mapping[int, Fit], latest: Mapping[int, Tree],
         is_drawn = np.ones(len(block.folds), bool) if held_out is None else block.folds != held_out
         if part.subsample < 1:
             is_drawn &= np.random.default_rng([part.seed, number, *block.place]).random(len(is_drawn)) < part.subsample
-        drawn[key] = np.packbits(is_drawn)
+        drawn[key] = np.packbits(is_drawn[block.used])
     return block._replace(residuals=residuals, drawn=drawn)
 
 
-def _count_level(block: _Block, key: int, level: _Level, firsts: np.ndarray) -> np.ndarray:
+def _count_level(block: _Block, columns: np.ndarray, key: int, level: _Level, firsts: np.ndarray) -> np.ndarray:
     """The histograms of one fit's counted nodes. A node's rows are a set of bits, which each split parts in two."""
     members = block.drawn[key][None]
     for feature, last_bin in level.above:
         splits = feature != branches.LEAF
-        right = np.packbits(block.columns[feature[splits]] > last_bin.view(np.uint8)[splits, None], axis=1)
+        right = np.packbits(columns[feature[splits]] > last_bin.view(np.uint8)[splits, None], axis=1)
         members = members[splits].repeat(2, axis=0)
         members[::2] &= ~right
         members[1::2] &= right
@@ -136,7 +142,7 @@ def _count_level(block: _Block, key: int, level: _Level, firsts: np.ndarray) ->
     rows = places - starts[:-1].repeat(sizes)
     amounts = np.ones(len(rows), complex)
     amounts.imag = block.residuals[key].take(rows)
-    return branches.histograms(block.bins, firsts, rows, amounts, sizes).ravel()
+    return branches.histograms(block.bins.take(rows, axis=0).T, firsts, amounts, sizes).ravel()
 
 
 def _count_partition(
@@ -145,8 +151,9 @@ def _count_partition(
     _freeze_modules()
     sums = {key: np.zeros(len(level.counted) * firsts[-1], complex) for key, level in levels.items()}
     for block in blocks:
+        columns = block.bins.T.copy()
         for key, level in levels.items():
-            sums[key] += _count_level(block, key, level, firsts)
+            sums[key] += _count_level(block, columns, key, level, firsts)
     yield partition, _Sums.of(np.concatenate(list(sums.values())))
 
 
@@ -223,7 +230,7 @@ def _discard_checkpoint(blocks: RDD) -> None:
 
 def _grow_trees(rows: DataFrame, fits: Sequence[Fit], firsts: np.ndarray) -> list[list[Tree]]:
     """Every fit's trees, from the ``_bins``, ``_label`` and ``_fold`` of ``rows``."""
-    blocks = before = rows.rdd.mapPartitionsWithIndex(partial(_blocks, fits=len(fits)))
+    blocks = before = rows.rdd.mapPartitionsWithIndex(partial(_blocks, held_out=[fit.held_out for fit in fits]))
     trees, checkpoints = [[] for _ in fits], []
     try:
         for number in range(max(fit.part.n_estimators for fit in fits)):

@@ -25,6 +25,12 @@ LEAF = -1
 # So many rows, or the histograms of a sixteenth as many nodes, stay in the processor's cache.
 _ROWS_AT_ONCE = 1024
 
+# So many rows stay there while a single feature of theirs is counted.
+_COUNTED_AT_ONCE = 8192
+
+# Above so many rows per node, a table of two features' joint bins saves more than it costs.
+_PAIRED_ROWS = 400
+
 # Most nodes of a deep tree have too few rows to be worth a histogram. They are padded to these sizes and sorted.
 _SORTED_SIZES = (4, 8, 16)
 
@@ -37,21 +43,37 @@ def first_cells(bin_counts: Sequence[int]) -> np.ndarray:
     return np.append(0, np.cumsum(bin_counts, dtype=np.intp))
 
 
-def histograms(
-    bins: np.ndarray, firsts: np.ndarray, rows: np.ndarray, amounts: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
-    """Per node, the sum of ``amounts`` in each bin of each feature. The nodes take ``sizes`` of ``rows`` in turn.
+def _sums_by_cell(columns: np.ndarray, firsts: np.ndarray, amounts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums, starts = np.zeros(len(sizes) * firsts[-1], complex), (np.arange(len(sizes)) * firsts[-1]).repeat(sizes)
+    for first in range(0, len(amounts), _COUNTED_AT_ONCE):
+        its = slice(first, first + _COUNTED_AT_ONCE)
+        start, amount = starts[its], amounts[its]
+        if len(amount) < _ROWS_AT_ONCE:
+            np.add.at(sums, (start[:, None] + firsts[:-1] + columns[:, its].T).ravel(), amount.repeat(len(columns)))
+        else:
+            for cell, column in zip(firsts, columns[:, its]):
+                np.add.at(sums[cell:], start + column, amount)
+    return sums.reshape(len(sizes), firsts[-1])
+
+
+def histograms(columns: np.ndarray, firsts: np.ndarray, amounts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per node, the sum of ``amounts`` in each bin of each feature's column. The nodes take ``sizes`` rows in turn.
 
     An amount is a complex number, so that a row's weight and its weighted label are added up in a single pass.
+    Large nodes count two features at once, a narrow and a wide one, and read both off the table of their joint bins.
     """
-    sums, starts = np.zeros((len(sizes), firsts[-1]), complex), (np.arange(len(sizes)) * firsts[-1]).repeat(sizes)
-    for first in range(0, len(rows), _ROWS_AT_ONCE):
-        its = slice(first, first + _ROWS_AT_ONCE)
-        cells = bins.take(rows[its], axis=0).T.astype(np.intp, order="C")
-        cells += firsts[:-1, None]
-        cells += starts[its]
-        np.add.at(sums.ravel(), cells.ravel(), amounts[None, its].repeat(len(cells), axis=0).ravel())
-    return sums
+    if len(amounts) <= _PAIRED_ROWS * len(sizes):
+        return _sums_by_cell(columns, firsts, amounts, sizes)
+    counts, sums = np.diff(firsts), {}
+    order, pairs = counts.argsort(kind="stable"), math.ceil(len(counts) / 2)
+    narrow, wide = order[:pairs], order[::-1][:pairs]
+    joint_bins = columns[narrow] * counts[wide, None].astype(np.uint16) + columns[wide]
+    joint_firsts = first_cells(counts[narrow] * counts[wide])
+    joint = _sums_by_cell(joint_bins, joint_firsts, amounts, sizes)
+    for one, other, (first, end) in zip(narrow, wide, pairwise(joint_firsts)):
+        table = joint[:, first:end].reshape(len(sizes), counts[one], counts[other])
+        sums[one], sums[other] = table.sum(axis=2), table.sum(axis=1)
+    return np.hstack([sums[feature] for feature in range(len(counts))])
 
 
 def _gains(left: np.ndarray, excess: np.ndarray, weight: np.ndarray, possible: np.ndarray, least: int) -> np.ndarray:
@@ -146,7 +168,8 @@ def grow(
         counted_rows, ends = rows[(counted > 0).repeat(sizes)], counted.cumsum()
         for its in _with_siblings(np.flatnonzero(needed)):
             members = counted_rows[ends[its[0]] - counted[its[0]] : ends[its[-1]]]
-            sums, rest = histograms(bins, firsts, members, amounts.take(members), counted[its]), its[is_rest[its]]
+            sums = histograms(bins.take(members, axis=0).T, firsts, amounts.take(members), counted[its])
+            rest = its[is_rest[its]]
             sums[is_rest[its]] = above[parent[rest]] - sums[its.searchsorted(rest ^ 1)]
             sums, its = sums[large[its]], its[large[its]]
             gain[its], feature[its], last_bin[its] = best_splits(sums, firsts, total[its], eligible[its], least)

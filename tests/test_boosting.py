@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hexmeter import folders
 from hexmeter.evaluation.metrics import overall_metrics
-from hexmeter.learning import boosting
+from hexmeter.learning import boosting, branches
 from hexmeter.learning.boosting import BoostedTrees
 from hexmeter.learning.examples import HOLDOUT, Examples
 from hexmeter.learning.learners import Learner
@@ -131,3 +133,34 @@ def test_a_booster_predicts_when_its_samples_are_empty_or_its_labels_equal(cells
     assert all(0 <= value <= 1 for value in predictions(sparse, few).values())
     constant = Model.train(Examples(few.withColumn("cost_of_living", F.lit(0.25)), FEATURES), learner)
     assert set(predictions(constant, cells).values()) == {0.25}
+
+
+def test_a_pass_reads_each_bin_once_and_no_row_that_every_fit_holds_out(cells, monkeypatch):
+    wide = cells.withColumns({f"copy_{number}": F.col("noise") for number in range(36)})
+    examples = Examples.with_holdout(wide, wide.drop("hex_id", "cost_of_living").columns, share=0.5)
+    count, sizes = boosting._count, []
+
+    def measured_count(blocks, levels, firsts):
+        sizes.append(len(cloudpickle.dumps(blocks.collect())))
+        return count(blocks, levels, firsts)
+
+    monkeypatch.setattr(boosting, "_count", measured_count)
+    Model.train(examples, replace(BOOSTER, n_estimators=1, max_depth=1), HOLDOUT)
+    assert 0 < max(sizes) < 30 * examples.count()
+
+
+@pytest.mark.parametrize("counts", [[32], [32, 32], [5, 32, 1, 17, 3]])
+def test_large_nodes_count_two_features_at_once(counts, monkeypatch):
+    random, sizes, counted, sums_by_cell = np.random.default_rng(0), [9_000, 0, 7], [], branches._sums_by_cell
+    columns = random.integers(0, counts, (sum(sizes), len(counts))).astype(np.uint8).T
+    amounts, nodes = 1 + 1j * random.random(sum(sizes)), np.arange(3).repeat(sizes)
+
+    def recorded_sums(columns, *rest):
+        counted.append(len(columns))
+        return sums_by_cell(columns, *rest)
+
+    monkeypatch.setattr(branches, "_sums_by_cell", recorded_sums)
+    found = branches.histograms(columns, branches.first_cells(counts), amounts, np.array(sizes))
+    in_bins = [column == number for column, count in zip(columns, counts) for number in range(count)]
+    assert found == pytest.approx(np.array([[amounts[its & (nodes == n)].sum() for its in in_bins] for n in range(3)]))
+    assert counted == [(len(counts) + 1) // 2]
