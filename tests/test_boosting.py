@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -164,3 +166,9 @@ def test_large_nodes_count_two_features_at_once(counts, monkeypatch):
     in_bins = [column == number for column, count in zip(columns, counts) for number in range(count)]
     assert found == pytest.approx(np.array([[amounts[its & (nodes == n)].sum() for its in in_bins] for n in range(3)]))
     assert counted == [(len(counts) + 1) // 2]
+
+
+def test_a_pass_needs_neither_this_package_nor_mllib_on_its_workers():
+    hidden = "import pickle, sys; sys.modules['hexmeter'] = sys.modules['pyspark.ml'] = None"
+    task = cloudpickle.dumps(boosting._count_partition)
+    subprocess.run([sys.executable, "-c", f"{hidden}; pickle.load(sys.stdin.buffer)"], input=task, check=True)
