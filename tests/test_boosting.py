@@ -172,3 +172,10 @@ def test_a_pass_needs_neither_this_package_nor_mllib_on_its_workers():
     hidden = "import pickle, sys; sys.modules['hexmeter'] = sys.modules['pyspark.ml'] = None"
     task = cloudpickle.dumps(boosting._count_partition)
     subprocess.run([sys.executable, "-c", f"{hidden}; pickle.load(sys.stdin.buffer)"], input=task, check=True)
+
+
+def test_one_pass_serves_the_evaluated_model_and_the_final_one(cells, passes):
+    examples, learner = Examples.with_holdout(cells, FEATURES), replace(BOOSTER, n_estimators=2, subsample=0.8)
+    together = [predictions(model, cells) for model in Model.train_each(examples, learner, [HOLDOUT, None])]
+    assert passes == [2] * 6 and together[0] != together[1]
+    assert together == [predictions(Model.train(examples, learner, fold), cells) for fold in (HOLDOUT, None)]
