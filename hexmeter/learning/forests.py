@@ -27,10 +27,11 @@ from hexmeter.learning import branches
 from hexmeter.learning.learners import DEEPEST_LEVEL, DEFAULT_SEED, Learner
 from hexmeter.limits import ROWS_PER_TASK, WHOLE_FOREST_ROWS
 from hexmeter.session import checkpoint_and_count, scratch_folder, side_by_side, task_slots
+from hexmeter.task_rows import Batches, keep_freed_memory
 
 _SAMPLES = """
     tree bigint, leaf bigint, source bigint, reaching bigint, mean_label double,
-    bins binary, label array<double>, weight array<tinyint>
+    bins binary, label binary, weight binary
 """
 _BRANCHES = """
     tree bigint, leaf bigint, weight double, mean_label double,
@@ -73,19 +74,28 @@ def bin_edges(training: DataFrame, count: int) -> list[list[float]]:
     return edges
 
 
+def _binned(features: pa.Array, edges: list[list[float]]) -> np.ndarray:
+    columns = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, _matrix(features).T)]
+    return np.column_stack(columns)
+
+
 def bin_numbers(edges: list[list[float]]) -> Column:
     """``_bins``: the bin numbers of a row's ``_features``, a byte each."""
 
     @F.arrow_udf("binary")
     def numbers(features: pa.Array) -> pa.Array:
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, _matrix(features).T)]).astype(np.uint8)
+        bins = _binned(features, edges)
         return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
 
     return numbers(vector_to_array("_features")).alias("_bins")
 
 
+def _joined(blocks: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks.to_numpy()), dtype)
+
+
 def _bins_of(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["_bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
+    return _joined(rows["_bins"], np.uint8).reshape(len(rows), -1)
 
 
 def _with_leaves(rows: DataFrame, crown: RandomForestRegressionModel, name: str) -> DataFrame:
@@ -94,37 +104,45 @@ def _with_leaves(rows: DataFrame, crown: RandomForestRegressionModel, name: str)
 
 
 def _rows_by_leaf(leaves: np.ndarray) -> dict[int, np.ndarray]:
+    leaves = np.ascontiguousarray(leaves)
     counts = np.bincount(leaves)
     order = leaves.astype(np.min_scalar_type(len(counts))).argsort(kind="stable")
     return {leaf: rows for leaf, rows in enumerate(np.split(order, counts.cumsum())) if len(rows)}
 
 
-def _draw_samples(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Per tree and leaf, the rows of this partition in the tree's bootstrap sample, and the mean label of all."""
-    if not (batches := list(batches)):
+def _draw_samples(batches: Batches, edges: list[list[float]], seed: int) -> Batches:
+    """Per tree and leaf, the rows of this partition in the tree's bootstrap sample, and the mean label of all.
+
+    The rows travel as bytes, which Spark copies at once; it would copy a list item by item.
+    """
+    keep_freed_memory()
+    read = [(_binned(rows["_features"], edges), rows["_label"], _matrix(rows["_leaves"])) for rows in batches]
+    if not read:
         return
-    rows, source = pa.Table.from_batches(batches), TaskContext.get().partitionId()
-    bins, labels = _bins_of(rows), rows["_label"].to_numpy()
-    for tree, leaves in enumerate(_matrix(rows["_leaves"]).T):
-        weights, samples = np.random.default_rng([seed, tree, source]).poisson(size=len(rows)).astype(np.int8), []
+    (bins, labels, reached), source = map(np.concatenate, zip(*read)), TaskContext.get().partitionId()
+    read.clear()
+    for tree, leaves in enumerate(reached.T):
+        weights, samples = np.random.default_rng([seed, tree, source]).poisson(size=len(bins)).astype(np.int8), []
         for leaf, reaching in _rows_by_leaf(leaves).items():
-            drawn = reaching[weights[reaching] > 0]
+            drawn = reaching.compress(weights.take(reaching) > 0)
             # The shuffle's own codec finds next to nothing to save in bin numbers.
-            packed = pa.compress(bins.take(drawn, axis=0).T.tobytes(), "zstd", asbytes=True)
+            packed = pa.compress(bins.take(drawn, axis=0).T.copy().tobytes(), "zstd", asbytes=True)
             place = {"tree": tree, "leaf": leaf, "source": source}
-            summary = {"reaching": len(reaching), "mean_label": labels[reaching].mean()}
-            samples.append(place | summary | {"bins": packed, "label": labels[drawn], "weight": weights[drawn]})
+            summary = {"reaching": len(reaching), "mean_label": labels.take(reaching).mean()}
+            rows = {"bins": packed, "label": labels.take(drawn).tobytes(), "weight": weights.take(drawn).tobytes()}
+            samples.append(place | summary | rows)
         yield pa.RecordBatch.from_pylist(samples)
 
 
 def _grow_branches(samples: DataFrame, count: int, width: int, part: Learner, levels: int) -> DataFrame:
     def grow_branch(sample: pa.Table) -> pa.Table:
+        keep_freed_memory()
         sample = sample.sort_by("source")
         tree, leaf = sample["tree"][0].as_py(), sample["leaf"][0].as_py()
-        sizes = [width * len(labels) for labels in sample["label"]]
+        sizes = [width * len(weights) for weights in sample["weight"].to_pylist()]
         blocks = [pa.decompress(block, size, "zstd") for block, size in zip(sample["bins"].to_pylist(), sizes)]
         bins = np.hstack([np.frombuffer(block, np.uint8).reshape(width, -1) for block in blocks]).T.copy()
-        labels, weights = _flat(sample["label"]), _flat(sample["weight"])
+        labels, weights = _joined(sample["label"], np.float64), _joined(sample["weight"], np.int8)
         if weights.sum() < part.min_samples_leaf:
             # Too few of a tiny leaf's rows were drawn, so it takes the mean of them all.
             labels, weights = sample["mean_label"].to_numpy(), sample["reaching"].to_numpy()
@@ -162,8 +180,9 @@ class BranchedForest(Transformer, MLWritable, MLReadable):
         """One grove on the ``count`` rows of ``training``, with a crown of ``depth`` levels."""
         crown = part.estimator().setMaxDepth(depth).setCacheNodeIds(False).fit(training)
         crown, edges = crown.setPredictionCol("").setLeafCol("_leaf"), bin_edges(training, count)
-        placed = _with_leaves(training, crown, "_leaves").select(bin_numbers(edges), "_label", "_leaves")
-        samples = placed.mapInArrow(partial(_draw_samples, seed=part.seed), _SAMPLES)
+        features = vector_to_array("_features").alias("_features")
+        placed = _with_leaves(training, crown, "_leaves").select(features, "_label", "_leaves")
+        samples = placed.mapInArrow(partial(_draw_samples, edges=edges, seed=part.seed), _SAMPLES)
         return cls([crown], edges, _grow_branches(samples, count, len(edges), part, part.max_depth - depth))
 
     @classmethod

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexmeter.evaluation.metrics import overall_metrics
-from hexmeter.learning import branches
+from hexmeter.learning import branches, forests
 from hexmeter.learning.examples import HOLDOUT, Examples
 from hexmeter.learning.forests import BranchedForest
 from hexmeter.learning.learners import Learner
@@ -181,3 +181,19 @@ def test_held_out_labels_never_affect_a_large_forest(cells, model):
     examples = Examples.with_holdout(tampered, FEATURES, fills=model.fills)
     found = dict(tuples(held_out_predictions(examples, [FOREST]).select("hex_id", "prediction")))
     assert examples.is_branched(FOREST) and found == predictions(model, cells.where(is_held_out()))
+
+
+def test_samples_are_binned_and_drawn_by_one_worker_and_travel_as_bytes(cells, monkeypatch):
+    drawn, grow_branches = [], forests._grow_branches
+
+    def recorded_growth(samples, *rest):
+        drawn.append(samples)
+        return grow_branches(samples, *rest)
+
+    monkeypatch.setattr(forests, "_grow_branches", recorded_growth)
+    Model.train(Examples(cells, FEATURES), FEW_TREES)
+    assert "EvalPython" not in drawn[0]._jdf.queryExecution().executedPlan().toString()
+    samples, labels = drawn[0].collect(), {row.cost_of_living for row in cells.collect()}
+    assert sum(sample.reaching for sample in samples) == 3 * 6_000
+    assert sum(sum(sample.weight) for sample in samples) == pytest.approx(3 * 6_000, rel=0.03)
+    assert all(labels.issuperset(np.frombuffer(sample.label)) for sample in samples)
