@@ -3,7 +3,7 @@
 MLlib shuffles a histogram per node and partition and gathers every node in the application's memory, and a deep tree
 has about a node for every two rows. So it grows only the first levels here, the *crown*. Each tree's sample is then
 shuffled by the crown's leaves, and a task grows the *branch* below a leaf by the same rule. To predict, each share
-of the rows meets the branches of each grove.
+of the rows streams past the branches of each grove.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ _BRANCHES = """
     tree bigint, leaf bigint, weight double, mean_label double,
     feature array<int>, last_bin array<tinyint>, value array<double>, gains array<double>
 """
+_MEANS = "_row bigint, grove int, means array<double>"
 
 _LEAST_CROWN_DEPTH = 4
 
@@ -159,6 +160,35 @@ def _grow_branches(samples: DataFrame, count: int, width: int, part: Learner, le
     return _read_branches(spark, folder)
 
 
+def _tree_means(visitors: pa.Table, grove: dict[tuple[int, int], list], levels: list[int]) -> pa.Table:
+    bins, leaves = _bins_of(visitors), _matrix(visitors["_leaves"])
+    sums = np.zeros((len(levels), len(visitors)))
+    for tree, reached in enumerate(leaves.T):
+        for leaf, its in _rows_by_leaf(reached).items():
+            *splits, value = grove[tree, leaf]
+            for total, node in zip(sums, branches.descend(bins.take(its, axis=0), *splits, levels)):
+                total[its] += value.take(node)
+    means = pa.FixedSizeListArray.from_arrays(sums.T.ravel() / leaves.shape[1], len(levels))
+    return visitors.select(["_row", "grove"]).append_column("means", means.cast(pa.list_(pa.float64())))
+
+
+def _predict(batches: Batches, levels: list[int], at_once: int) -> Batches:
+    """Keep the branches of a grove, which come first, and send the rows after them down it, ``at_once`` at a time."""
+    keep_freed_memory()
+    grove, waiting = {}, []
+    for batch in batches:
+        nodes = batch.slice(0, batch["_row"].null_count)
+        for place, key in enumerate(zip(nodes["tree"].to_pylist(), nodes["leaf"].to_pylist())):
+            grove[key] = [nodes[field][place].values.to_numpy() for field in branches.NODE_FIELDS]
+        if len(nodes) < len(batch):
+            waiting.append(batch.slice(len(nodes)))
+        if sum(map(len, waiting)) >= at_once:
+            yield from _tree_means(pa.Table.from_batches(waiting), grove, levels).to_batches()
+            waiting = []
+    if waiting:
+        yield from _tree_means(pa.Table.from_batches(waiting), grove, levels).to_batches()
+
+
 def _write_branches(table: DataFrame, folder: str) -> None:
     # A reader decodes thousands of rows at once unless their row group ends sooner, and a branch is a long row.
     table.write.options(**{"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}).parquet(folder)
@@ -194,34 +224,23 @@ class BranchedForest(Transformer, MLWritable, MLReadable):
     def grove_means(self, rows: DataFrame, count: int, depths: Sequence[int] = (DEEPEST_LEVEL,)) -> DataFrame:
         """Per ``_row`` of ``count`` and ``grove``, the ``means`` of its trees cut off at ascending ``depths``."""
         levels = [depth - self.crowns[0].getMaxDepth() for depth in depths]
-
-        def predict(visitors: pa.Table, grove: pa.Table) -> pa.Table:
-            if not len(visitors):
-                return pa.table({})
-            bins, leaves = _bins_of(visitors), _matrix(visitors["_leaves"])
-            sums, fields = np.zeros((len(levels), len(visitors))), grove.select(branches.NODE_FIELDS).columns
-            places = {key: place for place, key in enumerate(zip(grove["tree"].to_pylist(), grove["leaf"].to_pylist()))}
-            for tree, reached in enumerate(leaves.T):
-                for leaf, its in _rows_by_leaf(reached).items():
-                    *splits, value = (field[places[tree, leaf]].values.to_numpy() for field in fields)
-                    for total, node in zip(sums, branches.descend(bins.take(its, axis=0), *splits, levels)):
-                        total[its] += value.take(node)
-            means = pa.FixedSizeListArray.from_arrays(sums.T.ravel() / leaves.shape[1], len(levels))
-            return visitors.select(["_row", "grove"]).append_column("means", means.cast(pa.list_(pa.float64())))
-
-        names, keys = [f"_leaves_{grove}" for grove in range(len(self.crowns))], ["grove", "_share"]
+        names, at_once = [f"_leaves_{grove}" for grove in range(len(self.crowns))], ROWS_PER_TASK.of(rows)
         for crown, name in zip(self.crowns, names):
             rows = _with_leaves(rows, crown, name)
-        shares = count // (2 * ROWS_PER_TASK.of(rows)) + 1
+        # Each share of the rows takes a copy of the branches, so there are no more than keep the cluster busy.
+        busy = max(math.ceil(2 * task_slots(rows.sparkSession) / len(names)), 2)
+        shares = min(count // (2 * at_once) + 1, busy)
         share = F.pmod(F.hash("_row"), F.lit(shares)).alias("_share")
         binned = rows.select("_row", bin_numbers(self.edges), share, *names)
         visitors = binned.select("_row", "_bins", "_share", F.posexplode(F.array(*names)).alias("grove", "_leaves"))
         every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("_share")
         copies = self.table.select("grove", every_share, "tree", "leaf", *branches.NODE_FIELDS)
-        # With partitions to spare, two of these large groups seldom land in one.
-        visitors, copies = (side.repartition(4 * shares * len(names), *keys) for side in (visitors, copies))
-        both = visitors.groupBy(*keys).cogroup(copies.groupBy(*keys))
-        return both.applyInArrow(predict, "_row bigint, grove int, means array<double>")
+        # Spark hands a run of null lists to Python far more slowly than empty ones.
+        no_nodes = dict.fromkeys(branches.NODE_FIELDS, F.array())
+        both = visitors.withColumns(no_nodes).unionByName(copies, allowMissingColumns=True)
+        dealt = both.repartitionById(shares * len(names), F.col("grove") * shares + F.col("_share"))
+        ordered = dealt.sortWithinPartitions(F.asc_nulls_first("_row"))
+        return ordered.mapInArrow(partial(_predict, levels=levels, at_once=at_once), _MEANS)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows, count = checkpoint_and_count(dataset.withColumn("_scored_row", F.monotonically_increasing_id()))

@@ -197,3 +197,13 @@ def test_samples_are_binned_and_drawn_by_one_worker_and_travel_as_bytes(cells, m
     assert sum(sample.reaching for sample in samples) == 3 * 6_000
     assert sum(sum(sample.weight) for sample in samples) == pytest.approx(3 * 6_000, rel=0.03)
     assert all(labels.issuperset(np.frombuffer(sample.label)) for sample in samples)
+
+
+def test_the_copies_of_a_forest_do_not_multiply_with_the_rows_to_score(cells, model, configure, monkeypatch, shuffled):
+    monkeypatch.setattr(forests, "task_slots", lambda spark: 3)
+    found, sizes = [predictions(model, cells)], []
+    for rows in (1_500, 150):
+        configure({"spark.hexmeter.rowsPerTask": rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 300})
+        sizes.append(shuffled(lambda: found.append(predictions(model, cells))))
+    assert found[0] == found[1] == found[2]
+    assert 0 < sizes[1] < 1.1 * sizes[0]
