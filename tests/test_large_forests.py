@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from hexmeter.learning.splits import is_held_out
 from hexmeter.learning.validation import held_out_predictions
 from hexmeter.limits import TRAINING_ROWS_PER_TASK, WHOLE_FOREST_ROWS
 from hexmeter.plans import scoring
+from hexmeter.queries import training
 from hexmeter.registry.store import ModelRegistry
 from hexmeter.session import checkpoint
 from hexmeter.streaming import appends
@@ -207,3 +209,18 @@ def test_the_copies_of_a_forest_do_not_multiply_with_the_rows_to_score(cells, mo
         sizes.append(shuffled(lambda: found.append(predictions(model, cells))))
     assert found[0] == found[1] == found[2]
     assert 0 < sizes[1] < 1.1 * sizes[0]
+
+
+def test_the_complete_and_the_partial_table_are_scored_side_by_side(spark, cells, model, monkeypatch):
+    both = Barrier(2, timeout=30)
+
+    def write_together(*arguments, **options):
+        both.wait()
+        return scoring.write_submission(*arguments, **options)
+
+    monkeypatch.setattr(training, "_champion_and_unlabelled", lambda spark, source: (model, cells))
+    monkeypatch.setattr(training, "ABSENT_FEATURES", ("noise",))
+    monkeypatch.setattr(training, "write_submission", write_together)
+    scored = training.absent_feature_scoring(spark, "").collect()
+    for name, rows in {"complete": cells, "partial": cells.drop("noise")}.items():
+        assert {row.hex_id: row.cost_of_living for row in scored if row.input_table == name} == predictions(model, rows)
