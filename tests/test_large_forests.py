@@ -224,3 +224,26 @@ def test_the_complete_and_the_partial_table_are_scored_side_by_side(spark, cells
     scored = training.absent_feature_scoring(spark, "").collect()
     for name, rows in {"complete": cells, "partial": cells.drop("noise")}.items():
         assert {row.hex_id: row.cost_of_living for row in scored if row.input_table == name} == predictions(model, rows)
+
+
+def test_small_branches_share_their_steps_and_grow_as_they_do_alone(monkeypatch):
+    random, steps, children = np.random.default_rng(0), [], branches._children
+    samples = [
+        (random.integers(0, 32, (rows, 3)).astype(np.uint8), rows + random.random(rows), random.integers(1, 4, rows))
+        for rows in (900, 1, 40, 300)
+    ]
+    alone = [branches.grow(*sample, FOREST, 6, random) for sample in samples]
+
+    def recorded_children(bins, rows, *rest):
+        steps.append(len(rows))
+        return children(bins, rows, *rest)
+
+    def values(bins, tree):
+        return tree["value"][next(branches.descend(bins, tree["feature"], tree["last_bin"], [6]))]
+
+    monkeypatch.setattr(branches, "_children", recorded_children)
+    together = branches.grow_together(samples, FOREST, 6, random)
+    assert len(steps) == 6
+    for (bins, _, _), found, expected in zip(samples, together, alone, strict=True):
+        assert values(bins, found) == pytest.approx(values(bins, expected), abs=1e-9)
+        assert found["gains"].sum() == pytest.approx(expected["gains"].sum())
