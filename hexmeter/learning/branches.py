@@ -97,15 +97,17 @@ def best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per histogram, of the splits that leave ``least`` on both sides: the best gain, its feature and last left bin."""
     feature = np.arange(len(firsts) - 1).repeat(firsts[1:] - firsts[:-1])
-    left, weight, filled = sums.copy(), total.real[:, None], sums.real > 0
-    left.imag -= left.real * (total.imag[:, None] / weight)
-    left.real[:, firsts[1:-1]] -= weight
-    left.cumsum(axis=1, out=left)
-    gains = _gains(left.real, left.imag, weight, filled & eligible.take(feature, axis=1), least)
+    below, weight, nodes = sums.copy(), total.real[:, None].copy(), np.arange(len(sums))
+    filled = sums.real.copy() > 0
+    below[:, firsts[1:-1]] -= total[:, None]
+    # Arithmetic on one half of a complex array is slow, so it is done on copies.
+    left = below.cumsum(axis=1, out=below).real.copy()
+    excess = left * (-total.imag[:, None] / weight)
+    excess += below.imag
+    gains = _gains(left, excess, weight, filled if eligible.all() else filled & eligible.take(feature, axis=1), least)
     best = gains.argmax(axis=1)
-    following = (filled & (np.arange(firsts[-1]) > best[:, None])).argmax(axis=1)
-    last_bin = (best + following - 1) // 2 - firsts[feature[best]]
-    return gains[np.arange(len(best)), best] * total.real, feature[best], last_bin
+    empty = filled[nodes[:, None], np.minimum(best[:, None] + np.arange(1, BINS), firsts[-1] - 1)].argmax(axis=1)
+    return gains[nodes, best] * total.real, feature[best], best + empty // 2 - firsts[feature[best]]
 
 
 def _sorted_splits(

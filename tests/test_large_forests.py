@@ -247,3 +247,18 @@ def test_small_branches_share_their_steps_and_grow_as_they_do_alone(monkeypatch)
     for (bins, _, _), found, expected in zip(samples, together, alone, strict=True):
         assert values(bins, found) == pytest.approx(values(bins, expected), abs=1e-9)
         assert found["gains"].sum() == pytest.approx(expected["gains"].sum())
+
+
+def test_the_search_of_a_histogram_works_on_plain_arrays_and_cuts_midway_through_a_gap(monkeypatch):
+    gains, contiguous = branches._gains, []
+
+    def recorded_gains(left, excess, *rest):
+        contiguous.extend(array.flags.c_contiguous for array in (left, excess))
+        return gains(left, excess, *rest)
+
+    monkeypatch.setattr(branches, "_gains", recorded_gains)
+    sums, total, firsts = np.zeros((2, 34), complex), np.full(2, 4 + 2j), branches.first_cells([2, 32])
+    sums[:, 0], sums[0, [2, 33]], sums[1, [32, 33]] = total, (2, 2 + 2j), (2, 2 + 2j)
+    found = branches.best_splits(sums, firsts, total, np.ones((2, 2), bool), 2)
+    assert [values.tolist() for values in found] == [[1, 1], [1, 1], [15, 30]]
+    assert contiguous == [True, True]
