@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hexmeter.learning import branches
 from hexmeter.learning.learners import DEEPEST_LEVEL, DEFAULT_SEED, Learner
 from hexmeter.limits import ROWS_PER_TASK, WHOLE_FOREST_ROWS
-from hexmeter.session import checkpoint_and_count, scratch_folder, side_by_side, task_slots
+from hexmeter.session import checkpoint_and_count, scratch_folder, side_by_side, small_table, task_slots
 from hexmeter.task_rows import Batches, keep_freed_memory
 
 _SAMPLES = """
@@ -234,6 +234,8 @@ class BranchedForest(Transformer, MLWritable, MLReadable):
 
     def grove_means(self, rows: DataFrame, count: int, depths: Sequence[int] = (DEEPEST_LEVEL,)) -> DataFrame:
         """Per ``_row`` of ``count`` and ``grove``, the ``means`` of its trees cut off at ascending ``depths``."""
+        if not count:
+            return small_table(rows.sparkSession, [], _MEANS)
         levels = [depth - self.crowns[0].getMaxDepth() for depth in depths]
         names, at_once = [f"_leaves_{grove}" for grove in range(len(self.crowns))], ROWS_PER_TASK.of(rows)
         for crown, name in zip(self.crowns, names):

@@ -262,3 +262,10 @@ def test_the_search_of_a_histogram_works_on_plain_arrays_and_cuts_midway_through
     found = branches.best_splits(sums, firsts, total, np.ones((2, 2), bool), 2)
     assert [values.tolist() for values in found] == [[1, 1], [1, 1], [15, 30]]
     assert contiguous == [True, True]
+
+
+def test_a_batch_without_rows_does_not_read_the_forest(cells, model):
+    none = model.predict(cells.where("hex_id = 'none'"))
+    some = model.predict(cells)
+    assert some.inputFiles() and none.dtypes == some.dtypes
+    assert none.inputFiles() == [] and none.collect() == []
